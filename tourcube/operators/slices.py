@@ -1,0 +1,66 @@
+"""Iterating on the slices of a cube: its table of countries by types for one territory and period.
+
+Slices are independent and nearly always tiny, so a task can iterate on thousands at once in NumPy
+where a DataFrame loop would shuffle them all on every pass. A slice that is too large for that is
+handed to such a loop instead, which gives the same answer.
+"""
+
+import sys
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tourcube.scratch import cut_lineage
+
+CELLS_PER_TASK = 200_000
+
+
+def solve_slices(
+    cells: DataFrame,
+    keys: Sequence[str],
+    in_task: Callable[[pa.Table], pa.Table],
+    across_tasks: Callable[[DataFrame], DataFrame],
+    schema: str,
+    cells_per_task: int = CELLS_PER_TASK,
+) -> DataFrame:
+    """Give batches of whole slices to `in_task` and slices that exceed a batch to `across_tasks`.
+
+    `keys` name a slice and are never null. Both functions return rows of `schema`.
+    """
+    cells = cut_lineage(cells)
+    sizes = cells.groupBy(*keys).count()
+    total, largest = sizes.selectExpr("zeroifnull(sum(count))", "zeroifnull(max(count))").first()
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    batch = F.pmod(F.xxhash64(*keys), F.lit(max(total // cells_per_task, 8 * cores)))
+
+    # The code travels with the job, so the executors need not have this package installed.
+    for module in {__name__, in_task.__module__}:
+        cloudpickle.register_pickle_by_value(sys.modules[module])
+
+    def in_batches(small: DataFrame) -> DataFrame:
+        return small.groupBy(batch).applyInArrow(in_task, schema)
+
+    if largest <= cells_per_task:
+        return in_batches(cells)
+    oversized = cut_lineage(sizes.where(F.col("count") > cells_per_task))
+    large = across_tasks(cut_lineage(cells.join(oversized, list(keys), "left_semi")))
+    return in_batches(cells.join(oversized, list(keys), "left_anti")).unionByName(large)
+
+
+def group_numbers(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
+    """For each row, a number below the table's length that it shares with rows equal in `columns`."""
+    numbers = np.zeros(len(table), dtype=np.int64)
+    for name in columns:
+        codes = table[name].combine_chunks().dictionary_encode().indices.to_numpy()
+        _, numbers = np.unique(numbers * len(table) + codes, return_inverse=True)
+    return numbers
+
+
+def equals(table: pa.Table, column: str, text: str) -> np.ndarray:
+    """For each row, whether `column` is `text`."""
+    encoded = table[column].combine_chunks().dictionary_encode()
+    return encoded.indices.to_numpy() == encoded.dictionary.index(text).as_py()

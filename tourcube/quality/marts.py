@@ -1,0 +1,74 @@
+"""Checks of the marts after a build."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tourcube.datasets import OLDER, YOUNGER
+from tourcube.functions.periods import quarter_number
+from tourcube.jobs import job
+from tourcube.operators.series import SERIES
+from tourcube.operators.totals import stack, tag
+from tourcube.plans.marts import BY_ACCOMMODATION, BY_DEMOGRAPHICS
+
+# For each mart, the condition under which a row fails each check.
+_ANY_MART = {"null_territory": "territory_code IS NULL", "negative_total": "total_tourists < 0"}
+ROW_CHECKS = {
+    BY_ACCOMMODATION: {
+        **_ANY_MART,
+        "null_label": "territory_name IS NULL OR country_name IS NULL",
+        "unmapped_code": "accommodation_category IS NULL",
+    },
+    BY_DEMOGRAPHICS: {
+        **_ANY_MART,
+        "null_label": "territory_name IS NULL OR country_name IS NULL OR sex IS NULL",
+        "unmapped_code": f"age_group_code NOT IN ('{YOUNGER}', '{OLDER}')",
+    },
+}
+
+
+def failing_rows(mart: DataFrame, checks: Mapping[str, str]) -> DataFrame:
+    """Count the rows of a summed mart that fail each check, all in one pass.
+
+    Check `split_cell` is always added: rows that differ from another in nothing but their labels.
+    """
+    cell = ["period_date", *(name for name in mart.columns if name.endswith("_code"))]
+    per_cell = mart.groupBy(*cell).agg(
+        *(F.expr(f"count_if({condition})").alias(name) for name, condition in checks.items()),
+        F.expr("if(count(*) > 1, count(*), 0)").alias("split_cell"),
+    )
+    names = [*checks, "split_cell"]
+    return (
+        per_cell.selectExpr(*(f"zeroifnull(sum({name})) AS {name}" for name in names))
+        .unpivot([], names, "check_name", "failing_rows")
+        .withColumn("passed", F.col("failing_rows") == 0)
+    )
+
+
+def series_gaps(mart: DataFrame) -> DataFrame:
+    """Each run of absent quarters between two present ones of a territory and country."""
+    following = F.lead("period_date").over(Window.partitionBy(*SERIES).orderBy("period_date"))
+    steps = mart.select(*SERIES, "period_date").distinct().withColumn("following", following)
+    missing = quarter_number("following") - quarter_number("period_date") - 1
+    return steps.select(
+        *SERIES,
+        F.add_months("period_date", 3).alias("gap_start"),
+        F.add_months("following", -3).alias("gap_end"),
+        missing.cast("bigint").alias("missing_quarters"),
+    ).where("missing_quarters > 0")
+
+
+@job
+def mart_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five data tests on each dashboard mart. All are run and reported, whichever fail."""
+    return stack(
+        tag(failing_rows(mart.summed(mart.read_facts(spark, data_dir)), checks), model=mart.name)
+        for mart, checks in ROW_CHECKS.items()
+    )
+
+
+@job
+def series_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarters that are missing in the middle of a territory's and country's series."""
+    return series_gaps(BY_ACCOMMODATION.read_facts(spark, data_dir))
