@@ -1,0 +1,161 @@
+"""Forecasts and seasonal adjustment, both built on one robust model of growth and seasons.
+
+A withheld cell dents a quarter's sum and a one-off event lifts it, so the model is made of medians.
+It works on logarithms and learns nothing from the pandemic years.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tourcube.functions.periods import quarter_number
+from tourcube.jobs import job
+from tourcube.operators.series import SERIES, in_pandemic, quarterly_series
+from tourcube.plans.marts import BY_ACCOMMODATION
+
+# Yearly log growth beyond this is taken for noise in a short series and is not extrapolated.
+MAX_GROWTH = 0.3
+# The logarithm of the largest 64-bit count, which keeps every forecast finite.
+MAX_LOG = 43.7
+RECENT_QUARTERS = 6
+# The weights of the quarters around one, by their distance from it, in its trend.
+TREND_WEIGHTS = {-2: 1, -1: 2, 0: 3, 1: 2, 2: 1}
+
+
+def with_seasonal_model(series: DataFrame, learn_from: Column) -> DataFrame:
+    """Add `time` in years, the series' yearly log `growth` and its `season_level` for the quarter.
+
+    The model's log for a quarter is `season_level + growth * time`. Rows that were learned from
+    have a `level`, which is their own log less the growth.
+    """
+    whole_series = Window.partitionBy(*SERIES)
+    same_season = Window.partitionBy(*SERIES, "quarter")
+    years_before = same_season.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    is_point = learn_from & ~in_pandemic() & (F.col("tourists") > 0)
+    point = F.when(is_point, F.struct("year", F.log("tourists").alias("log")))
+    median_step = F.expr("median((point.log - earlier.log) / (year - earlier.year))")
+    return (
+        series.withColumns({"point": point, "time": (quarter_number("period_date") - 8080) / 4})
+        .withColumn("earlier", F.last("point", ignorenulls=True).over(years_before))
+        .withColumn("growth", F.zeroifnull(median_step.over(whole_series)))
+        .withColumn("growth", F.expr(f"greatest(-{MAX_GROWTH}D, least({MAX_GROWTH}D, growth))"))
+        .withColumn("level", F.expr("point.log - growth * time"))
+        .withColumn("season_level", F.median("level").over(same_season))
+        .drop("point", "earlier")
+    )
+
+
+def forecasts(mart: DataFrame, year: int) -> DataFrame:
+    """The quarters of `year`, from earlier years alone, for series complete in the year before.
+
+    The model is shifted by how far the most recent quarters typically lay above or below it.
+    """
+    whole_series = Window.partitionBy(*SERIES)
+    same_season = Window.partitionBy(*SERIES, "quarter")
+    series = quarterly_series(mart.where(F.col("year") <= year)).repartition(*SERIES)
+    is_recent = quarter_number("period_date") > 4 * year - RECENT_QUARTERS
+    recent_miss = F.when(is_recent, F.col("level") - F.col("season_level"))
+    is_last_year = F.col("year") == year - 1
+    modelled = with_seasonal_model(series, F.col("year") < year).withColumns(
+        {
+            "actual": F.max(F.when(F.col("year") == year, F.col("tourists"))).over(same_season),
+            "shift": F.zeroifnull(F.median(recent_miss).over(whole_series)),
+            "last_quarters": F.count_if(is_last_year).over(whole_series),
+        }
+    )
+    log = f"least({MAX_LOG}D, season_level + shift + growth * (time + 1))"
+    return modelled.where(is_last_year & (F.col("last_quarters") == 4)).selectExpr(
+        *SERIES,
+        "add_months(period_date, 12) AS period_date",
+        "actual",
+        f"if(season_level IS NULL, 0, exp({log})) AS forecast",
+    )
+
+
+def decomposition(mart: DataFrame) -> DataFrame:
+    """Every series as `tourists = trend * seasonal_factor * remainder`.
+
+    The four factors of a series have a geometric mean of 1, and `adjusted` is the tourists over the
+    factor. The trend is a running median and then a moving average of that, neither of which looks
+    across the start or the end of the pandemic. Absent quarters inside a series get a row marked
+    `is_gap`, with a trend and a factor only. A series that is never positive has no trend.
+    """
+    series = _with_gap_rows(quarterly_series(mart))
+    modelled = with_seasonal_model(series, F.lit(True))
+    first_of_season = F.row_number().over(Window.partitionBy(*SERIES, "quarter").orderBy("year"))
+    mean_level = F.avg(F.when(F.col("visit") == 1, F.col("season_level")))
+    season = F.zeroifnull(F.col("season_level") - mean_level.over(Window.partitionBy(*SERIES)))
+    adjusted = (
+        modelled.withColumn("visit", first_of_season)
+        .withColumn("season", season)
+        .withColumn("level", F.expr("if(tourists > 0, ln(tourists), NULL) - season - growth * time"))
+    )
+    return _smoothed(_interpolated(adjusted)).selectExpr(
+        *SERIES,
+        "period_date",
+        "tourists",
+        "tourists IS NULL AS is_gap",
+        "exp(level + growth * time) AS trend",
+        "exp(season) AS seasonal_factor",
+        "try_divide(tourists, trend * seasonal_factor) AS remainder",
+        "try_divide(tourists, seasonal_factor) AS adjusted",
+    )
+
+
+def _with_gap_rows(series: DataFrame) -> DataFrame:
+    following = F.lead("period_date").over(Window.partitionBy(*SERIES).orderBy("period_date"))
+    until = "coalesce(add_months(following, -3), period_date)"
+    spans = series.withColumn("following", following).selectExpr(
+        *SERIES, "tourists", f"posexplode(sequence(period_date, {until}, INTERVAL 3 MONTHS))"
+    )
+    return spans.selectExpr(
+        *SERIES,
+        "col AS period_date",
+        "year(col) AS year",
+        "quarter(col) AS quarter",
+        "if(pos = 0, tourists, NULL) AS tourists",
+    )
+
+
+def _interpolated(series: DataFrame) -> DataFrame:
+    """With each null `level` on the line between its neighbours, or equal to the only one."""
+    known = F.when(F.isnotnull("level"), F.struct("time", "level"))
+    nearest = {
+        side: F.last(known, ignorenulls=True).over(Window.partitionBy(*SERIES).orderBy(order))
+        for side, order in (("later", F.desc("time")), ("earlier", F.asc("time")))
+    }
+    way = "try_divide(time - earlier.time, later.time - earlier.time)"
+    between = f"earlier.level + {way} * (later.level - earlier.level)"
+    level = F.expr(f"coalesce({between}, earlier.level, later.level)")
+    return series.withColumns(nearest).withColumn("level", level).drop(*nearest)
+
+
+def _smoothed(series: DataFrame) -> DataFrame:
+    """With `level` rid of single spikes and averaged with its neighbours of the same era."""
+    in_time = Window.partitionBy(*SERIES).orderBy("time")
+
+    def neighbour(offset: int) -> Column:
+        same_era = F.lead("era", offset).over(in_time) == F.col("era")
+        return F.when(same_era, F.lead("level", offset).over(in_time))
+
+    three = F.array(*(F.coalesce(neighbour(offset), "level") for offset in (-1, 1)), "level")
+    around = {f"around_{place}": item for place, item in enumerate(TREND_WEIGHTS.items())}
+    total = " + ".join(f"{weight} * zeroifnull({name})" for name, (_, weight) in around.items())
+    mass = " + ".join(f"nvl2({name}, {weight}, 0)" for name, (_, weight) in around.items())
+    return (
+        series.withColumn("era", in_pandemic())
+        .withColumn("level", F.sort_array(three)[1])
+        .withColumns({name: neighbour(offset) for name, (offset, _) in around.items()})
+        .withColumn("level", F.expr(f"try_divide({total}, {mass})"))
+    )
+
+
+@job
+def forecast_quarterly_tourists(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    """A year's quarters forecast from the years before it, next to the actual figures if known."""
+    return forecasts(BY_ACCOMMODATION.read_facts(spark, data_dir), year)
+
+
+@job
+def seasonally_adjust_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each territory's markets split into trend, season and remainder, across gaps and pandemic."""
+    return decomposition(BY_ACCOMMODATION.read_facts(spark, data_dir))

@@ -2,12 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tourcube.scratch import cut_lineage
 
 
+def in_bands(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Cut the rows, taken in `order`, into consecutive bands of similar size, numbered by `band`.
+
+    The boundaries come from a sample. The bands are stored so that all readers see the same ones.
+    """
+    return cut_lineage(rows.repartitionByRange(*order).withColumn("band", F.spark_partition_id()))
+
+
 def band_offsets(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """For rows with an ordered `band`: each band's `rows_before` it and the `group_rows` in all."""
     in_order = Window.partitionBy(*group).orderBy("band")
@@ -22,6 +30,14 @@ def band_offsets(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
+def with_position(rows: DataFrame, *order: str) -> DataFrame:
+    """Add each row's `position` in `order`, counting from 0, without sorting all in one task."""
+    banded = in_bands(rows, *order)
+    in_band = F.row_number().over(Window.partitionBy("band").orderBy(*order))
+    position = (F.col("rows_before") + in_band - 1).alias("position")
+    return banded.join(band_offsets(banded, []), "band").select(*rows.columns, position)
+
+
 def with_rank(
     rows: DataFrame, group: Sequence[str], value: str, unique: str, name: str = "rank"
 ) -> DataFrame:
@@ -31,12 +47,7 @@ def with_rank(
     earlier bands. Column `unique` lets a long run of ties span several bands; its rank is then the
     one it has where it begins. Neither `group` nor `value` may be null.
     """
-    # Range boundaries come from a sample. Storing the bands keeps them the same for every reader.
-    banded = cut_lineage(
-        rows.repartitionByRange(*group, F.desc(value), unique).withColumn(
-            "band", F.spark_partition_id()
-        )
-    )
+    banded = in_bands(rows, *group, F.desc(value), unique)
     in_band = Window.partitionBy(*group, "band").orderBy(F.desc(value))
     whole_band = in_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = (

@@ -5,16 +5,15 @@ where a DataFrame loop would shuffle them all on every pass. A slice that is too
 handed to such a loop instead, which gives the same answer.
 """
 
-import sys
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourcube.scratch import cut_lineage
+from tourcube.shipping import send_with_job
 
 CELLS_PER_TASK = 200_000
 
@@ -36,10 +35,7 @@ def solve_slices(
     total, largest = sizes.selectExpr("zeroifnull(sum(count))", "zeroifnull(max(count))").first()
     cores = cells.sparkSession.sparkContext.defaultParallelism
     batch = F.pmod(F.xxhash64(*keys), F.lit(max(total // cells_per_task, 8 * cores)))
-
-    # The code travels with the job, so the executors need not have this package installed.
-    for module in {__name__, in_task.__module__}:
-        cloudpickle.register_pickle_by_value(sys.modules[module])
+    send_with_job(in_task, group_numbers)
 
     def in_batches(small: DataFrame) -> DataFrame:
         return small.groupBy(batch).applyInArrow(in_task, schema)

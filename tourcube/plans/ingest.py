@@ -7,8 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tourcube import storage
-from tourcube.datasets import ACCOMMODATIONS, Dataset
+from tourcube.datasets import ACCOMMODATIONS, DATASETS, Dataset
 from tourcube.jobs import job
+from tourcube.operators.totals import stack, tag
 from tourcube.plans.workspace import Workspace
 from tourcube.sinks.folders import write_csv
 from tourcube.sources.csv_files import read_landed_csv
@@ -51,6 +52,20 @@ def read_landed(space: Workspace, dataset: Dataset) -> DataFrame:
     return read_landed_csv(space.spark, folder)
 
 
+def landing_status(space: Workspace) -> DataFrame:
+    """Per dataset: whether it is `landed` or `missing`, and the rows the transform would find."""
+
+    def describe(dataset: Dataset) -> DataFrame:
+        try:
+            return read_landed(space, dataset).selectExpr("'landed'", "count(*)")
+        except FileNotFoundError:
+            return space.spark.sql("SELECT 'missing', bigint(NULL)")
+
+    return stack(
+        tag(describe(item).toDF("status", "row_count"), dataset=item.name) for item in DATASETS
+    )
+
+
 @job
 def scan_csv(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land the accommodation dataset as CSV and read it back, as the transform step will see it."""
