@@ -1,13 +1,21 @@
-"""Comparing results, and building small input folders whose rows are all made up."""
+"""Comparing results and looking into plans."""
 
-import datetime
+import contextlib
+import io
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def run_sql(sql: str, data_dir: str) -> pa.Table:
+    """The result of a statement in DuckDB, with each Parquet file of the folder as a view."""
+    with duckdb.connect() as connection:
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -21,8 +29,41 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         if pa.types.is_floating(left.type):
             assert left.is_null().equals(right.is_null()), name
             np.testing.assert_allclose(left, right, rtol=1e-9, atol=1e-9, err_msg=name)
-        else:
-            assert left.equals(right), name
+        elif not left.equals(right):
+            pairs = zip(actual.to_pylist(), expected.to_pylist())
+            raise AssertionError(next(pair for pair in pairs if pair[0][name] != pair[1][name]))
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all, as plain tuples in ascending order with nulls first."""
+    found = map(tuple, (rows.select(*columns) if columns else rows).collect())
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with the details of every node."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def data_files(folder: str | Path) -> dict[str, int]:
+    """The time of the last change of each data file under `folder`, by its relative path."""
+    files = Path(folder).rglob("part-*")
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
+
+
+@contextlib.contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Change settings of the shared session for the length of a `with` block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:

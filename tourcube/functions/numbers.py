@@ -1,5 +1,7 @@
 """Reading numbers from text and relating them to each other, without ever raising an error."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,17 @@ def whole_number(text: Column, data_type: str = "bigint") -> Column:
     return F.when(text.rlike(_NUMBER), F.substring_index(text, ".", 1).try_cast(data_type))
 
 
+def observed_value(text: Column) -> Column:
+    """`whole_number` for a column in which nearly all texts are bare digits.
+
+    Between two digits the cast accepts nothing but digits, so such a text needs no pattern.
+    """
+    starts_with_digit = (text >= "0") & (text < ":")
+    ends_with_digit = F.lit(string.digits).contains(F.substring(text, -1, 1))
+    is_bare = starts_with_digit & ~text.contains(".") & ends_with_digit
+    return F.when(is_bare, text.try_cast("bigint")).otherwise(whole_number(text))
+
+
 def percent(part: Column, whole: Column) -> Column:
     """`part` as a percentage of `whole`, null where `whole` is null or zero."""
     return F.try_divide(part * 100.0, whole)

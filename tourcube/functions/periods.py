@@ -8,6 +8,10 @@ from tourcube.functions.numbers import whole_number
 QUARTER_MARK = "-Q"
 QUARTERS = (1, 2, 3, 4)
 
+# A four-digit year and a quarter from 1 to 4, each padded in any way that `whole_number` reads.
+_PADDED = r" *\+?0*({})(?:\.[0-9]*)? *"
+_QUARTERLY = rf"^{_PADDED.format('[1-9][0-9]{3}')}-Q{_PADDED.format('[1-4]')}(?:-Q|\z)"
+
 
 def period_year(code: Column) -> Column:
     """The number before the quarter mark. A monthly code such as '2019-M03' has none."""
@@ -30,12 +34,22 @@ def first_month(quarter: Column) -> Column:
     return F.when(quarter.between(1, 4), quarter * 3 - 2)
 
 
-def quarter_start(year: Column, quarter: Column) -> Column:
-    """The first day of a quarter of a four-digit year, else null.
+def period_start(code: Column) -> Column:
+    """The first day of the quarter if the code names one in a four-digit year, else null.
 
-    There are thus at most 36,000 different period dates, however dirty or large the data is.
+    There are thus at most 36,000 different period dates, however dirty or large the data is. A code
+    of the usual form is read by position, and only the few others are matched against a pattern.
     """
-    return F.when(year.between(1000, 9999), F.make_date(year, first_month(quarter), F.lit(1)))
+    year = F.substring(code, 1, 4).try_cast("int")
+    month = F.coalesce(
+        *(F.when(code.endswith(f"{QUARTER_MARK}{n}"), first_month(F.lit(n))) for n in QUARTERS)
+    )
+    is_usual = (F.octet_length(code) == len("2019-Q3")) & (year >= 1000)
+    odd_year, odd_quarter = (F.regexp_extract(code, _QUARTERLY, n).try_cast("int") for n in (1, 2))
+    return F.when(is_usual, F.make_date(year, month, F.lit(1))).when(
+        code.contains(QUARTER_MARK) & code.rlike(_QUARTERLY),
+        F.make_date(odd_year, odd_quarter * 3 - 2, F.lit(1)),
+    )
 
 
 def quarter_number(date: Column | str) -> Column:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tourcube.functions import headers
 from tourcube.functions.codes import quoted
-from tourcube.functions.numbers import whole_number
-from tourcube.functions.periods import period_quarter, period_year, quarter_start
+from tourcube.functions.numbers import observed_value
+from tourcube.functions.periods import period_quarter, period_start, period_year
 
 
 def clean(source: DataFrame) -> DataFrame:
@@ -70,13 +70,14 @@ def drop_empty_values(rows: DataFrame) -> DataFrame:
 def read_value_and_period(rows: DataFrame) -> DataFrame:
     """Make `obs_value` a number and derive `year`, `quarter` and `period_date` from the period."""
     code = F.col("time_period_code")
-    typed = evaluate_once(
-        rows,
-        obs_value=whole_number(F.col("obs_value")),
-        year=period_year(code),
-        quarter=period_quarter(code),
+    value, date = observed_value(F.col("obs_value")), period_start(code)
+    typed = evaluate_once(rows.drop("year", "quarter"), obs_value=value, period_date=date)
+    return typed.select(
+        *(quoted(name) for name in typed.columns if name != "period_date"),
+        F.coalesce(F.year("period_date"), period_year(code)).alias("year"),
+        F.coalesce(F.quarter("period_date"), period_quarter(code)).alias("quarter"),
+        "period_date",
     )
-    return typed.withColumn("period_date", quarter_start(F.col("year"), F.col("quarter")))
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
