@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourcube.jobs import job
-from tourcube.operators.medians import exact_medians
+from tourcube.operators.medians import with_quarter_median
 from tourcube.operators.series import SERIES, quarterly_series, year_before
 from tourcube.plans.marts import BY_ACCOMMODATION
 from tourcube.scratch import cut_lineage
@@ -28,14 +28,10 @@ def outliers(mart: DataFrame, threshold: float) -> DataFrame:
         .drop("year", "quarter")
         .withColumn("growth", F.expr("ln(tourists / previous_tourists)"))
     )
-
-    def with_median(rows: DataFrame, value: str, name: str) -> DataFrame:
-        # One row per quarter: the calendar bounds what is broadcast.
-        medians = exact_medians(rows, "period_date", value, name)
-        return rows.join(F.broadcast(medians), "period_date")
-
-    centred = with_median(points, "growth", "usual").withColumn("excess", F.expr("growth - usual"))
-    spread = with_median(centred.withColumn("deviation", F.abs("excess")), "deviation", "spread")
+    centred = with_quarter_median(points, "growth", "usual").selectExpr(
+        "*", "growth - usual AS excess", "abs(excess) AS deviation"
+    )
+    spread = with_quarter_median(centred, "deviation", "spread")
     score = F.try_divide("excess", F.col("spread") * NORMAL_SCALE).alias("score")
     scored = spread.select(*SERIES, "period_date", "tourists", "previous_tourists", score)
     return scored.where(F.abs("score") > threshold)
@@ -44,4 +40,4 @@ def outliers(mart: DataFrame, threshold: float) -> DataFrame:
 @job
 def anomalous_quarters(spark: SparkSession, data_dir: str, threshold: float = 3.5) -> DataFrame:
     """The quarters in which a territory's market grew or shrank very unlike all other series."""
-    return outliers(BY_ACCOMMODATION.read_facts(spark, data_dir), threshold)
+    return outliers(BY_ACCOMMODATION.read(spark, data_dir), threshold)

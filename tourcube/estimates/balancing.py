@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tourcube.datasets import ACCOMMODATIONS, TOTAL
 from tourcube.jobs import job
 from tourcube.operators.cells import accommodation_cell_rows
+from tourcube.operators.cleaning import IS_QUARTERLY
 from tourcube.operators.slices import CELLS_PER_TASK, equals, group_numbers, solve_slices
 from tourcube.operators.totals import exclude_totals
 from tourcube.scratch import cut_lineage
@@ -21,24 +22,24 @@ from tourcube.sources.tables import read_table
 PASSES = 10
 SLICE = ("territory_code", "period_date")
 COUNTRY, TYPE = "country_code", "accommodation_type_code"
-COLUMNS = (*SLICE, COUNTRY, TYPE, "tourists")
+COLUMNS = (*SLICE, COUNTRY, TYPE, "value")
 
 
 def balanced_cells(rows: DataFrame, cells_per_task: int = CELLS_PER_TASK) -> DataFrame:
-    """The positive quarterly detail cells, scaled to their country totals and then to their type
-    totals, `PASSES` times over. A country or type without a positive total is not scaled.
+    """The positive quarterly detail cells, scaled to their totals `PASSES` times over.
+
+    A pass scales to the countries' totals and then to the types'. A country or type without a
+    positive total is not scaled.
     """
-    cells = (
-        rows.where("period_date IS NOT NULL AND obs_value > 0")
-        .groupBy(*SLICE, COUNTRY, TYPE)
-        .agg(F.max("obs_value").alias("tourists"))
-    )
+    positive = rows.where(f"{IS_QUARTERLY} AND obs_value > 0")
+    cells = positive.withColumnRenamed("obs_value", "value").select(*COLUMNS)
     schema = f"{cells.schema.toDDL()}, balanced double"
-    return solve_slices(cells, SLICE, _fit_in_task, _fit_across_tasks, schema, cells_per_task)
+    fitted = solve_slices(cells, SLICE, _fit_in_task, _fit_across_tasks, schema, cells_per_task)
+    return fitted.withColumnRenamed("value", "tourists")
 
 
 def _fit_in_task(cells: pa.Table) -> pa.Table:
-    value = cells["tourists"].to_numpy().astype(np.float64)
+    value = cells["value"].to_numpy().astype(np.float64)
     all_countries, all_types = equals(cells, COUNTRY, TOTAL), equals(cells, TYPE, TOTAL)
     is_detail = ~all_countries & ~all_types
     margins = []
@@ -60,12 +61,12 @@ def _fit_across_tasks(cells: DataFrame) -> DataFrame:
         return joined.selectExpr(*COLUMNS, "balanced * coalesce(factor, 1) AS balanced")
 
     def factors_of(rows: DataFrame, code: str, other: str) -> DataFrame:
-        target = f"max(tourists) FILTER (WHERE {other} = '{TOTAL}')"
+        target = f"max(value) FILTER (WHERE {other} = '{TOTAL}')"
         reached = f"sum(balanced) FILTER (WHERE {other} <> '{TOTAL}')"
         lines = exclude_totals(rows, [code]).groupBy(*SLICE, code)
         return cut_lineage(lines.agg(F.expr(f"{target} / {reached}").alias("factor")))
 
-    start = cells.withColumn("balanced", F.col("tourists").cast("double"))
+    start = cells.withColumn("balanced", F.col("value").cast("double"))
     by_type = start
     for _ in range(PASSES):
         by_country = scaled(start, factors_of(by_type, COUNTRY, TYPE), COUNTRY)

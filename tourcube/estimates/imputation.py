@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tourcube.datasets import ACCOMMODATIONS
 from tourcube.jobs import job
 from tourcube.operators.cells import ACCOMMODATION_CODES, accommodation_cell_rows
-from tourcube.operators.series import SERIES
+from tourcube.operators.cleaning import IS_QUARTERLY
+from tourcube.operators.series import SERIES, join_quarters
 from tourcube.operators.totals import exclude_totals
 from tourcube.sources.tables import read_table
 
@@ -30,7 +31,7 @@ def estimated_cells(rows: DataFrame) -> DataFrame:
     market = Window.partitionBy(*SERIES, "period_date")
     details = exclude_totals(rows, (item.code for item in ACCOMMODATIONS.summed_dimensions))
     cells = (
-        details.where("period_date IS NOT NULL")
+        details.where(IS_QUARTERLY)
         .groupBy(*ACCOMMODATION_CODES, "period_date")
         .agg(F.expr("max(if(obs_value >= 0, obs_value, NULL))").alias("observed"))
         .repartition(*SERIES)
@@ -40,7 +41,6 @@ def estimated_cells(rows: DataFrame) -> DataFrame:
     deviation = F.col("log") - F.avg("log").over(series).cast("bigint")
     cells = cells.withColumn("deviation", F.when(F.count("log").over(series) > 1, deviation))
 
-    # One row per quarter: the calendar bounds what is broadcast.
     quarters = cells.groupBy("period_date").agg(
         _tally("deviation").alias("all_deviations"), _tally("log").alias("all_logs")
     )
@@ -50,7 +50,7 @@ def estimated_cells(rows: DataFrame) -> DataFrame:
         cells.withColumns(
             {"market_deviations": _tally("deviation", market), "market_logs": _tally("log", market)}
         )
-        .join(F.broadcast(quarters), "period_date")
+        .transform(join_quarters, quarters)
         .selectExpr(
             *ACCOMMODATION_CODES,
             "period_date",

@@ -7,6 +7,7 @@ from tourcube.jobs import job
 from tourcube.operators.ranking import band_offsets
 from tourcube.operators.totals import sum_tourists
 from tourcube.plans.marts import BY_ACCOMMODATION
+from tourcube.scratch import cut_lineage, with_known_size
 
 CELL_IN_COUNTRY = ("territory_code", "accommodation_type_code", "period_date")
 
@@ -14,27 +15,25 @@ CELL_IN_COUNTRY = ("territory_code", "accommodation_type_code", "period_date")
 def sample_by_country(mart: DataFrame, one_in: int, at_least: int, seed: int) -> DataFrame:
     """Exactly one in `one_in` of each country's cells, but `at_least` so many if it has them.
 
-    Each cell's lot is a hash of its codes, and the lowest lots are drawn. The lots also spread a
-    country evenly over bands. Once the bands are counted, only the first few need to be sorted,
-    each by a task of its own. A row's `weight` is the number of cells it stands for.
+    Each cell's lot is a hash of its codes. The lots spread a country evenly over bands, and cells
+    are drawn in order of band and lot. Once the bands are counted, only the first few need to be
+    sorted, each by a task of its own. A row's `weight` is the number of cells it stands for.
     """
     bands = one_in * int(mart.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cells = (
-        sum_tourists(mart, "country_code", *CELL_IN_COUNTRY)
+        cut_lineage(sum_tourists(mart, "country_code", *CELL_IN_COUNTRY))
         .withColumn("lot", F.xxhash64(F.lit(seed), "country_code", *CELL_IN_COUNTRY))
         .withColumn("band", F.pmod("lot", F.lit(bands)))
     )
-    draws = f"least(group_rows, greatest({at_least}, (group_rows + {one_in - 1}) DIV {one_in}))"
-    # Always true. It keeps the sums in this branch too, so that both share one scan and shuffle.
-    counted = cells.where("tourists IS NOT NULL")
-    drawn_bands = (
-        band_offsets(counted, ["country_code"])
+    draws = f"least(group_rows, greatest({at_least:d}, ceil(group_rows / {one_in:d})))"
+    drawn_bands = with_known_size(
+        band_offsets(cells, ["country_code"])
         .withColumn("draws", F.expr(draws))
         .where("rows_before < draws")
     )
     in_band = Window.partitionBy("country_code", "band").orderBy("lot", *CELL_IN_COUNTRY)
     return (
-        counted.join(drawn_bands, ["country_code", "band"])
+        cells.join(drawn_bands, ["country_code", "band"])
         .withColumn("draw_no", F.col("rows_before") + F.row_number().over(in_band))
         .where("draw_no <= draws")
         .selectExpr(
@@ -48,4 +47,4 @@ def stratified_cell_sample(
     spark: SparkSession, data_dir: str, one_in: int = 20, at_least: int = 30, seed: int = 0
 ) -> DataFrame:
     """A weighted sample of accommodation cells, drawn per country, for quick exploration."""
-    return sample_by_country(BY_ACCOMMODATION.read_facts(spark, data_dir), one_in, at_least, seed)
+    return sample_by_country(BY_ACCOMMODATION.read(spark, data_dir), one_in, at_least, seed)

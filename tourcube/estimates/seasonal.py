@@ -7,7 +7,7 @@ It works on logarithms and learns nothing from the pandemic years.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tourcube.functions.periods import quarter_number
+from tourcube.functions.arithmetic import quarter_number
 from tourcube.jobs import job
 from tourcube.operators.series import SERIES, in_pandemic, quarterly_series
 from tourcube.plans.marts import BY_ACCOMMODATION
@@ -152,10 +152,10 @@ def _smoothed(series: DataFrame) -> DataFrame:
 @job
 def forecast_quarterly_tourists(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     """A year's quarters forecast from the years before it, next to the actual figures if known."""
-    return forecasts(BY_ACCOMMODATION.read_facts(spark, data_dir), year)
+    return forecasts(BY_ACCOMMODATION.read(spark, data_dir), year)
 
 
 @job
 def seasonally_adjust_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each territory's markets split into trend, season and remainder, across gaps and pandemic."""
-    return decomposition(BY_ACCOMMODATION.read_facts(spark, data_dir))
+    return decomposition(BY_ACCOMMODATION.read(spark, data_dir))

@@ -46,11 +46,11 @@ def accommodation_mixes(mart: DataFrame) -> DataFrame:
 @job
 def similar_territories(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Each territory's competitors: those that draw on the most similar mix of countries."""
-    return competitors(BY_ACCOMMODATION.read_facts(spark, data_dir), count)
+    return competitors(BY_ACCOMMODATION.read(spark, data_dir), count)
 
 
 @job
 def cluster_accommodation_mix(spark: SparkSession, data_dir: str, segments: int = 4) -> DataFrame:
     """The pairs of territory and country, grouped into segments by where their tourists stay."""
-    mixes = accommodation_mixes(BY_ACCOMMODATION.read_facts(spark, data_dir))
+    mixes = accommodation_mixes(BY_ACCOMMODATION.read(spark, data_dir))
     return with_segment(mixes, SERIES, list(SHARE_COLUMNS), segments)

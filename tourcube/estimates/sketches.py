@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tourcube.jobs import job
 from tourcube.operators.cells import CELL_CODES, cell_rows
+from tourcube.operators.cleaning import IS_QUARTERLY, IS_READABLE
 from tourcube.plans.marts import BY_ACCOMMODATION
 from tourcube.scratch import output_root
 from tourcube.sinks.folders import write_parquet
@@ -25,7 +26,7 @@ def series_sketches(cells: DataFrame) -> DataFrame:
     # The hash skips nulls, which would make (null, 'M') and ('M', null) the same series.
     series = F.xxhash64(*(F.coalesce(code, F.lit("")) for code in CELL_CODES))
     return (
-        cells.where("obs_value IS NOT NULL AND period_date IS NOT NULL")
+        cells.where(f"{IS_READABLE} AND {IS_QUARTERLY}")
         .groupBy("dataset", F.col("year").cast("bigint").alias("year"))
         .agg(
             F.count("*").alias("row_count"),

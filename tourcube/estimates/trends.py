@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tourcube.datasets import PANDEMIC_YEARS, PRE_PANDEMIC_YEAR
-from tourcube.functions.numbers import percent, sum_where
+from tourcube.functions.arithmetic import percent, sum_where
 from tourcube.jobs import job
 from tourcube.operators.series import SERIES, in_pandemic, quarterly_series
 from tourcube.plans.marts import BY_ACCOMMODATION
@@ -97,10 +97,10 @@ def pandemic_losses(mart: DataFrame) -> DataFrame:
 @job
 def fit_series_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The underlying yearly growth of each territory's markets, net of seasons and pandemic."""
-    return trends(BY_ACCOMMODATION.read_facts(spark, data_dir))
+    return trends(BY_ACCOMMODATION.read(spark, data_dir))
 
 
 @job
 def pandemic_loss_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tourists each territory would have had without the pandemic, and how many it kept."""
-    return pandemic_losses(BY_ACCOMMODATION.read_facts(spark, data_dir))
+    return pandemic_losses(BY_ACCOMMODATION.read(spark, data_dir))

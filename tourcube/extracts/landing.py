@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tourcube.jobs import job
 from tourcube.scratch import output_root
-from tourcube.sinks.folders import write_parquet
+from tourcube.sinks.folders import write_partitions
 from tourcube.sources.parquet_folders import read_parquet_folder
 from tourcube.sources.tables import read_table
 
@@ -54,7 +54,7 @@ def land_extracts(copies: DataFrame, folder: str, strict: bool = False) -> DataF
         if missing:
             raise FileNotFoundError(f"No usable copy of {missing.dataset}/{missing.file_name}")
     sized = chosen.withColumn("size_bytes", F.octet_length("csv_text").cast("bigint"))
-    landed = write_parquet(sized, folder, partition_by=["dataset"], sort_by=["file_name"])
+    landed = write_partitions(sized, folder, ["dataset"], sort_by=["file_name"])
     return landed.drop("csv_text")
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tourcube.datasets import COUNTRY, DATASETS, TERRITORY
 from tourcube.extracts.landing import IS_USABLE, SOURCE_FILES, chosen_copies
 from tourcube.functions import csv_text
-from tourcube.functions.headers import cleaned_name
+from tourcube.functions.headers import cleaned_name_of
 from tourcube.jobs import job
 from tourcube.operators.cleaning import clean_rows, evaluate_once
-from tourcube.scratch import cut_lineage, output_root
-from tourcube.sinks.folders import write_parquet
+from tourcube.scratch import output_root
+from tourcube.sinks.folders import write_parquet, write_partitions
 from tourcube.sources.tables import read_table
 
 REQUIRED_COLUMNS = ("time_period_code", "obs_value")
@@ -30,12 +30,12 @@ def with_header(files: DataFrame) -> DataFrame:
     return (
         files.withColumn("header", csv_text.header_line(F.col("csv_text")))
         .withColumn("raw_names", F.when(line != "", fields).otherwise(F.array()))
-        .withColumn("clean_names", F.transform("raw_names", cleaned_name))
+        .transform(evaluate_once, clean_names=F.transform("raw_names", cleaned_name_of))
     )
 
 
 def data_lines(files: DataFrame, *kept: str) -> DataFrame:
-    """The non-empty lines after the header, as `line_no` and `line_text` next to the `kept` columns.
+    """The non-empty lines after the header, as `line_no` and `line_text`, with the `kept` columns.
 
     The lines are spread evenly over tasks, so that one long file is not parsed by one of them.
     """
@@ -45,7 +45,7 @@ def data_lines(files: DataFrame, *kept: str) -> DataFrame:
 
 
 def header_fields(copies: DataFrame) -> DataFrame:
-    """Each header field of each usable copy, its clean name and whether another field has it too."""
+    """Each header field of each usable copy, its clean name and whether another has it too."""
     fields = with_header(copies.where(IS_USABLE)).select(
         "file_id", "clean_names", F.posexplode("raw_names").alias("index", "raw_name")
     )
@@ -67,8 +67,8 @@ def with_rejection(files: DataFrame) -> DataFrame:
     def listed(fault: str, names: Column) -> Column:
         return F.when(F.size(names) > 0, F.concat(F.lit(fault), F.array_join(names, ", ")))
 
-    reason = F.coalesce(listed("colliding columns: ", colliding), listed("absent columns: ", absent))
-    return files.withColumn("reason", reason)
+    reasons = [listed("colliding columns: ", colliding), listed("absent columns: ", absent)]
+    return files.withColumn("reason", F.coalesce(*reasons))
 
 
 def parse_extracts(files: DataFrame) -> DataFrame:
@@ -94,14 +94,18 @@ def parse_extracts(files: DataFrame) -> DataFrame:
     )
 
 
+def rejected_files(copies: DataFrame) -> DataFrame:
+    """The chosen copies whose columns cannot be matched, and why. Only headers are shuffled."""
+    headers = copies.withColumn("csv_text", csv_text.first_line(F.col("csv_text")))
+    rejected = _judged_copies(headers).where("reason IS NOT NULL")
+    return rejected.select("dataset", "file_name", "file_id", "reason")
+
+
 def clean_extracts(copies: DataFrame, folder: str, rejects_folder: str) -> DataFrame:
     """Replace `folder` with the rows of all chosen copies, and list the files that had to go."""
-    chosen = chosen_copies(copies).where("outcome <> 'missing'")
-    files = cut_lineage(with_rejection(with_header(chosen)))
-    rejected = files.where("reason IS NOT NULL").select("dataset", "file_name", "file_id", "reason")
-    write_parquet(rejected, rejects_folder)
-    rows = parse_extracts(files.where("reason IS NULL"))
-    return write_parquet(rows, folder, partition_by=["dataset", "year"])
+    write_parquet(rejected_files(copies), rejects_folder)
+    rows = parse_extracts(_judged_copies(copies).where("reason IS NULL"))
+    return write_partitions(rows, folder, ["dataset", "year"])
 
 
 def malformed_lines(copies: DataFrame) -> DataFrame:
@@ -125,6 +129,10 @@ def malformed_lines(copies: DataFrame) -> DataFrame:
     return judged.where("reason IS NOT NULL")
 
 
+def _judged_copies(copies: DataFrame) -> DataFrame:
+    return with_rejection(with_header(chosen_copies(copies.where(IS_USABLE))))
+
+
 def _collides(name: Column) -> Column:
     return F.size(F.filter("clean_names", lambda other: other == name)) > 1
 

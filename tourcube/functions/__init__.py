@@ -1 +1,5 @@
-"""Column expressions and naming rules. Nothing here reads data or starts a Spark job."""
+"""Column expressions and naming rules. Nothing here reads data or starts a Spark job.
+
+The rules that define what the data means are Spark SQL text, so that a catalog view and a
+DataFrame can share one definition. Their arguments are column names or other SQL expressions.
+"""

@@ -1,18 +1,9 @@
-"""Rules on dimension codes, as SQL text so that a view and a DataFrame can share them."""
+"""Rules on dimension codes."""
 
 from collections.abc import Iterable, Mapping
 
 from tourcube.datasets import TOTAL, Dimension
-
-
-def quoted(name: str) -> str:
-    """A column, table or namespace name, safe to put into a Spark SQL statement."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def literal(text: str) -> str:
-    """A text constant, safe to put into a Spark SQL statement."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+from tourcube.functions.quoting import literal
 
 
 def translate(code: str, meanings: Mapping[str, str]) -> str:
@@ -32,3 +23,8 @@ def label_or_fallback(dimension: Dimension) -> str:
 def are_members(codes: Iterable[str]) -> str:
     """Holds where each of the columns names a member: neither a total nor null."""
     return " AND ".join(f"{code} <> {literal(TOTAL)}" for code in codes) or "true"
+
+
+def are_given(columns: Iterable[str]) -> str:
+    """Holds where none of the raw columns is null or empty."""
+    return " AND ".join(f"{column} <> ''" for column in columns)

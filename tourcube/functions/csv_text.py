@@ -7,7 +7,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _LINE_END = r"\r?\n"
-_FIRST_LINE = r"(?s)^\x{FEFF}?+(.*?)(?:\r?\n|\z)"
 _QUOTED = r'"[^"]*+(?:"|\z)'
 _FIELD_AFTER_COMMA = rf',((?:{_QUOTED}|[^",]++)*+)'
 
@@ -17,9 +16,15 @@ def lines(text: Column) -> Column:
     return F.split(text, _LINE_END)
 
 
+def first_line(text: Column) -> Column:
+    """The text up to its first line ending, which is found without reading the rest."""
+    until_feed = F.substring_index(text, "\n", 1)
+    return F.when(text.contains("\n"), F.regexp_replace(until_feed, r"\r\z", "")).otherwise(text)
+
+
 def header_line(text: Column) -> Column:
-    """The first line, without its ending or a byte order mark."""
-    return F.regexp_extract(text, _FIRST_LINE, 1)
+    """The first line without a byte order mark."""
+    return F.regexp_replace(first_line(text), r"\A\x{FEFF}", "")
 
 
 def has_open_quote(line: Column) -> Column:

@@ -4,10 +4,14 @@ A CSV header says `TERRITORIO#en`, a raw table `territorio_en` and a cleaned tab
 """
 
 import re
+from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tourcube.datasets import Dataset
+
 SPANISH_TAG = "#es"
 ENGLISH_TAG = "#en"
 
@@ -22,6 +26,13 @@ METADATA_FIELDS = (
 )
 
 
+def raw_columns(dataset: Dataset) -> list[str]:
+    """The columns that a dataset's raw table is known to have."""
+    coded = [*(dimension.source_label for dimension in dataset.dimensions), "time_period"]
+    dimensions = [f"{name}_{part}" for name in coded for part in ("es", "en", "code")]
+    return [*dimensions, "obs_value", *map(table_spelling, METADATA_FIELDS)]
+
+
 def header_spelling(column: str) -> str:
     """A raw table's column as the source's CSV header spells it."""
     return re.sub(r"_(ES|EN)$", lambda tag: "#" + tag[1].lower(), column.upper())
@@ -37,16 +48,27 @@ def plain_name(field: str) -> str:
     return field.strip(" ").lower().replace(" ", "_")
 
 
-def require_distinct(fields: list[str], names: list[str]) -> None:
+def untagged(field: str) -> str:
+    """A header field without the English language tag, wherever in the name that stands."""
+    return field.replace(ENGLISH_TAG, "")
+
+
+def cleaned_name(field: str) -> str | None:
+    """The name that a header field gets in a cleaned table, None if the column is dropped."""
+    is_dropped = field.endswith(SPANISH_TAG) or field in METADATA_FIELDS
+    return None if is_dropped else plain_name(untagged(field))
+
+
+def cleaned_name_of(field: Column) -> Column:
+    """`cleaned_name` for headers that are held as data."""
+    is_dropped = field.endswith(SPANISH_TAG) | field.isin(*METADATA_FIELDS)
+    without_tag = F.replace(field, F.lit(ENGLISH_TAG))
+    return F.when(~is_dropped, F.translate(F.lower(F.trim(without_tag)), " ", "_"))
+
+
+def require_distinct(fields: Sequence[str], names: Sequence[str]) -> None:
     """Raise ValueError if `names`, one for each of `fields`, are not all different to Spark."""
-    folded = [name.lower() for name in names]
-    clashing = [field for field, name in zip(fields, folded) if folded.count(name) > 1]
+    uses = Counter(name.lower() for name in names)
+    clashing = [field for field, name in zip(fields, names) if uses[name.lower()] > 1]
     if clashing:
         raise ValueError(f"Column names collide: {clashing}")
-
-
-def cleaned_name(field: Column) -> Column:
-    """For headers held as data: the name a field gets in a cleaned table, null if it is dropped."""
-    dropped = field.endswith(SPANISH_TAG) | field.isin(*METADATA_FIELDS)
-    untagged = F.replace(field, F.lit(ENGLISH_TAG))
-    return F.when(~dropped, F.translate(F.lower(F.trim(untagged)), " ", "_"))

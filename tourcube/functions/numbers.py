@@ -1,38 +1,26 @@
-"""Reading numbers from text and relating them to each other, without ever raising an error."""
+"""Reading numbers from text, without ever raising an error."""
 
-import string
+from tourcube.functions.quoting import literal
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+_NUMBER = literal(r"^ *[+-]?[0-9]+(?:\.[0-9]*)? *\z")
 
-_NUMBER = r"^ *[+-]?[0-9]+(?:\.[0-9]*)? *\z"
 
-
-def whole_number(text: Column, data_type: str = "bigint") -> Column:
+def whole_number(text: str, data_type: str = "bigint") -> str:
     """The whole part of a plain decimal number, such as -7 for ' -7.5'.
 
     Anything else ('..', '1e3', '1,5') and numbers too large for `data_type` give null. The pattern
     is checked first because a failing cast costs an exception per row.
     """
-    return F.when(text.rlike(_NUMBER), F.substring_index(text, ".", 1).try_cast(data_type))
+    whole_part = f"try_cast(substring_index({text}, '.', 1) AS {data_type})"
+    return f"if({text} RLIKE {_NUMBER}, {whole_part}, NULL)"
 
 
-def observed_value(text: Column) -> Column:
-    """`whole_number` for a column in which nearly all texts are bare digits.
+def observed_value(text: str) -> str:
+    """`whole_number`, several times faster on a column in which nearly all texts are bare digits.
 
     Between two digits the cast accepts nothing but digits, so such a text needs no pattern.
     """
-    starts_with_digit = (text >= "0") & (text < ":")
-    ends_with_digit = F.lit(string.digits).contains(F.substring(text, -1, 1))
-    is_bare = starts_with_digit & ~text.contains(".") & ends_with_digit
-    return F.when(is_bare, text.try_cast("bigint")).otherwise(whole_number(text))
-
-
-def percent(part: Column, whole: Column) -> Column:
-    """`part` as a percentage of `whole`, null where `whole` is null or zero."""
-    return F.try_divide(part * 100.0, whole)
-
-
-def sum_where(condition: Column, value: Column | str) -> Column:
-    """Aggregate: the sum of `value` over the rows that meet `condition`, null if none does."""
-    return F.sum(F.when(condition, F.col(value) if isinstance(value, str) else value))
+    starts_with_digit = f"{text} >= '0' AND {text} < ':'"
+    ends_with_digit = f"contains('0123456789', substring({text}, -1, 1))"
+    is_bare = f"{starts_with_digit} AND NOT contains({text}, '.') AND {ends_with_digit}"
+    return f"if({is_bare}, try_cast({text} AS bigint), {whole_number(text)})"

@@ -1,57 +1,54 @@
-"""Period codes ('2019-Q3' for a quarter, '2019' for a year) and arithmetic on quarters."""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+"""Reading period codes: '2019-Q3' for a quarter and '2019' for a year."""
 
 from tourcube.functions.numbers import whole_number
+from tourcube.functions.quoting import literal
 
 QUARTER_MARK = "-Q"
 QUARTERS = (1, 2, 3, 4)
 
+_MARK = literal(QUARTER_MARK)
+_ANNUAL = literal(r"^ *[0-9]{4} *\z")
 # A four-digit year and a quarter from 1 to 4, each padded in any way that `whole_number` reads.
 _PADDED = r" *\+?0*({})(?:\.[0-9]*)? *"
-_QUARTERLY = rf"^{_PADDED.format('[1-9][0-9]{3}')}-Q{_PADDED.format('[1-4]')}(?:-Q|\z)"
+_QUARTERLY = literal(rf"^{_PADDED.format('[1-9][0-9]{3}')}-Q{_PADDED.format('[1-4]')}(?:-Q|\z)")
 
 
-def period_year(code: Column) -> Column:
+def period_year(code: str) -> str:
     """The number before the quarter mark. A monthly code such as '2019-M03' has none."""
-    return whole_number(F.substring_index(code, QUARTER_MARK, 1), "int")
+    return whole_number(f"substring_index({code}, {_MARK}, 1)", "int")
 
 
-def period_quarter(code: Column) -> Column:
+def period_quarter(code: str) -> str:
     """The number after the first quarter mark, whether or not it lies between 1 and 4."""
-    piece = F.substring_index(F.substring_index(code, QUARTER_MARK, 2), QUARTER_MARK, -1)
-    return F.when(code.contains(QUARTER_MARK), whole_number(piece, "int"))
+    piece = f"substring_index(substring_index({code}, {_MARK}, 2), {_MARK}, -1)"
+    return f"if(contains({code}, {_MARK}), {whole_number(piece, 'int')}, NULL)"
 
 
-def is_annual(code: Column) -> Column:
+def is_annual(code: str) -> str:
     """Whether the code is nothing but a four-digit year."""
-    return code.rlike(r"^ *[0-9]{4} *\z")
+    return f"{code} RLIKE {_ANNUAL}"
 
 
-def first_month(quarter: Column) -> Column:
+def first_month(quarter: str) -> str:
     """The month in which a quarter begins, null for a quarter that does not exist."""
-    return F.when(quarter.between(1, 4), quarter * 3 - 2)
+    return f"if({quarter} IN {QUARTERS}, {quarter} * 3 - 2, NULL)"
 
 
-def period_start(code: Column) -> Column:
+def period_start(code: str) -> str:
     """The first day of the quarter if the code names one in a four-digit year, else null.
 
     There are thus at most 36,000 different period dates, however dirty or large the data is. A code
     of the usual form is read by position, and only the few others are matched against a pattern.
     """
-    year = F.substring(code, 1, 4).try_cast("int")
-    month = F.coalesce(
-        *(F.when(code.endswith(f"{QUARTER_MARK}{n}"), first_month(F.lit(n))) for n in QUARTERS)
-    )
-    is_usual = (F.octet_length(code) == len("2019-Q3")) & (year >= 1000)
-    odd_year, odd_quarter = (F.regexp_extract(code, _QUARTERLY, n).try_cast("int") for n in (1, 2))
-    return F.when(is_usual, F.make_date(year, month, F.lit(1))).when(
-        code.contains(QUARTER_MARK) & code.rlike(_QUARTERLY),
-        F.make_date(odd_year, odd_quarter * 3 - 2, F.lit(1)),
+    year = f"try_cast(substring({code}, 1, 4) AS int)"
+    months = " ".join(
+        f"WHEN endswith({code}, '{QUARTER_MARK}{quarter}') THEN {first_month(str(quarter))}"
+        for quarter in QUARTERS
     )
-
-
-def quarter_number(date: Column | str) -> Column:
-    """A running count of quarters, so that consecutive quarters differ by one."""
-    return F.year(date) * 4 + F.quarter(date)
+    odd_year, odd_quarter = (f"int(regexp_extract({code}, {_QUARTERLY}, {n}))" for n in (1, 2))
+    return f"""CASE
+        WHEN octet_length({code}) = length('2019-Q3') AND {year} >= 1000
+            THEN make_date({year}, CASE {months} END, 1)
+        WHEN contains({code}, {_MARK}) AND {code} RLIKE {_QUARTERLY}
+            THEN make_date({odd_year}, {odd_quarter} * 3 - 2, 1)
+    END"""

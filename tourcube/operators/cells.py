@@ -1,14 +1,20 @@
 """Raw rows reduced to the cell they state, in the same columns for every dataset."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tourcube.datasets import ACCOMMODATION_TYPE, ACCOMMODATIONS, COUNTRY, TERRITORY, Dataset
+from tourcube.datasets import ACCOMMODATIONS, COUNTRY, TERRITORY, Dataset
+from tourcube.functions.codes import are_given
+from tourcube.functions.quoting import literal
 from tourcube.operators.cleaning import blanks_to_null, read_value_and_period
 
-# The codes that name a cell of any dataset, time aside, and a cell of the accommodation cube.
+# The codes that name a cell of any dataset, time aside.
 CELL_CODES = ("territory_code", "country_code", "code_1", "code_2")
+
+# The codes that name a cell of the accommodation cube, under business names and in the source.
 ACCOMMODATION_CODES = tuple(dimension.code for dimension in ACCOMMODATIONS.dimensions)
+CELL = (*ACCOMMODATION_CODES, "time_period_code")
+SOURCE_CELL = (*(item.source_code for item in ACCOMMODATIONS.dimensions), "time_period_code")
+HAS_CELL = are_given(SOURCE_CELL)
 
 
 def cell_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
@@ -17,22 +23,22 @@ def cell_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
     `code_1` and `code_2` are the dataset's own codes. `has_text` tells a value that is unreadable
     from one that was never stated.
     """
-    first, second, *_ = [*(item.source_code for item in dataset.own_dimensions), "string(NULL)"]
+    own_codes = [*(dimension.source_code for dimension in dataset.own_dimensions), "string(NULL)"]
     renamed = raw.selectExpr(
+        f"{literal(dataset.name)} AS dataset",
         f"{TERRITORY.source_code} AS territory_code",
         f"{COUNTRY.source_code} AS country_code",
-        f"{first} AS code_1",
-        f"{second} AS code_2",
+        f"{own_codes[0]} AS code_1",
+        f"{own_codes[1]} AS code_2",
         "time_period_code",
         "estado_observacion_code AS status_code",
         "coalesce(obs_value <> '', false) AS has_text",
         "obs_value",
     )
-    return read_value_and_period(blanks_to_null(renamed)).withColumn("dataset", F.lit(dataset.name))
+    return read_value_and_period(blanks_to_null(renamed))
 
 
-def accommodation_cell_rows(raw: DataFrame) -> DataFrame:
-    """The raw accommodation rows that have all four codes, under the business names of those."""
-    codes = [*(item.source_code for item in ACCOMMODATIONS.dimensions), "time_period_code"]
-    coded = raw.where(" AND ".join(f"{code} <> ''" for code in codes))
-    return cell_rows(coded, ACCOMMODATIONS).withColumnRenamed("code_1", ACCOMMODATION_TYPE.code)
+def accommodation_cell_rows(raw: DataFrame, *kept: str) -> DataFrame:
+    """The raw accommodation rows that name a whole `CELL`, with value and period read."""
+    codes = (f"{source} AS {name}" for source, name in zip(SOURCE_CELL, CELL))
+    return read_value_and_period(raw.where(HAS_CELL).selectExpr(*codes, "obs_value", *kept))

@@ -9,9 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourcube.functions import headers
-from tourcube.functions.codes import quoted
 from tourcube.functions.numbers import observed_value
 from tourcube.functions.periods import period_quarter, period_start, period_year
+from tourcube.functions.quoting import quoted
+
+# Conditions on rows whose value and period have been read.
+IS_READABLE = "obs_value IS NOT NULL"
+IS_QUARTERLY = "period_date IS NOT NULL"
 
 
 def clean(source: DataFrame) -> DataFrame:
@@ -21,7 +25,12 @@ def clean(source: DataFrame) -> DataFrame:
 
 def tidy_columns(source: DataFrame) -> DataFrame:
     """The rules on columns: Spanish labels and metadata go, the rest get plain names."""
-    return rename_columns(untag_english(drop_metadata(drop_spanish(source))), headers.plain_name)
+    return rename_columns(source, headers.cleaned_name)
+
+
+def tidy_table(raw: DataFrame) -> DataFrame:
+    """`tidy_columns` for a raw table, whose columns are spelled like `territorio_en`."""
+    return rename_columns(raw, lambda name: headers.cleaned_name(headers.header_spelling(name)))
 
 
 def clean_rows(tidy: DataFrame) -> DataFrame:
@@ -31,34 +40,32 @@ def clean_rows(tidy: DataFrame) -> DataFrame:
 
 def drop_spanish(source: DataFrame) -> DataFrame:
     """Without the Spanish twin of each label."""
-    return source.drop(*(name for name in source.columns if name.endswith(headers.SPANISH_TAG)))
+    return rename_columns(source, lambda name: None if name.endswith(headers.SPANISH_TAG) else name)
 
 
 def drop_metadata(source: DataFrame) -> DataFrame:
     """Without whichever of the status, confidentiality and note columns are present."""
-    kept = (name for name in source.columns if name not in headers.METADATA_FIELDS)
-    return source.selectExpr(*map(quoted, kept))
-
+    return rename_columns(source, lambda name: None if name in headers.METADATA_FIELDS else name)
 
-def untag_english(source: DataFrame) -> DataFrame:
-    """With the language tag taken out of the names of English labels."""
-    return rename_columns(source, lambda name: name.replace(headers.ENGLISH_TAG, ""))
 
+def rename_columns(rows: DataFrame, rule: Callable[[str], str | None]) -> DataFrame:
+    """Apply `rule` to every column name, and drop the columns for which it gives None.
 
-def rename_columns(rows: DataFrame, rule: Callable[[str], str]) -> DataFrame:
-    """Apply `rule` to every column name; ValueError if two columns would get the same."""
-    names = [rule(name) for name in rows.columns]
-    headers.require_distinct(rows.columns, names)
-    return rows.toDF(*names)
+    Raises ValueError if two columns would get the same name.
+    """
+    names = {old: new for old in rows.columns if (new := rule(old)) is not None}
+    headers.require_distinct(list(names), list(names.values()))
+    return rows.selectExpr(*(f"{quoted(old)} AS {quoted(new)}" for old, new in names.items()))
 
 
 def blanks_to_null(rows: DataFrame) -> DataFrame:
     """Empty text becomes null, as it does in a CSV file. Spaces are not empty."""
+
+    def filled(name: str) -> str:
+        return f"if({name} = '', NULL, {name}) AS {name}"
+
     return rows.selectExpr(
-        *(
-            f"nullif({quoted(name)}, '') AS {quoted(name)}" if kind == "string" else quoted(name)
-            for name, kind in rows.dtypes
-        )
+        *(filled(quoted(name)) if kind == "string" else quoted(name) for name, kind in rows.dtypes)
     )
 
 
@@ -69,14 +76,18 @@ def drop_empty_values(rows: DataFrame) -> DataFrame:
 
 def read_value_and_period(rows: DataFrame) -> DataFrame:
     """Make `obs_value` a number and derive `year`, `quarter` and `period_date` from the period."""
-    code = F.col("time_period_code")
-    value, date = observed_value(F.col("obs_value")), period_start(code)
-    typed = evaluate_once(rows.drop("year", "quarter"), obs_value=value, period_date=date)
-    return typed.select(
-        *(quoted(name) for name in typed.columns if name != "period_date"),
-        F.coalesce(F.year("period_date"), period_year(code)).alias("year"),
-        F.coalesce(F.quarter("period_date"), period_quarter(code)).alias("quarter"),
-        "period_date",
+    code = "time_period_code"
+    typed = evaluate_once(
+        rows, obs_value=F.expr(observed_value("obs_value")), period_date=F.expr(period_start(code))
+    )
+    derived = {
+        "year": f"coalesce(year(period_date), {period_year(code)})",
+        "quarter": f"coalesce(quarter(period_date), {period_quarter(code)})",
+        "period_date": "period_date",
+    }
+    return typed.selectExpr(
+        *(quoted(name) for name in rows.columns if name not in derived),
+        *(f"{expression} AS {name}" for name, expression in derived.items()),
     )
 
 
@@ -86,6 +97,6 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Spark copies a projected expression into every later filter on it, which runs text parsing
     several times per row. It does not copy the output of a generator.
     """
-    kept = (quoted(name) for name in rows.columns if name not in columns)
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select(*kept, F.inline(F.array(values)))
+    replaced = [rows[name] for name in columns if name in rows.columns]
+    return rows.select("*", F.inline(F.array(values))).drop(*replaced)

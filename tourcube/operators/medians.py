@@ -3,23 +3,27 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tourcube.operators.series import join_quarters
+
 SKETCH_ACCURACY = 10_000
 
 
-def exact_medians(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
-    """The median of `value` per `group`, neither of which is null. Reads `rows` twice.
+def with_quarter_median(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """Add the median of `value` over the rows of the same `period_date`; neither may be null.
 
-    A quantile sketch, whose error in rank is bounded, first brackets the middle of each group.
+    A quantile sketch, whose error in rank is bounded, first brackets the middle of each quarter.
     Moving every value outside the bracket onto its edge does not move the median, and lets each
     task merge all but a thousandth of its rows before the shuffle. What remains is sorted exactly.
+    `rows` is read three times and never shuffled.
     """
     margin = 4 / SKETCH_ACCURACY
     bracket = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], SKETCH_ACCURACY)
-    brackets = rows.groupBy(group).agg(bracket.alias("bracket"), F.count("*").alias("size"))
+    brackets = rows.groupBy("period_date").agg(bracket.alias("bracket"), F.count("*").alias("size"))
+
     clamped = F.expr(f"least(greatest({value}, bracket[0]), bracket[1])").alias("level")
-    levels = rows.join(brackets, group).groupBy(group, "size", clamped).count()
-    reached = F.sum("count").over(Window.partitionBy(group).orderBy("level"))
+    levels = join_quarters(rows, brackets).groupBy("period_date", "size", clamped).count()
+    reached = F.sum("count").over(Window.partitionBy("period_date").orderBy("level"))
     lower_middle = F.expr("min(level) FILTER (WHERE 2 * reached >= size)")
     upper_middle = F.expr("min(level) FILTER (WHERE 2 * reached > size)")
-    groups = levels.withColumn("reached", reached).groupBy(group)
-    return groups.agg(((lower_middle + upper_middle) / 2).alias(name))
+    quarters = levels.withColumn("reached", reached).groupBy("period_date")
+    return join_quarters(rows, quarters.agg(((lower_middle + upper_middle) / 2).alias(name)))

@@ -82,7 +82,7 @@ def _tiles(vectors: DataFrame, tile_size: int) -> DataFrame:
     keyed = filed.where("array_max(places) < size(features)").selectExpr(
         *vectors.columns, f"xxhash64({chosen}.feature) AS heading", f"{chosen}[0].w AS weight"
     )
-    placed = with_position(keyed, "heading", "weight", "item")
+    placed = with_position(keyed, ["heading", "weight", "item"])
     return placed.selectExpr(*vectors.columns, f"position DIV {tile_size} AS tile")
 
 

@@ -8,63 +8,51 @@ from pyspark.sql import functions as F
 from tourcube.scratch import cut_lineage
 
 
-def in_bands(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Cut the rows, taken in `order`, into consecutive bands of similar size, numbered by `band`.
+def band_offsets(rows: DataFrame, group: Sequence[str], weight: str = "1") -> DataFrame:
+    """For rows with an ordered `band`: each band's `rows_before` it and the `group_rows` in all.
 
-    The boundaries come from a sample. The bands are stored so that all readers see the same ones.
+    `weight` is an SQL expression for the number of rows that a row stands for.
     """
-    return cut_lineage(rows.repartitionByRange(*order).withColumn("band", F.spark_partition_id()))
-
-
-def band_offsets(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """For rows with an ordered `band`: each band's `rows_before` it and the `group_rows` in all."""
     in_order = Window.partitionBy(*group).orderBy("band")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     every = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sizes = rows.groupBy(*group, "band").count()
+    sizes = rows.groupBy(*group, "band").agg(F.expr(f"sum({weight})").alias("size"))
     return sizes.select(
         *group,
         "band",
-        F.zeroifnull(F.sum("count").over(earlier)).alias("rows_before"),
-        F.sum("count").over(every).alias("group_rows"),
+        (F.sum("size").over(in_order) - F.col("size")).alias("rows_before"),
+        F.sum("size").over(every).alias("group_rows"),
     )
 
 
-def with_position(rows: DataFrame, *order: str) -> DataFrame:
-    """Add each row's `position` in `order`, counting from 0, without sorting all in one task."""
-    banded = in_bands(rows, *order)
-    in_band = F.row_number().over(Window.partitionBy("band").orderBy(*order))
-    position = (F.col("rows_before") + in_band - 1).alias("position")
-    return banded.join(band_offsets(banded, []), "band").select(*rows.columns, position)
+def with_position(
+    rows: DataFrame, order: Sequence[Column | str], group: Sequence[str] = (), weight: str = "1"
+) -> DataFrame:
+    """Add `position`: how many rows of the same `group`, which is not null, come before each.
 
+    The rows are cut into consecutive bands of similar size, counted inside each band and shifted by
+    the rows in earlier bands. The boundaries come from a sample, so the bands are stored for both
+    steps to see the same ones.
+    """
+    in_bands = rows.repartitionByRange(*group, *order).withColumn("band", F.spark_partition_id())
+    banded = cut_lineage(in_bands)
+    in_band = Window.partitionBy(*group, "band").orderBy(*order)
+    earlier = F.expr(f"sum({weight})").over(in_band.rowsBetween(Window.unboundedPreceding, -1))
+    position = (F.col("rows_before") + F.zeroifnull(earlier)).alias("position")
+    offsets = band_offsets(banded, group, weight)
+    return banded.join(offsets, [*group, "band"]).select(*rows.columns, position)
 
-def with_rank(
-    rows: DataFrame, group: Sequence[str], value: str, unique: str, name: str = "rank"
-) -> DataFrame:
+
+def with_rank(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the rank of `value` within `group`, greatest first. Ties share a rank and leave gaps.
 
-    The rows are cut into bands of similar size, ranked inside each band and shifted by the rows in
-    earlier bands. Column `unique` lets a long run of ties span several bands; its rank is then the
-    one it has where it begins. Neither `group` nor `value` may be null.
+    Only the different values are sorted, so any number of ties takes up one place. Neither `group`
+    nor `value` may be null.
     """
-    banded = in_bands(rows, *group, F.desc(value), unique)
-    in_band = Window.partitionBy(*group, "band").orderBy(F.desc(value))
-    whole_band = in_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = (
-        banded.select(
-            "*",
-            F.rank().over(in_band).alias("band_rank"),
-            (F.col(value) == F.min(value).over(whole_band)).alias("ends_band"),
-        )
-        .join(band_offsets(banded, group), [*group, "band"])
-        .withColumn("shifted_rank", F.col("rows_before") + F.col("band_rank"))
-    )
-    runs = (
-        ranked.where("ends_band").groupBy(*group, value).agg(F.min("shifted_rank").alias("begins"))
-    )
-    return ranked.join(runs, [*group, value], "left").select(
-        *rows.columns, F.coalesce("begins", "shifted_rank").alias(name)
-    )
+    rows = cut_lineage(rows)
+    values = rows.groupBy(*group, value).agg(F.count("*").alias("ties"))
+    positions = with_position(values, [F.desc(value)], group, weight="ties")
+    rank = (F.col("position") + 1).alias(name)
+    return rows.join(positions, [*group, value]).select(*rows.columns, rank)
 
 
 def newest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:

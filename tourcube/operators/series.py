@@ -22,6 +22,11 @@ def quarterly_series(mart: DataFrame) -> DataFrame:
     )
 
 
+def join_quarters(rows: DataFrame, quarters: DataFrame) -> DataFrame:
+    """Add numbers that come one row per `period_date`, of which there are at most 36,000."""
+    return rows.join(F.broadcast(quarters), "period_date")
+
+
 def in_pandemic() -> Column:
     """Whether the row's `year` is one in which travel was restricted."""
     return F.col("year").isin(*PANDEMIC_YEARS)

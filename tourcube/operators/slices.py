@@ -12,14 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tourcube.scratch import cut_lineage
+from tourcube.scratch import cut_lineage, with_known_size
 from tourcube.shipping import send_with_job
 
 CELLS_PER_TASK = 200_000
 
 
 def solve_slices(
-    cells: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
     in_task: Callable[[pa.Table], pa.Table],
     across_tasks: Callable[[DataFrame], DataFrame],
@@ -28,27 +28,35 @@ def solve_slices(
 ) -> DataFrame:
     """Give batches of whole slices to `in_task` and slices that exceed a batch to `across_tasks`.
 
-    `keys` name a slice and are never null. Both functions return rows of `schema`.
+    `rows` has a `value` and the codes of a cell, which are never null; `keys` are those that name
+    its slice. Both functions get each cell once, with its greatest value, and return `schema`.
     """
-    cells = cut_lineage(cells)
-    sizes = cells.groupBy(*keys).count()
-    total, largest = sizes.selectExpr("zeroifnull(sum(count))", "zeroifnull(max(count))").first()
-    cores = cells.sparkSession.sparkContext.defaultParallelism
-    batch = F.pmod(F.xxhash64(*keys), F.lit(max(total // cells_per_task, 8 * cores)))
-    send_with_job(in_task, group_numbers)
+    codes = [name for name in rows.columns if name != "value"]
+    total, largest = _slice_sizes(rows, keys)
+    if largest > cells_per_task:
+        # Most likely one cell is stated over and over. Merging before the shuffle takes that away.
+        rows = cut_lineage(rows.groupBy(*codes).agg(F.max("value").alias("value")))
+        total, largest = _slice_sizes(rows, keys)
+
+    def solve_batch(batch: pa.Table) -> pa.Table:
+        cells = batch.group_by(codes, use_threads=False).aggregate([("value", "max")])
+        return in_task(cells.rename_columns({"value_max": "value"}))
 
     def in_batches(small: DataFrame) -> DataFrame:
-        return small.groupBy(batch).applyInArrow(in_task, schema)
+        cores = small.sparkSession.sparkContext.defaultParallelism
+        batch = F.pmod(F.xxhash64(*keys), F.lit(max(total // cells_per_task, 8 * cores)))
+        send_with_job(in_task, solve_batch)
+        return small.groupBy(batch).applyInArrow(solve_batch, schema)
 
     if largest <= cells_per_task:
-        return in_batches(cells)
-    oversized = cut_lineage(sizes.where(F.col("count") > cells_per_task))
-    large = across_tasks(cut_lineage(cells.join(oversized, list(keys), "left_semi")))
-    return in_batches(cells.join(oversized, list(keys), "left_anti")).unionByName(large)
+        return in_batches(rows)
+    oversized = with_known_size(rows.groupBy(*keys).count().where(F.col("count") > cells_per_task))
+    large = across_tasks(cut_lineage(rows.join(oversized, list(keys), "left_semi")))
+    return in_batches(rows.join(oversized, list(keys), "left_anti")).unionByName(large)
 
 
 def group_numbers(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
-    """For each row, a number below the table's length that it shares with rows equal in `columns`."""
+    """For each row, a number below the table's length, shared by the rows equal in `columns`."""
     numbers = np.zeros(len(table), dtype=np.int64)
     for name in columns:
         codes = table[name].combine_chunks().dictionary_encode().indices.to_numpy()
@@ -60,3 +68,9 @@ def equals(table: pa.Table, column: str, text: str) -> np.ndarray:
     """For each row, whether `column` is `text`."""
     encoded = table[column].combine_chunks().dictionary_encode()
     return encoded.indices.to_numpy() == encoded.dictionary.index(text).as_py()
+
+
+def _slice_sizes(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """The number of rows in all slices together, and in the largest."""
+    sizes = rows.groupBy(*keys).count()
+    return sizes.selectExpr("zeroifnull(sum(count))", "zeroifnull(max(count))").first()

@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tourcube.functions.codes import are_members, literal
-from tourcube.functions.numbers import percent
+from tourcube.functions.arithmetic import percent
+from tourcube.functions.codes import are_members
+from tourcube.functions.quoting import literal
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

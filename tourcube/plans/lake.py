@@ -11,7 +11,7 @@ from tourcube.operators.totals import stack, tag
 from tourcube.plans.ingest import read_landed, require_output
 from tourcube.plans.transform import read_by_year
 from tourcube.plans.workspace import Workspace
-from tourcube.sinks.folders import copy_parquet, write_csv
+from tourcube.sinks.folders import write_csv, write_parquet
 from tourcube.sources.csv_files import read_landed_csv
 
 
@@ -24,7 +24,7 @@ def publish(space: Workspace, dataset: Dataset) -> None:
     folder = require_output(space.spark, space.cleaned(dataset), "transform")
     cleaned = read_by_year(space.spark, folder)
     write_csv(landed, space.raw_zone(dataset))
-    copy_parquet(cleaned, space.processed_zone(dataset), partition_by=["year"])
+    write_parquet(cleaned, space.processed_zone(dataset), partition_by=["year"])
 
 
 def lake_inventory(space: Workspace, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:

@@ -6,19 +6,19 @@ territories can still count a tourist more than once.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tourcube.datasets import MEASURE, REVENUE
-from tourcube.functions.codes import are_members
+from tourcube import storage
+from tourcube.datasets import MEASURE, REVENUE, TERRITORY
 from tourcube.jobs import job
-from tourcube.operators.totals import exclude_totals
+from tourcube.operators.cleaning import IS_QUARTERLY, clean_rows
+from tourcube.operators.totals import exclude_totals, select_values
 from tourcube.plans.staging import STAGED_ACCOMMODATIONS, STAGED_AGE_SEX, StagingModel
 from tourcube.plans.workspace import Workspace
 from tourcube.sinks.catalog import MonthlyTable
-from tourcube.sources.tables import read_cleaned
-
-IS_QUARTERLY = "period_date IS NOT NULL"
+from tourcube.sources.parquet_folders import read_parquet_folder
+from tourcube.sources.tables import read_tidy
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,8 @@ class Mart:
 
     def members(self, staged: DataFrame) -> DataFrame:
         """The staged rows that are not totals of other rows."""
-        return exclude_totals(staged, (item.code for item in self.staging.dataset.summed_dimensions))
+        summed = self.staging.dataset.summed_dimensions
+        return exclude_totals(staged, (dimension.code for dimension in summed))
 
     def facts(self, staged: DataFrame) -> DataFrame:
         """The rows that count, in the mart's columns but not yet summed.
@@ -49,13 +50,25 @@ class Mart:
         return counted.selectExpr(*self.group_columns, f"tourists AS {self.total}")
 
     def read_facts(
-        self, spark: SparkSession, data_dir: str, where: Column | None = None
+        self, spark: SparkSession, data_dir: str, territory_code: str | None = None
     ) -> DataFrame:
-        """The facts straight from the source. `where`, on the source's codes, reaches the scan."""
+        """The facts straight from the source, of all territories or of one."""
         dataset = self.staging.dataset
-        wanted = F.expr(are_members(item.source_code for item in dataset.summed_dimensions))
-        cleaned = read_cleaned(spark, data_dir, dataset, wanted if where is None else wanted & where)
-        return self.facts(self.staging.stage(cleaned))
+        # Stated on the source's own columns, these conditions reach the scan.
+        wanted = select_values(
+            read_tidy(spark, data_dir, dataset.name), **{TERRITORY.source_code: territory_code}
+        )
+        members = exclude_totals(wanted, (item.source_code for item in dataset.summed_dimensions))
+        return self.facts(self.staging.stage(clean_rows(members)))
+
+    def read(
+        self, spark: SparkSession, data_dir: str, territory_code: str | None = None
+    ) -> DataFrame:
+        """A report's input: the stored mart if `data_dir` holds it, else the source's facts."""
+        folder = f"{data_dir}/{self.name}"
+        if not storage.is_complete(spark, folder):
+            return self.read_facts(spark, data_dir, territory_code)
+        return select_values(read_parquet_folder(spark, folder), territory_code=territory_code)
 
     def summed(self, facts: DataFrame) -> DataFrame:
         """The mart's rows."""
@@ -63,7 +76,7 @@ class Mart:
 
     def table(self, space: Workspace) -> MonthlyTable:
         """The warehouse table that holds the mart."""
-        return space.table("mart", self.name, self.cluster_by)
+        return MonthlyTable(space.namespace("mart"), self.name, self.cluster_by)
 
     def build(self, space: Workspace, facts: DataFrame) -> DataFrame:
         """Replace the stored mart and return a frame that reads it."""

@@ -11,7 +11,6 @@ from tourcube.plans.load import load_from_source
 from tourcube.plans.marts import BY_ACCOMMODATION, BY_DEMOGRAPHICS
 from tourcube.plans.staging import STAGING_MODELS
 from tourcube.plans.workspace import Workspace
-from tourcube.sinks.catalog import qualified_name
 
 DASHBOARD_MARTS = (BY_ACCOMMODATION, BY_DEMOGRAPHICS)
 
@@ -36,10 +35,10 @@ def model_report(space: Workspace) -> DataFrame:
 
     def describe(layer: str, name: str, kind: str, value: str) -> DataFrame:
         namespace = space.namespace(layer)
-        totals = space.spark.table(qualified_name(namespace, name)).agg(
+        totals = space.spark.table(namespace.qualify(name)).agg(
             F.count("*").alias("row_count"), F.sum(value).alias("tourists")
         )
-        return tag(totals, schema_name=namespace, model=name, kind=kind)
+        return tag(totals, schema_name=namespace.name, model=name, kind=kind)
 
     views = [describe("staging", model.name, "view", "tourists") for model in STAGING_MODELS]
     tables = [describe("mart", mart.name, "table", mart.total) for mart in DASHBOARD_MARTS]

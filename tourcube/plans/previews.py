@@ -6,20 +6,21 @@ Each applies the very function or expression that the refresh uses, and writes n
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tourcube.datasets import ACCOMMODATION_TYPE, ACCOMMODATIONS, AGE_GROUP, AGE_SEX, Dataset
+from tourcube.datasets import ACCOMMODATION_TYPE, ACCOMMODATIONS, AGE_GROUP, AGE_SEX
 from tourcube.functions.codes import label_or_fallback
-from tourcube.functions.numbers import whole_number
+from tourcube.functions.headers import untagged
+from tourcube.functions.numbers import observed_value
 from tourcube.functions.periods import first_month
 from tourcube.jobs import job
 from tourcube.operators import cleaning
 from tourcube.operators.totals import exclude_totals, stack, tag
 from tourcube.plans import staging
-from tourcube.plans.marts import BY_ACCOMMODATION, BY_DEMOGRAPHICS, IS_QUARTERLY
-from tourcube.sources.tables import read_cleaned, read_source
+from tourcube.plans.marts import BY_ACCOMMODATION, BY_DEMOGRAPHICS
+from tourcube.sources.tables import read_cleaned, read_source, read_tidy
 
 
-def _tidy(spark: SparkSession, data_dir: str, dataset: Dataset = ACCOMMODATIONS) -> DataFrame:
-    return cleaning.tidy_columns(read_source(spark, data_dir, dataset.name))
+def _tidy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_tidy(spark, data_dir, ACCOMMODATIONS.name)
 
 
 def _staged(spark: SparkSession, data_dir: str, model: staging.StagingModel) -> DataFrame:
@@ -41,7 +42,7 @@ def drop_metadata_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def rename_language_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The English half of the accommodation source, with the language tag gone from the names."""
-    return cleaning.untag_english(drop_language_columns(spark, data_dir))
+    return cleaning.rename_columns(drop_language_columns(spark, data_dir), untagged)
 
 
 @job
@@ -59,8 +60,8 @@ def filter_empty_obs(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def cast_obs_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accommodation value as it was written and as it is read."""
-    text = F.col("obs_value")
-    return _tidy(spark, data_dir).select(text.alias("text"), whole_number(text).alias("obs_value"))
+    value = observed_value("obs_value")
+    return _tidy(spark, data_dir).selectExpr("obs_value AS text", f"{value} AS obs_value")
 
 
 @job
@@ -80,7 +81,7 @@ def period_year_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def quarter_to_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quarter number in use, the month it is filed under and its number of rows."""
-    month = first_month(F.col("quarter")).alias("month")
+    month = F.expr(first_month("quarter")).alias("month")
     quarters = period_date(spark, data_dir).groupBy("quarter", month)
     return quarters.agg(F.count("*").alias("row_count"))
 
@@ -88,12 +89,12 @@ def quarter_to_month(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def filter_null_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned accommodation rows whose value could be read."""
-    return read_cleaned(spark, data_dir, ACCOMMODATIONS).where(staging.IS_READABLE)
+    return read_cleaned(spark, data_dir, ACCOMMODATIONS).where(cleaning.IS_READABLE)
 
 
 @job
 def extract_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned rows by the year of their folder and the year staging gives them, which can differ."""
+    """Cleaned rows by the year of their folder and the one staging gives them, which can differ."""
     years = read_cleaned(spark, data_dir, ACCOMMODATIONS).selectExpr(
         "year AS folder_year", f"{staging.YEAR} AS staged_year"
     )
@@ -153,4 +154,4 @@ def exclude_totals_demographics(spark: SparkSession, data_dir: str) -> DataFrame
 @job
 def exclude_annual_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged accommodation rows that belong to a quarter."""
-    return _staged(spark, data_dir, staging.STAGED_ACCOMMODATIONS).where(IS_QUARTERLY)
+    return _staged(spark, data_dir, staging.STAGED_ACCOMMODATIONS).where(cleaning.IS_QUARTERLY)

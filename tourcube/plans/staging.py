@@ -16,12 +16,11 @@ from tourcube.datasets import (
 )
 from tourcube.functions.codes import are_members, label_or_fallback, translate
 from tourcube.jobs import job
+from tourcube.operators.cleaning import IS_READABLE
 from tourcube.plans.load import load_from_source
 from tourcube.plans.workspace import Workspace
-from tourcube.sinks.catalog import replace_view
 from tourcube.sources.tables import read_cleaned
 
-IS_READABLE = "obs_value IS NOT NULL"
 CATEGORY = translate(ACCOMMODATION_TYPE.source_code, ACCOMMODATION_CATEGORIES)
 # Taken from the date, not from the period code, so that annual rows belong to no year.
 YEAR = "bigint(year(period_date))"
@@ -50,7 +49,7 @@ class StagingModel:
         table.attach()
         columns = ", ".join(self._columns())
         query = f"SELECT {columns} FROM {table.full_name} WHERE {self._condition()}"
-        return replace_view(space.spark, space.namespace("staging"), self.name, query)
+        return space.namespace("staging").replace_view(self.name, query)
 
     def _condition(self) -> str:
         members = are_members(dimension.source_code for dimension in self.without_totals_of)
@@ -61,8 +60,15 @@ class StagingModel:
         for dimension in (TERRITORY, *self.dataset.summed_dimensions):
             named.append(f"{dimension.source_code} AS {dimension.code}")
             named.append(f"{label_or_fallback(dimension)} AS {dimension.label}")
-        period = ["time_period_code", "period_date", f"{YEAR} AS year", "bigint(quarter) AS quarter"]
-        return [*named, *self.derived_columns, *period, "obs_value AS tourists"]
+        return [
+            *named,
+            *self.derived_columns,
+            "time_period_code",
+            "period_date",
+            f"{YEAR} AS year",
+            "bigint(quarter) AS quarter",
+            "obs_value AS tourists",
+        ]
 
 
 STAGED_ACCOMMODATIONS = StagingModel(ACCOMMODATIONS, (f"{CATEGORY} AS accommodation_category",))

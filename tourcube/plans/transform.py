@@ -10,14 +10,14 @@ from tourcube.operators.cleaning import clean
 from tourcube.operators.totals import stack, tag
 from tourcube.plans.ingest import ingest, read_landed
 from tourcube.plans.workspace import Workspace
-from tourcube.sinks.folders import write_parquet
+from tourcube.sinks.folders import write_partitions
 from tourcube.sources.parquet_folders import read_parquet_folder
 from tourcube.sources.tables import read_cleaned
 
 
 def write_by_year(cleaned: DataFrame, folder: str) -> DataFrame:
     """Replace `folder` with one partition per year, and one for rows whose year is unreadable."""
-    return write_parquet(cleaned, folder, partition_by=["year"])
+    return write_partitions(cleaned, folder, ["year"])
 
 
 def read_by_year(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Where each layer of the refresh lives."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
 from tourcube.datasets import Dataset
 from tourcube.scratch import output_root
-from tourcube.sinks.catalog import MonthlyTable
+from tourcube.sinks.catalog import MonthlyTable, Namespace
 
 # The catalog namespace of each warehouse layer, and the one used where none is configured.
 NAMESPACES = {"raw": "tourism_raw", "staging": "tourism_staging", "mart": "tourism_mart"}
@@ -48,16 +48,12 @@ class Workspace:
         """The lake's copy of the Parquet folder."""
         return f"{self.processed_lake or self.root + '/lake'}/processed/{dataset.name}"
 
-    def namespace(self, layer: str) -> str:
-        """The name configured for a layer, with nothing added to it, else the default one."""
-        return (self.namespaces.get(layer) or DEFAULT_NAMESPACE).strip()
-
-    def table(self, layer: str, name: str, cluster_by: Sequence[str]) -> MonthlyTable:
-        """A warehouse table of a layer, whether or not it exists yet."""
-        namespace = self.namespace(layer)
-        location = f"{self.root}/warehouse/{namespace}/{name}"
-        return MonthlyTable(self.spark, namespace, name, location, cluster_by)
+    def namespace(self, layer: str) -> Namespace:
+        """A layer's namespace: the configured name, with nothing added to it, else the default."""
+        name = (self.namespaces.get(layer) or DEFAULT_NAMESPACE).strip()
+        return Namespace(self.spark, name, f"{self.root}/warehouse/{name}")
 
     def raw_table(self, dataset: Dataset) -> MonthlyTable:
         """The warehouse table that a dataset's cleaned rows are loaded into."""
-        return self.table("raw", dataset.name, [item.source_code for item in dataset.cluster_by])
+        cluster_by = [dimension.source_code for dimension in dataset.cluster_by]
+        return MonthlyTable(self.namespace("raw"), dataset.name, cluster_by)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tourcube.datasets import TERRITORY, Dataset
 from tourcube.jobs import job
 from tourcube.operators.cleaning import blanks_to_null
-from tourcube.operators.totals import count_tuples, tag
+from tourcube.operators.totals import count_tuples, stack, tag
 from tourcube.sources.tables import read_table, stack_datasets
 
 
@@ -19,16 +19,21 @@ def code_counts(raw: DataFrame, dataset: Dataset) -> DataFrame:
 
 def label_counts(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """The number of raw rows under each pair of code and English label, where both are given."""
-    pairs = {item.name: [item.source_code, f"{item.source_label}_en"] for item in dataset.dimensions}
+    pairs = {
+        dimension.name: [dimension.source_code, f"{dimension.source_label}_en"]
+        for dimension in dataset.dimensions
+    }
     counts = count_tuples(raw, pairs, ["code", "label"])
     return counts.where("code <> '' AND label <> ''").withColumnRenamed("family", "dimension_name")
 
 
 def unknown_codes(counts: DataFrame, territories: DataFrame, code_lists: DataFrame) -> DataFrame:
     """The counted codes that no list has, with the listed one they are a misspelling of, if any."""
-    listed_territories = territories.selectExpr("territory_code AS code")
-    listed = code_lists.select("dimension_name", "code").unionByName(
-        tag(listed_territories, dimension_name=TERRITORY.name)
+    listed = stack(
+        [
+            tag(territories.selectExpr("territory_code AS code"), dimension_name=TERRITORY.name),
+            code_lists.where(F.col("dimension_name") != TERRITORY.name),
+        ]
     )
     tidied = listed.selectExpr("dimension_name", "code AS tidied", "code AS likely_code")
     return (

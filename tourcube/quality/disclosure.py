@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from tourcube.datasets import ACCOMMODATIONS, TOTAL
 from tourcube.jobs import job
-from tourcube.operators.cells import ACCOMMODATION_CODES, accommodation_cell_rows
+from tourcube.operators.cells import CELL, accommodation_cell_rows
 from tourcube.operators.slices import CELLS_PER_TASK, equals, group_numbers, solve_slices
 from tourcube.scratch import cut_lineage
 from tourcube.sources.tables import read_table
 
-CELL = (*ACCOMMODATION_CODES, "time_period_code")
 SLICE = ("territory_code", "time_period_code")
 # The code that is fixed along a line and the one that varies. Where both lines solve a cell in the
 # same pass, the first one listed wins.
@@ -33,7 +32,7 @@ def implied_values(rows: DataFrame, cells_per_task: int = CELLS_PER_TASK) -> Dat
 
     A pass uses only what was known when it began. Cells that are absent count as zero.
     """
-    cells = rows.groupBy(*CELL).agg(F.max("obs_value").alias("value"))
+    cells = rows.selectExpr(*CELL, "obs_value AS value")
     schema = ", ".join(f"{code} string" for code in CELL) + ", implied_value bigint, round_no int"
     return solve_slices(cells, SLICE, _solve_in_task, _solve_across_tasks, schema, cells_per_task)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tourcube.datasets import OLDER, YOUNGER
-from tourcube.functions.periods import quarter_number
+from tourcube.functions.arithmetic import quarter_number
 from tourcube.jobs import job
 from tourcube.operators.series import SERIES
 from tourcube.operators.totals import stack, tag
@@ -63,7 +63,7 @@ def series_gaps(mart: DataFrame) -> DataFrame:
 def mart_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five data tests on each dashboard mart. All are run and reported, whichever fail."""
     return stack(
-        tag(failing_rows(mart.summed(mart.read_facts(spark, data_dir)), checks), model=mart.name)
+        tag(failing_rows(mart.summed(mart.read(spark, data_dir)), checks), model=mart.name)
         for mart, checks in ROW_CHECKS.items()
     )
 
@@ -71,4 +71,4 @@ def mart_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def series_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarters that are missing in the middle of a territory's and country's series."""
-    return series_gaps(BY_ACCOMMODATION.read_facts(spark, data_dir))
+    return series_gaps(BY_ACCOMMODATION.read(spark, data_dir))

@@ -13,7 +13,7 @@ from tourcube.datasets import (
     TOTAL,
     Dataset,
 )
-from tourcube.functions.numbers import sum_where
+from tourcube.functions.arithmetic import sum_where
 from tourcube.functions.periods import is_annual
 from tourcube.jobs import job
 from tourcube.operators.cells import CELL_CODES, accommodation_cell_rows, cell_rows
@@ -62,7 +62,7 @@ def annual_mismatches(cells: DataFrame) -> DataFrame:
     )
     is_quarter = F.col("is_quarter")
     return (
-        dated.where(is_quarter | is_annual(F.col("time_period_code")))
+        dated.where(is_quarter | F.expr(is_annual("time_period_code")))
         .groupBy("dataset", *CELL_CODES, F.col("year").cast("bigint").alias("year"))
         .agg(
             sum_where(~is_quarter, "obs_value").alias("annual_value"),
@@ -144,5 +144,5 @@ def reconcile_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def territory_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each higher territory publishes, next to the sum of its lowest-level territories."""
-    mart = BY_ACCOMMODATION.read_facts(spark, data_dir)
+    mart = BY_ACCOMMODATION.read(spark, data_dir)
     return rollup_differences(mart, read_table(spark, data_dir, "territories"))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourcube.datasets import TOTAL, Dataset
-from tourcube.functions.codes import quoted
+from tourcube.functions.quoting import quoted
 from tourcube.jobs import job
 from tourcube.operators.cells import CELL_CODES, cell_rows
 from tourcube.operators.totals import count_tuples, tag
+from tourcube.scratch import with_known_size
 from tourcube.sources.tables import stack_datasets
 
 
@@ -66,9 +67,17 @@ def row_fates(raw: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def repeated_cells(cells: DataFrame) -> DataFrame:
-    """The cells that have more than one row, with how far their values agree."""
+    """The cells that have more than one row, with how far their values agree.
+
+    Repeats are rare, so a first pass shuffles nothing but a hash of each cell. Only the rows whose
+    hash recurs are then grouped by their codes, which also sorts out any collision.
+    """
+    cell = ["dataset", *CELL_CODES, "time_period_code"]
+    hashed = cells.withColumn("hash", F.xxhash64(*cell))
+    recurring = with_known_size(hashed.groupBy("hash").count().where("count > 1").drop("count"))
     return (
-        cells.groupBy("dataset", *CELL_CODES, "time_period_code")
+        hashed.join(recurring, "hash", "left_semi")
+        .groupBy(*cell)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("obs_value").alias("distinct_values"),

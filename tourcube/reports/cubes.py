@@ -9,6 +9,7 @@ from tourcube.datasets import TOTAL
 from tourcube.functions.periods import QUARTER_MARK
 from tourcube.jobs import job
 from tourcube.operators.cells import CELL_CODES, cell_rows
+from tourcube.operators.cleaning import IS_READABLE
 from tourcube.plans.marts import BY_DEMOGRAPHICS
 from tourcube.scratch import output_root
 from tourcube.sinks.folders import write_parquet
@@ -20,7 +21,7 @@ def long_observations(cells: DataFrame) -> DataFrame:
     codes = F.array("country_code", "code_1", "code_2")
     is_total = F.array_contains(codes, TOTAL).eqNullSafe(True).alias("is_total")
     figure = ["time_period_code", "period_date", "obs_value", is_total, "status_code"]
-    return cells.where("obs_value IS NOT NULL").select("dataset", *CELL_CODES, *figure)
+    return cells.where(IS_READABLE).select("dataset", *CELL_CODES, *figure)
 
 
 def cube_with_totals(mart: DataFrame) -> DataFrame:
@@ -30,9 +31,8 @@ def cube_with_totals(mart: DataFrame) -> DataFrame:
     """
     codes = ["country_code", "sex_code", "age_group_code"]
     fixed, optional = ["territory_code", "year"], ["quarter", *codes]
-    groupings = [
-        [*fixed, *kept] for size in range(len(optional) + 1) for kept in combinations(optional, size)
-    ]
+    sizes = range(len(optional) + 1)
+    groupings = [[*fixed, *kept] for size in sizes for kept in combinations(optional, size)]
     sums = mart.groupingSets(groupings, *fixed, *optional).agg(
         F.sum("total_tourists").alias("tourists")
     )
@@ -54,4 +54,4 @@ def unified_observations(spark: SparkSession, data_dir: str, root: str | None =
 @job
 def rebuild_cube_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A publishable age and sex cube in which every total and every year adds up exactly."""
-    return cube_with_totals(BY_DEMOGRAPHICS.read_facts(spark, data_dir))
+    return cube_with_totals(BY_DEMOGRAPHICS.read(spark, data_dir))

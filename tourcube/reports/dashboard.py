@@ -1,13 +1,12 @@
 """The dashboard's charts and tiles.
 
 Here and in the other reports, a function that takes a `mart` accepts the stored table as well as
-the mart's facts. The jobs pass the facts, read from the source.
+the mart's facts. The jobs pass whichever their input folder has.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tourcube.datasets import TERRITORY
 from tourcube.jobs import job
 from tourcube.operators.totals import select_values, sum_tourists, with_share
 from tourcube.plans.marts import BY_ACCOMMODATION, BY_DEMOGRAPHICS
@@ -61,20 +60,20 @@ def share_by_category(
     spark: SparkSession, data_dir: str, year: int | None = None, country_name: str | None = None
 ) -> DataFrame:
     """The pie chart: each accommodation category's percentage of the tourists."""
-    mart = BY_ACCOMMODATION.read_facts(spark, data_dir)
+    mart = BY_ACCOMMODATION.read(spark, data_dir)
     return category_shares(mart, year=year, country_name=country_name)
 
 
 @job
 def share_by_category_and_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tourists of each country of residence divide among accommodation categories."""
-    return category_shares(BY_ACCOMMODATION.read_facts(spark, data_dir), "country_code")
+    return category_shares(BY_ACCOMMODATION.read(spark, data_dir), "country_code")
 
 
 @job
 def share_by_category_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pie chart for every setting of its two selectors, so the dashboard only looks it up."""
-    return category_shares_per_setting(BY_ACCOMMODATION.read_facts(spark, data_dir))
+    return category_shares_per_setting(BY_ACCOMMODATION.read(spark, data_dir))
 
 
 @job
@@ -82,21 +81,20 @@ def filter_territory(
     spark: SparkSession, data_dir: str, territory_code: str = "XT000001"
 ) -> DataFrame:
     """Yearly category shares of one territory, without its subdivisions being added to it."""
-    in_territory = F.col(TERRITORY.source_code) == territory_code
-    return category_shares(BY_ACCOMMODATION.read_facts(spark, data_dir, in_territory), "year")
+    return category_shares(BY_ACCOMMODATION.read(spark, data_dir, territory_code), "year")
 
 
 @job
 def tourists_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tourists per territory and quarter. Keyed by code, so a renamed territory stays one line."""
-    mart = BY_ACCOMMODATION.read_facts(spark, data_dir)
+    mart = BY_ACCOMMODATION.read(spark, data_dir)
     return sum_tourists(mart, "territory_code", "period_date")
 
 
 @job
 def tourists_by_year_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar chart: tourists per year, broken down by age group."""
-    return age_group_years(BY_DEMOGRAPHICS.read_facts(spark, data_dir))
+    return age_group_years(BY_DEMOGRAPHICS.read(spark, data_dir))
 
 
 @job
@@ -104,17 +102,17 @@ def age_group_years_for_sex(
     spark: SparkSession, data_dir: str, sex: str | None = "Female"
 ) -> DataFrame:
     """The bar chart for one English sex label, or for everyone if `sex` is None."""
-    return age_group_years(BY_DEMOGRAPHICS.read_facts(spark, data_dir), sex=sex)
+    return age_group_years(BY_DEMOGRAPHICS.read(spark, data_dir), sex=sex)
 
 
 @job
 def sex_age_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each territory's tourists of all quarters divide by sex and age group."""
-    return segment_shares(BY_DEMOGRAPHICS.read_facts(spark, data_dir), "territory_code")
+    return segment_shares(BY_DEMOGRAPHICS.read(spark, data_dir), "territory_code")
 
 
 @job
 def demographic_segment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sex and age segment's tourists and share, per territory and quarter."""
-    mart = BY_DEMOGRAPHICS.read_facts(spark, data_dir)
+    mart = BY_DEMOGRAPHICS.read(spark, data_dir)
     return segment_shares(mart, "territory_code", "period_date")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourcube.datasets import OLDER, YOUNGER
-from tourcube.functions.numbers import percent, sum_where
+from tourcube.functions.arithmetic import percent, sum_where
 from tourcube.jobs import job
 from tourcube.operators.series import year_before
 from tourcube.plans.marts import BY_DEMOGRAPHICS
@@ -50,17 +50,17 @@ def crossovers(mart: DataFrame) -> DataFrame:
 @job
 def yoy_change_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar chart's yearly figures per age group, each with its change on the year before."""
-    yearly = age_group_years(BY_DEMOGRAPHICS.read_facts(spark, data_dir))
+    yearly = age_group_years(BY_DEMOGRAPHICS.read(spark, data_dir))
     return with_yearly_change(yearly, ["age_group"])
 
 
 @job
 def yoy_change_by_age_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each sex and age segment of each territory grew, and gained share, on the year before."""
-    return segment_changes(BY_DEMOGRAPHICS.read_facts(spark, data_dir))
+    return segment_changes(BY_DEMOGRAPHICS.read(spark, data_dir))
 
 
 @job
 def age_group_crossover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The territories and years in which younger tourists outnumbered older ones."""
-    return crossovers(BY_DEMOGRAPHICS.read_facts(spark, data_dir))
+    return crossovers(BY_DEMOGRAPHICS.read(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tourcube.datasets import COUNTRY, FEMALE, HIGHEST_INCOME, OTHER, PERSONS, YOUNGER
-from tourcube.functions.numbers import percent, sum_where
+from tourcube.functions.arithmetic import percent, sum_where
 from tourcube.jobs import job
 from tourcube.operators.series import SERIES
 from tourcube.operators.totals import stack, sum_tourists, with_share
@@ -147,33 +147,33 @@ def area_totals(mart: DataFrame, territories: DataFrame, code_lists: DataFrame)
 @job
 def accommodation_mix_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """A wide report with one column per accommodation category, by territory, country and year."""
-    return category_columns(BY_ACCOMMODATION.read_facts(spark, data_dir))
+    return category_columns(BY_ACCOMMODATION.read(spark, data_dir))
 
 
 @job
 def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each territory depends on a few countries, year by year."""
-    return concentrations(BY_ACCOMMODATION.read_facts(spark, data_dir))
+    return concentrations(BY_ACCOMMODATION.read(spark, data_dir))
 
 
 @job
 def growth_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which countries account for each territory's gain or loss on the year before."""
-    return contributions(BY_ACCOMMODATION.read_facts(spark, data_dir))
+    return contributions(BY_ACCOMMODATION.read(spark, data_dir))
 
 
 @job
 def market_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who comes from each country to each territory and how they stay, from all three datasets."""
     marts = (BY_ACCOMMODATION, BY_DEMOGRAPHICS, BY_INCOME)
-    return profiles(*(mart.read_facts(spark, data_dir) for mart in marts))
+    return profiles(*(mart.read(spark, data_dir) for mart in marts))
 
 
 @job
 def market_area_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly tourists by market area, from whole regions only so that nobody counts twice."""
     return area_totals(
-        BY_ACCOMMODATION.read_facts(spark, data_dir),
+        BY_ACCOMMODATION.read(spark, data_dir),
         read_table(spark, data_dir, "territories"),
         read_table(spark, data_dir, "code_lists"),
     )

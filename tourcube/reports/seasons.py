@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tourcube.datasets import PRE_PANDEMIC_YEAR
-from tourcube.functions.numbers import sum_where
-from tourcube.functions.periods import QUARTERS, quarter_number
+from tourcube.functions.arithmetic import quarter_number, sum_where
+from tourcube.functions.periods import QUARTERS
 from tourcube.jobs import job
 from tourcube.operators.series import SERIES, in_pandemic, quarterly_series
 from tourcube.plans.marts import BY_ACCOMMODATION
@@ -89,16 +89,16 @@ def recoveries(mart: DataFrame) -> DataFrame:
 @job
 def rolling_four_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving annual totals and year-to-date totals, which show growth without the seasons."""
-    return moving_totals(BY_ACCOMMODATION.read_facts(spark, data_dir))
+    return moving_totals(BY_ACCOMMODATION.read(spark, data_dir))
 
 
 @job
 def seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """When demand is high or low: each quarter's usual level, and the peak season."""
-    return seasonal_indexes(BY_ACCOMMODATION.read_facts(spark, data_dir))
+    return seasonal_indexes(BY_ACCOMMODATION.read(spark, data_dir))
 
 
 @job
 def pandemic_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each market fell in each territory during the pandemic, and when it came back."""
-    return recoveries(BY_ACCOMMODATION.read_facts(spark, data_dir))
+    return recoveries(BY_ACCOMMODATION.read(spark, data_dir))

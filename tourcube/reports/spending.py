@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourcube.datasets import PERSONS, SPENDING
-from tourcube.functions.numbers import sum_where
+from tourcube.functions.arithmetic import sum_where
 from tourcube.jobs import job
 from tourcube.plans.marts import BY_INCOME
 
@@ -35,4 +35,4 @@ def average_spending(mart: DataFrame) -> DataFrame:
 @job
 def spend_per_tourist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average spending per tourist by territory, year and income level."""
-    return average_spending(BY_INCOME.read_facts(spark, data_dir))
+    return average_spending(BY_INCOME.read(spark, data_dir))

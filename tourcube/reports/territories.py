@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tourcube.datasets import OTHER
-from tourcube.functions.numbers import percent
+from tourcube.functions.arithmetic import percent
 from tourcube.jobs import job
 from tourcube.operators.hierarchy import ancestor_pairs, with_leaf_flag
 from tourcube.operators.ranking import with_rank
@@ -55,7 +55,7 @@ def intensities(mart: DataFrame, territories: DataFrame) -> DataFrame:
         .select("year", "territory_code", "tourists", "residents")
         .withColumn("per_resident", F.col("tourists") / F.col("residents"))
     )
-    return with_rank(yearly, ["year"], "per_resident", "territory_code", "intensity_rank")
+    return with_rank(yearly, ["year"], "per_resident", "intensity_rank")
 
 
 @job
@@ -67,12 +67,12 @@ def territory_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def top_destinations_per_market(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The most visited lowest-level territories of each country of residence in each year."""
-    mart = BY_ACCOMMODATION.read_facts(spark, data_dir)
+    mart = BY_ACCOMMODATION.read(spark, data_dir)
     return top_destinations(mart, read_table(spark, data_dir, "territories"), places)
 
 
 @job
 def tourist_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """All territories ranked by tourists per resident, year by year, for regional planning."""
-    mart = BY_ACCOMMODATION.read_facts(spark, data_dir)
+    mart = BY_ACCOMMODATION.read(spark, data_dir)
     return intensities(mart, read_table(spark, data_dir, "territories"))

@@ -5,11 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tourcube.concurrency import for_each
 from tourcube.jobs import job
-from tourcube.revisions.records import CELL, HAS_CELL, RECENCY, figures, read_releases
+from tourcube.operators.cells import CELL, HAS_CELL
+from tourcube.revisions.records import RECENCY, figures, read_releases
 from tourcube.scratch import output_root
-from tourcube.sinks.folders import write_parquet
-from tourcube.sinks.merge_table import MergeTable
+from tourcube.sinks.folders import write_partitions
+from tourcube.sinks.merge_table import MergeTable, by_quarter
 
 
 @dataclass(frozen=True)
@@ -25,8 +27,9 @@ class CurrentFigures:
 
     @property
     def cells(self) -> MergeTable:
-        """The stored figures, withdrawals included, partitioned by the year they describe."""
-        return MergeTable(self.spark, f"{self.folder}/cells", CELL, RECENCY, "period_year")
+        """The stored figures, withdrawals included, partitioned by the quarter they describe."""
+        folder = f"{self.folder}/cells"
+        return MergeTable(self.spark, folder, CELL, RECENCY, by_quarter("period_date"))
 
     @property
     def quarantine(self) -> MergeTable:
@@ -40,17 +43,8 @@ class CurrentFigures:
         self.cells.merge(figures(records))
 
     def merge_by_quarter(self, records: DataFrame) -> None:
-        """Merge an archive of raw records in order, one calendar quarter of arrival at a time.
-
-        The archive is read and split once, so each merge opens only its own delivery.
-        """
-        self._set_aside(records)
-        dated = figures(records).withColumn("delivery", F.trunc("received_at", "quarter"))
-        deliveries = write_parquet(dated, f"{self.folder}/deliveries", partition_by=["delivery"])
-        quarters = deliveries.agg(F.collect_set("delivery")).first()[0]
-        # An archive without any cell is one empty delivery, which still creates the table.
-        for quarter in sorted(quarters) or [None]:
-            self.cells.merge(deliveries.where(F.col("delivery") == quarter).drop("delivery"))
+        """Merge an archive of raw records in order, one calendar quarter of arrival at a time."""
+        for_each(self.spark, [self._set_aside, self._merge_archive], lambda step: step(records))
 
     def read(self) -> DataFrame:
         """The cells that have a figure now, with the record that states it."""
@@ -60,6 +54,15 @@ class CurrentFigures:
     def _set_aside(self, records: DataFrame) -> None:
         self.quarantine.merge(records.where(f"({HAS_CELL}) IS NOT TRUE"))
 
+    def _merge_archive(self, records: DataFrame) -> None:
+        """The archive is read and split once, so each merge opens only its own delivery."""
+        dated = figures(records).withColumn("delivery", F.expr(by_quarter("received_at")))
+        split = write_partitions(dated, output_root(self.spark), ["delivery"])
+        deliveries = split.groupBy("delivery").agg(self.cells.touched()).collect()
+        # An archive without any cell is one empty delivery, which still creates the table.
+        for quarter, touched in sorted(deliveries) or [(0, [])]:
+            self.cells.merge(split.where(F.col("delivery") == quarter).drop("delivery"), touched)
+
 
 @job
 def upsert_release_revisions(

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tourcube.jobs import job
+from tourcube.operators.cells import CELL
 from tourcube.operators.ranking import newest_per_key
-from tourcube.revisions.records import CELL, IS_MART_CELL, RECENCY, figures, read_releases
+from tourcube.revisions.records import IS_MART_CELL, RECENCY, figures, read_releases
 from tourcube.scratch import output_root
 from tourcube.sinks.folders import write_parquet
 

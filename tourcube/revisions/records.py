@@ -8,22 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tourcube.datasets import ACCOMMODATIONS
 from tourcube.functions.codes import are_members
-from tourcube.functions.headers import header_spelling
-from tourcube.operators.cells import ACCOMMODATION_CODES
-from tourcube.operators.cleaning import read_value_and_period, rename_columns, tidy_columns
+from tourcube.operators.cells import CELL, accommodation_cell_rows
+from tourcube.operators.cleaning import IS_QUARTERLY
 from tourcube.sources.tables import read_table
 
 RELEASES = "accommodation_releases"
 
-CELL = (*ACCOMMODATION_CODES, "time_period_code")
-SOURCE_CELL = (*(item.source_code for item in ACCOMMODATIONS.dimensions), "time_period_code")
+# The columns that a record has in front of those of the accommodation dataset, with their types.
+RECORD_COLUMNS = {
+    "record_id": "bigint",
+    "published_at": "timestamp_ntz",
+    "received_at": "timestamp_ntz",
+}
 RECENCY = ("published_at", "record_id")
 
-HAS_CELL = " AND ".join(f"{code} <> ''" for code in SOURCE_CELL)
-IS_MART_CELL = (
-    f"{are_members(item.code for item in ACCOMMODATIONS.summed_dimensions)}"
-    " AND period_date IS NOT NULL"
-)
+_IS_DETAIL = are_members(dimension.code for dimension in ACCOMMODATIONS.summed_dimensions)
+IS_MART_CELL = f"{_IS_DETAIL} AND {IS_QUARTERLY}"
 
 
 def read_releases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,19 +31,7 @@ def read_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RELEASES)
 
 
-def tidy_records(records: DataFrame) -> DataFrame:
-    """Raw records under the column names of a cleaned table, their values still text."""
-    return tidy_columns(rename_columns(records, header_spelling))
-
-
 def figures(records: DataFrame) -> DataFrame:
     """The raw records that name a whole cell. `tourists` is null in one that withdraws it."""
-    return read_value_and_period(records.where(HAS_CELL)).selectExpr(
-        *(f"{source} AS {name}" for source, name in zip(SOURCE_CELL, CELL)),
-        "period_date",
-        "year AS period_year",
-        "obs_value AS tourists",
-        "record_id",
-        "published_at",
-        "received_at",
-    )
+    cells = accommodation_cell_rows(records, *RECORD_COLUMNS)
+    return cells.selectExpr(*CELL, "period_date", "obs_value AS tourists", *RECORD_COLUMNS)

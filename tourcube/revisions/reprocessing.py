@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tourcube.datasets import ACCOMMODATIONS
 from tourcube.functions.periods import period_year
 from tourcube.jobs import job
-from tourcube.operators.cleaning import clean_rows, read_value_and_period
+from tourcube.operators.cells import HAS_CELL, SOURCE_CELL
+from tourcube.operators.cleaning import clean_rows, read_value_and_period, tidy_table
 from tourcube.operators.ranking import newest_per_key
 from tourcube.operators.totals import exclude_totals
 from tourcube.plans.marts import BY_ACCOMMODATION
 from tourcube.plans.transform import write_by_year
 from tourcube.plans.workspace import Workspace
-from tourcube.revisions.records import HAS_CELL, RECENCY, SOURCE_CELL, read_releases, tidy_records
+from tourcube.revisions.records import RECENCY, read_releases
 from tourcube.scratch import cut_lineage
 from tourcube.sinks.catalog import MonthlyTable, months_of
 from tourcube.sinks.folders import write_parquet
@@ -26,7 +27,7 @@ def apply_revisions(cleaned: DataFrame, records: DataFrame) -> DataFrame:
 
     That record takes the place of all rows of the cell; if it has no value, the cell is gone.
     """
-    released = tidy_records(records.where(HAS_CELL))
+    released = tidy_table(records.where(HAS_CELL))
     newest = clean_rows(newest_per_key(released, SOURCE_CELL, RECENCY))
     untouched = cleaned.join(released.select(*SOURCE_CELL).distinct(), [*SOURCE_CELL], "left_anti")
     return untouched.unionByName(newest, allowMissingColumns=True).to(cleaned.schema)
@@ -53,7 +54,7 @@ def rewrite_year(stored: DataFrame, folder: str, records: DataFrame, year: int)
 
     The revised rows are put in the shared folder first, because they replace their own input.
     """
-    of_year = records.where(period_year(F.col("time_period_code")) == year)
+    of_year = records.where(F.expr(period_year("time_period_code")) == year)
     revised = apply_revisions(stored.where(F.col("year") == year), of_year)
     write_parquet(cut_lineage(revised.drop("year")), f"{folder}/year={year:d}")
     return stored.sparkSession.read.schema(stored.schema).parquet(folder)

@@ -31,3 +31,14 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def with_known_size(rows: DataFrame) -> DataFrame:
+    """`cut_lineage` for the side of a join that is usually small, but need not be.
+
+    The rows are stored as Parquet, whose size Spark sees before it plans the join. It broadcasts
+    them if they are within `spark.sql.autoBroadcastJoinThreshold` and shuffles otherwise.
+    """
+    folder = output_root(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

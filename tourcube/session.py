@@ -1,30 +1,43 @@
 """Session settings that suit these jobs. No job depends on them for its result."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # A megabyte of these Parquet files holds some 150,000 rows, which is worth a task of its own.
+    # Observations compress so well that a fraction of a megabyte is worth a task of its own.
     "spark.sql.files.openCostInBytes": "256k",
-    # Shuffle blocks and checkpoints are binary rows, which Java serialization only slows down.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One sketch per country is to fit in a task's hash table, or all its rows get sorted instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Checkpoints are binary rows, which Java serialization only slows down.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The ids of all records ever streamed are remembered, which no heap could do.
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def session_builder(name: str = "tourcube") -> SparkSession.Builder:
-    """A builder with each recommended setting that the cluster's configuration leaves open."""
+    """A builder with each recommended setting that `spark-submit` has not been given otherwise."""
     conf = SparkConf()
     for key, value in RECOMMENDED_SETTINGS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.appName(name).config(conf=conf)
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a `with` block, fill in those of `settings` that the session leaves open."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

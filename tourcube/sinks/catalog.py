@@ -8,85 +8,103 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tourcube import storage
-from tourcube.functions.codes import quoted
+from tourcube.functions.quoting import literal, quoted
 from tourcube.scratch import cut_lineage
+from tourcube.sinks.folders import overwriting
+from tourcube.sources.parquet_folders import read_parquet_folder
 
 # A period date is the first day of a quarter, so partitioning by it is partitioning by month.
 MONTH_COLUMN = "period_date"
 
 
-def qualified_name(namespace: str, name: str) -> str:
-    """A table's or view's full name, safe to put into a statement."""
-    return f"{quoted(namespace)}.{quoted(name)}"
+@dataclass(frozen=True)
+class Namespace:
+    """A catalog namespace whose tables keep their files under `location`."""
 
+    spark: SparkSession
+    name: str
+    location: str
 
-def replace_view(spark: SparkSession, namespace: str, name: str, query: str) -> DataFrame:
-    """Define a view, which is computed anew on each read, and return a frame that reads it."""
-    _create_namespace(spark, namespace)
-    spark.sql(f"CREATE OR REPLACE VIEW {qualified_name(namespace, name)} AS {query}")
-    return spark.table(qualified_name(namespace, name))
+    def create(self) -> None:
+        """Add the namespace to the catalog unless it is there."""
+        self.spark.sql(
+            f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.name)} LOCATION {literal(self.location)}"
+        )
+
+    def qualify(self, name: str) -> str:
+        """The full name of a table or view, safe to put into a statement."""
+        return f"{quoted(self.name)}.{quoted(name)}"
+
+    def replace_view(self, name: str, query: str) -> DataFrame:
+        """Define a view, which is computed anew on each read, and return a frame that reads it."""
+        self.create()
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(name)} AS {query}")
+        return self.spark.table(self.qualify(name))
 
 
 @dataclass(frozen=True)
 class MonthlyTable:
     """A Parquet table that is partitioned by month and sorted by `cluster_by` within each month.
 
-    A filter on the period date skips partitions. A filter on the leading cluster columns skips
-    files and pages by their minimum and maximum.
+    A filter on the period date skips partitions. The files of a month cover separate ranges of the
+    cluster columns, so a filter on the leading ones skips files by their minimum and maximum.
     """
 
-    spark: SparkSession
-    namespace: str
+    namespace: Namespace
     name: str
-    location: str
     cluster_by: Sequence[str]
 
     @property
     def full_name(self) -> str:
         """The name under which SQL finds the table."""
-        return qualified_name(self.namespace, self.name)
+        return self.namespace.qualify(self.name)
+
+    @property
+    def location(self) -> str:
+        """The folder that holds the table's files."""
+        return f"{self.namespace.location}/{self.name}"
 
     def read(self) -> DataFrame:
         """The table's rows; FileNotFoundError if it has not been written."""
         self.attach()
-        return self.spark.table(self.full_name)
+        return self._spark.table(self.full_name)
 
     def attach(self) -> None:
         """Make sure that the catalog knows the table, even if another process wrote it."""
-        if not storage.is_complete(self.spark, self.location):
-            raise FileNotFoundError(f"Table {self.namespace}.{self.name} has not been loaded")
-        if not self.spark.catalog.tableExists(self.full_name):
-            _create_namespace(self.spark, self.namespace)
-            columns = self.spark.read.parquet(self.location).drop(MONTH_COLUMN).schema.toDDL()
-            self.spark.sql(
-                f"CREATE TABLE {self.full_name} ({columns}) USING parquet "
-                f"PARTITIONED BY ({MONTH_COLUMN} date) LOCATION :location",
-                {"location": self.location},
+        if not storage.is_complete(self._spark, self.location):
+            raise FileNotFoundError(f"Table {self.namespace.name}.{self.name} has not been loaded")
+        if not self._spark.catalog.tableExists(self.full_name):
+            self.namespace.create()
+            columns = read_parquet_folder(self._spark, self.location).drop(MONTH_COLUMN).schema
+            self._spark.sql(
+                f"CREATE TABLE {self.full_name} ({columns.toDDL()}) USING parquet "
+                f"PARTITIONED BY ({MONTH_COLUMN} date) LOCATION {literal(self.location)}"
             )
-            self.spark.catalog.recoverPartitions(self.full_name)
+            self._spark.catalog.recoverPartitions(self.full_name)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return a frame that reads it, columns ordered as given."""
-        _create_namespace(self.spark, self.namespace)
-        self._writer(rows, "static").saveAsTable(self.full_name, path=self.location)
-        return self.spark.table(self.full_name).selectExpr(*map(quoted, rows.columns))
+        self.namespace.create()
+        self._writer(rows, whole_table=True).saveAsTable(self.full_name, path=self.location)
+        return self._spark.table(self.full_name).selectExpr(*map(quoted, rows.columns))
 
     def replace_months(self, rows: DataFrame, months: Collection[datetime.date]) -> None:
         """Give each of `months` the `rows` that fall in it; one that gets none is dropped.
 
         The files of all other months are not touched.
         """
-        columns = [quoted(name) for name in self.read().columns if name != MONTH_COLUMN]
+        self.attach()
         fresh = cut_lineage(rows.where(F.col(MONTH_COLUMN).isin(list(months))))
-        self._writer(fresh, "dynamic").save(self.location)
+        self._writer(fresh, whole_table=False).save(self.location)
         for month in set(months) - months_of(fresh):
-            partition = f"PARTITION ({MONTH_COLUMN} = DATE '{month.isoformat()}')"
-            no_rows = ", ".join(f"NULL AS {name}" for name in columns) + " WHERE false"
-            self.spark.sql(f"INSERT OVERWRITE {self.full_name} {partition} SELECT {no_rows}")
-            self.spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS {partition}")
-        self.spark.catalog.recoverPartitions(self.full_name)
+            self._drop_month(month)
+        self._spark.catalog.recoverPartitions(self.full_name)
+
+    @property
+    def _spark(self) -> SparkSession:
+        return self.namespace.spark
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, whole_table: bool) -> DataFrameWriter:
         order = [MONTH_COLUMN, *self.cluster_by]
         # The input partition breaks ties, so that even one endlessly repeated cell is divided.
         clustered = (
@@ -95,14 +113,16 @@ class MonthlyTable:
             .drop("_tie_break")
             .sortWithinPartitions(*order)
         )
-        writer = clustered.write.format("parquet").mode("overwrite").partitionBy(MONTH_COLUMN)
-        return writer.option("partitionOverwriteMode", overwrite_mode)
+        return overwriting(clustered, whole_table).format("parquet").partitionBy(MONTH_COLUMN)
+
+    def _drop_month(self, month: datetime.date) -> None:
+        """The partition is emptied first: dropping it from an external table keeps its files."""
+        partition = f"PARTITION ({MONTH_COLUMN} = DATE '{month.isoformat()}')"
+        nulls = ", ".join("NULL" for name in self.read().columns if name != MONTH_COLUMN)
+        self._spark.sql(f"INSERT OVERWRITE {self.full_name} {partition} SELECT {nulls} WHERE false")
+        self._spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS {partition}")
 
 
 def months_of(rows: DataFrame) -> set[datetime.date]:
     """The period dates that occur in `rows`. The calendar bounds their number."""
     return set(rows.agg(F.collect_set(MONTH_COLUMN)).first()[0])
-
-
-def _create_namespace(spark: SparkSession, namespace: str) -> None:
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)}")

@@ -2,20 +2,33 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from tourcube.functions.codes import quoted
+from tourcube.functions.quoting import quoted
 from tourcube.sources.csv_files import CSV_FORMAT
 
-# About 50 MB of observations. A landed CSV file is read by a single task.
+# About 50 MB of text. A landed CSV file is read by a single task.
 CSV_ROWS_PER_FILE = 250_000
+# Labels repeat on every line, so the fastest level already saves over nine tenths of the bytes.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
+
+def overwriting(rows: DataFrame, whole_folder: bool = True) -> DataFrameWriter:
+    """A writer that replaces a whole folder, or else only the partitions that `rows` fall in.
+
+    It does so, and marks a finished folder with `_SUCCESS`, whatever the cluster's defaults are.
+    """
+    return (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static" if whole_folder else "dynamic")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", whole_folder)
+    )
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace `folder` with CSV files that each have a header and keep all text as it is."""
-    rows.write.option("maxRecordsPerFile", CSV_ROWS_PER_FILE).csv(
+    """Replace `folder` with gzipped CSV files that each have a header and keep all text as it is."""
+    overwriting(rows).options(maxRecordsPerFile=CSV_ROWS_PER_FILE, **_GZIP).csv(
         folder,
-        mode="overwrite",
         lineSep="\n",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -23,23 +36,22 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     )
 
 
-def write_parquet(
-    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace `folder` with Parquet files, without a shuffle, and return a frame that reads them."""
+    overwriting(rows).parquet(folder, partitionBy=list(partition_by))
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return stored.selectExpr(*map(quoted, rows.columns))
+
+
+def write_partitions(
+    rows: DataFrame, folder: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace `folder` with Parquet files and return a frame that reads them.
+    """`write_parquet` for rows whose partitions are spread over all tasks.
 
-    Partitioned rows are rebalanced first: a small partition becomes one file rather than one per
-    task, and a large one is shared among as many tasks as its size calls for.
+    They are rebalanced first: a small partition becomes one file rather than one per task, and a
+    large one is shared among as many tasks as its size calls for.
     """
-    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+    arranged = rows.hint("rebalance", *partition_by)
     if sort_by:
         arranged = arranged.sortWithinPartitions(*partition_by, *sort_by)
-    copy_parquet(arranged, folder, partition_by)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-    return stored.selectExpr(*map(quoted, rows.columns))
-
-
-def copy_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace `folder` without a shuffle, for rows that already arrive partition by partition."""
-    writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by))
+    return write_parquet(arranged, folder, partition_by)

@@ -1,14 +1,17 @@
-"""Reading the input folder, which holds each table as `NAME.parquet` or as `NAME.csv`."""
+"""Reading the input folder, which holds each table as `NAME.parquet` or as `NAME.csv`.
+
+Either may be a single file or a folder of files.
+"""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tourcube import storage
 from tourcube.concurrency import for_each
 from tourcube.datasets import DATASETS, Dataset
 from tourcube.functions.headers import header_spelling, table_spelling
-from tourcube.operators.cleaning import clean_rows, rename_columns, tidy_columns
+from tourcube.operators.cleaning import clean_rows, rename_columns, tidy_columns, tidy_table
 from tourcube.operators.totals import stack
 from tourcube.sources.csv_files import read_csv
 
@@ -37,11 +40,17 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rename_columns(spark.read.parquet(path), header_spelling)
 
 
-def read_cleaned(
-    spark: SparkSession, data_dir: str, dataset: Dataset, where: Column | str = "true"
-) -> DataFrame:
-    """A dataset, cleaned on the fly. A condition on its codes in `where` reaches the scan."""
-    return clean_rows(tidy_columns(read_source(spark, data_dir, dataset.name)).where(where))
+def read_tidy(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table with the columns that cleaning keeps, like `territorio`, all still text."""
+    path = find_table(spark, data_dir, name)
+    if path.endswith(".csv"):
+        return tidy_columns(read_csv(spark, path))
+    return tidy_table(spark.read.parquet(path))
+
+
+def read_cleaned(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
+    """A dataset, cleaned on the fly."""
+    return clean_rows(read_tidy(spark, data_dir, dataset.name))
 
 
 def stack_datasets(

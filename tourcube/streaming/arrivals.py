@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tourcube.datasets import TERRITORY
 from tourcube.jobs import job
-from tourcube.revisions.records import read_releases
+from tourcube.revisions.records import RECORD_COLUMNS, RELEASES
 from tourcube.scratch import output_root
 from tourcube.sinks.merge_table import MergeTable
 from tourcube.streaming.feeds import FeedJob, append_to, once_per_record, update_in
@@ -24,6 +24,8 @@ TERRITORY_RELEASE = ("published_at", "territory_code")
 class ArrivalWindows(FeedJob):
     """Counts the records received each day, and the delayed and blank ones among them."""
 
+    columns = (*RECORD_COLUMNS, "obs_value")
+
     def outputs(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         arrivals = feed.selectExpr(
             "record_id", "published_at", "received_at", "coalesce(obs_value, '') = '' AS is_blank"
@@ -93,11 +95,11 @@ def stream_arrival_windows(
 ) -> DataFrame:
     """Monitor the release feed: records per day, and how many were delayed or had no figure."""
     stream = ArrivalWindows(spark, f"{output_root(spark, root)}/streams/arrival_windows")
-    return stream.replay(read_releases(spark, data_dir))
+    return stream.consume(data_dir, RELEASES)
 
 
 @job
 def stream_close_releases(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Close each territory's release a week after publication and set the stragglers aside."""
     stream = ReleaseClosing(spark, f"{output_root(spark, root)}/streams/release_closing")
-    return stream.replay(read_releases(spark, data_dir))
+    return stream.consume(data_dir, RELEASES)

@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tourcube.datasets import ACCOMMODATION_CATEGORIES, ACCOMMODATION_TYPE, AGE_SEX
+from tourcube.datasets import ACCOMMODATION_CATEGORIES, ACCOMMODATION_TYPE, AGE_SEX, TERRITORY
 from tourcube.functions.codes import translate
-from tourcube.functions.headers import header_spelling
 from tourcube.jobs import job
-from tourcube.operators.cleaning import clean, rename_columns
-from tourcube.operators.totals import sum_tourists
-from tourcube.plans.marts import BY_DEMOGRAPHICS
+from tourcube.operators.cells import SOURCE_CELL
+from tourcube.operators.cleaning import IS_QUARTERLY, IS_READABLE, clean_rows
+from tourcube.operators.totals import exclude_totals
+from tourcube.plans.staging import YEAR
 from tourcube.revisions.current import CurrentFigures
-from tourcube.revisions.records import IS_MART_CELL, figures, read_releases
+from tourcube.revisions.records import IS_MART_CELL, RECORD_COLUMNS, RELEASES, figures
 from tourcube.scratch import output_root
 from tourcube.sinks.merge_table import MergeTable
-from tourcube.sources.tables import read_table
-from tourcube.streaming.feeds import FeedJob, for_each_batch, observation_schema, update_in
+from tourcube.streaming.feeds import FeedJob, for_each_batch, update_in
 
 SEGMENT_YEAR = ("territory_code", "year", "sex_code", "age_group_code")
 CATEGORY_QUARTER = ("territory_code", "period_date", "accommodation_category")
@@ -25,11 +24,19 @@ CATEGORY_QUARTER = ("territory_code", "period_date", "accommodation_category")
 class DemographicsTotals(FeedJob):
     """Adds arriving age and sex rows to yearly totals, by the rules of the demographics mart."""
 
-    schema = observation_schema(AGE_SEX)
+    columns = (*(item.source_code for item in AGE_SEX.dimensions), "time_period_code", "obs_value")
 
     def outputs(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        staged = BY_DEMOGRAPHICS.staging.stage(clean(rename_columns(feed, header_spelling)))
-        totals = sum_tourists(BY_DEMOGRAPHICS.facts(staged), *SEGMENT_YEAR)
+        summed_codes = (dimension.source_code for dimension in AGE_SEX.summed_dimensions)
+        names = {item.source_code: item.code for item in (TERRITORY, *AGE_SEX.breakdowns)}
+        totals = (
+            exclude_totals(clean_rows(feed), summed_codes)
+            .where(f"{IS_READABLE} AND {IS_QUARTERLY}")
+            .withColumnsRenamed(names)
+            .withColumn("year", F.expr(YEAR))
+            .groupBy(*SEGMENT_YEAR)
+            .agg(F.sum("obs_value").alias("tourists"))
+        )
         return {"totals": update_in(totals, self._totals)}
 
     def result(self) -> DataFrame:
@@ -44,9 +51,11 @@ class CurrentTotals(FeedJob):
     """Keeps totals per category in which each cell counts with its newest record only.
 
     A revision takes the place of an earlier figure, so totals cannot simply be added to. Each batch
-    is merged into the current figures, and the years that it touched are summed again from them.
+    is merged into the current figures, and the quarters that it touched are summed again from them.
     """
 
+    columns = (*RECORD_COLUMNS, *SOURCE_CELL, "obs_value")
+
     def outputs(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         return {"totals": for_each_batch(figures(feed).where(IS_MART_CELL), self._store)}
 
@@ -54,21 +63,24 @@ class CurrentTotals(FeedJob):
         return self._totals.read().where("cells > 0").drop("batch_id")
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        cells = CurrentFigures(self.spark, self.folder).cells
-        touched_years = cells.merge(batch)
+        quarters = self._cells.merge(batch)
         category = F.expr(translate(ACCOMMODATION_TYPE.code, ACCOMMODATION_CATEGORIES))
         totals = (
-            cells.read(touched_years)
+            self._cells.read(quarters)
             .withColumn("accommodation_category", category)
             .groupBy(*CATEGORY_QUARTER)
             .agg(F.count("tourists").alias("cells"), F.sum("tourists").alias("tourists"))
         )
-        self._totals.merge(totals.withColumn("batch_id", F.lit(batch_id)))
+        self._totals.replace(totals.withColumn("batch_id", F.lit(batch_id)), quarters)
+
+    @property
+    def _cells(self) -> MergeTable:
+        return CurrentFigures(self.spark, self.folder).cells
 
     @property
     def _totals(self) -> MergeTable:
         folder = f"{self.folder}/totals"
-        return MergeTable(self.spark, folder, CATEGORY_QUARTER, ["batch_id"], "year(period_date)")
+        return MergeTable(self.spark, folder, CATEGORY_QUARTER, ["batch_id"], self._cells.partition)
 
 
 @job
@@ -77,11 +89,11 @@ def stream_demographics_totals(
 ) -> DataFrame:
     """Keep the age and sex chart's totals up to date while raw files arrive."""
     stream = DemographicsTotals(spark, f"{output_root(spark, root)}/streams/demographics_totals")
-    return stream.replay(read_table(spark, data_dir, AGE_SEX.name))
+    return stream.consume(data_dir, AGE_SEX.name)
 
 
 @job
 def stream_current_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep live totals per accommodation category from a stream of restated figures."""
     stream = CurrentTotals(spark, f"{output_root(spark, root)}/streams/current_totals")
-    return stream.replay(read_releases(spark, data_dir))
+    return stream.consume(data_dir, RELEASES)
