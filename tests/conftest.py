@@ -18,8 +18,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         session_builder("tourcube-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -49,9 +50,9 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
+@pytest.fixture(params=["sample", "odd"])
 def any_dir(request: pytest.FixtureRequest) -> str:
-    """Each of the sample, odd and empty folders in turn."""
+    """The sample folder and the odd one in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
 
 

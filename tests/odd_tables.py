@@ -1,4 +1,4 @@
-"""A whole input folder that is far dirtier than any real one. All of it is made up for the tests."""
+"""An input folder that is far dirtier than any real one. All of it is made up for the tests."""
 
 import csv
 import io
@@ -13,7 +13,7 @@ from tests.made_up import FREE, HOTEL, RENTAL, VILLA
 ODD_VALUES = [
     *(None, "", " ", "..", "12.7", "12.", " 12 ", "+12", "0012", "-12", "-0", "-7.5", "0", ".5"),
     *("12e3", "12,5", "12 (p)", "1 2", "1.2.3", "1.x", "+-1", "-", "0x1F", "1_0", "12L", "NaN"),
-    *("12\t", "\t12", "12\n", "1\n2", "12\x7f", "١٢", "12 ", "9223372036854775808", "9" * 40),
+    *("12\t", "\t12", "12\n", "1\n2", "12\x7f", "١٢", "12\u00a0", "9223372036854775808", "9" * 40),
 ]
 ODD_PERIODS = [
     *(None, "", " ", "2019-M03", "2019-Q0", "2019-Q5", "2019-q1", "2019Q1", "2019-Q", "-Q1"),
@@ -24,8 +24,8 @@ ODD_PERIODS = [
 ODD_CODES = [None, "", " ", "_U", "_t", "_T ", "_T", "_O", "aa", "AA ", " t1", "a'b", "a/b=c", "É"]
 ODD_LABELS = [
     *(None, "", " ", " padded ", "a,b", '"quoted"', 'say "hi", twice', '""', '"', "#1", "null"),
-    *("two\nlines", "two\r\nlines", "return\r", "back\\", '\\"', "\\N", "é", "é"),
-    *("\U0001f3dd", "～", "﻿marked", "tab\there", "FEMALE"),
+    *("two\nlines", "two\r\nlines", "return\r", "back\\", '\\"', "\\N", "e\u0301", "é"),
+    *("\U0001f3dd", "～", "\ufeffmarked", "tab\there", "FEMALE"),
 ]
 
 TERRITORIES = ["XT000001", "T1", "T2", "T3", "T4", "C3", "UNLISTED"]
@@ -96,7 +96,7 @@ def _releases(chance: random.Random) -> list[dict]:
 
 
 def _copy(chance: random.Random, file_id: int, stays: list[dict]) -> dict:
-    failures = [None, "", "\n", "﻿", "<html>Not found</html>", '"OBS_VALUE,x\n1,2']
+    failures = [None, "", "\n", "\ufeff", "<html>Not found</html>", '"OBS_VALUE,x\n1,2']
     text = chance.choice(failures) if chance.random() < 0.2 else _extract(chance, stays)
     name = chance.choice([*(f"{number}.csv" for number in range(22)), "../up.csv", "1.CSV", ""])
     origin = chance.choice(["fresh", "fresh", "backup", "mirror"])
@@ -116,7 +116,7 @@ def _extract(chance: random.Random, stays: list[dict]) -> str:
     lines = [_mangled(chance, _line(chance, fields)) for fields in rows]
     ending = chance.choice(["\n", "\r\n"])
     body = ending.join([_line(chance, header), *chance.choice([lines] * 9 + [[]])])
-    return chance.choice(["", "﻿"]) + body + chance.choice(["", ending, "\r"])
+    return chance.choice(["", "\ufeff"]) + body + chance.choice(["", ending, "\r"])
 
 
 def _line(chance: random.Random, fields: list[str | None]) -> str:

@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tourcube.statements import complete
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a statement in DuckDB, with each Parquet file of the folder as a view."""
@@ -18,6 +20,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def query(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of a query in DuckDB that may use the package's statements."""
+    return [tuple(row.values()) for row in run_sql(complete(sql), data_dir).to_pylist()]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows, in any order of rows. Doubles may differ by rounding."""
     actual, expected = (_sorted(rows) for rows in (actual, expected))
@@ -47,6 +54,14 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The tree of the physical plan as it was finally run."""
+    rows.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
 def data_files(folder: str | Path) -> dict[str, int]:
     """The time of the last change of each data file under `folder`, by its relative path."""
     files = Path(folder).rglob("part-*")

@@ -9,16 +9,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tourcube.datasets import DATASETS, Dataset
 from tourcube.jobs import all_jobs
 from tourcube.plans.refresh import STEPS, Refresh
 from tourcube.plans.workspace import NAMESPACES, Workspace
 from tourcube.session import session_builder
 
-# How the text of a job's parameter is read, by the parameter's type.
+# How the text of a job's parameter is read, where calling the parameter's type will not do.
 _READERS: dict[type, Callable[[str], object]] = {
     bool: lambda text: {"true": True, "false": False}[text.lower()],
     datetime.date: datetime.date.fromisoformat,
     datetime.datetime: datetime.datetime.fromisoformat,
+    Dataset: lambda text: {dataset.name: dataset for dataset in DATASETS}[text],
 }
 
 
@@ -32,14 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, function in all_jobs().items():
             print(f"{name:32}{_summary(function)}")
     elif arguments.command == "run":
-        function = all_jobs().get(arguments.job)
-        if function is None:
-            parser.error(f"unknown job '{arguments.job}'; 'tourcube jobs' lists them")
-        try:
-            settings = _job_settings(function, arguments.set)
-        except ValueError as error:
-            parser.error(str(error))
-        _deliver(function(_session(), arguments.source, **settings), arguments.output)
+        _run_job(parser, arguments)
     elif arguments.command == "refresh":
         _refresh(arguments).run(resume=arguments.resume)
     else:
@@ -47,25 +42,29 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    source = argparse.ArgumentParser(add_help=False)
-    source.add_argument("--source", required=True, help="folder with NAME.csv or NAME.parquet")
-    layout = argparse.ArgumentParser(add_help=False, parents=[source])
+    inputs = argparse.ArgumentParser(add_help=False)
+    inputs.add_argument("--source", required=True, help="folder with NAME.csv or NAME.parquet")
+    inputs.add_argument("--backup", help="folder with backup copies (default: SOURCE/backup)")
+    layout = argparse.ArgumentParser(add_help=False)
     layout.add_argument("--root", required=True, help="folder for everything that is written")
-    layout.add_argument("--backup", help="folder with backup copies (default: SOURCE/backup)")
     layout.add_argument("--raw-lake", help="where the raw zone is (default: ROOT/lake)")
     layout.add_argument("--processed-lake", help="where the processed zone is (default: ROOT/lake)")
     for layer, namespace in NAMESPACES.items():
         layout.add_argument(f"--{layer}-namespace", default=namespace, help="default: %(default)s")
 
     parser = argparse.ArgumentParser(prog="tourcube", description=__doc__)
+    parser.set_defaults(source=None, backup=None)
     commands = parser.add_subparsers(dest="command", required=True)
-    refresh = commands.add_parser("refresh", parents=[layout], help=_summary(Refresh.run))
+    refresh = commands.add_parser("refresh", parents=[inputs, layout], help=_summary(Refresh.run))
     refresh.add_argument("--resume", action="store_true", help="go on after a failed refresh")
     for step in STEPS:
-        commands.add_parser(step, parents=[layout], help=_summary(getattr(Refresh, step)))
+        parents = [inputs, layout] if step == "ingest" else [layout]
+        commands.add_parser(step, parents=parents, help=_summary(getattr(Refresh, step)))
     commands.add_parser("jobs", help="List the jobs that 'run' can start.")
-    run = commands.add_parser("run", parents=[source], help="Run one job.")
+    run = commands.add_parser("run", help="Run one job.")
     run.add_argument("job")
+    run.add_argument("--source", required=True, help="folder with input tables or stored marts")
+    run.add_argument("--root", help="folder for what the job stores (default: a new shared one)")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter")
     run.add_argument("--output", help="new Parquet folder for the result (default: show the top)")
     return parser
@@ -75,6 +74,22 @@ def _summary(function: Callable[..., object]) -> str:
     return (inspect.getdoc(function) or "").partition("\n")[0]
 
 
+def _run_job(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
+    function = all_jobs().get(arguments.job)
+    if function is None:
+        parser.error(f"unknown job '{arguments.job}'; 'tourcube jobs' lists them")
+    pairs = [*arguments.set, f"root={arguments.root}"] if arguments.root else arguments.set
+    try:
+        settings = _job_settings(function, pairs)
+    except ValueError as error:
+        parser.error(str(error))
+    result = function(_session(), arguments.source, **settings)
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(truncate=False)
+
+
 def _job_settings(function: Callable[..., DataFrame], pairs: Sequence[str]) -> dict[str, object]:
     """The job's keyword arguments, each read as the type that the job declares for it."""
     types = {
@@ -93,13 +108,6 @@ def _job_settings(function: Callable[..., DataFrame], pairs: Sequence[str]) -> d
     return settings
 
 
-def _deliver(result: DataFrame, output: str | None) -> None:
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=False)
-
-
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or session_builder().getOrCreate()
 

@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourcube.jobs import job
-from tourcube.operators.medians import with_quarter_median
+from tourcube.operators.medians import NORMAL_SCALE, with_quarter_median
 from tourcube.operators.series import SERIES, quarterly_series, year_before
 from tourcube.plans.marts import BY_ACCOMMODATION
 from tourcube.scratch import cut_lineage
 
 # Below this many tourists, growth rates are mostly noise.
 MIN_TOURISTS = 100
-# Makes the median absolute deviation of a normal distribution equal its standard deviation.
-NORMAL_SCALE = 1.4826
 
 
 def outliers(mart: DataFrame, threshold: float) -> DataFrame:

@@ -15,15 +15,15 @@ CELL_IN_COUNTRY = ("territory_code", "accommodation_type_code", "period_date")
 def sample_by_country(mart: DataFrame, one_in: int, at_least: int, seed: int) -> DataFrame:
     """Exactly one in `one_in` of each country's cells, but `at_least` so many if it has them.
 
-    Each cell's lot is a hash of its codes. The lots spread a country evenly over bands, and cells
-    are drawn in order of band and lot. Once the bands are counted, only the first few need to be
-    sorted, each by a task of its own. A row's `weight` is the number of cells it stands for.
+    Each cell's lot is a hash of its codes, and the lowest lots are drawn. Their leading bits spread
+    a country evenly over bands. Once the bands are counted, only the first few need to be sorted,
+    each by a task of its own. A row's `weight` is the number of cells it stands for.
     """
-    bands = one_in * int(mart.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bands = one_in * mart.sparkSession.sparkContext.defaultParallelism
     cells = (
         cut_lineage(sum_tourists(mart, "country_code", *CELL_IN_COUNTRY))
         .withColumn("lot", F.xxhash64(F.lit(seed), "country_code", *CELL_IN_COUNTRY))
-        .withColumn("band", F.pmod("lot", F.lit(bands)))
+        .withColumn("band", F.shiftright("lot", 64 - bands.bit_length()))
     )
     draws = f"least(group_rows, greatest({at_least:d}, ceil(group_rows / {one_in:d})))"
     drawn_bands = with_known_size(

@@ -65,10 +65,15 @@ class Mart:
         self, spark: SparkSession, data_dir: str, territory_code: str | None = None
     ) -> DataFrame:
         """A report's input: the stored mart if `data_dir` holds it, else the source's facts."""
-        folder = f"{data_dir}/{self.name}"
-        if not storage.is_complete(spark, folder):
+        stored = self._stored_in(spark, data_dir)
+        if stored is None:
             return self.read_facts(spark, data_dir, territory_code)
-        return select_values(read_parquet_folder(spark, folder), territory_code=territory_code)
+        return select_values(stored, territory_code=territory_code)
+
+    def read_summed(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The mart's own rows: as stored if `data_dir` holds them, else summed from the source."""
+        stored = self._stored_in(spark, data_dir)
+        return self.summed(self.read_facts(spark, data_dir)) if stored is None else stored
 
     def summed(self, facts: DataFrame) -> DataFrame:
         """The mart's rows."""
@@ -82,6 +87,10 @@ class Mart:
         """Replace the stored mart and return a frame that reads it."""
         return self.table(space).replace(self.summed(facts))
 
+    def _stored_in(self, spark: SparkSession, data_dir: str) -> DataFrame | None:
+        folder = f"{data_dir}/{self.name}"
+        return read_parquet_folder(spark, folder) if storage.is_complete(spark, folder) else None
+
 
 _PLACES = ("territory_code", "territory_name", "country_code", "country_name")
 

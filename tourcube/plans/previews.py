@@ -67,7 +67,7 @@ def cast_obs_value(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def period_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accommodation row's period code with the year, quarter and date read from it."""
-    typed = cleaning.read_value_and_period(_tidy(spark, data_dir))
+    typed = cleaning.read_value_and_period(cleaning.blanks_to_null(_tidy(spark, data_dir)))
     return typed.select("time_period_code", "year", "quarter", "period_date")
 
 

@@ -29,14 +29,17 @@ class Refresh:
     """The refresh of one workspace from one source folder.
 
     Progress is kept in a journal inside the workspace, so any process can resume a failed run.
+    Only step `ingest` needs `data_dir`.
     """
 
     space: Workspace
-    data_dir: str
+    data_dir: str | None = None
     backup_dir: str | None = None
 
     def ingest(self) -> None:
         """Land the sources as CSV, taking the backup of any that fails."""
+        if self.data_dir is None:
+            raise ValueError("Step ingest needs a source folder")
         self._for_each_dataset(ingest, self.data_dir, self.backup_dir)
 
     def transform(self) -> None:
@@ -127,7 +130,7 @@ class Refresh:
 def quarterly_full_refresh(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Take all datasets from source to marts and report each mart's rows and tourists by quarter."""
+    """Take all datasets from source to marts and report the rows and tourists of each quarter."""
     space = Workspace.at(spark, root)
     Refresh(space, data_dir).run()
     return stack(

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
+from tourcube import storage
 from tourcube.datasets import Dataset
 from tourcube.scratch import output_root
 from tourcube.sinks.catalog import MonthlyTable, Namespace
@@ -51,7 +52,9 @@ class Workspace:
     def namespace(self, layer: str) -> Namespace:
         """A layer's namespace: the configured name, with nothing added to it, else the default."""
         name = (self.namespaces.get(layer) or DEFAULT_NAMESPACE).strip()
-        return Namespace(self.spark, name, f"{self.root}/warehouse/{name}")
+        # The catalog would take a relative path as one inside its own warehouse folder.
+        location = storage.absolute(self.spark, f"{self.root}/warehouse/{name}")
+        return Namespace(self.spark, name, location)
 
     def raw_table(self, dataset: Dataset) -> MonthlyTable:
         """The warehouse table that a dataset's cleaned rows are loaded into."""

@@ -5,12 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tourcube.concurrency import for_each
 from tourcube.datasets import OLDER, YOUNGER
 from tourcube.functions.arithmetic import quarter_number
 from tourcube.jobs import job
 from tourcube.operators.series import SERIES
 from tourcube.operators.totals import stack, tag
-from tourcube.plans.marts import BY_ACCOMMODATION, BY_DEMOGRAPHICS
+from tourcube.plans.marts import BY_ACCOMMODATION, BY_DEMOGRAPHICS, Mart
 
 # For each mart, the condition under which a row fails each check.
 _ANY_MART = {"null_territory": "territory_code IS NULL", "negative_total": "total_tourists < 0"}
@@ -62,10 +63,12 @@ def series_gaps(mart: DataFrame) -> DataFrame:
 @job
 def mart_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five data tests on each dashboard mart. All are run and reported, whichever fail."""
-    return stack(
-        tag(failing_rows(mart.summed(mart.read(spark, data_dir)), checks), model=mart.name)
-        for mart, checks in ROW_CHECKS.items()
-    )
+
+    def check(mart: Mart) -> DataFrame:
+        rows = mart.read_summed(spark, data_dir)
+        return tag(failing_rows(rows, ROW_CHECKS[mart]), model=mart.name)
+
+    return stack(for_each(spark, list(ROW_CHECKS), check))
 
 
 @job

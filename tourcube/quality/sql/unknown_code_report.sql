@@ -1,6 +1,6 @@
 -- uses: dimension_members
 WITH listed AS (
-    SELECT dimension_name, code FROM code_lists
+    SELECT dimension_name, code FROM code_lists WHERE dimension_name <> 'TERRITORIO'
     UNION SELECT 'TERRITORIO', territory_code FROM territories
 ), counted AS (
     SELECT dataset, dimension_name, nullif(code, '') AS code, count(*) AS row_count

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourcube.jobs import job
-from tourcube.operators.totals import select_values, sum_tourists, with_share
+from tourcube.operators.totals import select_values, stack, sum_tourists, with_share
 from tourcube.plans.marts import BY_ACCOMMODATION, BY_DEMOGRAPHICS
 
 CATEGORY = "accommodation_category"
@@ -55,6 +55,25 @@ def segment_shares(mart: DataFrame, *within: str) -> DataFrame:
     return with_share(sum_tourists(mart, *within, *SEGMENT), within)
 
 
+def selector_options(mart: DataFrame, *selectors: str) -> DataFrame:
+    """Each `choice` that the columns named in `selectors` offer, with the tourists behind it."""
+    combined = sum_tourists(mart, *selectors)
+    as_text = [F.col(name).cast("string").alias(name) for name in selectors]
+    choices = combined.unpivot("tourists", as_text, "selector", "choice").dropna()
+    return choices.groupBy("selector", "choice").agg(F.sum("tourists").alias("tourists"))
+
+
+@job
+def dashboard_selector_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of the charts' drop-down lists for year, country and sex, with their weight."""
+    return stack(
+        [
+            selector_options(BY_ACCOMMODATION.read(spark, data_dir), "year", "country_name"),
+            selector_options(BY_DEMOGRAPHICS.read(spark, data_dir), "sex"),
+        ]
+    )
+
+
 @job
 def share_by_category(
     spark: SparkSession, data_dir: str, year: int | None = None, country_name: str | None = None

@@ -6,6 +6,7 @@ Windows here run over a territory's yearly sums, which are at most as many as th
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tourcube.concurrency import for_each
 from tourcube.datasets import COUNTRY, FEMALE, HIGHEST_INCOME, OTHER, PERSONS, YOUNGER
 from tourcube.functions.arithmetic import percent, sum_where
 from tourcube.jobs import job
@@ -166,7 +167,7 @@ def growth_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who comes from each country to each territory and how they stay, from all three datasets."""
     marts = (BY_ACCOMMODATION, BY_DEMOGRAPHICS, BY_INCOME)
-    return profiles(*(mart.read(spark, data_dir) for mart in marts))
+    return profiles(*for_each(spark, marts, lambda mart: mart.read(spark, data_dir)))
 
 
 @job

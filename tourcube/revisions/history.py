@@ -8,6 +8,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tourcube.functions.arithmetic import percent
 from tourcube.jobs import job
 from tourcube.operators.cells import CELL
 from tourcube.operators.ranking import newest_per_key
@@ -81,6 +82,33 @@ def totals_then_and_now(records: DataFrame, moment: datetime.datetime) -> DataFr
     )
 
 
+def first_figure_errors(records: DataFrame) -> DataFrame:
+    """Per quarter: how the detail cells' first published figures compare with their current ones.
+
+    A cell counts if its first release and its latest both state a figure.
+    """
+    # Inverting the id makes the least of these the last word of the earliest release.
+    first_word = F.struct("published_at", F.bitwise_not("record_id"))
+    cells = (
+        figures(records)
+        .where(IS_MART_CELL)
+        .groupBy(*CELL, "period_date")
+        .agg(
+            F.min_by("tourists", first_word).alias("initial"),
+            F.max_by("tourists", F.struct(*RECENCY)).alias("latest"),
+        )
+    )
+    change = F.col("latest") - F.col("initial")
+    quarters = cells.where(change.isNotNull()).groupBy("period_date")
+    return quarters.agg(
+        F.count("*").alias("cells"),
+        F.count_if(change > 0).alias("revised_up"),
+        F.count_if(change < 0).alias("revised_down"),
+        percent(F.sum(change), F.sum("initial")).alias("net_revision_pct"),
+        percent(F.sum(F.abs(change)), F.sum("initial")).alias("absolute_revision_pct"),
+    )
+
+
 @job
 def revision_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store which figure was in force for each cell from which release to which."""
@@ -94,6 +122,12 @@ def release_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return release_changes(read_releases(spark, data_dir))
 
 
+@job
+def revision_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether first figures tend to be too low or too high, and so how far they can be trusted."""
+    return first_figure_errors(read_releases(spark, data_dir))
+
+
 @job
 def mart_as_of(
     spark: SparkSession, data_dir: str, moment: datetime.datetime = datetime.datetime(2025, 7, 2)

@@ -1,5 +1,6 @@
 """Session settings that suit these jobs. No job depends on them for its result."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -21,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def session_builder(name: str = "tourcube") -> SparkSession.Builder:
     """A builder with each recommended setting that `spark-submit` has not been given otherwise."""
@@ -32,12 +35,13 @@ def session_builder(name: str = "tourcube") -> SparkSession.Builder:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a `with` block, fill in those of `settings` that the session leaves open."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    """For the length of a `with` block, fill in those `settings` that the session leaves open."""
+    with _SETTINGS_LOCK:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

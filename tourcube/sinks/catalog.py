@@ -96,9 +96,10 @@ class MonthlyTable:
         self.attach()
         fresh = cut_lineage(rows.where(F.col(MONTH_COLUMN).isin(list(months))))
         self._writer(fresh, whole_table=False).save(self.location)
-        for month in set(months) - months_of(fresh):
-            self._drop_month(month)
         self._spark.catalog.recoverPartitions(self.full_name)
+        for month in set(months) - months_of(fresh):
+            if storage.exists(self._spark, f"{self.location}/{MONTH_COLUMN}={month}"):
+                self._drop_month(month)
 
     @property
     def _spark(self) -> SparkSession:

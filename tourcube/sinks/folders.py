@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from tourcube import storage
 from tourcube.functions.quoting import quoted
 from tourcube.sources.csv_files import CSV_FORMAT
 
@@ -11,6 +12,7 @@ from tourcube.sources.csv_files import CSV_FORMAT
 CSV_ROWS_PER_FILE = 250_000
 # Labels repeat on every line, so the fastest level already saves over nine tenths of the bytes.
 _GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def overwriting(rows: DataFrame, whole_folder: bool = True) -> DataFrameWriter:
@@ -26,7 +28,7 @@ def overwriting(rows: DataFrame, whole_folder: bool = True) -> DataFrameWriter:
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace `folder` with gzipped CSV files that each have a header and keep all text as it is."""
+    """Replace `folder` with gzipped CSV files, each with a header, that keep all text as it is."""
     overwriting(rows).options(maxRecordsPerFile=CSV_ROWS_PER_FILE, **_GZIP).csv(
         folder,
         lineSep="\n",
@@ -37,8 +39,12 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace `folder` with Parquet files, without a shuffle, and return a frame that reads them."""
+    """Replace `folder` with Parquet files, without a shuffle, and return a frame reading them."""
     overwriting(rows).parquet(folder, partitionBy=list(partition_by))
+    if partition_by and not storage.has_match(rows.sparkSession, f"{folder}/*=*"):
+        # No rows means no partition, but readers need a file to take the schema from.
+        null_partition = "/".join(f"{name}={_NULL_PARTITION}" for name in partition_by)
+        rows.drop(*partition_by).where("false").write.parquet(f"{folder}/{null_partition}")
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     return stored.selectExpr(*map(quoted, rows.columns))
 

@@ -7,12 +7,24 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and from the top of its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path with wildcards."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the existing `path` is a folder."""
     file_system, location = _locate(spark, path)
