@@ -30,7 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """The sample tables, at the smallest size that has enough series to judge an estimate by."""
+    """The sample tables, at the smallest size that has enough series to rate an estimate by."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -55,7 +55,9 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
     )
 
 
-def _cube(chance: random.Random, build: Callable[..., dict], members: Iterable[tuple]) -> list[dict]:
+def _cube(
+    chance: random.Random, build: Callable[..., dict], members: Iterable[tuple]
+) -> list[dict]:
     cells = itertools.product(TERRITORIES, COUNTRIES, PERIODS, members)
     rows = [
         _spoiled(chance, build(chance.randrange(400), period, *own, territory=place, country=home))

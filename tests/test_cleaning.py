@@ -15,7 +15,8 @@ from tourcube.sources.tables import read_cleaned
 
 
 def test_unknown_columns_flow_through_and_known_ones_are_typed(spark):
-    header = ["X#es", "X#en", " Odd.Name `1` ", "NOTAS_OBSERVACION", "TIME_PERIOD_CODE", "OBS_VALUE"]
+    header = ["X#es", "X#en", " Odd.Name `1` ", "NOTAS_OBSERVACION"]
+    header += ["TIME_PERIOD_CODE", "OBS_VALUE"]
     rows = [("uno", "", " kept ", "note", "2019-Q2", "7.9"), ("dos", "two", "", "", "2019", "")]
     assert [row.asDict() for row in clean(spark.createDataFrame(rows, header)).collect()] == [
         {
@@ -43,7 +44,8 @@ def test_colliding_names_are_refused(spark):
 
 
 def test_published_label_wins_over_the_fallback_and_that_over_the_code(spark, input_dir):
-    rows = [stay(1, tipo_alojamiento_en="Palace"), stay(2), stay(3, kind="_T"), stay(4, kind="TENT")]
+    rows = [stay(1, tipo_alojamiento_en="Palace"), stay(2)]
+    rows += [stay(3, kind="_T"), stay(4, kind="TENT")]
     cleaned = read_cleaned(spark, input_dir(tourist_accommodations=rows), ACCOMMODATIONS)
     staged = STAGED_ACCOMMODATIONS.stage(cleaned)
     assert tuples(staged, "tourists", "accommodation_type", "accommodation_category") == [

@@ -39,7 +39,8 @@ def test_steps_one_by_one_take_csv_files_to_a_chart_over_the_stored_mart(spark,
 
     marts = f"{root}/warehouse/own_marts"
     main(["run", "share_by_category", "--source", marts, "--set", "year=2019", "--output", chart])
-    assert tuples(spark.read.parquet(chart)) == [("Apartment / villa", 10, 25.0), ("Hotel", 30, 75.0)]
+    shares = tuples(spark.read.parquet(chart))
+    assert shares == [("Apartment / villa", 10, 25.0), ("Hotel", 30, 75.0)]
 
 
 def test_a_job_stores_under_the_given_root(spark, input_dir, root, capsys):
@@ -56,7 +57,7 @@ def test_a_job_stores_under_the_given_root(spark, input_dir, root, capsys):
         (["download"], "transform"),
         (["ingest", "--root", "out"], "--source"),
         (["run", "share", "--source", "in"], "unknown job 'share'"),
-        (["run", "share_by_category", "--source", "in", "--set", "yr=1"], "has: year, country_name"),
+        (["run", "share_by_category", "--source", "in", "--set", "y=1"], "has: year, country_name"),
         (["run", "mart_as_of", "--source", "in", "--set", "moment=soon"], "not a valid datetime"),
     ],
 )

@@ -91,7 +91,7 @@ def test_forecasts_never_see_their_own_year(spark, odd_dir):
     assert tuples(with_it.drop("actual")) == tuples(without_it.drop("actual"))
 
 
-def test_adjustment_recovers_trend_and_season_across_gaps_a_spike_and_the_pandemic(spark, input_dir):
+def test_adjustment_recovers_trend_and_season_across_gaps_spike_and_pandemic(spark, input_dir):
     trend, season = steady_trend(), np.tile(SEASONS, 8)
     values = trend * season
     values[[2, 11, *range(18, 24)]] = np.nan
@@ -122,7 +122,8 @@ def test_the_parts_of_every_series_multiply_to_its_values(spark, any_dir):
     assert sorted(present[columns].values.tolist()) == sorted(expected[columns].values.tolist())
     assert np.isfinite(found[["trend", "seasonal_factor"]]).all(axis=None)
     parts = present[present.trend > 0]
-    np.testing.assert_allclose(parts.trend * parts.seasonal_factor * parts.remainder, parts.tourists)
+    product = parts.trend * parts.seasonal_factor * parts.remainder
+    np.testing.assert_allclose(product, parts.tourists)
 
 
 def test_every_detail_cell_gets_an_estimate(spark, any_dir):

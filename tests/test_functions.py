@@ -27,7 +27,8 @@ def evaluate(spark, texts, *expressions) -> dict:
 
 def plain_number(text: str | None, bits: int) -> int | None:
     match = re.fullmatch(r" *([+-]?[0-9]+)(\.[0-9]*)? *", text or "")
-    return int(match[1]) if match and -(2 ** (bits - 1)) <= int(match[1]) < 2 ** (bits - 1) else None
+    limit = 2 ** (bits - 1)
+    return int(match[1]) if match and -limit <= int(match[1]) < limit else None
 
 
 def plain_period(code: str | None) -> tuple:

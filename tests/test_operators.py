@@ -59,7 +59,8 @@ def test_medians_are_exact(spark):
 def test_ancestors_of_a_long_chain_and_of_random_links_with_cycles(spark):
     chance = random.Random(3)
     parents = {f"chain{level}": f"chain{level - 1}" for level in range(70)}
-    parents |= {f"n{n}": chance.choice([None, *[f"n{chance.randrange(66)}"] * 9]) for n in range(60)}
+    codes = [f"n{number}" for number in range(60)]
+    parents |= {code: chance.choice([*codes, *[None, "unlisted"] * 5]) for code in codes}
     parents |= {"self": "self", "a": "b", "b": "a", "tail": "a"}
     expected = []
     for code in parents:

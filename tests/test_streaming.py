@@ -1,5 +1,6 @@
 """Streams give the same result however they are cut, stopped and resumed."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -54,7 +55,7 @@ def test_a_crash_between_output_and_commit_loses_and_doubles_nothing(
     feed = tmp_path / "feed"
     for part in (2, 0):
         deliver_part(odd_dir, feed, part, parts=3)
-    (feed / "tourist_accommodations.parquet").symlink_to(f"{odd_dir}/tourist_accommodations.parquet")
+    shutil.copy(f"{odd_dir}/tourist_accommodations.parquet", feed)
     STREAMS[name](spark, str(feed), root)
     forget_last_commit(root)
     deliver_part(odd_dir, feed, 1, parts=3)

@@ -18,3 +18,8 @@ def for_each(
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """`for_each` for different actions that take no argument."""
+    return for_each(spark, actions, lambda action: action())

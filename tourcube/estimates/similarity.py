@@ -23,7 +23,7 @@ SHARE_COLUMNS = {
 
 
 def competitors(mart: DataFrame, count: int) -> DataFrame:
-    """For each territory, the `count` others whose tourists per named country have the best cosine."""
+    """For each territory, the `count` others nearest by cosine of tourists per named country."""
     named = mart.where(F.isnotnull("territory_code") & (F.col("country_code") != OTHER))
     weights = sum_tourists(named, *SERIES).where("tourists > 0").toDF("item", "feature", "weight")
     return nearest_neighbours(weights, count).selectExpr(

@@ -102,5 +102,5 @@ def fit_series_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def pandemic_loss_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many tourists each territory would have had without the pandemic, and how many it kept."""
+    """The tourists each territory would have had without the pandemic, and how many it kept."""
     return pandemic_losses(BY_ACCOMMODATION.read(spark, data_dir))

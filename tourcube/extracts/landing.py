@@ -11,7 +11,7 @@ from tourcube.sources.tables import read_table
 
 SOURCE_FILES = "source_files"
 
-# A download without a status has timed out. Whether the content makes sense is not judged here.
+# A download without a status has timed out. Whether the content makes sense is not checked here.
 IS_USABLE = """coalesce(
     csv_text IS NOT NULL AND (origin = 'backup' OR origin = 'fresh' AND http_status < 400), false
 )"""

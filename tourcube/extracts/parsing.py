@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tourcube.concurrency import side_by_side
 from tourcube.datasets import COUNTRY, DATASETS, TERRITORY
 from tourcube.extracts.landing import IS_USABLE, SOURCE_FILES, chosen_copies
 from tourcube.functions import csv_text
@@ -97,15 +98,19 @@ def parse_extracts(files: DataFrame) -> DataFrame:
 def rejected_files(copies: DataFrame) -> DataFrame:
     """The chosen copies whose columns cannot be matched, and why. Only headers are shuffled."""
     headers = copies.withColumn("csv_text", csv_text.first_line(F.col("csv_text")))
-    rejected = _judged_copies(headers).where("reason IS NOT NULL")
+    rejected = _checked_copies(headers).where("reason IS NOT NULL")
     return rejected.select("dataset", "file_name", "file_id", "reason")
 
 
 def clean_extracts(copies: DataFrame, folder: str, rejects_folder: str) -> DataFrame:
     """Replace `folder` with the rows of all chosen copies, and list the files that had to go."""
-    write_parquet(rejected_files(copies), rejects_folder)
-    rows = parse_extracts(_judged_copies(copies).where("reason IS NULL"))
-    return write_partitions(rows, folder, ["dataset", "year"])
+    rows = parse_extracts(_checked_copies(copies).where("reason IS NULL"))
+    stored, _ = side_by_side(
+        copies.sparkSession,
+        lambda: write_partitions(rows, folder, ["dataset", "year"]),
+        lambda: write_parquet(rejected_files(copies), rejects_folder),
+    )
+    return stored
 
 
 def malformed_lines(copies: DataFrame) -> DataFrame:
@@ -123,13 +128,13 @@ def malformed_lines(copies: DataFrame) -> DataFrame:
         WHEN found_fields < expected_fields THEN 'too_few_fields'
         WHEN found_fields > expected_fields THEN 'too_many_fields'
     END AS reason"""
-    judged = measured.selectExpr(
+    checked = measured.selectExpr(
         "file_id", "line_no", reason, "expected_fields", "found_fields", "line_text"
     )
-    return judged.where("reason IS NOT NULL")
+    return checked.where("reason IS NOT NULL")
 
 
-def _judged_copies(copies: DataFrame) -> DataFrame:
+def _checked_copies(copies: DataFrame) -> DataFrame:
     return with_rejection(with_header(chosen_copies(copies.where(IS_USABLE))))
 
 

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tourcube.concurrency import for_each
+from tourcube.concurrency import for_each, side_by_side
 from tourcube.datasets import DATASETS, Dataset
 from tourcube.operators.totals import stack, tag
 from tourcube.plans.ingest import read_landed, require_output
-from tourcube.plans.transform import read_by_year
+from tourcube.plans.transform import read_by_year, write_by_year
 from tourcube.plans.workspace import Workspace
-from tourcube.sinks.folders import write_csv, write_parquet
+from tourcube.sinks.folders import write_csv
 from tourcube.sources.csv_files import read_landed_csv
 
 
@@ -23,8 +23,11 @@ def publish(space: Workspace, dataset: Dataset) -> None:
     landed = read_landed(space, dataset)
     folder = require_output(space.spark, space.cleaned(dataset), "transform")
     cleaned = read_by_year(space.spark, folder)
-    write_csv(landed, space.raw_zone(dataset))
-    write_parquet(cleaned, space.processed_zone(dataset), partition_by=["year"])
+    side_by_side(
+        space.spark,
+        lambda: write_csv(landed, space.raw_zone(dataset)),
+        lambda: write_by_year(cleaned, space.processed_zone(dataset)),
+    )
 
 
 def lake_inventory(space: Workspace, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:

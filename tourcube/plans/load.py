@@ -42,7 +42,8 @@ def load_report(space: Workspace, datasets: Sequence[Dataset] = DATASETS) -> Dat
         tag(space.raw_table(item).read().select("period_date", "obs_value"), table_name=item.name)
         for item in datasets
     )
-    months = loaded.groupBy("table_name", F.trunc("period_date", "month").alias("period_month")).agg(
+    month = F.trunc("period_date", "month").alias("period_month")
+    months = loaded.groupBy("table_name", month).agg(
         F.count("*").alias("row_count"), F.sum("obs_value").alias("value_sum")
     )
     whole_table = Window.partitionBy("table_name")

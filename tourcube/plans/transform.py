@@ -6,18 +6,22 @@ from pyspark.sql import functions as F
 from tourcube.concurrency import for_each
 from tourcube.datasets import ACCOMMODATIONS, AGE_SEX, DATASETS, REVENUE, Dataset
 from tourcube.jobs import job
-from tourcube.operators.cleaning import clean
+from tourcube.operators.cleaning import clean, drop_empty_values
 from tourcube.operators.totals import stack, tag
 from tourcube.plans.ingest import ingest, read_landed
 from tourcube.plans.workspace import Workspace
-from tourcube.sinks.folders import write_partitions
+from tourcube.sinks.folders import write_parquet
 from tourcube.sources.parquet_folders import read_parquet_folder
-from tourcube.sources.tables import read_cleaned
+from tourcube.sources.tables import read_cleaned, stack_datasets
 
 
 def write_by_year(cleaned: DataFrame, folder: str) -> DataFrame:
-    """Replace `folder` with one partition per year, and one for rows whose year is unreadable."""
-    return write_partitions(cleaned, folder, ["year"])
+    """Replace `folder` with one partition per year, and one for rows whose year is unreadable.
+
+    There is no shuffle. A task's compressed input holds millions of rows and years are few, so its
+    files are large enough as they are, and a year with most of the rows is shared by all tasks.
+    """
+    return write_parquet(cleaned, folder, partition_by=["year"])
 
 
 def read_by_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,12 +83,11 @@ def transform_all_datasets(
 @job
 def dataset_registry_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry run: how many rows the transform would keep of each dataset. Nothing is written."""
-    return stack(
-        read_cleaned(spark, data_dir, dataset).agg(
-            F.lit(dataset.name).alias("dataset"), F.count("*").alias("row_count")
-        )
-        for dataset in DATASETS
-    )
+
+    def count(raw: DataFrame, dataset: Dataset) -> DataFrame:
+        return tag(drop_empty_values(raw).selectExpr("count(*) AS row_count"), dataset=dataset.name)
+
+    return stack_datasets(spark, data_dir, count)
 
 
 @job

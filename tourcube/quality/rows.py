@@ -66,18 +66,18 @@ def row_fates(raw: DataFrame, dataset: Dataset) -> DataFrame:
     return fates.agg(F.count("*").alias("row_count"), F.sum("obs_value").alias("value_sum"))
 
 
-def repeated_cells(cells: DataFrame) -> DataFrame:
+def repeated_cells(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """The cells that have more than one row, with how far their values agree.
 
     Repeats are rare, so a first pass shuffles nothing but a hash of each cell. Only the rows whose
-    hash recurs are then grouped by their codes, which also sorts out any collision.
+    hash recurs are then read and grouped by their codes, which also sorts out any collision.
     """
-    cell = ["dataset", *CELL_CODES, "time_period_code"]
-    hashed = cells.withColumn("hash", F.xxhash64(*cell))
-    recurring = with_known_size(hashed.groupBy("hash").count().where("count > 1").drop("count"))
+    codes = [*(dimension.source_code for dimension in dataset.dimensions), "time_period_code"]
+    hashed = raw.withColumn("_hash", F.xxhash64(*(F.coalesce(code, F.lit("")) for code in codes)))
+    recurring = with_known_size(hashed.groupBy("_hash").count().where("count > 1").drop("count"))
     return (
-        hashed.join(recurring, "hash", "left_semi")
-        .groupBy(*cell)
+        cell_rows(hashed.join(recurring, "_hash", "left_semi"), dataset)
+        .groupBy("dataset", *CELL_CODES, "time_period_code")
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("obs_value").alias("distinct_values"),
@@ -105,4 +105,4 @@ def row_loss_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def duplicate_cell_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that are stated more than once, which the marts add up without a warning."""
-    return repeated_cells(stack_datasets(spark, data_dir, cell_rows))
+    return stack_datasets(spark, data_dir, repeated_cells)

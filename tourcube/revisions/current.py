@@ -5,12 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tourcube.concurrency import for_each
+from tourcube.concurrency import side_by_side
 from tourcube.jobs import job
 from tourcube.operators.cells import CELL, HAS_CELL
 from tourcube.revisions.records import RECENCY, figures, read_releases
 from tourcube.scratch import output_root
-from tourcube.sinks.folders import write_partitions
+from tourcube.sinks.folders import write_parquet
 from tourcube.sinks.merge_table import MergeTable, by_quarter
 
 
@@ -44,7 +44,9 @@ class CurrentFigures:
 
     def merge_by_quarter(self, records: DataFrame) -> None:
         """Merge an archive of raw records in order, one calendar quarter of arrival at a time."""
-        for_each(self.spark, [self._set_aside, self._merge_archive], lambda step: step(records))
+        side_by_side(
+            self.spark, lambda: self._set_aside(records), lambda: self._merge_archive(records)
+        )
 
     def read(self) -> DataFrame:
         """The cells that have a figure now, with the record that states it."""
@@ -57,7 +59,7 @@ class CurrentFigures:
     def _merge_archive(self, records: DataFrame) -> None:
         """The archive is read and split once, so each merge opens only its own delivery."""
         dated = figures(records).withColumn("delivery", F.expr(by_quarter("received_at")))
-        split = write_partitions(dated, output_root(self.spark), ["delivery"])
+        split = write_parquet(dated, output_root(self.spark), partition_by=["delivery"])
         deliveries = split.groupBy("delivery").agg(self.cells.touched()).collect()
         # An archive without any cell is one empty delivery, which still creates the table.
         for quarter, touched in sorted(deliveries) or [(0, [])]:

@@ -1,10 +1,11 @@
 """Session settings that suit these jobs. No job depends on them for its result."""
 
+import os
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -27,6 +28,9 @@ _SETTINGS_LOCK = threading.RLock()
 
 def session_builder(name: str = "tourcube") -> SparkSession.Builder:
     """A builder with each recommended setting that `spark-submit` has not been given otherwise."""
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        # Started by spark-submit, whose settings cannot be seen until its JVM is connected.
+        SparkContext._ensure_initialized()
     conf = SparkConf()
     for key, value in RECOMMENDED_SETTINGS.items():
         conf.setIfMissing(key, value)

@@ -1,6 +1,6 @@
 """Streams that watch how punctually the release feed delivers.
 
-Lateness is judged by a record's own timestamps, never by its place in the stream, so no result
+Lateness is measured by a record's own timestamps, never by its place in the stream, so no result
 depends on how the stream is cut into batches.
 """
 
