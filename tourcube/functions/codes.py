@@ -12,12 +12,11 @@ def translate(code: str, meanings: Mapping[str, str]) -> str:
     return f"CASE {code} {' '.join(branches)} END"
 
 
-def label_or_fallback(dimension: Dimension) -> str:
+def label_or_fallback(dimension: Dimension, code: str, label: str) -> str:
     """The published label; for a dimension with fallbacks, else the fallback, else the code."""
     if not dimension.fallback_labels:
-        return dimension.source_label
-    fallback = translate(dimension.source_code, dimension.fallback_labels)
-    return f"coalesce({dimension.source_label}, {fallback}, {dimension.source_code})"
+        return label
+    return f"coalesce({label}, {translate(code, dimension.fallback_labels)}, {code})"
 
 
 def are_members(codes: Iterable[str]) -> str:

@@ -9,7 +9,7 @@ import logging
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tourcube.scratch import cut_lineage
@@ -64,23 +64,10 @@ def _refine(rows: DataFrame, features: Sequence[str], centres: np.ndarray) -> np
     """Lloyd's passes over all rows. An empty segment starts again at the worst-fitting row."""
     previous = None
     for _ in range(MAX_PASSES):
-        moved = F.lit(True)
-        if previous is not None:
-            moved = F.col("segment") != _nearest(_distances(features, previous))
-        groups = (
-            rows.withColumn("distances", _distances(features, centres))
-            .withColumn("segment", _nearest(F.col("distances")))
-            .groupBy("segment")
-            .agg(
-                F.count("*").alias("size"),
-                F.count_if(moved).alias("moved"),
-                F.array(*map(F.avg, features)).alias("mean"),
-                F.max(F.array(F.array_min("distances"), *features)).alias("worst"),
-                (F.min(F.array(*features)) != F.max(F.array(*features))).alias("is_mixed"),
-            )
-            .collect()
-        )
-        if sum(group.moved - SETTLED_SHARE * group.size for group in groups) <= 0:
+        groups = _summarize(rows, features, centres, previous)
+        moved, size = sum(group.moved for group in groups), sum(group.size for group in groups)
+        if moved <= SETTLED_SHARE * size:
+            # These are the centres whose segments have just been shown to hold together.
             return previous
         previous, centres = centres, centres.copy()
         for group in groups:
@@ -89,12 +76,37 @@ def _refine(rows: DataFrame, features: Sequence[str], centres: np.ndarray) -> np
         empty = set(range(len(centres))) - {group.segment for group in groups}
         misfits = [group.worst for group in groups if group.is_mixed]
         if empty and misfits:
-            previous, centres[min(empty)] = None, max(misfits)[1:]
+            previous, centres[min(empty)] = None, max(misfits).point
     log.warning("The segments had not settled after %d passes", MAX_PASSES)
     return centres
 
 
+def _summarize(
+    rows: DataFrame, features: Sequence[str], centres: np.ndarray, previous: np.ndarray | None
+) -> list[Row]:
+    """One row per segment. `moved` counts its rows that the `previous` centres put elsewhere."""
+    point = F.array(*features)
+    fit = F.struct(F.array_min("distances"), point.alias("point"))
+    has_moved = F.lit(True)
+    if previous is not None:
+        has_moved = F.col("segment") != _nearest(_distances(features, previous))
+    return (
+        rows.withColumn("distances", _distances(features, centres))
+        .withColumn("segment", _nearest(F.col("distances")))
+        .groupBy("segment")
+        .agg(
+            F.count("*").alias("size"),
+            F.count_if(has_moved).alias("moved"),
+            F.array(*map(F.avg, features)).alias("mean"),
+            F.max(fit).alias("worst"),
+            (F.min(point) != F.max(point)).alias("is_mixed"),
+        )
+        .collect()
+    )
+
+
 def _distances(features: Sequence[str], centres: np.ndarray) -> Column:
+    """An array of the row's squared distance to each centre."""
     squares = (
         " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(features, centre))
         for centre in centres.tolist()

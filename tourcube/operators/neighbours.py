@@ -7,6 +7,9 @@ is compared with those next to it, which takes linear time.
 
 How far "next to" reaches is not fixed. The result is checked against an exact search for a sample
 of the vectors, and the reach is widened until it passes. At full reach the search is exact.
+
+There may be any number of vectors. Features must come from a code list, such as that of countries,
+because a vector travels as one row.
 """
 
 from collections.abc import Iterator
@@ -18,7 +21,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tourcube.operators.ranking import with_position
-from tourcube.operators.totals import stack
 from tourcube.scratch import cut_lineage
 from tourcube.shipping import send_with_job
 
@@ -47,47 +49,55 @@ def nearest_neighbours(
     send_with_job(_nearest)
     vectors = cut_lineage(_unit_vectors(weights))
     tiles = _tiles(vectors, tile_size)
+    # No heading has more entries than there are vectors, so none spans more tiles than this.
     full_reach = vectors.count() // tile_size + 1
     bars = cache(lambda: _exact_bars(vectors, count))
 
-    found: list[DataFrame] = []
-    distances = range(1, 2) if full_reach > 2 else range(1, 3)
-    while True:
-        best = cut_lineage(_best(stack([*found, _compare(tiles, distances, count)]), count))
-        if distances[-1] >= full_reach or _share_right(best, bars()) >= recall:
-            return best
-        found = [best.drop("place")]
-        distances = range(distances.stop, min(3 * distances[-1], full_reach) + 1)
+    # With so few vectors, the exact search is cheaper than checking an approximate one.
+    reach = full_reach if full_reach <= 2 else 1
+    best = cut_lineage(_best(_compare(tiles, range(1, reach + 1), count), count))
+    while reach < full_reach and _share_right(best, bars()) < recall:
+        wider = min(3 * reach, full_reach)
+        further = _compare(tiles, range(reach + 1, wider + 1), count)
+        best, reach = cut_lineage(_best(best.drop("place").unionByName(further), count)), wider
+    return best
 
 
 def _unit_vectors(weights: DataFrame) -> DataFrame:
-    entry = F.struct(F.col("weight").cast("double"), F.xxhash64("feature").alias("feature"))
-    collected = weights.groupBy("item").agg(
-        F.sort_array(F.collect_list(entry.cast("struct<weight:double,feature:bigint>")), asc=False)
-        .alias("entries")
+    """Each item with its hashed `features` and their `weights`, heaviest first, at length 1."""
+    entry = "struct(double(weight) AS weight, xxhash64(feature) AS feature)"
+    entries = F.expr(f"sort_array(collect_list({entry}), false)").alias("entries")
+    length = F.expr("sqrt(aggregate(entries.weight, 0D, (total, w) -> total + w * w))")
+    return (
+        weights.groupBy("item")
+        .agg(entries)
+        .withColumn("length", length)
+        .selectExpr(
+            "item",
+            "entries.feature AS features",
+            "transform(entries.weight, w -> w / length) AS weights",
+        )
     )
-    return collected.selectExpr(
-        "item",
-        "entries.feature AS features",
-        "sqrt(aggregate(entries.weight, 0D, (total, w) -> total + w * w)) AS length",
-        "transform(entries.weight, w -> w / length) AS weights",
-    ).drop("length")
 
 
 def _tiles(vectors: DataFrame, tile_size: int) -> DataFrame:
-    combinations = ", ".join(f"array{places}" for places in COMBINATIONS)
+    """A copy of each vector for every heading that it is filed under, with the copy's `tile`."""
     singles = "transform(features, (feature, place) -> array(place))"
-    filed = vectors.selectExpr("*", f"explode({singles} || array({combinations})) AS places")
+    combinations = ", ".join(f"array{places}" for places in COMBINATIONS)
+    # In order of feature, so that a heading is the same whichever of its features weighs more.
     chosen = "sort_array(transform(places, p -> struct(features[p] AS feature, weights[p] AS w)))"
-    keyed = filed.where("array_max(places) < size(features)").selectExpr(
-        *vectors.columns, f"xxhash64({chosen}.feature) AS heading", f"{chosen}[0].w AS weight"
+    entries = (
+        vectors.selectExpr("*", f"explode({singles} || array({combinations})) AS places")
+        .where("array_max(places) < size(features)")
+        .withColumn("chosen", F.expr(chosen))
+        .selectExpr(*vectors.columns, "xxhash64(chosen.feature) AS heading", "chosen[0].w AS w")
     )
-    placed = with_position(keyed, ["heading", "weight", "item"])
+    placed = with_position(entries, ["heading", "w", "item"])
     return placed.selectExpr(*vectors.columns, f"position DIV {tile_size} AS tile")
 
 
 def _compare(tiles: DataFrame, distances: range, count: int) -> DataFrame:
-    """The best pairs within every two tiles that lie one of `distances` apart."""
+    """Each vector's `count` best partners within every two tiles that lie `distances` apart."""
 
     def within(entries: pa.Table) -> pa.Table:
         vectors = _each_once(entries)
@@ -100,6 +110,7 @@ def _compare(tiles: DataFrame, distances: range, count: int) -> DataFrame:
 
 
 def _best(pairs: DataFrame, count: int) -> DataFrame:
+    """Each item's `count` closest different neighbours among `pairs`, with their `place`."""
     closest_first = Window.partitionBy("item").orderBy(F.desc("similarity"), "neighbour")
     distinct = pairs.groupBy("item", "neighbour").agg(F.max("similarity").alias("similarity"))
     placed = distinct.withColumn("place", F.row_number().over(closest_first))
@@ -115,16 +126,18 @@ def _exact_bars(vectors: DataFrame, count: int) -> DataFrame:
             yield from _nearest(sample, pa.table(batch), count).to_batches()
 
     truth = _best(vectors.mapInArrow(scan, _PAIRS), count)
-    return truth.groupBy("item").agg(F.min("similarity").alias("bar"))
+    return cut_lineage(truth.groupBy("item").agg(F.min("similarity").alias("bar")))
 
 
 def _share_right(best: DataFrame, bars: DataFrame) -> float:
+    """The share of the neighbours found for the `CHECKED_VECTORS` that reach their bar."""
     is_right = F.col("similarity") >= F.col("bar") - TOLERANCE
     checked = best.join(F.broadcast(bars), "item")
     return checked.agg(F.coalesce(F.avg(is_right.cast("int")), F.lit(1.0))).first()[0]
 
 
 def _each_once(entries: pa.Table) -> pa.Table:
+    """One copy of each vector, in order of `item`."""
     _, first_rows = np.unique(entries["item"].to_numpy(), return_index=True)
     return entries.take(first_rows)
 
@@ -134,7 +147,8 @@ def _nearest(queries: pa.Table, others: pa.Table, count: int) -> pa.Table:
     # Rounding makes equal cosines compare as equal, in whichever order they were summed.
     similarity = _cosines(queries, others).round(12)
     _, ids = np.unique(np.r_[queries["item"], others["item"]], return_inverse=True)
-    similarity[ids[: len(queries), None] == ids[len(queries) :]] = 0
+    is_itself = ids[: len(queries), None] == ids[len(queries) :]
+    similarity[is_itself] = 0
     rows, picks = np.arange(len(queries)), []
     for _ in range(count):
         best = similarity.argmax(axis=1)

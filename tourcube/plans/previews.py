@@ -6,7 +6,14 @@ Each applies the very function or expression that the refresh uses, and writes n
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tourcube.datasets import ACCOMMODATION_TYPE, ACCOMMODATIONS, AGE_GROUP, AGE_SEX
+from tourcube.datasets import (
+    ACCOMMODATION_TYPE,
+    ACCOMMODATIONS,
+    AGE_GROUP,
+    AGE_SEX,
+    Dataset,
+    Dimension,
+)
 from tourcube.functions.codes import label_or_fallback
 from tourcube.functions.headers import untagged
 from tourcube.functions.numbers import observed_value
@@ -104,17 +111,16 @@ def extract_year(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def label_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each type and age code with its published label, the label shown and its number of rows."""
-    labelled = stack(
-        tag(
-            read_cleaned(spark, data_dir, dataset).selectExpr(
-                f"{dimension.source_code} AS code",
-                f"{dimension.source_label} AS published_label",
-                f"{label_or_fallback(dimension)} AS shown_label",
-            ),
-            dimension_name=dimension.name,
+
+    def labels(dataset: Dataset, dimension: Dimension) -> DataFrame:
+        code, label = dimension.source_code, dimension.source_label
+        shown = label_or_fallback(dimension, code, label)
+        rows = read_cleaned(spark, data_dir, dataset).selectExpr(
+            f"{code} AS code", f"{label} AS published_label", f"{shown} AS shown_label"
         )
-        for dataset, dimension in ((ACCOMMODATIONS, ACCOMMODATION_TYPE), (AGE_SEX, AGE_GROUP))
-    )
+        return tag(rows, dimension_name=dimension.name)
+
+    labelled = stack([labels(ACCOMMODATIONS, ACCOMMODATION_TYPE), labels(AGE_SEX, AGE_GROUP)])
     return labelled.groupBy(*labelled.columns).agg(F.count("*").alias("row_count"))
 
 

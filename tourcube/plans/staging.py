@@ -58,8 +58,9 @@ class StagingModel:
     def _columns(self) -> list[str]:
         named = []
         for dimension in (TERRITORY, *self.dataset.summed_dimensions):
+            label = label_or_fallback(dimension, dimension.source_code, dimension.source_label)
             named.append(f"{dimension.source_code} AS {dimension.code}")
-            named.append(f"{label_or_fallback(dimension)} AS {dimension.label}")
+            named.append(f"{label} AS {dimension.label}")
         return [
             *named,
             *self.derived_columns,

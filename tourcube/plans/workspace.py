@@ -20,6 +20,7 @@ class Workspace:
     """The folders under `root` and the namespaces that one installation writes to.
 
     The lake's raw and processed zones can each be put somewhere else, such as a bucket of its own.
+    Two workspaces that share a catalog need different namespaces.
     """
 
     spark: SparkSession

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tourcube.datasets import TERRITORY, Dataset
+from tourcube.functions.codes import label_or_fallback
 from tourcube.jobs import job
 from tourcube.operators.cleaning import blanks_to_null
 from tourcube.operators.totals import count_tuples, stack, tag
+from tourcube.plans.marts import BY_ACCOMMODATION, Mart
+from tourcube.scratch import cut_lineage, with_known_size
 from tourcube.sources.tables import read_table, stack_datasets
 
 
@@ -44,8 +47,8 @@ def unknown_codes(counts: DataFrame, territories: DataFrame, code_lists: DataFra
     )
 
 
-def label_conflicts(counts: DataFrame) -> DataFrame:
-    """The labels of codes that have several, the most frequent one marked as preferred."""
+def ranked_labels(counts: DataFrame) -> DataFrame:
+    """Each label of each code, the most frequent one preferred, with the number of `labels`."""
     best_first = Window.partitionBy("dimension_name", "code").orderBy(F.desc("row_count"), "label")
     every = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
@@ -56,11 +59,26 @@ def label_conflicts(counts: DataFrame) -> DataFrame:
             (F.row_number().over(best_first) == 1).alias("is_preferred"),
             F.count("*").over(every).alias("labels"),
         )
-        .where("labels > 1")
-        .drop("labels")
     )
 
 
+def with_preferred_labels(rows: DataFrame, mart: Mart, counts: DataFrame) -> DataFrame:
+    """The `rows` of a mart summed by codes alone, each code under its most frequent label."""
+    dimensions = [item for item in mart.staging.dataset.dimensions if item.label in mart.keys]
+    labels = {dimension.label for dimension in dimensions}
+    keys = (name for name in mart.group_columns if name not in labels)
+    cells = rows.groupBy(*keys).agg(F.sum(mart.total).alias(mart.total))
+    preferred = cut_lineage(ranked_labels(counts).where("is_preferred"))
+    for dimension in dimensions:
+        names = preferred.where(F.col("dimension_name") == dimension.name).selectExpr(
+            f"code AS {dimension.code}", f"label AS {dimension.label}"
+        )
+        shown = F.expr(label_or_fallback(dimension, dimension.code, dimension.label))
+        labelled = cells.join(with_known_size(names), dimension.code, "left")
+        cells = labelled.withColumn(dimension.label, shown)
+    return cells.select(*mart.group_columns, mart.total)
+
+
 @job
 def unknown_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes in the observations that no code list knows, and what was probably meant."""
@@ -74,4 +92,12 @@ def unknown_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def label_conflict_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that come under several English labels, each of which gets its own mart row."""
-    return label_conflicts(stack_datasets(spark, data_dir, label_counts))
+    labels = ranked_labels(stack_datasets(spark, data_dir, label_counts))
+    return labels.where("labels > 1").drop("labels")
+
+
+@job
+def mart_with_preferred_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accommodation mart with one label per code, so that no country is listed twice."""
+    counts = stack_datasets(spark, data_dir, label_counts)
+    return with_preferred_labels(BY_ACCOMMODATION.read(spark, data_dir), BY_ACCOMMODATION, counts)

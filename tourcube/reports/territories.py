@@ -10,6 +10,8 @@ from tourcube.operators.hierarchy import ancestor_pairs, with_leaf_flag
 from tourcube.operators.ranking import with_rank
 from tourcube.operators.totals import sum_tourists
 from tourcube.plans.marts import BY_ACCOMMODATION
+from tourcube.reports.markets import contributions
+from tourcube.scratch import cut_lineage, with_known_size
 from tourcube.sources.tables import read_table
 
 
@@ -58,6 +60,42 @@ def intensities(mart: DataFrame, territories: DataFrame) -> DataFrame:
     return with_rank(yearly, ["year"], "per_resident", "intensity_rank")
 
 
+def shift_shares(mart: DataFrame, territories: DataFrame) -> DataFrame:
+    """Each leaf's yearly `change` in tourists as the sum of three effects.
+
+    `overall_effect` is what growing like all leaves together would have given. `mix_effect` is what
+    it adds that its markets grew faster or slower than that everywhere. `own_effect` is the rest.
+    """
+    market = ["year", "country_code"]
+    leaves = with_leaf_flag(territories).where("is_leaf")
+    compared = cut_lineage(contributions(mart).join(leaves, "territory_code", "left_semi"))
+    sums = compared.groupBy(*market).agg(
+        F.sum("tourists").alias("now"), F.sum("previous_tourists").alias("before")
+    )
+    whole_year = Window.partitionBy("year")
+    overall = F.try_divide(F.sum("now").over(whole_year), F.sum("before").over(whole_year))
+    factors = sums.withColumn("overall", overall).selectExpr(
+        *market, "overall", "coalesce(try_divide(now, before), overall) AS of_market"
+    )
+    return (
+        compared.join(with_known_size(factors), market)
+        .groupBy("territory_code", "year")
+        .agg(
+            F.expr("sum(tourists - previous_tourists)").alias("change"),
+            F.expr("sum(previous_tourists * (overall - 1))").alias("overall_effect"),
+            F.expr("sum(previous_tourists * (of_market - overall))").alias("mix_effect"),
+        )
+        .withColumn("own_effect", F.expr("change - overall_effect - mix_effect"))
+    )
+
+
+@job
+def shift_share_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a territory grew with the tide, through its mix of markets or on its own merit."""
+    mart = BY_ACCOMMODATION.read(spark, data_dir)
+    return shift_shares(mart, read_table(spark, data_dir, "territories"))
+
+
 @job
 def territory_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The territory trees flattened, so that any level can be filtered or summed with one join."""
