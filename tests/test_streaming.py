@@ -14,7 +14,7 @@ from tourcube.plans.load import load_from_source
 from tourcube.plans.workspace import Workspace
 from tourcube.revisions.records import RELEASES
 from tourcube.statements import statement
-from tourcube.streaming.feeds import MIN_BATCHES, STATE_SETTINGS
+from tourcube.streaming.feeds import MIN_BATCHES
 from tourcube.streaming.records import RevisionAlerts, stream_clean_releases
 from tourcube.streaming.totals import CurrentTotals
 
@@ -68,12 +68,13 @@ def test_a_crash_between_output_and_commit_loses_and_doubles_nothing(
 
 
 def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, odd_dir, root):
+    settings = spark.conf.getAll
     counts = [stream_clean_releases(spark, odd_dir, root).count() for _ in range(2)]
     assert counts == [run_sql(statement("stream_clean_releases"), odd_dir).num_rows] * 2
     progress = Path(root, "streams", "clean_releases", "progress", "cleaned")
     assert len(list(progress.glob("commits/[0-9]*"))) == MIN_BATCHES
     assert "RocksDB" in (progress / "offsets" / "0").read_text()
-    assert not any(spark.conf.get(key, None) for key in STATE_SETTINGS)
+    assert spark.conf.getAll == settings
 
 
 def test_live_totals_follow_revisions_and_withdrawals_but_not_stragglers(spark, tmp_path, root):

@@ -37,6 +37,28 @@ def session_builder(name: str = "tourcube") -> SparkSession.Builder:
     return SparkSession.builder.appName(name).config(conf=conf)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def state_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for a stream with state, which Spark fixes when the stream first starts.
+
+    The state is kept on disk, since no heap could hold the ids of all records ever streamed. Every
+    store costs a commit per batch, so there is one per core, but a cluster gets no fewer than
+    Spark's default: its executors may not all have started yet.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.shuffle.partitions": str(cores if is_local(spark) else max(cores, 200)),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of a `with` block, fill in those `settings` that the session leaves open."""
