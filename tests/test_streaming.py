@@ -15,7 +15,7 @@ from tourcube.plans.workspace import Workspace
 from tourcube.revisions.records import RELEASES
 from tourcube.statements import statement
 from tourcube.streaming.feeds import MIN_BATCHES
-from tourcube.streaming.records import RevisionAlerts, stream_clean_releases
+from tourcube.streaming.records import CleanReleases, RevisionAlerts, stream_clean_releases
 from tourcube.streaming.totals import CurrentTotals
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
@@ -77,6 +77,15 @@ def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, odd_d
     assert spark.conf.getAll == settings
 
 
+def test_an_endlessly_replayed_record_is_thinned_out_before_the_shuffle(spark, tmp_path, root):
+    records = [record(number if number % 3 else 0, APRIL, stay(1)) for number in range(30_000)]
+    stream = CleanReleases(spark, root)
+    (query,) = stream.start(deliver(tmp_path / "inbox", *records), availableNow=True)
+    query.awaitTermination()
+    assert stream.result().count() == 20_001
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_live_totals_follow_revisions_and_withdrawals_but_not_stragglers(spark, tmp_path, root):
     stream = CurrentTotals(spark, root)
 

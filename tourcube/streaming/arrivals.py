@@ -13,7 +13,8 @@ from tourcube.jobs import job
 from tourcube.revisions.records import RECORD_COLUMNS, RELEASES
 from tourcube.scratch import output_root
 from tourcube.sinks.merge_table import MergeTable
-from tourcube.streaming.feeds import FeedJob, append_to, once_per_record, update_in
+from tourcube.streaming.feeds import FeedJob, append_to, update_in
+from tourcube.streaming.replays import once_per_record
 
 IS_DELAYED = "received_at > published_at + INTERVAL 24 HOURS"
 IS_AFTER_CLOSING = "received_at > published_at + INTERVAL 7 DAYS"
