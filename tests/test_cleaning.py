@@ -72,11 +72,19 @@ def test_mart_adds_repeats_leaves_out_totals_and_splits_by_label(spark, input_di
 
 def test_chart_selectors_narrow_the_shares(spark, input_dir):
     rows = [stay(30), stay(10, kind=VILLA), stay(500, "2020-Q1"), stay(500, country="BB")]
-    data_dir = input_dir(tourist_accommodations=rows)
-    shares = dashboard.share_by_category(spark, data_dir, year=2019, country_name="State AA")
+    data_dir = input_dir(tourist_accommodations=[*rows, stay(500, territory="T2")])
+    selectors = {"year": 2019, "country_name": "State AA", "territory_code": "T1"}
+    shares = dashboard.share_by_category(spark, data_dir, **selectors)
     assert tuples(shares) == [("Apartment / villa", 10, 25.0), ("Hotel", 30, 75.0)]
 
 
+def test_an_unset_sex_selector_counts_everyone_in_the_territory(spark, input_dir):
+    data_dir = input_dir(tourist_age_sex=[person(1), person(2, sex="M"), person(4, territory="T2")])
+    for sex, tourists in [("Male", 2), (None, 3)]:
+        chart = dashboard.age_group_years_for_sex(spark, data_dir, sex, territory_code="T1")
+        assert tuples(chart) == [(2019, "From 16 to 44 years", tourists)]
+
+
 def test_shares_of_nothing_are_null(spark, input_dir):
     data_dir = input_dir(tourist_accommodations=[stay(5, kind=HOTEL), stay(-5, kind=VILLA)])
     assert tuples(dashboard.share_by_category(spark, data_dir), "share_pct") == [(None,), (None,)]

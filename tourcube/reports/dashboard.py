@@ -2,6 +2,8 @@
 
 Here and in the other reports, a function that takes a `mart` accepts the stored table as well as
 the mart's facts. The jobs pass whichever their input folder has.
+
+Without a `territory_code`, a chart adds up regions and their subdivisions alike.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,17 +78,23 @@ def dashboard_selector_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def share_by_category(
-    spark: SparkSession, data_dir: str, year: int | None = None, country_name: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    year: int | None = None,
+    country_name: str | None = None,
+    territory_code: str | None = None,
 ) -> DataFrame:
     """The pie chart: each accommodation category's percentage of the tourists."""
-    mart = BY_ACCOMMODATION.read(spark, data_dir)
+    mart = BY_ACCOMMODATION.read(spark, data_dir, territory_code)
     return category_shares(mart, year=year, country_name=country_name)
 
 
 @job
-def share_by_category_and_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def share_by_category_and_country(
+    spark: SparkSession, data_dir: str, territory_code: str | None = None
+) -> DataFrame:
     """How the tourists of each country of residence divide among accommodation categories."""
-    return category_shares(BY_ACCOMMODATION.read(spark, data_dir), "country_code")
+    return category_shares(BY_ACCOMMODATION.read(spark, data_dir, territory_code), "country_code")
 
 
 @job
@@ -111,17 +119,22 @@ def tourists_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def tourists_by_year_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+def tourists_by_year_age_group(
+    spark: SparkSession, data_dir: str, territory_code: str | None = None
+) -> DataFrame:
     """The bar chart: tourists per year, broken down by age group."""
-    return age_group_years(BY_DEMOGRAPHICS.read(spark, data_dir))
+    return age_group_years(BY_DEMOGRAPHICS.read(spark, data_dir, territory_code))
 
 
 @job
 def age_group_years_for_sex(
-    spark: SparkSession, data_dir: str, sex: str | None = "Female"
+    spark: SparkSession,
+    data_dir: str,
+    sex: str | None = "Female",
+    territory_code: str | None = None,
 ) -> DataFrame:
     """The bar chart for one English sex label, or for everyone if `sex` is None."""
-    return age_group_years(BY_DEMOGRAPHICS.read(spark, data_dir), sex=sex)
+    return age_group_years(BY_DEMOGRAPHICS.read(spark, data_dir, territory_code), sex=sex)
 
 
 @job
