@@ -2,8 +2,10 @@
 
 from pathlib import Path
 
+import pytest
+
 from tests.made_up import VILLA, record, stay
-from tests.support import data_files, tuples
+from tests.support import data_files, session_settings, tuples
 from tourcube.datasets import ACCOMMODATIONS
 from tourcube.plans.load import load_from_source
 from tourcube.plans.marts import BY_ACCOMMODATION
@@ -12,7 +14,7 @@ from tourcube.plans.workspace import Workspace
 from tourcube.revisions.current import CurrentFigures
 from tourcube.revisions.history import revision_history
 from tourcube.revisions.records import read_releases
-from tourcube.revisions.reprocessing import refresh_revised_quarters, rewrite_year
+from tourcube.revisions.reprocessing import backfill_year, refresh_revised_quarters, rewrite_year
 
 APRIL, JULY, OCTOBER = "2024-04-01 06:00", "2024-07-01 06:00", "2024-10-01 06:00"
 
@@ -71,3 +73,25 @@ def test_a_backfill_touches_one_year_and_can_be_repeated(spark, input_dir, root)
         found = tuples(stored, "time_period_code", "obs_value")
         assert found == [("2023-Q1", 1), ("2024-Q1", 20), ("2024-Q2", None)]
     assert untouched and data_files(f"{folder}/year=2023") == untouched
+
+
+def test_a_backfill_that_fails_while_writing_leaves_the_year(spark, input_dir, root):
+    data_dir = input_dir(
+        tourist_accommodations=[stay(1, "2024-Q1")],
+        accommodation_releases=[record(1, JULY, stay(2, "2024-Q1"))],
+    )
+    stored = write_partitioned_parquet(spark, data_dir, root)
+    folder = Workspace(spark, root).cleaned(ACCOMMODATIONS)
+    # Spark comes without this codec, which makes every task fail as it opens its file.
+    with session_settings(spark, {"spark.sql.parquet.compression.codec": "lzo"}):
+        with pytest.raises(Exception, match="Lzo"):
+            rewrite_year(stored, folder, read_releases(spark, data_dir), 2024)
+    assert tuples(spark.read.parquet(folder), "obs_value") == [(1,)]
+
+
+def test_a_year_whose_cells_are_all_withdrawn_has_no_rows_left(spark, input_dir):
+    data_dir = input_dir(
+        tourist_accommodations=[stay(1, "2023-Q1"), stay(2, "2024-Q1")],
+        accommodation_releases=[record(1, JULY, stay(None, "2024-Q1"))],
+    )
+    assert tuples(backfill_year(spark, data_dir)) == [(2023, 1, 1)]

@@ -18,7 +18,7 @@ from tourcube.plans.workspace import Workspace
 from tourcube.revisions.records import RECENCY, read_releases
 from tourcube.scratch import cut_lineage
 from tourcube.sinks.catalog import MonthlyTable, months_of
-from tourcube.sinks.folders import write_parquet
+from tourcube.sinks.folders import overwriting, write_parquet
 from tourcube.sources.tables import read_cleaned
 
 
@@ -52,11 +52,14 @@ def refresh_revised_quarters(
 def rewrite_year(stored: DataFrame, folder: str, records: DataFrame, year: int) -> DataFrame:
     """Revise one year of the cleaned `folder` that `stored` reads, and read the folder anew.
 
-    The revised rows are put in the shared folder first, because they replace their own input.
+    The year's files are its own input, so they give way only once their successors are complete.
     """
     of_year = records.where(F.expr(period_year("time_period_code")) == year)
-    revised = apply_revisions(stored.where(F.col("year") == year), of_year)
-    write_parquet(cut_lineage(revised.drop("year")), f"{folder}/year={year:d}")
+    revised = cut_lineage(apply_revisions(stored.where(F.col("year") == year), of_year))
+    if revised.isEmpty():
+        write_parquet(revised.drop("year"), f"{folder}/year={year:d}")
+    else:
+        overwriting(revised, whole_folder=False).parquet(folder, partitionBy="year")
     return stored.sparkSession.read.schema(stored.schema).parquet(folder)
 
 

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One sketch per country is to fit in a task's hash table, or all its rows get sorted instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # A refresh generates more classes than the default cache holds, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Checkpoints are binary rows, which Java serialization only slows down.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
