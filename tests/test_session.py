@@ -3,6 +3,7 @@
 import os
 import subprocess
 import sys
+from contextlib import ExitStack
 from pathlib import Path
 
 import pyspark
@@ -38,3 +39,13 @@ def test_defaults_fill_only_what_is_unset_and_only_for_their_block(spark):
         with default_settings(spark, {chosen: "9", unset: "9"}):
             assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("5", "9")
         assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("5", None)
+
+
+def test_a_default_lasts_until_the_last_of_two_overlapping_blocks_ends(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as first:
+        first.enter_context(default_settings(spark, {key: "9"}))
+        with default_settings(spark, {key: "9"}):
+            first.close()
+            assert spark.conf.get(key) == "9"
+    assert spark.conf.get(key, None) is None

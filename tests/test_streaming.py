@@ -12,8 +12,10 @@ from tourcube.datasets import ACCOMMODATIONS
 from tourcube.jobs import all_jobs
 from tourcube.plans.load import load_from_source
 from tourcube.plans.workspace import Workspace
-from tourcube.revisions.records import RELEASES
+from tourcube.revisions.records import RELEASES, read_releases
+from tourcube.session import SMALL_TASKS
 from tourcube.statements import statement
+from tourcube.streaming.arrivals import ReleaseClosing
 from tourcube.streaming.feeds import MIN_BATCHES
 from tourcube.streaming.records import CleanReleases, RevisionAlerts, stream_clean_releases
 from tourcube.streaming.totals import CurrentTotals
@@ -63,7 +65,8 @@ def test_a_crash_between_output_and_commit_loses_and_doubles_nothing(
     assert_same_rows(result, run_sql(statement(name), odd_dir))
 
     if name == "stream_close_releases":
-        late = tuples(spark.read.parquet(f"{root}/streams/release_closing/late"), "record_id")
+        stream = ReleaseClosing(spark, f"{root}/streams/release_closing")
+        late = tuples(stream.late_records(), "record_id")
         assert 0 < len(late) == len(set(late)) == result.groupBy().sum("late_records").first()[0]
 
 
@@ -77,6 +80,16 @@ def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, odd_d
     assert spark.conf.getAll == settings
 
 
+def test_deliveries_are_of_similar_size_under_default_settings(spark, large_dir, root, monkeypatch):
+    plain = spark.newSession()
+    for key in SMALL_TASKS:
+        plain.conf.unset(key)
+    monkeypatch.setattr(CurrentTotals, "catch_up", lambda *_: None)
+    CurrentTotals(plain, root).replay(read_releases(plain, large_dir))
+    sizes = [len(pq.read_table(folder)) for folder in Path(root, "inbox").iterdir()]
+    assert len(sizes) == MIN_BATCHES and max(sizes) < 1.2 * min(sizes)
+
+
 def test_an_endlessly_replayed_record_is_thinned_out_before_the_shuffle(spark, tmp_path, root):
     records = [record(number if number % 3 else 0, APRIL, stay(1)) for number in range(30_000)]
     stream = CleanReleases(spark, root)

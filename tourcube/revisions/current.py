@@ -13,6 +13,9 @@ from tourcube.scratch import output_root
 from tourcube.sinks.folders import write_parquet
 from tourcube.sinks.merge_table import MergeTable, by_quarter
 
+# Cells that have no date, such as annual ones, share one partition.
+CELL_PARTITION = by_quarter("period_date")
+
 
 @dataclass(frozen=True)
 class CurrentFigures:
@@ -28,8 +31,7 @@ class CurrentFigures:
     @property
     def cells(self) -> MergeTable:
         """The stored figures, withdrawals included, partitioned by the quarter they describe."""
-        folder = f"{self.folder}/cells"
-        return MergeTable(self.spark, folder, CELL, RECENCY, by_quarter("period_date"))
+        return MergeTable(self.spark, f"{self.folder}/cells", CELL, RECENCY, CELL_PARTITION)
 
     @property
     def quarantine(self) -> MergeTable:

@@ -2,30 +2,38 @@
 
 import os
 import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
+# Observations compress so well that a fraction of a megabyte is worth a task of its own. With
+# Spark's defaults, a table of a million rows would be written by two tasks.
+SMALL_TASKS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 RECOMMENDED_SETTINGS = {
+    **SMALL_TASKS,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Observations compress so well that a fraction of a megabyte is worth a task of its own.
-    "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One sketch per country is to fit in a task's hash table, or all its rows get sorted instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # A refresh generates more classes than the default cache holds, and would compile them anew.
+    # Enough generated classes for a session that runs many jobs not to compile them anew.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Checkpoints are binary rows, which Java serialization only slows down.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
+    # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_SETTINGS_LOCK = threading.RLock()
+# How many open `default_settings` blocks rely on each setting that one of them has filled in.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = threading.Lock()
 
 
 def session_builder(name: str = "tourcube") -> SparkSession.Builder:
@@ -63,13 +71,21 @@ def state_settings(spark: SparkSession) -> dict[str, str]:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a `with` block, fill in those `settings` that the session leaves open."""
-    with _SETTINGS_LOCK:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
+    """For the length of a `with` block, fill in those `settings` that the session leaves open.
+
+    Blocks in different threads may overlap. The last one to end leaves the session as it was.
+    """
+    with _holders_lock:
+        held = [key for key in settings if _holders[spark, key] or not spark.conf.get(key, None)]
+        for key in held:
+            _holders[spark, key] += 1
             spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    try:
+        yield
+    finally:
+        with _holders_lock:
+            for key in held:
+                _holders[spark, key] -= 1
+                if not _holders[spark, key]:
+                    del _holders[spark, key]
+                    spark.conf.unset(key)

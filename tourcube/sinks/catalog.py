@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tourcube import storage
 from tourcube.functions.quoting import literal, quoted
 from tourcube.scratch import cut_lineage
+from tourcube.session import SMALL_TASKS, default_settings
 from tourcube.sinks.folders import overwriting
 from tourcube.sources.parquet_folders import read_parquet_folder
 
@@ -85,7 +86,8 @@ class MonthlyTable:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return a frame that reads it, columns ordered as given."""
         self.namespace.create()
-        self._writer(rows, whole_table=True).saveAsTable(self.full_name, path=self.location)
+        with default_settings(self._spark, SMALL_TASKS):
+            self._writer(rows, whole_table=True).saveAsTable(self.full_name, path=self.location)
         return self._spark.table(self.full_name).selectExpr(*map(quoted, rows.columns))
 
     def replace_months(self, rows: DataFrame, months: Collection[datetime.date]) -> None:

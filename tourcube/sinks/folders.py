@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from tourcube import storage
 from tourcube.functions.quoting import quoted
+from tourcube.session import SMALL_TASKS, default_settings
 from tourcube.sources.csv_files import CSV_FORMAT
 
 # About 50 MB of text. A landed CSV file is read by a single task.
@@ -29,23 +30,26 @@ def overwriting(rows: DataFrame, whole_folder: bool = True) -> DataFrameWriter:
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace `folder` with gzipped CSV files, each with a header, that keep all text as it is."""
-    overwriting(rows).options(maxRecordsPerFile=CSV_ROWS_PER_FILE, **_GZIP).csv(
-        folder,
-        lineSep="\n",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        **CSV_FORMAT,
-    )
+    with default_settings(rows.sparkSession, SMALL_TASKS):
+        overwriting(rows).options(maxRecordsPerFile=CSV_ROWS_PER_FILE, **_GZIP).csv(
+            folder,
+            lineSep="\n",
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+            **CSV_FORMAT,
+        )
 
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace `folder` with Parquet files, without a shuffle, and return a frame reading them."""
-    overwriting(rows).parquet(folder, partitionBy=list(partition_by))
-    if partition_by and not storage.has_match(rows.sparkSession, f"{folder}/*=*"):
+    spark = rows.sparkSession
+    with default_settings(spark, SMALL_TASKS):
+        overwriting(rows).parquet(folder, partitionBy=list(partition_by))
+    if partition_by and not storage.has_match(spark, f"{folder}/*=*"):
         # No rows means no partition, but readers need a file to take the schema from.
         null_partition = "/".join(f"{name}={_NULL_PARTITION}" for name in partition_by)
         rows.drop(*partition_by).where("false").write.parquet(f"{folder}/{null_partition}")
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
     return stored.selectExpr(*map(quoted, rows.columns))
 
 

@@ -12,20 +12,19 @@ from tourcube.datasets import TERRITORY
 from tourcube.jobs import job
 from tourcube.revisions.records import RECORD_COLUMNS, RELEASES
 from tourcube.scratch import output_root
-from tourcube.sinks.merge_table import MergeTable
-from tourcube.streaming.feeds import FeedJob, append_to, update_in
+from tourcube.streaming.feeds import TotalsJob, append_to
 from tourcube.streaming.replays import once_per_record
 
 IS_DELAYED = "received_at > published_at + INTERVAL 24 HOURS"
 IS_AFTER_CLOSING = "received_at > published_at + INTERVAL 7 DAYS"
 
-TERRITORY_RELEASE = ("published_at", "territory_code")
 
-
-class ArrivalWindows(FeedJob):
+class ArrivalWindows(TotalsJob):
     """Counts the records received each day, and the delayed and blank ones among them."""
 
     columns = (*RECORD_COLUMNS, "obs_value")
+    key = ("window_start",)
+    partition = "year(window_start)"
 
     def outputs(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         arrivals = feed.selectExpr(
@@ -41,20 +40,15 @@ class ArrivalWindows(FeedJob):
                 F.min("published_at").alias("oldest_published_at"),
             )
         )
-        return {"days": update_in(days, self._days)}
-
-    def result(self) -> DataFrame:
-        return self._days.read().drop("batch_id")
-
-    @property
-    def _days(self) -> MergeTable:
-        folder = f"{self.folder}/days"
-        return MergeTable(self.spark, folder, ["window_start"], ["batch_id"], "year(window_start)")
+        return {"totals": self.keep_equal_to(days)}
 
 
-class ReleaseClosing(FeedJob):
+class ReleaseClosing(TotalsJob):
     """Tallies each territory's part of each release and diverts records that miss its closing."""
 
+    key = ("published_at", "territory_code")
+    partition = "year(published_at)"
+
     def outputs(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         arrivals = feed.selectExpr(
             "record_id",
@@ -64,7 +58,7 @@ class ReleaseClosing(FeedJob):
         )
         tallies = (
             once_per_record(arrivals)
-            .groupBy(*TERRITORY_RELEASE)
+            .groupBy(*self.key)
             .agg(
                 F.count("on_time_at").alias("on_time_records"),
                 F.count_if(F.isnull("on_time_at")).alias("late_records"),
@@ -73,22 +67,14 @@ class ReleaseClosing(FeedJob):
         )
         late = once_per_record(feed.where(IS_AFTER_CLOSING))
         return {
-            "tallies": update_in(tallies, self._tallies),
+            "totals": self.keep_equal_to(tallies),
             "late": append_to(late, f"{self.folder}/late"),
         }
 
-    def result(self) -> DataFrame:
-        return self._tallies.read().drop("batch_id")
-
     def late_records(self) -> DataFrame:
         """The raw records that came after their release was closed, each once."""
         return self.spark.read.schema(self.schema).parquet(f"{self.folder}/late")
 
-    @property
-    def _tallies(self) -> MergeTable:
-        folder = f"{self.folder}/tallies"
-        return MergeTable(self.spark, folder, TERRITORY_RELEASE, ["batch_id"], "year(published_at)")
-
 
 @job
 def stream_arrival_windows(

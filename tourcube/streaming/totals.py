@@ -11,20 +11,18 @@ from tourcube.operators.cells import SOURCE_CELL
 from tourcube.operators.cleaning import IS_QUARTERLY, IS_READABLE, clean_rows
 from tourcube.operators.totals import exclude_totals
 from tourcube.plans.staging import YEAR
-from tourcube.revisions.current import CurrentFigures
+from tourcube.revisions.current import CELL_PARTITION, CurrentFigures
 from tourcube.revisions.records import IS_MART_CELL, RECORD_COLUMNS, RELEASES, figures
 from tourcube.scratch import output_root
-from tourcube.sinks.merge_table import MergeTable
-from tourcube.streaming.feeds import FeedJob, for_each_batch, update_in
+from tourcube.streaming.feeds import TotalsJob, for_each_batch
 
-SEGMENT_YEAR = ("territory_code", "year", "sex_code", "age_group_code")
-CATEGORY_QUARTER = ("territory_code", "period_date", "accommodation_category")
 
-
-class DemographicsTotals(FeedJob):
+class DemographicsTotals(TotalsJob):
     """Adds arriving age and sex rows to yearly totals, by the rules of the demographics mart."""
 
     columns = (*(item.source_code for item in AGE_SEX.dimensions), "time_period_code", "obs_value")
+    key = ("territory_code", "year", "sex_code", "age_group_code")
+    partition = "year"
 
     def outputs(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         summed_codes = (dimension.source_code for dimension in AGE_SEX.summed_dimensions)
@@ -34,20 +32,13 @@ class DemographicsTotals(FeedJob):
             .where(f"{IS_READABLE} AND {IS_QUARTERLY}")
             .withColumnsRenamed(names)
             .withColumn("year", F.expr(YEAR))
-            .groupBy(*SEGMENT_YEAR)
+            .groupBy(*self.key)
             .agg(F.sum("obs_value").alias("tourists"))
         )
-        return {"totals": update_in(totals, self._totals)}
-
-    def result(self) -> DataFrame:
-        return self._totals.read().drop("batch_id")
+        return {"totals": self.keep_equal_to(totals)}
 
-    @property
-    def _totals(self) -> MergeTable:
-        return MergeTable(self.spark, f"{self.folder}/totals", SEGMENT_YEAR, ["batch_id"], "year")
 
-
-class CurrentTotals(FeedJob):
+class CurrentTotals(TotalsJob):
     """Keeps totals per category in which each cell counts with its newest record only.
 
     A revision takes the place of an earlier figure, so totals cannot simply be added to. Each batch
@@ -55,32 +46,26 @@ class CurrentTotals(FeedJob):
     """
 
     columns = (*RECORD_COLUMNS, *SOURCE_CELL, "obs_value")
+    key = ("territory_code", "period_date", "accommodation_category")
+    partition = CELL_PARTITION
 
     def outputs(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         return {"totals": for_each_batch(figures(feed).where(IS_MART_CELL), self._store)}
 
     def result(self) -> DataFrame:
-        return self._totals.read().where("cells > 0").drop("batch_id")
+        return super().result().where("cells > 0")
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        quarters = self._cells.merge(batch)
+        cells = CurrentFigures(self.spark, self.folder).cells
+        quarters = cells.merge(batch)
         category = F.expr(translate(ACCOMMODATION_TYPE.code, ACCOMMODATION_CATEGORIES))
         totals = (
-            self._cells.read(quarters)
+            cells.read(quarters)
             .withColumn("accommodation_category", category)
-            .groupBy(*CATEGORY_QUARTER)
+            .groupBy(*self.key)
             .agg(F.count("tourists").alias("cells"), F.sum("tourists").alias("tourists"))
         )
-        self._totals.replace(totals.withColumn("batch_id", F.lit(batch_id)), quarters)
-
-    @property
-    def _cells(self) -> MergeTable:
-        return CurrentFigures(self.spark, self.folder).cells
-
-    @property
-    def _totals(self) -> MergeTable:
-        folder = f"{self.folder}/totals"
-        return MergeTable(self.spark, folder, CATEGORY_QUARTER, ["batch_id"], self._cells.partition)
+        self.table.replace(totals.withColumn("batch_id", F.lit(batch_id)), quarters)
 
 
 @job
