@@ -1,4 +1,8 @@
-"""Bringing stored outputs in line with released revisions, without rebuilding all of them."""
+"""Bringing stored outputs in line with released revisions, without rebuilding all of them.
+
+Stored rows do not say which release they came from. The `records` given here must therefore be all
+those received so far, not just the latest delivery.
+"""
 
 import datetime
 
