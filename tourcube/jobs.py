@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 Job = TypeVar("Job", bound=Callable[..., DataFrame])
 
+_PACKAGES = ("estimates", "extracts", "plans", "quality", "reports", "revisions", "streaming")
 _JOBS: dict[str, Callable[..., DataFrame]] = {}
 
 
@@ -24,7 +25,8 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job of the package, by name."""
-    for module in pkgutil.walk_packages([str(Path(__file__).parent)], f"{__package__}."):
-        importlib.import_module(module.name)
+    """Every job on the visitor statistics, by name."""
+    for package in _PACKAGES:
+        for module in pkgutil.iter_modules([str(Path(__file__).parent / package)]):
+            importlib.import_module(f"{__package__}.{package}.{module.name}")
     return dict(sorted(_JOBS.items()))
