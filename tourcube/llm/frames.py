@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import count, pairwise
 
 import numpy as np
@@ -23,9 +23,6 @@ Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
 SLICE_BYTES = 1 << 20
 
-# Once a table is written, nothing needs the shuffle files that led to it.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 def doc_id() -> Column:
     """The document's id as a 64-bit integer."""
@@ -62,10 +59,12 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(keys, row_key() == F.col(key), "left_anti")
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into slices with at most `size` bytes of text, plus one text."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], size: int, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows into slices with at most `size` bytes in `column`, plus one row."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 1, dtype=np.int64)
+        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy() + 1, dtype=np.int64)
         for start, end in pairwise(run_offsets(ends // size)):
             yield batch.slice(start, end - start)
 
@@ -88,19 +87,26 @@ def map_texts(
     function: Callable[[pa.RecordBatch], Columns],
     schema: str,
     slice_bytes: int = SLICE_BYTES,
+    sized_by: str = "text",
 ) -> DataFrame:
-    """Apply `function` to bounded slices of rows that have a column `text`.
+    """Apply `function` to bounded slices of rows that have a text or binary column `sized_by`.
 
     Columns of `schema` that the function does not return are taken from its input.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in text_slices(batches, slice_bytes):
+        for batch in text_slices(batches, slice_bytes, sized_by):
             yield {**dict(zip(batch.schema.names, batch.columns)), **function(batch)}
 
     return map_batches(rows, run, schema)
 
 
+def columns_of(rows: Sequence[Sequence], schema: str) -> Columns:
+    """The columns of some rows, named by a schema without nested structs."""
+    names = [field.split()[0] for field in schema.split(",")]
+    return {name: [row[place] for row in rows] for place, name in enumerate(names)}
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A small table of constants that executors read without starting Python."""
     names = StructType.fromDDL(schema).names
@@ -109,6 +115,12 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
+def released_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the `with` block, Spark frees a query's shuffle files as soon as the query ends."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return default_settings(spark, {setting: "true"})
+
+
 def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write `rows` to a new folder, by default in the shared one, and read them back.
 
@@ -116,7 +128,7 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = output_root(spark, folder)
-    with default_settings(spark, _RELEASE_SHUFFLES):
+    with released_shuffles(spark):
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

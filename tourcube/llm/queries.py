@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourcube.llm import frames
+from tourcube.llm.decontamination import find_leaks, question_and_answer
+from tourcube.llm.language_model import score_texts, train_language_model
 from tourcube.llm.licences import scan_licences
+from tourcube.llm.near_duplicates import near_duplicate_classes
 from tourcube.llm.pieces import encode_texts
+from tourcube.llm.quality import rate_quality
+from tourcube.llm.repeated_passages import find_repeated_passages
 from tourcube.llm.sharding import assign_shards
 from tourcube.llm.token_counts import count_tokens
+from tourcube.llm.toxicity import score_toxicity, train_toxicity_model
 from tourcube.sources.tables import read_table
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -24,6 +30,22 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test set of the input folder, as questions and answers."""
+    return question_and_answer(read_table(spark, data_dir, "benchmark"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that holds a benchmark item, with that item and how much of it is there."""
+    leaks = find_leaks(_documents(spark, data_dir), benchmark_items(spark, data_dir))
+    return leaks.drop("text_hash")
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one to keep."""
+    return near_duplicate_classes(_documents(spark, data_dir)).drop("text_hash")
+
+
 def token_counts(
     spark: SparkSession, data_dir: str, limit: int = 1024, cache: str | None = None
 ) -> DataFrame:
@@ -46,6 +68,14 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 8) -> DataF
     return assign_shards(entries, shards).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be spam and, knowing that, whether it is toxic."""
+    docs = _documents(spark, data_dir)
+    labels = read_table(spark, data_dir, "labels").withColumn("spam", F.col("quality") == 0)
+    scores = score_toxicity(docs, train_toxicity_model(docs, labels, ["spam", "toxic"]))
+    return scores.select("doc_id", "toxic", "toxic_score", "spam_score")
+
+
 def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of pieces, with digests of their ids and of their decoded text."""
     return encode_texts(_documents(spark, data_dir), tokenizer_file(PIECE_MODEL)).select(
@@ -61,5 +91,34 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licences(_documents(spark, data_dir))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic counts, and whether it passes the base rules and is no outlier."""
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    rated = rate_quality(_documents(spark, data_dir))
+    return rated.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each passage that a document repeats from an earlier one, exactly or with edits."""
+    return find_repeated_passages(_documents(spark, data_dir)).drop("text_hash")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model of six sevenths of the documents."""
+    docs = _documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7).eqNullSafe(2)
+    model = train_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")

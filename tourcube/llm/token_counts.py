@@ -75,7 +75,7 @@ def count_tokens(
         )
 
 
-class _SentencePieceCounter:
+class SentencePieceCounter:
     library = "sentencepiece"
 
     def __init__(self, model: bytes) -> None:
@@ -85,7 +85,7 @@ class _SentencePieceCounter:
         return np.array([len(self._processor.encode(text)) for text in texts.to_pylist()])
 
 
-class _TokenizersCounter:
+class TokenizersCounter:
     """Counts with the library, word by word where the tokenizer's rules make that exact."""
 
     library = "tokenizers"
@@ -135,7 +135,7 @@ class _TokenizersCounter:
 
 
 def _counter_for(tokenizer_file: str) -> type:
-    counters = {".json": _TokenizersCounter, ".model": _SentencePieceCounter}
+    counters = {".json": TokenizersCounter, ".model": SentencePieceCounter}
     suffix = Path(tokenizer_file).suffix
     if suffix not in counters:
         raise ValueError(f"{tokenizer_file} is neither a .json nor a .model tokenizer")

@@ -14,6 +14,8 @@ WHITE_SPACE = " \t\n\v\f\r"
 
 # The UTF-8 prefixes, and whole lengths, of the Latin-1, general and CJK punctuation blocks.
 _PUNCTUATION_BLOCKS = ((b"\xc2", 2), (b"\xe2\x80", 3), (b"\xe2\x81", 3), (b"\xe3\x80", 3))
+# Letters that do not come back from upper case, with equally long spellings that do.
+_FOLDED_LETTERS = {"ß": "ss", "ς": "σ"}
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -22,10 +24,12 @@ class Words:
     """The words of some texts. Those of text `i` are numbers `offsets[i]` to `offsets[i + 1]`.
 
     `data` holds the UTF-8 of all texts, each followed by a line feed and beginning at its entry
-    of `text_offsets`. `starts` and `ends` are the words' places in it.
+    of `text_offsets`. `starts` and `ends` are the words' places in it, and also in `spelling`,
+    which has the bytes that words are compared by.
     """
 
     data: np.ndarray
+    spelling: np.ndarray
     text_offsets: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
@@ -46,7 +50,7 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        return hash_spans(self.data, self.starts, self.ends)
+        return hash_spans(self.spelling, self.starts, self.ends)
 
     def of(self, text: int) -> np.ndarray:
         """The word hashes of one text."""
@@ -57,18 +61,18 @@ class Words:
         firsts = ranges(self.offsets[:-1], np.maximum(self.counts - width + 1, 0))
         return firsts, window_hashes(self.hashes, width)[firsts]
 
-    def character_spans(self, text: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where each word of one text starts and ends, in code points."""
-        begin, end = self.text_offsets[text : text + 2]
+    def character_bounds(self, text: int) -> np.ndarray:
+        """Where one text is cut, in code points, so that each part holds one word and its sequel."""
+        begin, end = self.text_offsets[text], self.text_offsets[text + 1] - 1
         before = offsets_of(starts_character(self.data[begin:end]))
-        own = slice(self.offsets[text], self.offsets[text + 1])
-        return before[self.starts[own] - begin], before[self.ends[own] - begin]
+        later_words = self.starts[self.offsets[text] + 1 : self.offsets[text + 1]]
+        return before[np.concatenate([[begin], later_words, [end]]) - begin]
 
 
 def spaced_words(texts: pa.Array) -> Words:
     """The runs of anything but ASCII white space, exactly as they are written."""
     data, offsets = _terminated(texts)
-    return _words(data, offsets, ~is_any_of(data, WHITE_SPACE))
+    return Words(data, data, offsets, *_runs(~is_any_of(data, WHITE_SPACE)))
 
 
 def plain_words(texts: pa.Array) -> Words:
@@ -81,7 +85,10 @@ def plain_words(texts: pa.Array) -> Words:
         for step, byte in enumerate(prefix):
             marks = marks[data[marks + step] == byte]
         inside[marks[:, None] + np.arange(length)] = False
-    return _words(data, offsets, inside)
+    spelling = data.tobytes()
+    for letter, folded in _FOLDED_LETTERS.items():
+        spelling = spelling.replace(letter.encode(), folded.encode())
+    return Words(data, np.frombuffer(spelling, np.uint8), offsets, *_runs(inside))
 
 
 def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -152,6 +159,6 @@ def _terminated(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return utf8_of(pc.binary_join_element_wise(texts, nothing, line_feed))
 
 
-def _words(data: np.ndarray, text_offsets: np.ndarray, inside: np.ndarray) -> Words:
+def _runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(np.diff(inside, prepend=False))
-    return Words(data, text_offsets, edges[::2].copy(), edges[1::2].copy())
+    return edges[::2].copy(), edges[1::2].copy()
