@@ -28,10 +28,10 @@ ODD_TEXTS = [
     "...",
     "a",
     "  two  spaces   and a tab\t\tend ",
-    "It's 2024, isn't it?\r\nWe'll see soon now\x1c\x85 ok",
+    "It's 2024, isn't it?\r\nWe'll see\u00a0soon\u2003now\x1c\x85 ok",
     "before <|endoftext|> after\n <|endoftext|><s></s><unk>",
-    "日本語のテキスト、句読点。 😀👩‍👩‍👧 \U0010fffd İǅẞ",
-    "a \x00 null byte, a ▁ mark ▁▁twice and �",
+    "日本語のテキスト、句読点。 😀👩\u200d👩\u200d👧 \U0010fffd İǅẞ",
+    "a \x00 null byte, a ▁ mark ▁▁twice and \ufffd",
     "x" * 3000,
     " " * 500 + "indented",
 ]

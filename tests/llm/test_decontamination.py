@@ -3,7 +3,14 @@
 import numpy as np
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, documents, edited, has_its_columns, prose, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    has_its_columns,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import tuples
 from tourcube.llm.decontamination import Leaks, drop_contaminated, find_leaks, question_and_answer
 from tourcube.llm.wand import BlockMaxIndex

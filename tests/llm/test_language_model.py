@@ -37,10 +37,10 @@ class Textbook:
             for ngram, count in counts.items():
                 self.followers[ngram[:-1]][ngram[-1]] = count
             counts = Counter(ngram[1:] for ngram in counts)
-        self.masses = {
-            context: (sum(seen.values()), sum(self.discounts[len(context) + 1][min(c, 3)] for c in seen.values()))
-            for context, seen in self.followers.items()
-        }
+        self.masses = {}
+        for context, seen in self.followers.items():
+            freed = sum(self.discounts[len(context) + 1][min(c, 3)] for c in seen.values())
+            self.masses[context] = sum(seen.values()), freed
 
     def ngrams(self, text: str | None) -> list[tuple]:
         padded = [START] * (self.order - 1) + tokens_of(text)

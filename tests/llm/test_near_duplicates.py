@@ -40,7 +40,8 @@ def classes_by_all_pairs(texts: list[list[str]]) -> list[int]:
         return 5 * len(set(first) - set(second)) <= longer >= 5 * edit_distance(first, second)
 
     pairs = combinations(range(len(texts)), 2)
-    return smallest_of_components(len(texts), [(a, b) for a, b in pairs if linked(shingles[a], shingles[b])])
+    links = [(a, b) for a, b in pairs if linked(shingles[a], shingles[b])]
+    return smallest_of_components(len(texts), links)
 
 
 def test_banded_alignment_decides_as_the_whole_matrix():
@@ -70,7 +71,8 @@ def test_components_of_paths_and_stars(spark):
     links = [*zip(order[:39], order[1:40]), *((order[59], leaf) for leaf in order[40:55]), (3, 3)]
     with frames.working_tables(spark) as store:
         found = tuples(connected_components(spark.createDataFrame(links * 2), store))
-    assert found == [pair for pair in enumerate(smallest_of_components(60, links)) if pair[0] != pair[1]]
+    roots = smallest_of_components(60, links)
+    assert found == [(node, root) for node, root in enumerate(roots) if node != root]
 
 
 def test_classes_equal_those_of_all_pairs(spark):
@@ -90,8 +92,8 @@ def test_classes_equal_those_of_all_pairs(spark):
 
 
 def test_no_link_depends_on_the_leaders(spark, monkeypatch):
-    with_leaders = near_duplicates._pairs_with_leaders
-    monkeypatch.setattr(near_duplicates, "_pairs_with_leaders", lambda *a: with_leaders(*a).limit(0))
+    pairs = near_duplicates._pairs_with_leaders
+    monkeypatch.setattr(near_duplicates, "_pairs_with_leaders", lambda *a: pairs(*a).limit(0))
     texts = [edited(prose(number % 3, 90), number % 5, number) for number in range(60)]
     found = tuples(near_duplicate_classes(documents(spark, texts)), "doc_id", "class_id")
     assert found == list(enumerate(classes_by_all_pairs(texts)))
@@ -99,7 +101,8 @@ def test_no_link_depends_on_the_leaders(spark, monkeypatch):
 
 def test_odd_rows_long_texts_and_the_exact_threshold(spark):
     words, other, long = prose(1, 104), prose(2, 104), prose(3, 100_000)
-    rows = [(1, None), (2, ""), (3, "..."), (4, "!"), (5, "Too short."), (6, "too SHORT"), (7, "Too")]
+    rows = [(1, None), (2, ""), (3, "..."), (4, "!")]
+    rows += [(5, "Too short."), (6, "too SHORT"), (7, "Too")]
     rows += [(10, words), (10, words), (None, words), (11, words[:84])]
     rows += [(10, other), (12, other[:83]), (None, prose(4, 30))]
     rows += [(20, long), (21, edited(long, 300, 1)), (22, long[:70_000] + prose(5, 30_000))]

@@ -59,7 +59,8 @@ def test_decoding_returns_the_text(spark):
 
 def test_decoding_nulls_and_foreign_ids(spark):
     def decoded(ids):
-        return tuples(decode_ids(spark.createDataFrame([(1, ids)], "doc_id int, ids array<int>"), MODEL))
+        encoded = spark.createDataFrame([(1, ids)], "doc_id int, ids array<int>")
+        return tuples(decode_ids(encoded, MODEL))
 
     assert decoded(None) == decoded([None, LIBRARY.bos_id()]) == [(1, "")]
     with pytest.raises(PythonException, match="Ids must be"):

@@ -17,7 +17,7 @@ from tourcube.llm.robust_covariance import chi_square_quantile, fit_mcd
 from tourcube.llm.text_statistics import text_counts
 
 BASE_COUNTS = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-FRAGMENTS = ["a ", "a a a ", "b c d e f", "é😀", "#|", " ", "\n", "\n", "\r\n", "\x0b", " ", "\x1c"]
+FRAGMENTS = ["a ", "a a a ", "b c d e f", "é😀", "#|", "\r\n", *" \n\n\x0b\xa0\x1c"]
 
 
 def base_counts(text: str | None) -> tuple[int, ...]:
@@ -76,7 +76,8 @@ def test_outliers_are_judged_within_their_language_and_source(spark):
         (403, prose(403, 300), "de", "rare"),
     ]
     rated = rate_quality(documents(spark, rows + outliers))
-    assert tuples(rated.where("NOT kept"), "doc_id", "base_failed") == [(r[0], False) for r in outliers]
+    rejected = tuples(rated.where("NOT kept"), "doc_id", "base_failed")
+    assert rejected == [(row[0], False) for row in outliers]
 
 
 def test_base_rules_odd_repeated_and_long_rows(spark):
@@ -84,9 +85,11 @@ def test_base_rules_odd_repeated_and_long_rows(spark):
     passing = [(1, prose(1, 10)), (2, twice + prose(2, 40) + twice), (3, prose(3, 100_000))]
     passing += [(4, prose(4, 80))] * 3 + [(None, prose(5, 80), None, None)]
     passing += [(10 + n, prose(10 + n, 60)) for n in range(10)]
-    failing = [(4, prose(1, 9)), (None, twice + prose(2, 39) + twice), *enumerate(ODD_TEXTS[:7], 50)]
+    failing = [(4, prose(1, 9)), (None, twice + prose(2, 39) + twice)]
+    failing += enumerate(ODD_TEXTS[:7], 50)
     docs = with_clashing_columns(documents(spark, passing + failing))
-    verdicts = Counter(rate_quality(docs).selectExpr("base_failed", "kept", "isnull(distance)").collect())
+    rated = rate_quality(docs).selectExpr("base_failed", "kept", "isnull(distance)")
+    verdicts = Counter(rated.collect())
     assert verdicts == {(False, True, False): len(passing), (True, False, True): len(failing)}
 
     kept = drop_low_quality(docs)

@@ -17,7 +17,7 @@ from tourcube.llm import queries
 from tourcube.llm.token_counts import TokenizersCounter, count_tokens
 
 BYTE_TOKENIZER = queries.tokenizer_file(queries.BYTE_TOKENIZER)
-FRAGMENTS = ["a", "The", "'s", "'", "7", "!", " ", "  ", "\n", " ", "\x1f", "é", "<|endoftext|>"]
+FRAGMENTS = ["The", "'s", "  ", "<|endoftext|>", *"a'7!é \n\xa0\x1f"]
 
 
 def library_counts(path: str, texts: list[str | None]) -> list[int]:
@@ -75,7 +75,8 @@ def test_another_tokenizer_version_misses_and_is_not_truncated(spark, root, tmp_
 
 
 def test_normalised_texts_share_an_entry(spark, root):
-    counted = count_tokens(documents(spark, ["word", "  word ", None, ""]), BYTE_TOKENIZER, root, F.trim)
+    docs = documents(spark, ["word", "  word ", None, ""])
+    counted = count_tokens(docs, BYTE_TOKENIZER, root, F.trim)
     assert tuples(counted, "doc_id", "n_tokens") == [(0, 1), (1, 1), (2, 0), (3, 0)]
     assert spark.read.parquet(root).count() == 2
 

@@ -48,7 +48,7 @@ def test_held_out_documents_get_their_categories(labelled, model):
 
 
 def test_odd_repeated_and_long_rows(spark, model):
-    rows = [*enumerate([*ODD_TEXTS, prose(1, 100_000)], 10), (1, "BLORP! snarf"), (1, "BLORP! snarf")]
+    rows = [*enumerate([*ODD_TEXTS, prose(1, 100_000)], 10), *[(1, "BLORP! snarf")] * 2]
     rows.append((None, prose(2, 100_000) + ["krunch", "zapzap"] * 1000))
     found = score_toxicity(documents(spark, rows), model)
     assert found.count() == len(rows)

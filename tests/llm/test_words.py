@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 
 from tourcube.llm.words import plain_words, spaced_words
 
-TEXTS = st.lists(st.text("aAbé日😀İ \n\t\x0b\x1c\x00.,'¿ ’。", max_size=40), min_size=1)
-MARKS = re.escape(string.punctuation) + "\x80-\xbf -ⁿ　-〿"
+TEXTS = st.lists(st.text("aAbé日😀İ \n\t\x0b\x1c\x00.,'¿\u00a0’。", max_size=40), min_size=1)
+MARKS = re.escape(string.punctuation) + "\x80-\xbf\u2000-ⁿ\u3000-\u303f"
 
 
 def assert_words(words, expected: list[list[str]]) -> None:
@@ -54,5 +54,5 @@ def test_kmers_stay_within_a_text_and_depend_on_order():
 
 def test_long_words_differ_by_the_order_of_their_parts():
     parts = "aaaaaaaa", "bbbbbbbb", "cccccccc"
-    words = spaced_words(pa.array([" ".join(a + b + c for a in parts for b in parts for c in parts)]))
-    assert len(set(words.hashes)) == 27
+    text = " ".join(a + b + c for a in parts for b in parts for c in parts)
+    assert len(set(spaced_words(pa.array([text])).hashes)) == 27

@@ -82,7 +82,7 @@ def _fit_link(
         margins = _margins(matrix, earlier, weights)
         loss = (np.logaddexp(0, margins) - positive * margins) @ used
         errors = (_sigmoid(margins) - positive) * used
-        gradient = np.concatenate([matrix.transposed_times(errors), errors @ earlier, [errors.sum()]])
+        gradient = np.hstack([matrix.transposed_times(errors), errors @ earlier, errors.sum()])
         return loss + penalty * weights @ weights / 2, gradient + penalty * weights
 
     return Link(features, _minimise(loss_and_gradient, len(features) + earlier.shape[1] + 1))
@@ -123,7 +123,7 @@ def _minimise(function: Callable[[np.ndarray], tuple[float, np.ndarray]], size:
             step /= 2
         history.append((step, trial[1] - gradient))
         point, (value, gradient) = point + step, trial
-    raise RuntimeError(f"The regression has not converged in {_MOST_STEPS} steps; raise the penalty")
+    raise RuntimeError(f"No convergence in {_MOST_STEPS} steps; raise the penalty")
 
 
 def _inverse_curvature_times(vector: np.ndarray, history: deque) -> np.ndarray:

@@ -12,8 +12,7 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     `links` has two integer columns. No step gathers a node's neighbours: each takes their minimum,
     which is pre-aggregated, and joins it back, which Spark splits for a node with very many.
     """
-    first, second = links.columns
-    edges = links.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"))
+    edges = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("node", "root")
     edges = store(edges.where("node != root").distinct())
     while not _are_stars(edges):
         edges = _large_star(_small_star(edges, store), store)
@@ -29,8 +28,7 @@ def _small_star(edges: DataFrame, store: Store) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     smallest = store(edges.groupBy("node").agg(F.min("root").alias("smallest")))
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    edges = edges.join(smallest, "node").select(moved.alias("node"), F.col("smallest").alias("root"))
-    return store(edges)
+    return store(edges.join(smallest, "node").select(moved, "smallest").toDF("node", "root"))
 
 
 def _large_star(edges: DataFrame, store: Store) -> DataFrame:

@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -61,9 +62,9 @@ def question_and_answer(items: DataFrame) -> DataFrame:
     asked = F.regexp_extract(text, r"(?s)^(.*\?)(?=[^\p{L}\p{N}]*+[\p{L}\p{N}])", 1)
     words = F.split(text, r"(?<=\s)(?=\S)")
     opening = F.array_join(F.slice(words, 1, F.ceil(F.size(words) * 0.75).cast("int")), "")
-    split = items.select("item_id", text, F.when(asked != "", asked).otherwise(opening).alias("question"))
+    question = F.when(asked != "", asked).otherwise(opening).alias("question")
     answer = F.substr(F.col("text"), F.length("question") + 1).alias("answer")
-    return split.select("item_id", "question", answer)
+    return items.select("item_id", text, question).select("item_id", "question", answer)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, leaks: Leaks = Leaks()) -> DataFrame:
@@ -163,8 +164,8 @@ class _TestSet:
         for text, start, number, score in self._retrieve(words):
             item = self._items.slice(number, 1).to_pylist()[0]
             overlaps = self._overlaps(words.of(text)[start : start + 2 * self._stride], item)
-            parts = zip(("question", "answer"), overlaps)
-            if leak := " and ".join(name for name, share in parts if share >= self._leaks.min_overlap):
+            leaked = (overlap >= self._leaks.min_overlap for overlap in overlaps)
+            if leak := " and ".join(compress(("question", "answer"), leaked)):
                 found.append((sum(overlaps), score, (text, item["item"]), (leak, score, *overlaps)))
         return {key: verdict for *_, key, verdict in sorted(found)}
 

@@ -64,7 +64,7 @@ class HashTable:
         content = pa.record_batch({name: as_lists(a, [0, len(a)]) for name, a in arrays.items()})
 
         if self.mounted:
-            files, folder = pyarrow.fs.LocalFileSystem(), self.folder.removeprefix("file:")
+            files, folder = pyarrow.fs.LocalFileSystem(), self._mount
         else:
             files, folder = pyarrow.fs.FileSystem.from_uri(self.folder)
         files.create_dir(folder)
@@ -80,7 +80,7 @@ class HashTable:
 
     def read(self, shard: int) -> dict[str, np.ndarray]:
         """The arrays of one shard, as views of its mapped file."""
-        folder = self.folder.removeprefix("file:") if self.mounted else SparkFiles.getRootDirectory()
+        folder = self._mount if self.mounted else SparkFiles.getRootDirectory()
         content = pa.ipc.open_file(pa.memory_map(f"{folder}/{self._file_name(shard)}")).get_batch(0)
         return {name: content[name].values.to_numpy() for name in content.schema.names}
 
@@ -90,6 +90,10 @@ class HashTable:
         bucket = (within_shard * np.uint64(buckets) >> 32).astype(np.int64)
         return bucket, hashes if self.exact else hashes.astype(np.uint32)
 
+    @property
+    def _mount(self) -> str:
+        return self.folder.removeprefix("file:")
+
     def _file_name(self, shard: int) -> str:
         return f"{os.path.basename(self.folder)}-{self.name}-{shard:06d}.arrow"
 

@@ -227,14 +227,17 @@ def _summaries(spark: SparkSession, model: LanguageModel) -> tuple[tuple[int, ..
                     arrays = model.ngrams(order).read(shard)
                     counts = arrays["rows"][:: model.width(order)][arrays["codes"]]
                     rare = np.bincount(np.minimum(counts, 5), minlength=5)[1:5]
-                    yield {"order": [order], "sums": [[counts.sum(), np.count_nonzero(counts), *rare]]}
+                    sums = [counts.sum(), np.count_nonzero(counts), *rare]
+                    yield {"order": [order], "sums": [sums]}
 
     parts = frames.map_batches(spark.range(model.shards), summarise, "order int, sums array<long>")
     totals = parts.groupBy("order").agg(*(F.sum(F.col("sums")[place]) for place in range(6)))
     return tuple(row[1:] for row in sorted(totals.collect()))
 
 
-def _probabilities(model: LanguageModel, tables: list[MappedTable], ngrams: np.ndarray) -> np.ndarray:
+def _probabilities(
+    model: LanguageModel, tables: list[MappedTable], ngrams: np.ndarray
+) -> np.ndarray:
     """The chance of the last token of each n-gram, interpolated upwards from even chances."""
     chances = np.full(ngrams.shape[1], 1 / (model.vocabulary_size + 1))
     total, distinct, once, twice = model.summaries[0][:4]

@@ -100,5 +100,5 @@ def known_wordings() -> Iterator[tuple[str, str]]:
             yield licence, f"{article} {name}\n{text}"
     for licence, names in NAMES.items():
         yield licence, f"SPDX-License-Identifier: {licence}"
-        for subject, verb, article, name in product(_SUBJECTS, _VERBS, _ARTICLES, (licence, *names)):
-            yield licence, f"{subject} {verb} under {article} {name}"
+        for sentence in product(_SUBJECTS, _VERBS, ["under"], _ARTICLES, (licence, *names)):
+            yield licence, " ".join(sentence)

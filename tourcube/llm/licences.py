@@ -53,10 +53,10 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
         digests = frames.stored(_known_digests(known).distinct())
 
     lines = F.col("lines")
-    parts = F.array_union(F.split(lines, "\n\n"), F.split(lines, "\n"))
+    parts = F.array_remove(F.array_union(F.split(lines, "\n\n"), F.split(lines, "\n")), lines)
     units = (
         docs.select(frames.doc_id(), canonical_lines(frames.whole_text()).alias("lines"))
-        .select("doc_id", _digest(lines).alias("digest"), F.array_remove(parts, lines).alias("parts"))
+        .select("doc_id", _digest(lines).alias("digest"), parts.alias("parts"))
         .select("doc_id", "digest", F.explode(F.array_prepend("parts", F.lit(None))).alias("part"))
         .select(
             "doc_id",
@@ -91,5 +91,5 @@ def _digest(lines: Column) -> Column:
 
 
 def _known_digests(known: DataFrame) -> DataFrame:
-    digests = known.select("licence", _digest(canonical_lines(frames.whole_text())).alias("wording"))
-    return digests.where(F.col("wording") != _digest(F.lit("")))
+    wording = _digest(canonical_lines(frames.whole_text())).alias("wording")
+    return known.select("licence", wording).where(F.col("wording") != _digest(F.lit("")))

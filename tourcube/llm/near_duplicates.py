@@ -116,6 +116,7 @@ def _sketched(docs: DataFrame, likeness: Likeness) -> DataFrame:
         words = plain_words(batch["text"])
         sizes = np.maximum(words.counts - likeness.shingle_words + 1, 0)
         keys = sketch_keys(words, likeness.shingle_words, likeness.samples, likeness.sketches)
+        offsets = offsets_of(sizes > 0) * likeness.sketches
         contents = (
             words.of(text) if count else batch["text"][text].as_buffer()
             for text, count in enumerate(words.counts)
@@ -123,7 +124,7 @@ def _sketched(docs: DataFrame, likeness: Likeness) -> DataFrame:
         return {
             "digest": [hashlib.blake2b(content, digest_size=16).digest() for content in contents],
             "size": sizes,
-            "keys": as_lists(keys.ravel().view(np.int64), offsets_of(sizes > 0) * likeness.sketches),
+            "keys": as_lists(keys.ravel().view(np.int64), offsets),
         }
 
     texts = docs.select(frames.doc_id(), frames.text_hash(), frames.whole_text())
@@ -197,7 +198,7 @@ def _pairs_by_rare_shingles(nodes: DataFrame, likeness: Likeness, store: frames.
 
     # One side of the join leaves out each shingle's largest class, so its members never meet.
     by_class = prefixes.groupBy("shingle", "root").count()
-    largest = by_class.groupBy("shingle").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
+    largest = by_class.groupBy("shingle").agg(F.max_by("root", "count").alias("root"))
     outsiders = prefixes.join(store(largest), ["shingle", "root"], "left_anti")
     pairs = (
         outsiders.alias("a")

@@ -43,10 +43,7 @@ def to_blocks(tally: np.ndarray, width: int, shards: int) -> frames.Columns:
     shard = shards_of(hashes, shards)
     offsets = run_offsets(shard)
     compress = zstandard.ZstdCompressor(level=1).compress
-    rows = [
-        [(row >> shift).astype(np.uint8) for shift in range(0, int(row.max(initial=0)).bit_length(), 8)]
-        for row in tally
-    ]
+    rows = [_byte_planes(row) for row in tally]
     planes = [
         [[compress(plane[start:end]) for plane in row] for row in rows]
         for start, end in pairwise(offsets)
@@ -85,6 +82,11 @@ def reduce_shards(
     return frames.map_batches(dealt, run, schema)
 
 
+def _byte_planes(row: np.ndarray) -> list[np.ndarray]:
+    bits = int(row.max(initial=0)).bit_length()
+    return [(row >> shift).astype(np.uint8) for shift in range(0, bits, 8)]
+
+
 def _unpacked(block: dict, height: int) -> np.ndarray:
     data = np.zeros((height, block["size"], 8), np.uint8)
     for row, planes in enumerate(block["planes"]):

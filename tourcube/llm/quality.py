@@ -63,7 +63,7 @@ def rate_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataF
 
     with frames.working_tables(docs.sparkSession) as store:
         rows = store(counted.withColumn("vector", vector))
-        vectors = rows.where("vector IS NOT NULL").select(F.explode("groups").alias("group"), "vector")
+        vectors = rows.where(~base_failed).select(F.explode("groups").alias("group"), "vector")
         judges = store(_judging_groups(rows, vectors, rules.min_group))
         vectors = store(vectors.join(judges, "group", "left_semi"))
         models = fit_mcd(vectors, list(STATISTICS.values()), rules.support, store)
@@ -71,9 +71,9 @@ def rate_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataF
         weight = words / (words + rules.steady_words)
         distance = F.when(~base_failed, F.sqrt(squared_distance(len(STATISTICS)) * weight))
         limit = chi_square_quantile(1 - rules.false_alarms, len(STATISTICS)) ** 0.5
-        rated = rows.join(store(judges.join(models, "group")), "groups", "left").select(
-            "doc_id", "text_hash", *COUNTS, base_failed.alias("base_failed"), distance.alias("distance")
-        )
+        verdicts = base_failed.alias("base_failed"), distance.alias("distance")
+        rated = rows.join(store(judges.join(models, "group")), "groups", "left")
+        rated = rated.select("doc_id", "text_hash", *COUNTS, *verdicts)
         kept = ~F.col("base_failed") & (F.col("distance") <= limit)
         return frames.stored(rated.withColumn("kept", kept))
 
@@ -92,7 +92,8 @@ def _groups() -> Column:
 
 def _judging_groups(rows: DataFrame, vectors: DataFrame, min_group: int) -> DataFrame:
     """For each list of `groups`, the first `group` that is large enough, or else the last."""
-    levels = rows.select("groups").distinct().select("*", F.posexplode("groups").alias("level", "group"))
+    lists = rows.select("groups").distinct()
+    levels = lists.select("groups", F.posexplode("groups").alias("level", "group"))
     usable = levels.join(vectors.groupBy("group").count(), "group").where(
         (F.col("count") >= min_group) | (F.col("level") == F.size("groups") - 1)
     )

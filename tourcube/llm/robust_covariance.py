@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourcube.llm import frames
+from tourcube.operators.medians import NORMAL_SCALE
 
 _MODEL = "group long, start int, centre array<double>, whitener array<double>, log_det double"
 _SHELLS_PER_DOUBLING = 16
@@ -89,7 +90,8 @@ def _starts(vectors: DataFrame, floors: Sequence[float]) -> DataFrame:
     # Rounding bounds the number of different values that an exact percentile has to count.
     axes = range(len(floors))
     quartiles = [f"percentile(rint(vector[{i}] * 100) / 100, array(0.25, 0.5, 0.75))" for i in axes]
-    robust = model([f"{q}[1]" for q in quartiles], [f"({q}[2] - {q}[0]) / 1.349" for q in quartiles])
+    spreads = [f"({q}[2] - {q}[0]) / 2 * {NORMAL_SCALE}" for q in quartiles]
+    robust = model([f"{q}[1]" for q in quartiles], spreads)
     plain = model([f"avg(vector[{i}])" for i in axes], [f"stddev_pop(vector[{i}])" for i in axes])
     both = vectors.groupBy("group").agg(F.expr(f"array({robust}, {plain})").alias("models"))
     starts = both.select("group", F.posexplode("models").alias("start", "model"))

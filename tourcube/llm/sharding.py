@@ -40,7 +40,7 @@ def assign_shards(
         raise ValueError("There must be a shard and a virtual node, and slack cannot be negative")
     spark = rows.sparkSession
     ring = build_ring(shards, virtual_nodes)
-    sectors = frames.literal_table(spark, _sectors(ring), "sector long, low long, high long, arc int")
+    sectors = frames.literal_table(spark, _sectors(ring), "sector int, low int, high int, arc int")
 
     # A key's rows are counted and ranked by the task they came from, so that a hot key stays split.
     placed = frames.stored(
@@ -69,12 +69,13 @@ def assign_shards(
     bundles = bundles.withColumn("in_point", in_point).join(points.drop("rows"), "point")
     in_bundle = F.row_number().over(Window.partitionBy("hash", "origin").orderBy("hash")) - 1
     slot = F.col("slot") + F.col("rank") - F.col("first")
+    row = F.col("row").withField("shard", F.col("shard")).withField("slot", slot)
     return (
         placed.join(bundles, ["hash", "origin"])
         .withColumn("rank", F.col("before_point") + F.col("in_point") + in_bundle)
         .join(F.broadcast(plan), "arc")
         .where(F.col("rank").between(F.col("first"), F.col("last")))
-        .select(F.col("row").withField("shard", F.col("shard")).withField("slot", slot).alias("row"))
+        .select(row.alias("row"))
         .select("row.*")
     )
 
@@ -92,7 +93,8 @@ def build_ring(shards: int, virtual_nodes: int) -> list[tuple[int, int]]:
     """The point and the shard of every virtual node, clockwise."""
 
     def point(shard: int, node: int) -> int:
-        return int.from_bytes(hashlib.sha256(f"{shard}/{node}".encode()).digest()[: _RING_BITS // 8])
+        digest = hashlib.sha256(f"{shard}/{node}".encode()).digest()
+        return int.from_bytes(digest[: _RING_BITS // 8])
 
     return sorted(
         (point(shard, node), shard) for shard in range(shards) for node in range(virtual_nodes)

@@ -6,7 +6,14 @@ import numpy as np
 import pyarrow as pa
 
 from tourcube.llm.arrays import covered, is_repeated, occurrence_numbers
-from tourcube.llm.words import WHITE_SPACE, Words, hash_spans, is_any_of, spaced_words, starts_character
+from tourcube.llm.words import (
+    WHITE_SPACE,
+    Words,
+    hash_spans,
+    is_any_of,
+    spaced_words,
+    starts_character,
+)
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
@@ -44,9 +51,10 @@ def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     firsts, windows = words.kmers(REPEAT_WINDOW)
     repeats = firsts[is_repeated(windows + words.owners[firsts].astype(np.uint64))]
     in_text = words.hashes + words.owners.astype(np.uint64)
+    is_space = is_any_of(words.data, WHITE_SPACE)
     return {
         "n_words": words.counts,
-        "word_chars": bytes_where(starts_character(words.data) & ~is_any_of(words.data, WHITE_SPACE)),
+        "word_chars": bytes_where(starts_character(words.data) & ~is_space),
         "n_symbols": bytes_where(is_any_of(words.data, SYMBOLS)),
         "n_marks": bytes_where(is_any_of(words.data, string.punctuation)),
         "n_capitals": bytes_where(is_any_of(words.data, string.ascii_uppercase)),

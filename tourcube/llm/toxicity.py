@@ -14,6 +14,9 @@ from tourcube.llm.arrays import as_lists, owners_of
 from tourcube.llm.classifier_chain import Link, SparseRows, fit_chain, predict_chain
 from tourcube.llm.words import plain_words
 
+_EXAMPLES = (
+    "doc_id long, text_hash long, labels array<double>, columns array<int>, values array<float>"
+)
 _FEATURE_BITS = 20
 # Added to a text's length, so that a single word of a very short text does not decide on it.
 _PADDING_WORDS = 30
@@ -48,22 +51,15 @@ def train_toxicity_model(
     the probability 0.5 everywhere. Other columns are ignored.
     """
     texts = docs.select(frames.doc_id(), frames.text_hash(), frames.whole_text())
-    verdicts = F.array(*(F.max(F.col(name).cast("double") > 0).cast("double") for name in categories))
+    verdicts = (F.max(F.col(name).cast("double") > 0).cast("double") for name in categories)
     chosen = (
         labels.groupBy(frames.doc_id())
-        .agg(verdicts.alias("labels"))
+        .agg(F.array(*verdicts).alias("labels"))
         .join(texts, "doc_id", "left_semi")
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
-
-    def frequencies(batch: pa.RecordBatch) -> frames.Columns:
-        matrix = word_frequencies(batch["text"])
-        offsets = np.searchsorted(matrix.rows, np.arange(len(batch) + 1))
-        return {"columns": as_lists(matrix.columns, offsets), "values": as_lists(matrix.values, offsets)}
-
-    fields = "text_hash long, labels array<double>, columns array<int>, values array<float>"
-    rows = frames.map_texts(texts.join(F.broadcast(chosen), "doc_id"), frequencies, f"doc_id long, {fields}")
+    rows = frames.map_texts(texts.join(F.broadcast(chosen), "doc_id"), _as_examples, _EXAMPLES)
     example = F.min(F.struct(*rows.columns[1:])).alias("example")
     matrix, targets, hashes = _collected(rows.groupBy("doc_id").agg(example).select("example.*"))
 
@@ -103,6 +99,12 @@ def word_frequencies(texts: pa.Array) -> SparseRows:
     return SparseRows(rows, columns, values, (len(texts), width))
 
 
+def _as_examples(batch: pa.RecordBatch) -> frames.Columns:
+    matrix = word_frequencies(batch["text"])
+    ends = np.searchsorted(matrix.rows, np.arange(len(batch) + 1))
+    return {"columns": as_lists(matrix.columns, ends), "values": as_lists(matrix.values, ends)}
+
+
 def _collected(examples: DataFrame) -> tuple[SparseRows, np.ndarray, np.ndarray]:
     table = examples.toArrow()
 

@@ -74,7 +74,7 @@ class BlockMaxIndex:
             weights = self._weights[postings] * (self._addresses[postings] == targets[scored])
             scores = np.bincount(leader[scored], weights, len(starts))
             hits = np.flatnonzero(scores >= threshold - _ROUNDING)
-            found += zip(queries[starts[hits]].tolist(), pivots[hits].tolist(), scores[hits].tolist())
+            found += zip(*(part[hits].tolist() for part in (queries[starts], pivots, scores)))
 
             # Otherwise nothing can until one of the blocks ends or a further list joins in.
             items[leading] = self._block_ends[blocks] % self._stride + 1

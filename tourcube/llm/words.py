@@ -62,7 +62,7 @@ class Words:
         return firsts, window_hashes(self.hashes, width)[firsts]
 
     def character_bounds(self, text: int) -> np.ndarray:
-        """Where one text is cut, in code points, so that each part holds one word and its sequel."""
+        """The code points at which one text is cut into its words, each with what follows it."""
         begin, end = self.text_offsets[text], self.text_offsets[text + 1] - 1
         before = offsets_of(starts_character(self.data[begin:end]))
         later_words = self.starts[self.offsets[text] + 1 : self.offsets[text + 1]]
