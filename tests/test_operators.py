@@ -109,8 +109,22 @@ def test_neighbours_must_share_a_feature(spark):
     ]
 
 
+def test_the_least_shared_weight_makes_a_neighbour(spark):
+    matrix = np.array([[1, 2_000_000, 0], [1, 0, 2_000_000]])
+    found = tuples(nearest_neighbours(weight_rows(spark, matrix), 5), "neighbour", "similarity")
+    assert found == [(item, pytest.approx(2.5e-13, abs=1e-20)) for item in ("0000", "0001")]
+
+
+def test_a_tiny_distinct_group_beside_large_noisy_ones_gets_a_segment(spark):
+    noise = (f"int(kind = {axis}) + hash(id, {axis}) / 1e12 AS x{axis}" for axis in range(4))
+    rows = spark.range(300_030).selectExpr("id", "if(id < 30, 3, id % 3) AS kind", *noise)
+    segmented = with_segment(rows, ["id"], [f"x{axis}" for axis in range(4)], 4)
+    pairs = tuples(segmented.select("kind", "segment").distinct())
+    assert len(pairs) == len({segment for _, segment in pairs}) == 4
+
+
 @pytest.mark.parametrize("kinds", [1, 3, 4])
-def test_points_too_rare_to_be_sampled_still_get_their_own_segment(spark, kinds):
+def test_the_rarest_points_still_get_their_own_segment(spark, kinds):
     rows = spark.range(60_000).selectExpr("id", f"double(if(id < {kinds}, id, 0)) AS x")
     pairs = tuples(with_segment(rows, ["id"], ["x"], 4).select("x", "segment").distinct())
     assert len(pairs) == len({segment for _, segment in pairs}) == kinds

@@ -1,12 +1,14 @@
 """K-means whose segments depend on the rows alone, not on their order or partitioning.
 
 MLlib's starting centres change with the partitioning, and it tries only one set of them. Here many
-starts are tried on a sample of fixed size that is picked by hash, and the best one is refined on
-all rows, each pass being one aggregation down to a row per segment.
+starts are seeded from all rows by k-means++, with each row's luck taken from a hash of its key.
+They are refined together, each pass being one aggregation down to a row per start and segment, and
+the one with the least cost on all rows wins.
 """
 
-import logging
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -14,104 +16,104 @@ from pyspark.sql import functions as F
 
 from tourcube.scratch import cut_lineage
 
-log = logging.getLogger(__name__)
-
-SAMPLE_ROWS = 4096
-STARTS = 12
-MAX_PASSES = 100
+STARTS = 16
+MAX_PASSES = 1000
 # The segments are settled once no more than this share of the rows would still change sides.
 SETTLED_SHARE = 0.005
 
+Centres = list[list[float]]
+
 
 def with_segment(
     rows: DataFrame, key: Sequence[str], features: Sequence[str], segments: int
 ) -> DataFrame:
-    """Add each row's `segment`, counted from 0. Rows with equal `features` get the same one."""
+    """Add each row's `segment`, counted from 0. Rows with equal `features` get the same one.
+
+    RuntimeError if a start has not settled after `MAX_PASSES`.
+    """
     rows = cut_lineage(rows)
-    sample = rows.orderBy(F.xxhash64(*key), *key).limit(SAMPLE_ROWS).select(*features).collect()
-    if not sample:
-        return rows.withColumn("segment", F.lit(0))
-    centres = _refine(rows, features, _best_start(np.array(sample), segments))
-    return rows.withColumn("segment", _nearest(_distances(features, centres)))
-
-
-def _best_start(sample: np.ndarray, segments: int) -> np.ndarray:
-    """The tightest of several k-means++ runs on the sample, with its centres in sorted order."""
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
-
-    def run() -> np.ndarray:
-        centres = random.choice(sample, 1)
-        while len(centres) < segments:
-            gaps = distances(centres).min(axis=1)
-            chances = gaps / gaps.sum() if gaps.any() else None
-            centres = np.vstack([centres, random.choice(sample, p=chances)])
+    points = rows.select(F.xxhash64(*key).alias("key"), F.array(*features).alias("point"))
+    search = _Search(points, len(features), segments)
+    centres = _constant(sorted(search.best_centres()), "array<array<double>>")
+    return rows.withColumn("segment", _nearest(search.distances(F.array(*features), centres)))
+
+
+class _Search:
+    def __init__(self, points: DataFrame, size: int, segments: int) -> None:
+        self._points, self._size, self._segments = points, size, segments
+        self._draws = count()
+        self._now, self._before = (
+            self.distances(F.col("point"), F.col(name)) for name in ("centres", "previous")
+        )
+
+    def best_centres(self) -> Centres:
+        """Lloyd's passes for all starts. A segment that runs empty is drawn anew."""
+        moving = self._filled({start: [] for start in range(STARTS)}, self._segments)
+        # With fewer different points than segments, every point has become a centre.
+        if len(moving[0]) < self._segments:
+            return moving[0]
+        previous: dict[int, Centres] = {}
+        settled = []
         for _ in range(MAX_PASSES):
-            before, nearest = centres.copy(), distances(centres).argmin(axis=1)
-            for segment in np.unique(nearest):
-                centres[segment] = sample[nearest == segment].mean(axis=0)
-            if np.allclose(before, centres, atol=1e-4):
-                break
-        return centres
-
-    best = min((run() for _ in range(STARTS)), key=lambda found: distances(found).min(axis=1).sum())
-    return np.array(sorted(best.tolist()))
-
-
-def _refine(rows: DataFrame, features: Sequence[str], centres: np.ndarray) -> np.ndarray:
-    """Lloyd's passes over all rows. An empty segment starts again at the worst-fitting row."""
-    previous = None
-    for _ in range(MAX_PASSES):
-        groups = _summarize(rows, features, centres, previous)
-        moved, size = sum(group.moved for group in groups), sum(group.size for group in groups)
-        if moved <= SETTLED_SHARE * size:
-            # These are the centres whose segments have just been shown to hold together.
-            return previous
-        previous, centres = centres, centres.copy()
-        for group in groups:
-            # Rounding hides the order in which the mean was summed.
-            centres[group.segment] = np.round(group.mean, 12)
-        empty = set(range(len(centres))) - {group.segment for group in groups}
-        misfits = [group.worst for group in groups if group.is_mixed]
-        if empty and misfits:
-            previous, centres[min(empty)] = None, max(misfits).point
-    log.warning("The segments had not settled after %d passes", MAX_PASSES)
-    return centres
-
-
-def _summarize(
-    rows: DataFrame, features: Sequence[str], centres: np.ndarray, previous: np.ndarray | None
-) -> list[Row]:
-    """One row per segment. `moved` counts its rows that the `previous` centres put elsewhere."""
-    point = F.array(*features)
-    fit = F.struct(F.array_min("distances"), point.alias("point"))
-    has_moved = F.lit(True)
-    if previous is not None:
-        has_moved = F.col("segment") != _nearest(_distances(features, previous))
-    return (
-        rows.withColumn("distances", _distances(features, centres))
-        .withColumn("segment", _nearest(F.col("distances")))
-        .groupBy("segment")
-        .agg(
+            groups, means = self._summarize(moving, previous), {}
+            for start in moving:
+                own = [group for group in groups if group.start == start]
+                size, moved, cost = np.sum([(g.size, g.moved, g.cost) for g in own], axis=0)
+                if start in previous and moved <= SETTLED_SHARE * size:
+                    # These are the centres whose segments have just been shown to hold together.
+                    settled.append((np.float32(cost), start, previous[start]))
+                else:
+                    # Rounding hides the order in which a mean, or the cost above, was summed.
+                    means[start] = np.round([group.mean for group in own], 12).tolist()
+            if not means:
+                return min(settled)[2]
+            previous = {at: moving[at] for at in means if len(means[at]) == self._segments}
+            moving = self._filled(means, self._segments)
+        raise RuntimeError(f"The segments have not settled after {MAX_PASSES} passes")
+
+    def distances(self, point: Column, centres: Column) -> Column:
+        """An array of the squared distance to each centre, null for those yet to be drawn."""
+
+        def squared(centre: Column) -> Column:
+            return sum((point[axis] - centre[axis]) ** 2 for axis in range(self._size))
+
+        return F.array(*(squared(F.get(centres, segment)) for segment in range(self._segments)))
+
+    def _filled(self, starts: dict[int, Centres], segments: int) -> dict[int, Centres]:
+        """Draw missing centres, each row's chance being its squared distance to the others."""
+        short = {start: centres for start, centres in starts.items() if len(centres) < segments}
+        while short:
+            luck = F.xxhash64("key", "start", F.lit(next(self._draws))) / 2.0**64 + 0.5
+            weighted = self._with(short, {}).withColumn("gap", F.array_min(self._now))
+            # The least of exponential waits, each divided by its row's weight, is a weighted draw.
+            wait = F.try_divide(-F.log(luck), F.coalesce("gap", F.lit(1.0)))
+            drawn = weighted.groupBy("start").agg(F.min_by("point", wait)).collect()
+            for start, point in drawn:
+                starts[start] += [point] if point else []
+            short = {at: starts[at] for at, point in drawn if point and len(starts[at]) < segments}
+        return starts
+
+    def _summarize(self, starts: Mapping[int, Centres], before: Mapping[int, Centres]) -> list[Row]:
+        """One row per start and segment. `moved` counts its rows that were elsewhere `before`."""
+        placed = self._with(starts, before).withColumns({"now": self._now, "then": self._before})
+        groups = placed.groupBy("start", _nearest(F.col("now")).alias("segment")).agg(
             F.count("*").alias("size"),
-            F.count_if(has_moved).alias("moved"),
-            F.array(*map(F.avg, features)).alias("mean"),
-            F.max(fit).alias("worst"),
-            (F.min(point) != F.max(point)).alias("is_mixed"),
+            F.count_if(_nearest(F.col("now")) != _nearest(F.col("then"))).alias("moved"),
+            F.sum(F.array_min("now")).alias("cost"),
+            F.array(*(F.avg(F.col("point")[axis]) for axis in range(self._size))).alias("mean"),
         )
-        .collect()
-    )
+        return sorted(groups.collect())
+
+    def _with(self, starts: Mapping[int, Centres], before: Mapping[int, Centres]) -> DataFrame:
+        """Every point once for each start, with that start's `centres` and `previous` ones."""
+        each = [{"start": at, "centres": starts[at], "previous": before.get(at)} for at in starts]
+        fields = "start int, centres array<array<double>>, previous array<array<double>>"
+        return self._points.select("*", F.inline(_constant(each, f"array<struct<{fields}>>")))
 
 
-def _distances(features: Sequence[str], centres: np.ndarray) -> Column:
-    """An array of the row's squared distance to each centre."""
-    squares = (
-        " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(features, centre))
-        for centre in centres.tolist()
-    )
-    return F.expr(f"array({', '.join(squares)})")
+def _constant(value: list, data_type: str) -> Column:
+    """A value that generated code refers to, so that a new value needs no new code."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
 def _nearest(distances: Column) -> Column:

@@ -1,19 +1,18 @@
 """Nearest neighbours by cosine among sparse, non-negative vectors, without comparing all pairs.
 
-Similar vectors share their heaviest features. So each vector is filed under every feature it has
-and under a few combinations of its heaviest ones. All entries are sorted, by what they are filed
-under and then by weight, and cut into tiles of equal size, however common one feature is. Each tile
-is compared with those next to it, which takes linear time.
+Vectors are only ever compared within pools of bounded size, so the work grows with their number.
 
-How far "next to" reaches is not fixed. The result is checked against an exact search for a sample
-of the vectors, and the reach is widened until it passes. At full reach the search is exact.
+1. Similar vectors share their heaviest features. Each is filed under a few combinations of those,
+   and the entries, sorted by heading and weight, are cut into overlapping pools of equal size.
+2. A vector that is still short of neighbours meets some holders of each of its features.
+3. A neighbour's neighbour is likely to be one too (Dong, Charikar and Li, 2011). Each vector's
+   neighbours, in both directions, form a pool. This is repeated wherever they have changed.
 
 There may be any number of vectors. Features must come from a code list, such as that of countries,
 because a vector travels as one row.
 """
 
-from collections.abc import Iterator
-from functools import cache
+import logging
 
 import numpy as np
 import pyarrow as pa
@@ -24,43 +23,49 @@ from tourcube.operators.ranking import with_position
 from tourcube.scratch import cut_lineage
 from tourcube.shipping import send_with_job
 
+log = logging.getLogger(__name__)
+
 # The combinations that a vector is filed under, as places in its order of weight.
-COMBINATIONS = ((0, 1), (0, 2), (0, 3), (1, 2), (0, 1, 2), (0, 1, 3), (0, 2, 3), (0, 1, 2, 3))
-TILE_SIZE = 256
+COMBINATIONS = ([0], [0, 1], [0, 2], [1, 2], [0, 1, 2])
+TILE_SIZE = 128
+# The search follows this many neighbours for each one that is wanted.
+BREADTH = 3
 FEATURES_AT_ONCE = 1024
-CHECKED_VECTORS = 256
-# A neighbour counts as right if its similarity is this close to the least of the true ones.
-TOLERANCE = 0.001
 
 _PAIRS = "item string, neighbour string, similarity double"
 
 
-def nearest_neighbours(
-    weights: DataFrame, count: int, recall: float = 0.97, tile_size: int = TILE_SIZE
-) -> DataFrame:
+def nearest_neighbours(weights: DataFrame, count: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """For each `item`, `count` others that share a feature with it, or all if there are fewer.
 
     `weights` has one row per `item` and `feature`, with a positive `weight`. The result has each
-    `neighbour`, its exact `similarity` and its `place`. About `recall` of the rows, or more, are
-    true nearest neighbours.
+    `neighbour`, its exact `similarity` and its `place`. Nearly all are true nearest neighbours.
     """
-    if not 0 < count <= tile_size:
-        raise ValueError(f"Between 1 and {tile_size} neighbours can be searched, not {count}")
-    send_with_job(_nearest)
+    if count < 1:
+        raise ValueError(f"At least one neighbour must be searched, not {count}")
+    send_with_job(_closer_pairs)
+    spark, followed = weights.sparkSession, BREADTH * max(count, 5)
     vectors = cut_lineage(_unit_vectors(weights))
-    tiles = _tiles(vectors, tile_size)
-    # No heading has more entries than there are vectors, so none spans more tiles than this.
-    full_reach = vectors.count() // tile_size + 1
-    bars = cache(lambda: _exact_bars(vectors, count))
+    comparisons = spark.sparkContext.accumulator(0)
+
+    def compare(pool: pa.Table) -> pa.Table:
+        comparisons.add(len(pool) ** 2)
+        return _closer_pairs(pool, followed)
+
+    def improved(best: DataFrame, pools: DataFrame) -> DataFrame:
+        bars = best.where(F.col("place") == followed).selectExpr("item", "similarity AS bar")
+        members = pools.join(vectors.join(bars, "item", "left"), "item")
+        found = members.groupBy("pool").applyInArrow(compare, _PAIRS)
+        return cut_lineage(_merged(best, found, followed))
 
-    # With so few vectors, the exact search is cheaper than checking an approximate one.
-    reach = full_reach if full_reach <= 2 else 1
-    best = cut_lineage(_best(_compare(tiles, range(1, reach + 1), count), count))
-    while reach < full_reach and _share_right(best, bars()) < recall:
-        wider = min(3 * reach, full_reach)
-        further = _compare(tiles, range(reach + 1, wider + 1), count)
-        best, reach = cut_lineage(_best(best.drop("place").unionByName(further), count)), wider
-    return best
+    best = spark.createDataFrame([], f"{_PAIRS}, place int").limit(0)
+    best = improved(best, _sorted_pools(vectors, tile_size))
+    lonely = vectors.join(best.where(F.col("place") == count), "item", "left_anti")
+    best = improved(best, _feature_pools(lonely, vectors, count)).withColumn("is_new", F.lit(True))
+    while not best.where("is_new").isEmpty():
+        best = improved(best, _neighbour_pools(best, tile_size))
+    log.info("Compared %d pairs of vectors", comparisons.value)
+    return best.where(F.col("place") <= count).drop("is_new")
 
 
 def _unit_vectors(weights: DataFrame) -> DataFrame:
@@ -80,98 +85,92 @@ def _unit_vectors(weights: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(vectors: DataFrame, tile_size: int) -> DataFrame:
-    """A copy of each vector for every heading that it is filed under, with the copy's `tile`."""
-    singles = "transform(features, (feature, place) -> array(place))"
-    combinations = ", ".join(f"array{places}" for places in COMBINATIONS)
+def _sorted_pools(vectors: DataFrame, tile_size: int) -> DataFrame:
+    """Each two neighbouring tiles of the entries under all headings, however common a heading."""
+    combinations = F.explode(F.array(*map(F.lit, COMBINATIONS)))
     # In order of feature, so that a heading is the same whichever of its features weighs more.
     chosen = "sort_array(transform(places, p -> struct(features[p] AS feature, weights[p] AS w)))"
     entries = (
-        vectors.selectExpr("*", f"explode({singles} || array({combinations})) AS places")
+        vectors.withColumn("places", combinations)
         .where("array_max(places) < size(features)")
         .withColumn("chosen", F.expr(chosen))
-        .selectExpr(*vectors.columns, "xxhash64(chosen.feature) AS heading", "chosen[0].w AS w")
+        .selectExpr("item", "xxhash64(chosen.feature) AS heading", "chosen.w AS w")
     )
     placed = with_position(entries, ["heading", "w", "item"])
-    return placed.selectExpr(*vectors.columns, f"position DIV {tile_size} AS tile")
+    tile = f"position DIV {tile_size}"
+    return placed.selectExpr("item", f"explode(array({tile}, {tile} + 1)) AS pool")
 
 
-def _compare(tiles: DataFrame, distances: range, count: int) -> DataFrame:
-    """Each vector's `count` best partners within every two tiles that lie `distances` apart."""
+def _feature_pools(lonely: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
+    """Each lonely vector with the heaviest holders of its features, enough for `count` others."""
+    heaviest_first = Window.partitionBy("feature").orderBy(F.desc("weight"), "item")
+    holders = (
+        vectors.selectExpr("item", "inline(arrays_zip(features, weights)) AS (feature, weight)")
+        .withColumn("place", F.row_number().over(heaviest_first))
+        .where(F.col("place") <= count + 1)
+    )
+    met = lonely.selectExpr("item AS pool", "explode(features) AS feature").join(holders, "feature")
+    return met.selectExpr("pool", "explode(array(pool, item)) AS item").distinct()
+
 
-    def within(entries: pa.Table) -> pa.Table:
-        vectors = _each_once(entries)
-        return _nearest(vectors, vectors, count)
+def _neighbour_pools(best: DataFrame, tile_size: int) -> DataFrame:
+    """The neighbours and the admirers of each vector that has a new one of either.
 
-    meetings = tiles.withColumn("distance", F.explode(F.lit(list(distances)))).withColumn(
-        "first_tile", F.expr("explode(array(tile, tile - distance))")
+    A vector with many admirers gets several pools, each with a part of them and all neighbours.
+    """
+    ends = best.selectExpr("is_new", "posexplode(array(item, neighbour)) AS (admired, centre)")
+    parts = F.expr(f"sum(admired) DIV {tile_size} + 1").alias("parts")
+    centres = ends.groupBy("centre").agg(parts, F.bool_or("is_new").alias("has_changed"))
+    centres = cut_lineage(centres.where("has_changed"))
+    admirers = centres.join(best, F.col("centre") == F.col("neighbour")).selectExpr(
+        "centre", "pmod(xxhash64(item), parts) AS part", "item"
+    )
+    neighbours = centres.join(best, F.col("centre") == F.col("item")).selectExpr(
+        "centre", "explode(sequence(0, parts - 1)) AS part", "neighbour AS item"
     )
-    return meetings.groupBy("first_tile", "distance").applyInArrow(within, _PAIRS)
+    members = admirers.union(neighbours).selectExpr(
+        "xxhash64(centre, part) AS pool", "explode(array(centre, item)) AS item"
+    )
+    return members.distinct()
 
 
-def _best(pairs: DataFrame, count: int) -> DataFrame:
-    """Each item's `count` closest different neighbours among `pairs`, with their `place`."""
+def _merged(best: DataFrame, found: DataFrame, count: int) -> DataFrame:
+    """Each item's `count` closest different neighbours, with their `place` and `is_new`."""
+    pairs = (
+        best.unionByName(found, allowMissingColumns=True)
+        .groupBy("item", "neighbour")
+        .agg(F.max("similarity").alias("similarity"), F.isnull(F.max("place")).alias("is_new"))
+    )
     closest_first = Window.partitionBy("item").orderBy(F.desc("similarity"), "neighbour")
-    distinct = pairs.groupBy("item", "neighbour").agg(F.max("similarity").alias("similarity"))
-    placed = distinct.withColumn("place", F.row_number().over(closest_first))
+    placed = pairs.withColumn("place", F.row_number().over(closest_first))
     return placed.where(F.col("place") <= count)
 
 
-def _exact_bars(vectors: DataFrame, count: int) -> DataFrame:
-    """For a sample of fixed size: the similarity of the last true neighbour, from a full scan."""
-    sample = vectors.orderBy(F.xxhash64("item")).limit(CHECKED_VECTORS).toArrow()
+def _closer_pairs(pool: pa.Table, count: int) -> pa.Table:
+    """Each member's `count` most similar others that beat its `bar`. On ties the earlier wins."""
+    _, each_once = np.unique(pool["item"].to_numpy(), return_index=True)
+    pool = pool.take(each_once)
+    cosines = _cosines(pool)
+    np.fill_diagonal(cosines, 0)
+    # Rounding makes equal cosines compare as equal, but must not make a tiny one vanish.
+    cosines = np.where(cosines > 1e-3, cosines.round(12), cosines)
+    nearest = np.argsort(-cosines, axis=1, kind="stable")[:, :count]
+    similarity = np.take_along_axis(cosines, nearest, axis=1)
+    better = similarity > pool["bar"].fill_null(0).to_numpy()[:, None]
+    items, neighbours = (pool["item"].take(rows) for rows in (better.nonzero()[0], nearest[better]))
+    return pa.table({"item": items, "neighbour": neighbours, "similarity": similarity[better]})
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _nearest(sample, pa.table(batch), count).to_batches()
 
-    truth = _best(vectors.mapInArrow(scan, _PAIRS), count)
-    return cut_lineage(truth.groupBy("item").agg(F.min("similarity").alias("bar")))
-
-
-def _share_right(best: DataFrame, bars: DataFrame) -> float:
-    """The share of the neighbours found for the `CHECKED_VECTORS` that reach their bar."""
-    is_right = F.col("similarity") >= F.col("bar") - TOLERANCE
-    checked = best.join(F.broadcast(bars), "item")
-    return checked.agg(F.coalesce(F.avg(is_right.cast("int")), F.lit(1.0))).first()[0]
-
-
-def _each_once(entries: pa.Table) -> pa.Table:
-    """One copy of each vector, in order of `item`."""
-    _, first_rows = np.unique(entries["item"].to_numpy(), return_index=True)
-    return entries.take(first_rows)
-
-
-def _nearest(queries: pa.Table, others: pa.Table, count: int) -> pa.Table:
-    """Each query's `count` most similar `others`. Of equally similar ones, the earlier wins."""
-    # Rounding makes equal cosines compare as equal, in whichever order they were summed.
-    similarity = _cosines(queries, others).round(12)
-    _, ids = np.unique(np.r_[queries["item"], others["item"]], return_inverse=True)
-    is_itself = ids[: len(queries), None] == ids[len(queries) :]
-    similarity[is_itself] = 0
-    rows, picks = np.arange(len(queries)), []
-    for _ in range(count):
-        best = similarity.argmax(axis=1)
-        columns = [queries["item"], others["item"].take(best), similarity[rows, best]]
-        pairs = pa.table(columns, ["item", "neighbour", "similarity"])
-        picks.append(pairs.filter(similarity[rows, best] > 0))
-        similarity[rows, best] = 0
-    return pa.concat_tables(picks)
-
-
-def _cosines(queries: pa.Table, others: pa.Table) -> np.ndarray:
+def _cosines(pool: pa.Table) -> np.ndarray:
     """All dot products, from dense matrices of a limited number of features at a time."""
-    features, weights = (
-        pa.concat_arrays([*queries[name].cast(others[name].type).chunks, *others[name].chunks])
-        for name in ("features", "weights")
-    )
+    features, weights = pool["features"].combine_chunks(), pool["weights"].combine_chunks()
     row, weight = features.value_parent_indices().to_numpy(), weights.flatten().to_numpy()
     distinct, column = np.unique(features.flatten(), return_inverse=True)
-    products = np.zeros((len(queries), len(others)))
+    products = np.zeros((len(pool), len(pool)))
     for start in range(0, len(distinct), FEATURES_AT_ONCE):
         width = min(FEATURES_AT_ONCE, len(distinct) - start)
         inside = (column >= start) & (column < start + width)
-        dense = np.zeros((len(features), width))
+        dense = np.zeros((len(pool), width))
         dense[row[inside], column[inside] - start] = weight[inside]
-        products += dense[: len(queries)] @ dense[len(queries) :].T
+        products += dense @ dense.T
     return products
