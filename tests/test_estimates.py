@@ -107,12 +107,28 @@ def test_adjustment_recovers_trend_and_season_across_gaps_spike_and_pandemic(spa
 
 def test_adjustment_follows_a_season_that_moves(spark, input_dir):
     season = np.exp(np.outer(np.linspace(0.2, 0.4, 8), [-1, 1, -1, 1])).ravel()
-    rows = [*made_up_series(100_000 * season), stay(5, "9018-Q1")]
+    rows = made_up_series(100_000 * season)
     adjusted = seasonally_adjust_series(spark, input_dir(tourist_accommodations=rows))
     found = as_pandas(adjusted.orderBy("period_date"))
-    assert len(found) == 33
     fixed_error = np.abs(np.abs(np.log(season)) - 0.3).mean()
-    assert np.abs(np.log(found.seasonal_factor[:32] / season)).mean() < 0.6 * fixed_error
+    assert np.abs(np.log(found.seasonal_factor / season)).mean() < 0.6 * fixed_error
+
+
+def test_gaps_of_any_length_are_bridged_alike(spark, input_dir):
+    periods, gaps = quarters(2000, 9999), [20, 21, 30_000]
+    rows = [stay(5, periods[at], country=str(gap)) for gap in gaps for at in (0, gap + 1)]
+    found = seasonally_adjust_series(spark, input_dir(tourist_accommodations=rows))
+    bridged = found.where("is_gap AND abs(trend - 5) < 1e-9").groupBy("country_code").count()
+    assert tuples(bridged) == [(str(gap), gap) for gap in gaps]
+
+
+def test_a_series_that_doubles_every_year_has_no_season_and_goes_on_doubling(spark, input_dir):
+    values = 1_000_000 * 2 ** (np.arange(32) / 4)
+    data_dir = input_dir(tourist_accommodations=made_up_series(values))
+    factors = as_pandas(seasonally_adjust_series(spark, data_dir)).seasonal_factor
+    np.testing.assert_allclose(factors, 1, rtol=1e-4)
+    forecasts = [row[-1] for row in tuples(forecast_quarterly_tourists(spark, data_dir))]
+    assert forecasts == pytest.approx(values[-4:], rel=1e-4)
 
 
 def test_the_parts_of_every_series_multiply_to_its_values(spark, any_dir):
@@ -230,6 +246,28 @@ def test_competitors_are_those_of_a_full_comparison(request, spark, folder):
         assert found[code] == pytest.approx(list(others[others > 0].drop(code).nlargest(5)))
 
 
+def test_competitors_among_thousands_are_found_with_work_in_proportion(spark, input_dir, caplog):
+    draw, comparisons = np.random.default_rng(1), []
+    for size in (1500, 6000):
+        popularity = 1 / np.arange(1, 121) ** 0.7
+        matrix = draw.lognormal(8, 1, (size, 120)) * popularity
+        matrix = matrix.round() * (draw.random((size, 120)) < 2 * popularity)
+        rows = [
+            stay(int(matrix[i, j]), territory=str(i), country=str(j))
+            for i, j in zip(*matrix.nonzero())
+        ]
+        with caplog.at_level("INFO", "tourcube.operators.neighbours"):
+            found = as_pandas(similar_territories(spark, input_dir(tourist_accommodations=rows)))
+        comparisons.append(caplog.records[-1].args[0] / size)
+
+        units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+        fifth_best = np.partition(units @ units.T, -6)[:, -6]
+        assert len(found) == 5 * size
+        right = found.similarity >= fifth_best[found.territory_code.astype(int)] - 0.001
+        assert right.mean() >= 0.97
+    assert comparisons[1] < 1.3 * comparisons[0]
+
+
 def test_segments_are_stable_tight_and_repeatable(spark, any_dir):
     first, second = (cluster_accommodation_mix(spark, any_dir) for _ in range(2))
     assert tuples(first) == tuples(second)

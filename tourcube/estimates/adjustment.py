@@ -20,8 +20,6 @@ from tourcube.operators.medians import NORMAL_SCALE
 from tourcube.operators.series import SERIES, in_pandemic, quarterly_series
 from tourcube.plans.marts import BY_ACCOMMODATION
 
-# A longer silence, such as that before a mistyped year, is not filled with estimates.
-LONGEST_BRIDGED_GAP = 20
 # An outlier lies this many standard deviations, of at least one percent each, off the trend.
 OUTLIER_SIGMAS = 3.5
 MIN_SIGMA = 0.01
@@ -31,8 +29,9 @@ def decomposition(mart: DataFrame) -> DataFrame:
     """Every series as `tourists = trend * seasonal_factor * remainder`.
 
     The four factors of a year have a geometric mean of 1, and `adjusted` is the tourists over the
-    factor. Absent quarters inside a series get a row marked `is_gap`, with a trend and a factor
-    only. A series that is never positive has a trend of 0 and no remainder.
+    factor. Every absent quarter inside a series, however long the gap, gets a row marked `is_gap`
+    with a trend and a factor only. A series that is never positive has a trend of 0 and no
+    remainder.
     """
     parts = (
         quarterly_series(mart)
@@ -60,7 +59,7 @@ def _with_gap_rows(series: DataFrame) -> DataFrame:
     following = F.lead("period_date").over(Window.partitionBy(*SERIES).orderBy("period_date"))
     absent = quarter_number(following) - quarter_number("period_date") - 1
     spans = series.withColumn("absent", absent).selectExpr(
-        "*", f"explode(sequence(0, if(absent <= {LONGEST_BRIDGED_GAP}, absent, 0))) AS step"
+        "*", "explode(sequence(0, zeroifnull(absent))) AS step"
     )
     dated = spans.withColumn("period_date", F.expr("add_months(period_date, 3 * step)"))
     return dated.selectExpr(

@@ -11,9 +11,8 @@ from tourcube.datasets import PRE_PANDEMIC_YEAR
 from tourcube.operators.medians import NORMAL_SCALE
 from tourcube.operators.series import SERIES, in_pandemic
 
-# Yearly log growth: the size that is usual, and the most that is ever extrapolated.
+# The usual size of a series' yearly log growth.
 USUAL_GROWTH = 0.03
-MAX_GROWTH = 0.3
 
 
 def with_seasonal_model(series: DataFrame, learn_from: Column) -> DataFrame:
@@ -38,7 +37,6 @@ def with_seasonal_model(series: DataFrame, learn_from: Column) -> DataFrame:
         .withColumn("slope", F.expr("try_divide(point.log - start.log, year - start.year)"))
         .withColumn("middle_slope", F.median("slope").over(whole_series))
         .withColumn("growth", F.zeroifnull(F.col("middle_slope") / (1 + doubt)))
-        .withColumn("growth", F.expr(f"greatest(-{MAX_GROWTH}D, least({MAX_GROWTH}D, growth))"))
         .withColumn("level", F.expr("point.log - growth * time"))
         .withColumn("season_level", F.median("level").over(same_season))
         .drop("point", "start", "slope", "middle_slope")
