@@ -1,4 +1,4 @@
-"""Balancing and the audit of withheld cells against plain Python, in both ways of running them."""
+"""Balancing, the audit of withheld cells and their protection against plain Python."""
 
 import itertools
 import random
@@ -11,7 +11,9 @@ from tests.support import query, tuples
 from tourcube.datasets import ACCOMMODATIONS
 from tourcube.estimates.balancing import balance_cells_to_totals, balanced_cells
 from tourcube.operators.cells import accommodation_cell_rows
+from tourcube.quality import cover
 from tourcube.quality.disclosure import implied_values, withheld_cell_audit
+from tourcube.quality.suppression import secondary_cell_suppression
 from tourcube.sources.tables import read_table
 
 
@@ -110,16 +112,91 @@ def test_audit_agrees_with_plain_python(spark, any_dir):
     assert tuples(withheld_cell_audit(spark, any_dir)) == plain_audit(any_dir)
 
 
-@pytest.mark.parametrize("cells_per_task", [20, 100])
-def test_slices_too_large_for_a_task_get_the_same_answers(spark, uneven_dir, cells_per_task):
+def test_large_slices_and_long_chains(spark, uneven_dir):
     rows = accommodation_cell_rows(read_table(spark, uneven_dir, ACCOMMODATIONS.name))
     expected = plain_audit(uneven_dir)
     assert max(row[-1] or 0 for row in expected) >= 3
-    assert tuples(implied_values(rows, cells_per_task)) == expected
-    assert by_cell(balanced_cells(rows, cells_per_task)) == pytest.approx(plain_balance(uneven_dir))
+    assert tuples(implied_values(rows)) == expected
+    assert by_cell(balanced_cells(rows)) == pytest.approx(plain_balance(uneven_dir))
 
 
 def test_the_line_of_the_country_wins_and_large_values_stay_exact(spark, input_dir):
     rows = [stay(None), stay(1, kind=VILLA), stay(2**62, kind="_T"), stay(5, country="_T")]
     audit = withheld_cell_audit(spark, input_dir(tourist_accommodations=rows))
     assert tuples(audit) == [("T1", "AA", HOTEL, "2019-Q1", 2**62 - 1, 1)]
+
+
+def test_sums_beyond_64_bits_are_exact_and_such_a_solution_is_refused(spark, input_dir):
+    rows = [stay(None), *(stay(2**63 - 1, kind=kind) for kind in "UV")]
+    fitting = input_dir(tourist_accommodations=[*rows, stay(2**63 - 1, kind="_T")])
+    assert tuples(withheld_cell_audit(spark, fitting), "implied_value") == [(1 - 2**63,)]
+    with pytest.raises(Exception, match="exceeds 64 bits"):
+        withheld_cell_audit(spark, input_dir(tourist_accommodations=[*rows, stay(5, kind="_T")]))
+
+
+def never_solved(cells, unknown: set) -> set:
+    values = {cell: None if cell in unknown else 1 for cell in cells}
+    while solved := sole_unknowns(values, 1) | sole_unknowns(values, 0):
+        values |= solved
+    return {cell for cell in values if values[cell] is None}
+
+
+def assert_covers_without_a_spare(cells, secret: set, unknown: set, chosen: set) -> None:
+    assert not chosen & unknown and secret <= never_solved(cells, unknown | chosen)
+    assert not any(secret <= never_solved(cells, unknown | chosen - {cell}) for cell in chosen)
+
+
+@pytest.mark.parametrize("steps", [cover.SEARCH_STEPS, 1])
+def test_covers_of_small_tables_against_trying_every_choice(monkeypatch, steps):
+    monkeypatch.setattr(cover, "SEARCH_STEPS", steps)
+    chance, sizes = random.Random(6), []
+    for _ in range(150):
+        codes = itertools.product(["_T", *"ABC"], ["_T", *"UVW"])
+        cells = [cell for cell in codes if chance.random() < 0.8]
+        secret = set(chance.sample(cells, chance.randint(1, 4)))
+        unknown = secret | set(chance.sample(cells, chance.randint(0, 3)))
+        table = cover.Table(cells)
+        assert table.protectable == never_solved(cells, set(cells))
+        chosen, secret = table.cover(secret, unknown), secret & table.protectable
+        assert_covers_without_a_spare(cells, secret, unknown, chosen)
+        least = next(
+            size
+            for size in itertools.count()
+            for choice in itertools.combinations(set(cells) - unknown, size)
+            if secret <= never_solved(cells, unknown | set(choice))
+        )
+        sizes.append((len(chosen), least))
+    found, least = map(sum, zip(*sizes))
+    assert found == least if steps > 1 else found <= 1.25 * least
+
+
+def test_the_published_cube_gives_no_confidential_cell_away(spark, sample_dir, root):
+    plan = secondary_cell_suppression(spark, sample_dir, root).collect()
+    slices, secondary = defaultdict(dict), 0
+    for row in plan:
+        slices[row.territory_code, row.time_period_code][row[1:3]] = row
+    for key, values in read_slices(sample_dir, "time_period_code").items():
+        cells = slices.pop(key)
+        secret, lost, chosen = ({cell for cell in cells if cells[cell][at]} for at in (5, 6, 7))
+        assert {cell: row.tourists for cell, row in cells.items()} == values | dict.fromkeys(secret)
+        if secret or chosen:
+            unknown = {cell for cell, row in cells.items() if row.tourists is None}
+            assert lost == secret - never_solved(cells, set(cells))
+            assert_covers_without_a_spare(cells, secret - lost, unknown, chosen)
+            secondary += len(chosen)
+    assert secondary and not slices
+    published = spark.read.parquet(f"{root}/publication/tourist_accommodations")
+    assert tuples(published) == sorted((*row[:4], None if row[7] else row[4]) for row in plan)
+
+
+def test_either_mark_on_any_row_makes_a_cell_confidential(spark, input_dir):
+    rows = [stay(9), stay(1, confidencialidad_observacion_es="C")]
+    rows += [stay(5, kind=VILLA, confidencialidad_observacion_en=""), stay(14, kind="_T")]
+    rows.append(stay(3, kind="_T", country="BB", confidencialidad_observacion_en=" "))
+    plan = secondary_cell_suppression(spark, input_dir(tourist_accommodations=rows))
+    assert tuples(plan.drop("territory_code", "time_period_code")) == [
+        ("AA", VILLA, 5, False, False, True),
+        ("AA", HOTEL, None, True, False, False),
+        ("AA", "_T", 14, False, False, False),
+        ("BB", "_T", None, True, True, False),
+    ]

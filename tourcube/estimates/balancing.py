@@ -5,8 +5,6 @@ type. So only the factors are iterated: each is its target over the sum of its c
 scaled by the factors of the other kind.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,6 @@ from tourcube.datasets import ACCOMMODATIONS, TOTAL
 from tourcube.jobs import job
 from tourcube.operators.cells import accommodation_cell_rows
 from tourcube.operators.cleaning import IS_QUARTERLY
-from tourcube.operators.slices import CELLS_PER_TASK, equals, group_numbers, solve_slices
 from tourcube.operators.totals import exclude_totals
 from tourcube.scratch import cut_lineage
 from tourcube.sources.tables import read_table
@@ -25,37 +22,18 @@ COUNTRY, TYPE = "country_code", "accommodation_type_code"
 COLUMNS = (*SLICE, COUNTRY, TYPE, "value")
 
 
-def balanced_cells(rows: DataFrame, cells_per_task: int = CELLS_PER_TASK) -> DataFrame:
+def balanced_cells(rows: DataFrame) -> DataFrame:
     """The positive quarterly detail cells, scaled to their totals `PASSES` times over.
 
     A pass scales to the countries' totals and then to the types'. A country or type without a
     positive total is not scaled.
     """
     positive = rows.where(f"{IS_QUARTERLY} AND obs_value > 0")
-    cells = positive.withColumnRenamed("obs_value", "value").select(*COLUMNS)
-    schema = f"{cells.schema.toDDL()}, balanced double"
-    fitted = solve_slices(cells, SLICE, _fit_in_task, _fit_across_tasks, schema, cells_per_task)
-    return fitted.withColumnRenamed("value", "tourists")
+    cells = positive.groupBy(*SLICE, COUNTRY, TYPE).agg(F.max("obs_value").alias("value"))
+    return _fitted(cut_lineage(cells)).withColumnRenamed("value", "tourists")
 
 
-def _fit_in_task(cells: pa.Table) -> pa.Table:
-    value = cells["value"].to_numpy().astype(np.float64)
-    all_countries, all_types = equals(cells, COUNTRY, TOTAL), equals(cells, TYPE, TOTAL)
-    is_detail = ~all_countries & ~all_types
-    margins = []
-    for code, is_target in ((COUNTRY, all_types), (TYPE, all_countries)):
-        line = group_numbers(cells, [*SLICE, code])
-        margins.append((line[is_detail], np.bincount(line, value * is_target)))
-
-    balanced = value[is_detail]
-    for line, target in margins * PASSES:
-        reached = np.bincount(line, balanced, minlength=len(target))
-        scalable = (target > 0) & (reached > 0)
-        balanced *= np.divide(target, reached, out=np.ones(len(target)), where=scalable)[line]
-    return cells.select(COLUMNS).filter(is_detail).append_column("balanced", pa.array(balanced))
-
-
-def _fit_across_tasks(cells: DataFrame) -> DataFrame:
+def _fitted(cells: DataFrame) -> DataFrame:
     def scaled(rows: DataFrame, factors: DataFrame, code: str) -> DataFrame:
         joined = rows.join(factors, [*SLICE, code], "left")
         return joined.selectExpr(*COLUMNS, "balanced * coalesce(factor, 1) AS balanced")

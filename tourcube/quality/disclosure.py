@@ -1,100 +1,74 @@
 """Finding withheld figures that anyone can work out from the published totals.
 
 Within a territory and period, the cells of one country form a line, and so do those of one type.
-A line that has a total is an equation, which gives away its cell if exactly one is unknown.
+A line that has a total is an equation, which gives away its cell if exactly one is unknown. The
+known cells are summed once per line, and only the unknown ones take part in the passes.
 """
 
 import itertools
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourcube.datasets import ACCOMMODATIONS, TOTAL
 from tourcube.jobs import job
 from tourcube.operators.cells import CELL, accommodation_cell_rows
-from tourcube.operators.slices import CELLS_PER_TASK, equals, group_numbers, solve_slices
 from tourcube.scratch import cut_lineage
 from tourcube.sources.tables import read_table
 
 SLICE = ("territory_code", "time_period_code")
-# The code that is fixed along a line and the one that varies. Where both lines solve a cell in the
-# same pass, the first one listed wins.
-LINES = (
-    ("country_code", "accommodation_type_code"),
-    ("accommodation_type_code", "country_code"),
-)
+# The code that is fixed along a line, for each kind of line. Where both of its lines solve a cell
+# in the same pass, the first kind wins.
+AXES = ("country_code", "accommodation_type_code")
 
+_LINE = (*SLICE, "axis", "line_code")
 
-def implied_values(rows: DataFrame, cells_per_task: int = CELLS_PER_TASK) -> DataFrame:
+
+def implied_values(rows: DataFrame) -> DataFrame:
     """Each cell without a readable value, the value that follows for it and the pass that found it.
 
-    A pass uses only what was known when it began. Cells that are absent count as zero.
+    A pass uses only what was known when it began. Cells that are absent count as zero. Sums are
+    exact, and only a solution that does not itself fit in 64 bits stops the job.
     """
-    cells = rows.selectExpr(*CELL, "obs_value AS value")
-    schema = ", ".join(f"{code} string" for code in CELL) + ", implied_value bigint, round_no int"
-    return solve_slices(cells, SLICE, _solve_in_task, _solve_across_tasks, schema, cells_per_task)
+    cells = cut_lineage(rows.groupBy(*CELL).agg(F.max("obs_value").alias("value")))
+    unknown = cells.where("value IS NULL").drop("value")
+    lines = _on_both_lines(cells).groupBy(*_LINE)
+    equations = lines.agg(_signed_sum("value").alias("surplus"), F.min("sign").alias("least_sign"))
+    terms = cut_lineage(_on_both_lines(unknown).join(equations.where("least_sign < 0"), [*_LINE]))
 
+    solved = unknown.selectExpr("*", "0L AS implied_value", "0 AS round_no").limit(0)
+    for number in itertools.count(1):
+        found = _sole_unknowns(terms.join(solved, [*CELL], "left"))
+        solved = cut_lineage(solved.union(found.withColumn("round_no", F.lit(number))))
+        if solved.where(F.col("round_no") == number).isEmpty():
+            return unknown.join(solved, [*CELL], "left")
 
-def _solve_in_task(cells: pa.Table) -> pa.Table:
-    withheld = cells["value"].is_null().to_numpy()
-    value = cells["value"].fill_null(0).to_numpy().copy()
-    found_in = np.zeros(len(cells), dtype=np.int32)
-    equations = []
-    for fixed, varying in LINES:
-        line, is_total = group_numbers(cells, [*SLICE, fixed]), equals(cells, varying, TOTAL)
-        has_total = np.bincount(line, is_total)[line] > 0
-        equations.append((line, np.where(is_total, -1, 1), has_total))
 
-    for number in itertools.count(1):
-        unknown, known_value = withheld & (found_in == 0), value.copy()
-        for line, sign, has_total in equations:
-            surplus = np.zeros(len(cells), dtype=np.int64)
-            np.add.at(surplus, line, sign * known_value)
-            is_sole = unknown & has_total & (np.bincount(line, unknown)[line] == 1)
-            solved = is_sole & (found_in == 0)
-            value[solved] = -sign[solved] * surplus[line[solved]]
-            found_in[solved] = number
-        if number not in found_in:
-            break
-
-    unsolved = found_in == 0
-    return (
-        cells.select(CELL)
-        .append_column("implied_value", pa.array(value, mask=unsolved))
-        .append_column("round_no", pa.array(found_in, mask=unsolved))
-        .filter(withheld)
+def _on_both_lines(cells: DataFrame) -> DataFrame:
+    """Each cell once for each of its lines, with the `sign` that makes the line add up to zero."""
+    terms = (
+        f"{axis}, {fixed}, if({varying} = '{TOTAL}', -1, 1)"
+        for axis, (fixed, varying) in enumerate((AXES, AXES[::-1]))
     )
+    return cells.selectExpr("*", f"stack(2, {', '.join(terms)}) AS (axis, line_code, sign)")
 
 
-def _solve_across_tasks(cells: DataFrame) -> DataFrame:
-    state = cells.withColumn("round_no", F.lit(None).cast("int"))
-    for number in itertools.count(1):
-        first, second = (_sole_unknowns(state, fixed, varying) for fixed, varying in LINES)
-        solved = cut_lineage(first.unionByName(second.join(first, list(CELL), "left_anti")))
-        if solved.isEmpty():
-            break
-        state = cut_lineage(
-            state.join(solved, list(CELL), "left").selectExpr(
-                *CELL,
-                "coalesce(value, solution) AS value",
-                f"if(solution IS NULL, round_no, {number}) AS round_no",
-            )
-        )
-    withheld = state.where("value IS NULL OR round_no IS NOT NULL")
-    return withheld.withColumnRenamed("value", "implied_value")
-
-
-def _sole_unknowns(state: DataFrame, fixed: str, varying: str) -> DataFrame:
-    """The cells that their line of one kind solves now, from an aggregate per line."""
-    sign = f"if({varying} = '{TOTAL}', -1, 1)"
-    lines = state.groupBy(*SLICE, fixed).agg(
-        F.expr(f"zeroifnull(sum({sign} * value))").alias("surplus"),
-        F.expr(f"any({varying} = '{TOTAL}') AND count_if(value IS NULL) = 1").alias("solvable"),
-        F.expr(f"max({varying}) FILTER (WHERE value IS NULL)").alias(varying),
+def _signed_sum(value: str) -> Column:
+    return F.expr(f"zeroifnull(sum(sign * CAST({value} AS decimal(20))))")
+
+
+def _sole_unknowns(terms: DataFrame) -> DataFrame:
+    """The cells that one of their lines solves now, from an aggregate per line."""
+    is_open = "implied_value IS NULL"
+    lines = terms.groupBy(*_LINE, "surplus").agg(
+        _signed_sum("implied_value").alias("solved"),
+        F.expr(f"count_if({is_open})").alias("open_cells"),
+        *(F.expr(f"max({name}) FILTER (WHERE {is_open})").alias(name) for name in (*AXES, "sign")),
     )
-    return lines.where("solvable").selectExpr(*CELL, f"-{sign} * surplus AS solution")
+    solution = F.expr("min_by(-sign * (surplus + solved), axis)")
+    too_large = F.raise_error(F.concat(F.lit("An implied value exceeds 64 bits: "), solution))
+    value = F.coalesce(solution.try_cast("bigint"), too_large).alias("implied_value")
+    return lines.where("open_cells = 1").groupBy(*CELL).agg(value)
 
 
 @job
