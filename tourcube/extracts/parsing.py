@@ -1,6 +1,6 @@
 """Reading extracts by their own headers, which drift in order, spelling and number of columns."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tourcube.concurrency import side_by_side
@@ -22,17 +22,12 @@ DIMENSION_COLUMNS = (
     COUNTRY.source_code,
     *(dimension.source_code for dataset in DATASETS for dimension in dataset.own_dimensions),
 )
+_ORIGIN = ("file_id", "line_no", "dataset")
 
 
 def with_header(files: DataFrame) -> DataFrame:
-    """Add the header's `raw_names` and, at the same positions, their `clean_names`."""
-    line = F.col("header")
-    fields = F.transform(csv_text.split_fields(line), csv_text.unquote)
-    return (
-        files.withColumn("header", csv_text.header_line(F.col("csv_text")))
-        .withColumn("raw_names", F.when(line != "", fields).otherwise(F.array()))
-        .transform(evaluate_once, clean_names=F.transform("raw_names", cleaned_name_of))
-    )
+    """Add `clean_names`: what the naming rules make of each field of the header."""
+    return evaluate_once(files, clean_names=F.transform(_raw_names(), cleaned_name_of))
 
 
 def data_lines(files: DataFrame, *kept: str) -> DataFrame:
@@ -47,22 +42,23 @@ def data_lines(files: DataFrame, *kept: str) -> DataFrame:
 
 def header_fields(copies: DataFrame) -> DataFrame:
     """Each header field of each usable copy, its clean name and whether another has it too."""
-    fields = with_header(copies.where(IS_USABLE)).select(
-        "file_id", "clean_names", F.posexplode("raw_names").alias("index", "raw_name")
-    )
-    name = F.col("clean_names")[F.col("index")]
-    return fields.select(
+    fields = copies.where(IS_USABLE).select("file_id", F.posexplode(_raw_names()))
+    named = fields.select(
         "file_id",
-        (F.col("index") + 1).alias("field_no"),
-        "raw_name",
-        name.alias("clean_name"),
-        _collides(name).alias("collides"),
+        (F.col("pos") + 1).alias("field_no"),
+        F.col("col").alias("raw_name"),
+        cleaned_name_of(F.col("col")).alias("clean_name"),
     )
+    namesakes = F.count("clean_name").over(Window.partitionBy("file_id", "clean_name"))
+    return named.withColumn("collides", namesakes > 1)
 
 
 def with_rejection(files: DataFrame) -> DataFrame:
     """To files with a header, add the `reason` why their columns cannot be matched, if any."""
-    colliding = F.array_distinct(F.filter("clean_names", _collides))
+    names = F.sort_array("clean_names")
+    shifted = F.array_prepend(names, F.lit(None))
+    repeats = F.zip_with(names, shifted, lambda name, before: F.when(name == before, name))
+    colliding = F.array_compact(F.array_distinct(repeats))
     absent = F.array_except(F.lit(list(REQUIRED_COLUMNS)), "clean_names")
 
     def listed(fault: str, names: Column) -> Column:
@@ -72,26 +68,33 @@ def with_rejection(files: DataFrame) -> DataFrame:
     return files.withColumn("reason", F.coalesce(*reasons))
 
 
-def parse_extracts(files: DataFrame) -> DataFrame:
-    """The cleaned rows of files with a header. Short lines are padded and surplus fields ignored.
+def extract_fields(files: DataFrame, *kept: str) -> DataFrame:
+    """The known columns of every line of files with a header, as text, with the `kept` columns.
 
-    A line that ends inside quotes is skipped, since its fields cannot be told apart.
+    Short lines are padded and surplus fields ignored, and neither kind of line `is_complete`. One
+    that ends inside quotes is skipped, since its fields cannot be told apart.
     """
     columns = [*DIMENSION_COLUMNS, *REQUIRED_COLUMNS]
     positions = ", ".join(f"int(array_position(clean_names, '{name}')) - 1" for name in columns)
-    located = files.withColumn("positions", F.expr(f"array({positions})"))
+    layout = {"positions": F.expr(f"array({positions})"), "width": F.size("clean_names")}
     line = F.col("line_text")
-    lines = data_lines(located, "file_id", "dataset", "positions")
+    lines = data_lines(files.withColumns(layout), "file_id", "dataset", *kept, *layout)
     split = evaluate_once(
         lines.where(~csv_text.has_open_quote(line)), fields=csv_text.split_fields(line)
     )
-    origin = ["file_id", "line_no", "dataset"]
     picked = split.selectExpr(
-        *origin, *(f"get(fields, positions[{at}]) AS {name}" for at, name in enumerate(columns))
+        *_ORIGIN,
+        *kept,
+        "size(fields) = width AS is_complete",
+        *(f"get(fields, positions[{at}]) AS {name}" for at, name in enumerate(columns)),
     )
-    texts = (csv_text.unquote(F.col(name)).alias(name) for name in columns)
-    return clean_rows(picked.select(*origin, *texts)).select(
-        *origin, *DIMENSION_COLUMNS, "time_period_code", "period_date", "obs_value", "year"
+    return picked.withColumns({name: csv_text.unquote(F.col(name)) for name in columns})
+
+
+def parse_extracts(files: DataFrame) -> DataFrame:
+    """The cleaned rows of files with a header, from all lines that `extract_fields` can read."""
+    return clean_rows(extract_fields(files)).select(
+        *_ORIGIN, *DIMENSION_COLUMNS, "time_period_code", "period_date", "obs_value", "year"
     )
 
 
@@ -138,8 +141,10 @@ def _checked_copies(copies: DataFrame) -> DataFrame:
     return with_rejection(with_header(chosen_copies(copies.where(IS_USABLE))))
 
 
-def _collides(name: Column) -> Column:
-    return F.size(F.filter("clean_names", lambda other: other == name)) > 1
+def _raw_names() -> Column:
+    line = csv_text.header_line(F.col("csv_text"))
+    fields = F.transform(csv_text.split_fields(line), csv_text.unquote)
+    return F.when(line != "", fields).otherwise(F.array())
 
 
 @job
