@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tourcube.sinks.catalog import Table
 from tourcube.statements import complete
 
 
@@ -68,6 +69,11 @@ def data_files(folder: str | Path) -> dict[str, int]:
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
 
 
+def folder_of(table: Table) -> str:
+    """The local folder with a warehouse table's current files."""
+    return table.files().removeprefix("file:")
+
+
 @contextlib.contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]):
     """Change settings of the shared session for the length of a `with` block."""

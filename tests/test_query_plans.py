@@ -67,6 +67,12 @@ def test_a_territory_filter_reaches_the_scan(spark, sample_dir):
     assert "EqualTo(territorio_code,T1)" in plan
 
 
+def test_the_dashboard_selectors_reach_the_scan_of_the_source(spark, sample_dir):
+    pie = plan_of(JOBS["share_by_category"](spark, sample_dir, year=2024, country_name="X"))
+    assert "EqualTo(pais_residencia_en,X)" in pie and "StringContains(time_period_code,2024)" in pie
+    assert "EqualTo(sexo_en,Female)" in plan_of(JOBS["age_group_years_for_sex"](spark, sample_dir))
+
+
 def test_cleaning_needs_no_shuffle_and_a_mart_one(spark, sample_dir):
     facts = BY_ACCOMMODATION.read_facts(spark, sample_dir)
     assert "Exchange" not in nodes(facts)
@@ -94,3 +100,8 @@ def test_reports_give_the_same_rows_from_the_stored_marts(spark, odd_dir, root):
         assert_same_rows(JOBS[name](spark, marts), run_sql(statement(name), odd_dir))
 
     for_each(spark, [*SHUFFLES, "mart_integrity_checks"], compare)
+
+    pie = plan_of(JOBS["share_by_category"](spark, marts, year=2024, country_name="X"))
+    assert re.search(r"PartitionFilters: .*year\(period_date.* = 2024", pie)
+    assert "EqualTo(country_name,X)" in pie
+    assert "EqualTo(sex,Female)" in plan_of(JOBS["age_group_years_for_sex"](spark, marts))

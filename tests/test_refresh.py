@@ -19,6 +19,11 @@ from tourcube.plans.transform import ingest_and_transform, transform
 from tourcube.plans.workspace import Workspace
 from tourcube.statements import statement
 
+REVENUE_HEADER = (
+    "TERRITORIO_CODE,TERRITORIO#en,PAIS_RESIDENCIA_CODE,PAIS_RESIDENCIA#en,"
+    "NIVEL_INGRESOS_CODE,NIVEL_INGRESOS#en,MEDIDAS_CODE,TIME_PERIOD_CODE,OBS_VALUE"
+)
+
 
 @pytest.fixture
 def space(spark, root) -> Workspace:
@@ -54,6 +59,50 @@ def test_a_missing_or_broken_source_gives_way_to_its_backup(space, tmp_path, con
     assert tuples(read_landed(space, REVENUE), "OBS_VALUE") == [("99",)]
 
 
+@pytest.mark.parametrize("content", [b"<html>\n<p>Not found</p>", b"OBS_VALUE,obs_value\n1,2", b""])
+def test_a_csv_source_with_a_useless_header_changes_nothing_or_gives_way(space, small_dir, content):
+    ingest(space, REVENUE, small_dir)
+    source = Path(space.root, "source")
+    source.mkdir()
+    (source / "tourist_revenue.csv").write_bytes(content)
+    with pytest.raises(FileNotFoundError, match="backup"):
+        ingest(space, REVENUE, str(source))
+    assert tuples(read_landed(space, REVENUE), "OBS_VALUE") == [("4",)]
+    backup = write_tables(source / "backup", tourist_revenue=[income(99)])
+    assert ingest(space, REVENUE, str(source)) == backup
+    assert tuples(read_landed(space, REVENUE), "OBS_VALUE") == [("99",)]
+
+
+def test_a_csv_source_reaches_the_lake_unchanged_and_its_bad_lines_the_quarantine(space, tmp_path):
+    start = 'T1,"A, ""B""",AA,,TRAMO_1,Low,TURISTAS,2019-Q1'
+    malformed = [f"{start},12,5", 'T1,"Two', 'lines",AA,,TRAMO_1,Low,TURISTAS,2019-Q1,1', "T1,cut"]
+    content = "\r\n".join([f"\ufeff{REVENUE_HEADER}", f"{start},7", "", *malformed]).encode()
+    (tmp_path / "tourist_revenue.csv").write_bytes(content)
+    cleaned = ingest_and_transform(space, REVENUE, str(tmp_path))
+    assert tuples(cleaned, "territorio", "pais_residencia", "obs_value") == [('A, "B"', None, 7)]
+    quarantined = space.spark.read.parquet(space.quarantine(REVENUE))
+    assert tuples(quarantined) == [("tourist_revenue.csv", line) for line in sorted(malformed)]
+
+    publish(space, REVENUE)
+    assert Path(space.raw_zone(REVENUE), "delivered", "tourist_revenue.csv").read_bytes() == content
+    (name,) = data_files(space.cleaned(REVENUE))
+    published = Path(space.processed_zone(REVENUE), name)
+    assert published.read_bytes() == Path(space.cleaned(REVENUE), name).read_bytes()
+
+
+def test_a_folder_of_csv_files_must_have_one_header(space, tmp_path):
+    folder = tmp_path / "tourist_revenue.csv"
+    folder.mkdir()
+    for value in "12":
+        (folder / f"part {value}%.csv").write_text(f"{REVENUE_HEADER}\n,,,,,,,,{value}")
+    ingest(space, REVENUE, str(tmp_path))
+    assert tuples(read_landed(space, REVENUE), "OBS_VALUE") == [("1",), ("2",)]
+    (folder / "3.csv").write_text(",".join(sorted(REVENUE_HEADER.split(","))))
+    with pytest.raises(FileNotFoundError) as failure:
+        ingest(space, REVENUE, str(tmp_path))
+    assert "differs" in str(failure.value.__cause__)
+
+
 def test_each_step_names_what_it_misses(space, small_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="tourist_revenue.*backup"):
         ingest(space, REVENUE, str(tmp_path))

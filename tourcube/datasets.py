@@ -126,3 +126,6 @@ REVENUE = Dataset(
     cluster_by=(TERRITORY, COUNTRY, INCOME_LEVEL),
 )
 DATASETS = (ACCOMMODATIONS, AGE_SEX, REVENUE)
+
+# The tables that list the territories and the other dimensions' codes.
+CODE_LISTS = ("territories", "code_lists")

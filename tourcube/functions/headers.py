@@ -72,3 +72,15 @@ def require_distinct(fields: Sequence[str], names: Sequence[str]) -> None:
     clashing = [field for field, name in zip(fields, names) if uses[name.lower()] > 1]
     if clashing:
         raise ValueError(f"Column names collide: {clashing}")
+
+
+def require_fields(fields: Sequence[str], dataset: Dataset) -> None:
+    """Raise ValueError unless a header has, once each, the columns that staging a dataset needs."""
+    kept = [field for field in fields if cleaned_name(field) is not None]
+    names = [cleaned_name(field) for field in kept]
+    require_distinct(kept, names)
+    labelled = (item for item in dataset.dimensions if item not in dataset.units)
+    needed = [item.source_code for item in dataset.dimensions]
+    needed += [*(item.source_label for item in labelled), "time_period_code", "obs_value"]
+    if absent := [name for name in needed if name not in names]:
+        raise ValueError(f"The header of {dataset.name} lacks the columns {', '.join(absent)}")

@@ -1,5 +1,7 @@
 """Reading period codes: '2019-Q3' for a quarter and '2019' for a year."""
 
+from collections.abc import Iterable
+
 from tourcube.functions.numbers import whole_number
 from tourcube.functions.quoting import literal
 
@@ -24,6 +26,11 @@ def period_quarter(code: str) -> str:
     return f"if(contains({code}, {_MARK}), {whole_number(piece, 'int')}, NULL)"
 
 
+def may_lie_in(code: str, years: Iterable[int]) -> str:
+    """A test that a scan can apply, which every quarterly code of these years passes."""
+    return " OR ".join(f"contains({code}, '{year:d}')" for year in years) or "false"
+
+
 def is_annual(code: str) -> str:
     """Whether the code is nothing but a four-digit year."""
     return f"{code} RLIKE {_ANNUAL}"

@@ -1,5 +1,6 @@
 """Step `ingest`: land each dataset as CSV under the source's header, from a backup if need be."""
 
+import csv
 import logging
 
 from py4j.protocol import Py4JJavaError
@@ -7,38 +8,73 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tourcube import storage
-from tourcube.datasets import ACCOMMODATIONS, DATASETS, Dataset
+from tourcube.datasets import ACCOMMODATIONS, CODE_LISTS, DATASETS, Dataset
+from tourcube.functions.headers import require_fields
 from tourcube.jobs import job
 from tourcube.operators.totals import stack, tag
 from tourcube.plans.workspace import Workspace
-from tourcube.sinks.folders import write_csv
-from tourcube.sources.csv_files import read_landed_csv
-from tourcube.sources.tables import read_source
+from tourcube.sinks.copies import write_copy
+from tourcube.sinks.folders import write_csv, write_parquet
+from tourcube.sources.csv_files import (
+    AS_DELIVERED,
+    checked_lines,
+    read_landed_csv,
+    require_one_header,
+)
+from tourcube.sources.tables import find_table, read_source, read_table
 
 log = logging.getLogger(__name__)
 
+_SOURCE_FAILURES = (OSError, ValueError, csv.Error, PySparkException, Py4JJavaError)
+
 
 def ingest(space: Workspace, dataset: Dataset, data_dir: str, backup_dir: str | None = None) -> str:
     """Land a dataset and return the folder that it came from.
 
-    A source that is missing or breaks at any point of the copy gives way to the one in
-    `backup_dir`, by default the subfolder `backup`. If that is missing too: FileNotFoundError.
+    A source that is missing, lacks a needed column or breaks at any point of the copy gives way to
+    the one in `backup_dir`, by default the subfolder `backup`. If that is missing too:
+    FileNotFoundError. Nothing that is landed is replaced before the new header has been checked.
+
+    CSV files are landed byte for byte, and their malformed lines are listed in the quarantine.
     """
     try:
-        write_csv(read_source(space.spark, data_dir, dataset.name), space.landed(dataset))
+        _land(space, dataset, data_dir)
         return data_dir
-    except (OSError, PySparkException, Py4JJavaError) as failure:
+    except _SOURCE_FAILURES as failure:
         backup_dir = backup_dir or f"{data_dir}/backup"
         log.warning("Source of %s failed, trying %s: %.300s", dataset.name, backup_dir, failure)
         try:
-            backup = read_source(space.spark, backup_dir, dataset.name)
+            _land(space, dataset, backup_dir)
         except FileNotFoundError:
             message = f"{dataset.name} is not readable in {data_dir} and not in {backup_dir}"
             raise FileNotFoundError(message) from failure
-    write_csv(backup, space.landed(dataset))
     return backup_dir
 
 
+def ingest_code_lists(space: Workspace, data_dir: str) -> None:
+    """Land those code lists that the source has. The marts themselves need none."""
+    for name in CODE_LISTS:
+        try:
+            write_parquet(read_table(space.spark, data_dir, name), space.landed_list(name))
+        except FileNotFoundError:
+            log.info("%s has no table %s; an earlier one stays in use", data_dir, name)
+
+
+def _land(space: Workspace, dataset: Dataset, data_dir: str) -> None:
+    spark = space.spark
+    path = find_table(spark, data_dir, dataset.name)
+    source = read_source(spark, data_dir, dataset.name)
+    require_fields(source.columns, dataset)
+    if not path.endswith(".csv"):
+        write_csv(source, space.landed(dataset))
+        return
+    require_one_header(spark, path)
+    malformed = checked_lines(spark, path).where("NOT is_sound").drop("is_sound")
+    if count := write_parquet(malformed, space.quarantine(dataset)).count():
+        log.warning("%d malformed lines of %s are in %s", count, path, space.quarantine(dataset))
+    write_copy(spark, path, space.landed(dataset), AS_DELIVERED)
+
+
 def require_output(spark: SparkSession, folder: str, step: str) -> str:
     """`folder`, if the named step has finished writing it; else FileNotFoundError."""
     if not storage.is_complete(spark, folder):

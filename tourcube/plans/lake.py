@@ -8,25 +8,24 @@ from pyspark.sql import functions as F
 from tourcube.concurrency import for_each, side_by_side
 from tourcube.datasets import DATASETS, Dataset
 from tourcube.operators.totals import stack, tag
-from tourcube.plans.ingest import read_landed, require_output
-from tourcube.plans.transform import read_by_year, write_by_year
+from tourcube.plans.ingest import require_output
+from tourcube.plans.transform import read_by_year
 from tourcube.plans.workspace import Workspace
-from tourcube.sinks.folders import write_csv
+from tourcube.sinks.copies import write_copy
 from tourcube.sources.csv_files import read_landed_csv
 
 
 def publish(space: Workspace, dataset: Dataset) -> None:
     """Replace the dataset in both zones, so that publishing again never doubles it.
 
-    Both inputs are checked before either zone is touched. The executors do the copying.
+    Both inputs are checked before either zone is touched. The executors copy the files unread.
     """
-    landed = read_landed(space, dataset)
-    folder = require_output(space.spark, space.cleaned(dataset), "transform")
-    cleaned = read_by_year(space.spark, folder)
+    landed = require_output(space.spark, space.landed(dataset), "ingest")
+    cleaned = require_output(space.spark, space.cleaned(dataset), "transform")
     side_by_side(
         space.spark,
-        lambda: write_csv(landed, space.raw_zone(dataset)),
-        lambda: write_by_year(cleaned, space.processed_zone(dataset)),
+        lambda: write_copy(space.spark, landed, space.raw_zone(dataset)),
+        lambda: write_copy(space.spark, cleaned, space.processed_zone(dataset)),
     )
 
 

@@ -9,15 +9,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tourcube import storage
-from tourcube.datasets import MEASURE, REVENUE, TERRITORY
+from tourcube.datasets import MEASURE, REVENUE
+from tourcube.functions.periods import may_lie_in
 from tourcube.jobs import job
 from tourcube.operators.cleaning import IS_QUARTERLY, clean_rows
 from tourcube.operators.totals import exclude_totals, select_values
 from tourcube.plans.staging import STAGED_ACCOMMODATIONS, STAGED_AGE_SEX, StagingModel
 from tourcube.plans.workspace import Workspace
-from tourcube.sinks.catalog import MonthlyTable
-from tourcube.sources.parquet_folders import read_parquet_folder
+from tourcube.sinks.catalog import MONTH_COLUMN, MonthlyTable
+from tourcube.sources.stored_tables import read_stored_table
 from tourcube.sources.tables import read_tidy
 
 
@@ -49,26 +49,29 @@ class Mart:
         counted = self.members(staged).where(IS_QUARTERLY)
         return counted.selectExpr(*self.group_columns, f"tourists AS {self.total}")
 
-    def read_facts(
-        self, spark: SparkSession, data_dir: str, territory_code: str | None = None
-    ) -> DataFrame:
-        """The facts straight from the source, of all territories or of one."""
+    def read_facts(self, spark: SparkSession, data_dir: str, **selectors: object) -> DataFrame:
+        """The facts straight from the source. Selectors narrow them, as in `sex="Female"`."""
         dataset = self.staging.dataset
-        # Stated on the source's own columns, these conditions reach the scan.
-        wanted = select_values(
-            read_tidy(spark, data_dir, dataset.name), **{TERRITORY.source_code: territory_code}
-        )
-        members = exclude_totals(wanted, (item.source_code for item in dataset.summed_dimensions))
-        return self.facts(self.staging.stage(clean_rows(members)))
-
-    def read(
-        self, spark: SparkSession, data_dir: str, territory_code: str | None = None
-    ) -> DataFrame:
+        # Stated on the source's own columns too, the conditions reach the scan.
+        wanted = {item.source_code: selectors.get(item.code) for item in dataset.dimensions} | {
+            item.source_label: selectors.get(item.label)
+            for item in dataset.dimensions
+            if not item.fallback_labels
+        }
+        rows = select_values(read_tidy(spark, data_dir, dataset.name), **wanted)
+        if selectors.get("year") is not None:
+            rows = rows.where(may_lie_in("time_period_code", [selectors["year"]]))
+        members = exclude_totals(rows, (item.source_code for item in dataset.summed_dimensions))
+        return select_values(self.facts(self.staging.stage(clean_rows(members))), **selectors)
+
+    def read(self, spark: SparkSession, data_dir: str, **selectors: object) -> DataFrame:
         """A report's input: the stored mart if `data_dir` holds it, else the source's facts."""
         stored = self._stored_in(spark, data_dir)
         if stored is None:
-            return self.read_facts(spark, data_dir, territory_code)
-        return select_values(stored, territory_code=territory_code)
+            return self.read_facts(spark, data_dir, **selectors)
+        if selectors.get("year") is not None:
+            stored = stored.where(F.year(MONTH_COLUMN) == selectors["year"])
+        return select_values(stored, **selectors)
 
     def read_summed(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The mart's own rows: as stored if `data_dir` holds them, else summed from the source."""
@@ -88,8 +91,7 @@ class Mart:
         return self.table(space).replace(self.summed(facts))
 
     def _stored_in(self, spark: SparkSession, data_dir: str) -> DataFrame | None:
-        folder = f"{data_dir}/{self.name}"
-        return read_parquet_folder(spark, folder) if storage.is_complete(spark, folder) else None
+        return read_stored_table(spark, f"{data_dir}/{self.name}")
 
 
 _PLACES = ("territory_code", "territory_name", "country_code", "country_name")

@@ -1,33 +1,48 @@
 """Step `models`: build the staging views and the dashboard's marts over the loaded warehouse."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tourcube.concurrency import for_each
-from tourcube.datasets import DATASETS
+from tourcube import storage
+from tourcube.concurrency import for_each, side_by_side
+from tourcube.datasets import CODE_LISTS, DATASETS
 from tourcube.jobs import job
 from tourcube.operators.totals import stack, tag
 from tourcube.plans.load import load_from_source
-from tourcube.plans.marts import BY_ACCOMMODATION, BY_DEMOGRAPHICS
+from tourcube.plans.marts import BY_ACCOMMODATION, BY_DEMOGRAPHICS, BY_INCOME
 from tourcube.plans.staging import STAGING_MODELS
 from tourcube.plans.workspace import Workspace
+from tourcube.sinks.catalog import Table
 
 DASHBOARD_MARTS = (BY_ACCOMMODATION, BY_DEMOGRAPHICS)
 
 
-def build_models(space: Workspace) -> None:
+def build_models(space: Workspace, for_all_reports: bool = False) -> None:
     """Create the views, then replace the marts that read them.
 
     A raw table that has not been loaded raises FileNotFoundError before anything is changed.
+    `for_all_reports` adds the tables of `build_report_tables`.
     """
     for model in STAGING_MODELS:
         space.raw_table(model.dataset).attach()
     views = {model: model.create_view(space) for model in STAGING_MODELS}
-    for_each(
-        space.spark,
-        DASHBOARD_MARTS,
-        lambda mart: mart.build(space, mart.facts(views[mart.staging])),
-    )
+    facts = {mart: mart.facts(views[mart.staging]) for mart in DASHBOARD_MARTS}
+    builds = [partial(mart.build, space, rows) for mart, rows in facts.items()]
+    if for_all_reports:
+        builds.append(partial(build_report_tables, space))
+    side_by_side(space.spark, *builds)
+
+
+def build_report_tables(space: Workspace) -> None:
+    """Put beside the dashboard's marts what other reports need: the revenue mart and code lists."""
+    revenue = space.raw_table(BY_INCOME.staging.dataset).read()
+    BY_INCOME.build(space, BY_INCOME.facts(BY_INCOME.staging.stage(revenue)))
+    for name in CODE_LISTS:
+        if storage.is_complete(space.spark, space.landed_list(name)):
+            listed = space.spark.read.parquet(space.landed_list(name))
+            Table(space.namespace("mart"), name).replace(listed)
 
 
 def model_report(space: Workspace) -> DataFrame:

@@ -6,11 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tourcube.concurrency import for_each
+from tourcube.concurrency import for_each, side_by_side
 from tourcube.datasets import DATASETS
 from tourcube.jobs import job
 from tourcube.operators.totals import stack, tag
-from tourcube.plans.ingest import ingest, read_landed
+from tourcube.plans.ingest import ingest, ingest_code_lists, read_landed
 from tourcube.plans.lake import publish
 from tourcube.plans.load import load
 from tourcube.plans.marts import quarter_summary
@@ -40,7 +40,11 @@ class Refresh:
         """Land the sources as CSV, taking the backup of any that fails."""
         if self.data_dir is None:
             raise ValueError("Step ingest needs a source folder")
-        self._for_each_dataset(ingest, self.data_dir, self.backup_dir)
+        side_by_side(
+            self.space.spark,
+            lambda: self._for_each_dataset(ingest, self.data_dir, self.backup_dir),
+            lambda: ingest_code_lists(self.space, self.data_dir),
+        )
 
     def transform(self) -> None:
         """Clean the landed CSV into Parquet, partitioned by year."""
@@ -55,8 +59,8 @@ class Refresh:
         self._for_each_dataset(load)
 
     def models(self) -> None:
-        """Build the staging views and the mart tables."""
-        build_models(self.space)
+        """Build the staging views and the mart tables, with the code lists beside them."""
+        build_models(self.space, for_all_reports=True)
 
     def run_step(self, name: str) -> None:
         """Run one step alone. A failure is logged under the step's name and raised."""

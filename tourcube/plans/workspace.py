@@ -20,7 +20,8 @@ class Workspace:
     """The folders under `root` and the namespaces that one installation writes to.
 
     The lake's raw and processed zones can each be put somewhere else, such as a bucket of its own.
-    Two workspaces that share a catalog need different namespaces.
+    Workspaces with the same namespaces each read their own tables, but a name in a shared catalog
+    stands for the one that was used last.
     """
 
     spark: SparkSession
@@ -38,6 +39,14 @@ class Workspace:
         """The CSV files that the ingest step leaves."""
         return f"{self.root}/landed/{dataset.name}"
 
+    def landed_list(self, name: str) -> str:
+        """The copy of a code list that the ingest step leaves."""
+        return f"{self.root}/landed/{name}"
+
+    def quarantine(self, dataset: Dataset) -> str:
+        """The lines of a delivered CSV file that the transform step will pass over."""
+        return f"{self.root}/landed/quarantine/{dataset.name}"
+
     def cleaned(self, dataset: Dataset) -> str:
         """The Parquet folder that the transform step leaves."""
         return f"{self.root}/cleaned/{dataset.name}"
@@ -46,10 +55,18 @@ class Workspace:
         """The lake's copy of the CSV files."""
         return f"{self.raw_lake or self.root + '/lake'}/raw/{dataset.name}"
 
+    def delivery_archive(self) -> str:
+        """The lake's copies of delivered extracts."""
+        return f"{self.raw_lake or self.root + '/lake'}/raw/deliveries"
+
     def processed_zone(self, dataset: Dataset) -> str:
         """The lake's copy of the Parquet folder."""
         return f"{self.processed_lake or self.root + '/lake'}/processed/{dataset.name}"
 
+    def report(self, name: str) -> str:
+        """The Parquet folder of a report that is served to the dashboard."""
+        return f"{self.root}/reports/{name}"
+
     def namespace(self, layer: str) -> Namespace:
         """A layer's namespace: the configured name, with nothing added to it, else the default."""
         name = (self.namespaces.get(layer) or DEFAULT_NAMESPACE).strip()

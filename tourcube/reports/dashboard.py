@@ -85,8 +85,8 @@ def share_by_category(
     territory_code: str | None = None,
 ) -> DataFrame:
     """The pie chart: each accommodation category's percentage of the tourists."""
-    mart = BY_ACCOMMODATION.read(spark, data_dir, territory_code)
-    return category_shares(mart, year=year, country_name=country_name)
+    selectors = {"year": year, "country_name": country_name, "territory_code": territory_code}
+    return category_shares(BY_ACCOMMODATION.read(spark, data_dir, **selectors))
 
 
 @job
@@ -94,7 +94,8 @@ def share_by_category_and_country(
     spark: SparkSession, data_dir: str, territory_code: str | None = None
 ) -> DataFrame:
     """How the tourists of each country of residence divide among accommodation categories."""
-    return category_shares(BY_ACCOMMODATION.read(spark, data_dir, territory_code), "country_code")
+    mart = BY_ACCOMMODATION.read(spark, data_dir, territory_code=territory_code)
+    return category_shares(mart, "country_code")
 
 
 @job
@@ -108,7 +109,8 @@ def filter_territory(
     spark: SparkSession, data_dir: str, territory_code: str = "XT000001"
 ) -> DataFrame:
     """Yearly category shares of one territory, without its subdivisions being added to it."""
-    return category_shares(BY_ACCOMMODATION.read(spark, data_dir, territory_code), "year")
+    mart = BY_ACCOMMODATION.read(spark, data_dir, territory_code=territory_code)
+    return category_shares(mart, "year")
 
 
 @job
@@ -123,7 +125,7 @@ def tourists_by_year_age_group(
     spark: SparkSession, data_dir: str, territory_code: str | None = None
 ) -> DataFrame:
     """The bar chart: tourists per year, broken down by age group."""
-    return age_group_years(BY_DEMOGRAPHICS.read(spark, data_dir, territory_code))
+    return age_group_years(BY_DEMOGRAPHICS.read(spark, data_dir, territory_code=territory_code))
 
 
 @job
@@ -134,7 +136,8 @@ def age_group_years_for_sex(
     territory_code: str | None = None,
 ) -> DataFrame:
     """The bar chart for one English sex label, or for everyone if `sex` is None."""
-    return age_group_years(BY_DEMOGRAPHICS.read(spark, data_dir, territory_code), sex=sex)
+    mart = BY_DEMOGRAPHICS.read(spark, data_dir, sex=sex, territory_code=territory_code)
+    return age_group_years(mart)
 
 
 @job

@@ -3,20 +3,29 @@
 import datetime
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
+from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tourcube import storage
 from tourcube.functions.quoting import literal, quoted
 from tourcube.scratch import cut_lineage
 from tourcube.session import SMALL_TASKS, default_settings
 from tourcube.sinks.folders import overwriting
-from tourcube.sources.parquet_folders import read_parquet_folder
+from tourcube.sources.stored_tables import table_journal
 
 # A period date is the first day of a quarter, so partitioning by it is partitioning by month.
 MONTH_COLUMN = "period_date"
 
+_PARTITIONS_IN_CATALOG = "spark.sql.hive.manageFilesourcePartitions"
+
+
+class ReplacementFailed(RuntimeError):
+    """A table could not be replaced, and is as it was before."""
+
 
 @dataclass(frozen=True)
 class Namespace:
@@ -44,16 +53,17 @@ class Namespace:
 
 
 @dataclass(frozen=True)
-class MonthlyTable:
-    """A Parquet table that is partitioned by month and sorted by `cluster_by` within each month.
+class Table:
+    """A Parquet table that is replaced wholly or not at all.
 
-    A filter on the period date skips partitions. The files of a month cover separate ranges of the
-    cluster columns, so a filter on the leading ones skips files by their minimum and maximum.
+    It has two folders, used in turn. New rows are written to the spare one while readers go on
+    with the other, and only then do the table's journal and the catalog point to them.
     """
 
+    partition_by: ClassVar[tuple[str, ...]] = ()
+
     namespace: Namespace
     name: str
-    cluster_by: Sequence[str]
 
     @property
     def full_name(self) -> str:
@@ -62,33 +72,115 @@ class MonthlyTable:
 
     @property
     def location(self) -> str:
-        """The folder that holds the table's files."""
+        """The folder that holds everything of the table."""
         return f"{self.namespace.location}/{self.name}"
 
+    def exists(self) -> bool:
+        """Whether the table has been written."""
+        return self._journal.latest() is not None
+
+    def files(self) -> str:
+        """The folder with the table's current files; FileNotFoundError if it has none."""
+        return f"{self.location}/{self._state()['files']}"
+
+    def notes(self) -> dict[str, Any]:
+        """What has been noted about the table's content since it was last replaced."""
+        return self._state().get("notes", {})
+
+    def note(self, **notes: Any) -> None:
+        """Add to the `notes`."""
+        self._journal.append(self._state() | {"notes": self.notes() | notes})
+
     def read(self) -> DataFrame:
-        """The table's rows; FileNotFoundError if it has not been written."""
+        """The table's rows, read by its name; FileNotFoundError if it has not been written."""
         self.attach()
         return self._spark.table(self.full_name)
 
     def attach(self) -> None:
-        """Make sure that the catalog knows the table, even if another process wrote it."""
-        if not storage.is_complete(self._spark, self.location):
-            raise FileNotFoundError(f"Table {self.namespace.name}.{self.name} has not been loaded")
-        if not self._spark.catalog.tableExists(self.full_name):
-            self.namespace.create()
-            columns = read_parquet_folder(self._spark, self.location).drop(MONTH_COLUMN).schema
-            self._spark.sql(
-                f"CREATE TABLE {self.full_name} ({columns.toDDL()}) USING parquet "
-                f"PARTITIONED BY ({MONTH_COLUMN} date) LOCATION {literal(self.location)}"
-            )
-            self._spark.catalog.recoverPartitions(self.full_name)
+        """Make the name stand for this table's current files, whatever it stood for before."""
+        state = self._state()
+        files = storage.absolute(self._spark, f"{self.location}/{state['files']}")
+        schema = StructType.fromDDL(state["schema"])
+        columns, location = self._in_catalog()
+        if columns != [(field.name, field.dataType.simpleString()) for field in schema]:
+            self._register(state["schema"], files)
+        elif location != files:
+            self._spark.sql(f"ALTER TABLE {self.full_name} SET LOCATION {literal(files)}")
+        else:
+            self._spark.catalog.refreshTable(self.full_name)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table and return a frame that reads it, columns ordered as given."""
-        self.namespace.create()
+        """Replace the whole table and return a frame that reads it, columns ordered as given.
+
+        Raises ReplacementFailed if the rows cannot be computed or written.
+        """
+        in_use = (self._journal.latest() or {}).get("files")
+        files = "side-1" if in_use == "side-0" else "side-0"
+        try:
+            self._write(self._arranged(rows), f"{self.location}/{files}")
+        except Exception as failure:
+            message = f"Replacing {self.namespace.name}.{self.name} failed: {failure}"
+            raise ReplacementFailed(message) from failure
+        fields = sorted(rows.schema.toNullable(), key=lambda field: field.name in self.partition_by)
+        self._journal.append({"files": files, "schema": StructType(fields).toDDL()})
+        return self.read().selectExpr(*map(quoted, rows.columns))
+
+    @property
+    def _spark(self) -> SparkSession:
+        return self.namespace.spark
+
+    @property
+    def _journal(self) -> storage.Journal:
+        return table_journal(self._spark, self.location)
+
+    def _state(self) -> dict[str, Any]:
+        state = self._journal.latest()
+        if state is None:
+            raise FileNotFoundError(f"Table {self.namespace.name}.{self.name} has not been loaded")
+        return state
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
         with default_settings(self._spark, SMALL_TASKS):
-            self._writer(rows, whole_table=True).saveAsTable(self.full_name, path=self.location)
-        return self._spark.table(self.full_name).selectExpr(*map(quoted, rows.columns))
+            overwriting(rows).parquet(folder, partitionBy=list(self.partition_by))
+
+    def _in_catalog(self) -> tuple[list[tuple[str, str]] | None, str | None]:
+        """The columns and the location that the catalog has under the name, if it can be moved."""
+        if not self._spark.catalog.tableExists(self.full_name):
+            return None, None
+        facts = [row[:2] for row in self._spark.sql(f"DESC EXTENDED {self.full_name}").collect()]
+        details = dict(facts)
+        if details.get("Partition Provider") == "Catalog":
+            return None, None
+        columns = list(takewhile(lambda fact: fact[1], facts))
+        return columns, storage.absolute(self._spark, details["Location"])
+
+    def _register(self, schema: str, files: str) -> None:
+        self.namespace.create()
+        self._spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
+        # With its partitions taken from its folders, one change of location moves a whole table.
+        session = self._spark.newSession()
+        session.conf.set(_PARTITIONS_IN_CATALOG, False)
+        layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        session.sql(
+            f"CREATE TABLE {self.full_name} ({schema}) USING parquet {layout} "
+            f"LOCATION {literal(files)}"
+        )
+
+
+@dataclass(frozen=True)
+class MonthlyTable(Table):
+    """A table that is partitioned by month and sorted by `cluster_by` within each month.
+
+    A filter on the period date skips partitions. The files of a month cover separate ranges of the
+    cluster columns, so a filter on the leading ones skips files by their minimum and maximum.
+    """
+
+    partition_by = (MONTH_COLUMN,)
+
+    cluster_by: Sequence[str]
 
     def replace_months(self, rows: DataFrame, months: Collection[datetime.date]) -> None:
         """Give each of `months` the `rows` that fall in it; one that gets none is dropped.
@@ -96,34 +188,29 @@ class MonthlyTable:
         The files of all other months are not touched.
         """
         self.attach()
+        files = self.files()
         fresh = cut_lineage(rows.where(F.col(MONTH_COLUMN).isin(list(months))))
-        self._writer(fresh, whole_table=False).save(self.location)
-        self._spark.catalog.recoverPartitions(self.full_name)
+        writer = overwriting(self._arranged(fresh), whole_folder=False)
+        writer.parquet(files, partitionBy=MONTH_COLUMN)
         for month in set(months) - months_of(fresh):
-            if storage.exists(self._spark, f"{self.location}/{MONTH_COLUMN}={month}"):
+            if storage.exists(self._spark, f"{files}/{MONTH_COLUMN}={month}"):
                 self._drop_month(month)
+        self._spark.catalog.refreshTable(self.full_name)
 
-    @property
-    def _spark(self) -> SparkSession:
-        return self.namespace.spark
-
-    def _writer(self, rows: DataFrame, whole_table: bool) -> DataFrameWriter:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         order = [MONTH_COLUMN, *self.cluster_by]
         # The input partition breaks ties, so that even one endlessly repeated cell is divided.
-        clustered = (
+        return (
             rows.withColumn("_tie_break", F.spark_partition_id())
             .repartitionByRange(*order, "_tie_break")
             .drop("_tie_break")
             .sortWithinPartitions(*order)
         )
-        return overwriting(clustered, whole_table).format("parquet").partitionBy(MONTH_COLUMN)
 
     def _drop_month(self, month: datetime.date) -> None:
-        """The partition is emptied first: dropping it from an external table keeps its files."""
         partition = f"PARTITION ({MONTH_COLUMN} = DATE '{month.isoformat()}')"
         nulls = ", ".join("NULL" for name in self.read().columns if name != MONTH_COLUMN)
         self._spark.sql(f"INSERT OVERWRITE {self.full_name} {partition} SELECT {nulls} WHERE false")
-        self._spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS {partition}")
 
 
 def months_of(rows: DataFrame) -> set[datetime.date]:

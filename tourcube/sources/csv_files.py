@@ -3,13 +3,19 @@
 import csv
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tourcube import storage
+from tourcube.functions import csv_text
 from tourcube.functions.headers import require_distinct
 
 # RFC 4180: a quote inside a quoted field is doubled, and a backslash is an ordinary character.
-CSV_FORMAT = {"header": True, "sep": ",", "escape": '"'}
+_DIALECT = {"sep": ",", "escape": '"'}
+CSV_FORMAT = {"header": True, **_DIALECT}
+
+# The subfolder of a landed dataset for files that are kept as they came.
+AS_DELIVERED = "delivered"
 
 
 def read_csv(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
@@ -18,25 +24,54 @@ def read_csv(spark: SparkSession, path: str, **options: str | bool) -> DataFrame
     Large files are split among tasks. A missing or empty input raises FileNotFoundError and a
     repeated header field ValueError; a file whose header differs from the others fails the read.
     """
-    schema = StructType([StructField(name, StringType()) for name in _header(spark, path)])
+    schema = _schema(_header_line(spark, path))
     return spark.read.csv(path, schema, enforceSchema=False, **CSV_FORMAT, **options)
 
 
 def read_landed_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder made by `write_csv`, whose values may hold line breaks.
+    """The records of a landed dataset.
 
-    Such files cannot be split, but the writer has kept each small enough for one task.
+    Of files that are kept as delivered, these are the well-formed lines. Those made by `write_csv`
+    may hold line breaks and cannot be split, but each is small enough for one task.
     """
-    return read_csv(spark, folder, multiLine=True, lineSep="\n")
+    delivered = f"{folder}/{AS_DELIVERED}"
+    if not storage.exists(spark, delivered):
+        return read_csv(spark, folder, multiLine=True, lineSep="\n")
+    record = F.from_csv("line_text", _schema(_header_line(spark, delivered)).toDDL(), _DIALECT)
+    return checked_lines(spark, delivered).where("is_sound").select(F.inline(F.array(record)))
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    """The header as written. Spark's own reader would silently number repeated names."""
+def checked_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each data line's `file_name`, `line_text` and whether it `is_sound`.
+
+    A sound line has as many fields as the header and does not end inside quotes.
+    """
+    header, line = _header_line(spark, path), F.col("line_text")
+    is_complete = F.size(csv_text.split_fields(line)) == len(_schema(header))
+    lines = spark.read.text(path).selectExpr("_metadata.file_name", "value AS line_text")
+    is_sound = is_complete & ~csv_text.has_open_quote(line)
+    return lines.where(~line.isin("", header)).withColumn("is_sound", is_sound)
+
+
+def require_one_header(spark: SparkSession, path: str) -> None:
+    """Raise ValueError if a file at `path` lacks the header that the first one has."""
+    has_header = F.bool_or(F.col("value") == _header_line(spark, path)).alias("has_header")
+    lines = spark.read.text(path).select("_metadata.file_path", "value").where("value <> ''")
+    if odd := lines.groupBy("file_path").agg(has_header).where("NOT has_header").first():
+        raise ValueError(f"The header of {odd.file_path} differs from that of the other files")
+
+
+def _header_line(spark: SparkSession, path: str) -> str:
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"No CSV input at {path}")
     first_line = spark.read.text(path).where("value <> ''").first()
     if first_line is None:
         raise FileNotFoundError(f"The CSV input at {path} is empty")
-    fields = next(csv.reader([first_line.value]))
+    return first_line.value
+
+
+def _schema(header_line: str) -> StructType:
+    """The header as written. Spark's own reader would silently number repeated names."""
+    fields = next(csv.reader([header_line]))
     require_distinct(fields, fields)
-    return fields
+    return StructType([StructField(name, StringType()) for name in fields])

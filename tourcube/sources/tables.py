@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tourcube import storage
 from tourcube.concurrency import for_each
-from tourcube.datasets import DATASETS, Dataset
+from tourcube.datasets import CODE_LISTS, DATASETS, Dataset
 from tourcube.functions.headers import header_spelling, table_spelling
 from tourcube.operators.cleaning import clean_rows, rename_columns, tidy_columns, tidy_table
 from tourcube.operators.totals import stack
 from tourcube.sources.csv_files import read_csv
+from tourcube.sources.stored_tables import read_stored_table
 
 
 def find_table(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -25,7 +26,12 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with columns spelled like `territorio_en`."""
+    """An input table with columns spelled like `territorio_en`.
+
+    The code lists may also be tables of a warehouse layer, as they are beside the marts.
+    """
+    if name in CODE_LISTS and (stored := read_stored_table(spark, f"{data_dir}/{name}")):
+        return stored
     path = find_table(spark, data_dir, name)
     if path.endswith(".csv"):
         return rename_columns(read_csv(spark, path), table_spelling)

@@ -40,6 +40,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def fingerprint(spark: SparkSession, path: str) -> dict[str, str | int]:
+    """The place, size and time of a file or folder, by which to tell that it has changed."""
+    file_system, location = _locate(spark, path)
+    changed_at = file_system.getFileStatus(location).getModificationTime()
+    return {"path": absolute(spark, path), "bytes": size_in_bytes(spark, path), "time": changed_at}
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into `folder` has run to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
