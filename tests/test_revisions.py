@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.made_up import VILLA, record, stay
-from tests.support import data_files, session_settings, tuples
+from tests.support import data_files, folder_of, session_settings, tuples
 from tourcube.datasets import ACCOMMODATIONS
 from tourcube.plans.load import load_from_source
 from tourcube.plans.marts import BY_ACCOMMODATION
@@ -14,7 +14,12 @@ from tourcube.plans.workspace import Workspace
 from tourcube.revisions.current import CurrentFigures
 from tourcube.revisions.history import revision_history
 from tourcube.revisions.records import read_releases
-from tourcube.revisions.reprocessing import backfill_year, refresh_revised_quarters, rewrite_year
+from tourcube.revisions.reprocessing import (
+    backfill_year,
+    incremental_mart_refresh,
+    refresh_revised_quarters,
+    rewrite_year,
+)
 
 APRIL, JULY, OCTOBER = "2024-04-01 06:00", "2024-07-01 06:00", "2024-10-01 06:00"
 
@@ -49,10 +54,11 @@ def test_only_revised_quarters_of_the_mart_are_rebuilt(spark, input_dir, root):
     loaded = load_from_source(space, ACCOMMODATIONS, data_dir)
     BY_ACCOMMODATION.build(space, BY_ACCOMMODATION.read_facts(spark, data_dir))
     table = BY_ACCOMMODATION.table(space)
-    folder = Path(root, "warehouse", "tourism_mart", table.name)
+    folder = Path(folder_of(table))
     untouched = data_files(folder / "period_date=2024-01-01")
-    for _ in range(2):
-        assert len(refresh_revised_quarters(table, loaded, read_releases(spark, data_dir))) == 3
+    for rebuilt in (3, 0):
+        quarters = refresh_revised_quarters(table, loaded, read_releases(spark, data_dir))
+        assert len(quarters) == rebuilt
         found = tuples(table.read(), "quarter", "total_tourists")
         assert found == [(1, 1), (2, 7), (2, 20), (4, 40)]
     assert untouched and data_files(folder / "period_date=2024-01-01") == untouched
@@ -95,3 +101,31 @@ def test_a_year_whose_cells_are_all_withdrawn_has_no_rows_left(spark, input_dir)
         accommodation_releases=[record(1, JULY, stay(None, "2024-Q1"))],
     )
     assert tuples(backfill_year(spark, data_dir)) == [(2023, 1, 1)]
+
+
+def test_two_backfills_on_one_root_keep_both_revisions(spark, input_dir, root):
+    periods = ["2023-Q1", "2024-Q1", "2025-Q1"]
+    data_dir = input_dir(
+        tourist_accommodations=[stay(1, period) for period in periods],
+        accommodation_releases=[record(at, JULY, stay(100, p)) for at, p in enumerate(periods)],
+    )
+    backfill_year(spark, data_dir, root, 2024)
+    found = tuples(backfill_year(spark, data_dir, root, 2025))
+    assert found == [(2023, 1, 1), (2024, 1, 100), (2025, 1, 100)]
+
+
+def test_a_later_delivery_touches_only_its_own_quarter_of_the_mart(spark, input_dir, root):
+    rows = [stay(1, "2024-Q1"), stay(2, "2024-Q2"), stay(3, "2024-Q3")]
+
+    def refreshed(*records: dict) -> list[tuple]:
+        data_dir = input_dir(tourist_accommodations=rows, accommodation_releases=records)
+        return tuples(incremental_mart_refresh(spark, data_dir, root), "quarter", "total_tourists")
+
+    refreshed(record(2, JULY, stay(20, "2024-Q2")), record(3, JULY, stay(30, "2024-Q3")))
+    folder = folder_of(BY_ACCOMMODATION.table(Workspace(spark, root)))
+    before = data_files(folder)
+    straggler = record(1, APRIL, stay(99, "2024-Q2"))
+    found = refreshed(straggler, record(4, OCTOBER, stay(7, "2024-Q3", VILLA)))
+    assert found == [(1, 1), (2, 20), (3, 7), (3, 30)]
+    changed = {Path(name).parent.name for name, _ in before.items() ^ data_files(folder).items()}
+    assert changed == {"period_date=2024-07-01"}

@@ -1,30 +1,31 @@
-"""Bringing stored outputs in line with released revisions, without rebuilding all of them.
-
-Stored rows do not say which release they came from. The `records` given here must therefore be all
-those received so far, not just the latest delivery.
-"""
+"""Bringing stored outputs in line with released revisions, without rebuilding all of them."""
 
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tourcube import storage
+from tourcube.concurrency import for_each
 from tourcube.datasets import ACCOMMODATIONS
-from tourcube.functions.periods import period_year
+from tourcube.functions.periods import period_start, period_year
 from tourcube.jobs import job
 from tourcube.operators.cells import HAS_CELL, SOURCE_CELL
-from tourcube.operators.cleaning import clean_rows, read_value_and_period, tidy_table
+from tourcube.operators.cleaning import clean_rows, tidy_table
 from tourcube.operators.ranking import newest_per_key
-from tourcube.operators.totals import exclude_totals
+from tourcube.operators.totals import exclude_totals, stack, tag
 from tourcube.plans.marts import BY_ACCOMMODATION
-from tourcube.plans.transform import write_by_year
+from tourcube.plans.transform import read_by_year, write_by_year
 from tourcube.plans.workspace import Workspace
 from tourcube.revisions.records import RECENCY, read_releases
-from tourcube.scratch import cut_lineage
-from tourcube.sinks.catalog import MonthlyTable, months_of
+from tourcube.scratch import cut_lineage, with_known_size
+from tourcube.sinks.catalog import MonthlyTable
 from tourcube.sinks.folders import overwriting, write_parquet
+from tourcube.sinks.merge_table import MergeTable, by_quarter, quarter_partition
 from tourcube.sources.tables import read_cleaned
 
+Replacement = tuple[MonthlyTable, DataFrame]
+
 
 def apply_revisions(cleaned: DataFrame, records: DataFrame) -> DataFrame:
     """Cleaned rows in which each released cell is stated by its newest record alone.
@@ -40,22 +41,61 @@ def apply_revisions(cleaned: DataFrame, records: DataFrame) -> DataFrame:
 def refresh_revised_quarters(
     table: MonthlyTable, cleaned: DataFrame, records: DataFrame
 ) -> set[datetime.date]:
-    """Rebuild those quarters of the accommodation mart that `records` touch, and return them.
+    """Rebuild those quarters of the accommodation mart that `records` bring news for.
 
-    If `cleaned` is the warehouse's raw table, only the same quarters of it are read.
+    The newest record of each cell is kept beside the table, and the table notes which of them each
+    quarter was built from. `records` may therefore be the latest delivery or all so far. If
+    `cleaned` is the warehouse's raw table, only the returned quarters of it are read.
     """
     summed_codes = [dimension.source_code for dimension in ACCOMMODATIONS.summed_dimensions]
-    details = exclude_totals(records.where(HAS_CELL), summed_codes)
-    quarters = months_of(read_value_and_period(details))
-    revised = apply_revisions(cleaned.where(F.col("period_date").isin(list(quarters))), details)
-    facts = BY_ACCOMMODATION.facts(BY_ACCOMMODATION.staging.stage(revised))
-    table.replace_months(BY_ACCOMMODATION.summed(facts), quarters)
+    date = period_start("time_period_code")
+    details = exclude_totals(records.where(f"{HAS_CELL} AND {date} IS NOT NULL"), summed_codes)
+    folder = f"{table.location}/newest_records"
+    newest = MergeTable(records.sparkSession, folder, SOURCE_CELL, RECENCY, by_quarter(date))
+    newest.merge(details)
+
+    # One row for each quarter of the calendar at most.
+    marks = dict(newest.read().groupBy(F.expr(date)).agg(F.bit_xor(F.xxhash64(*RECENCY))).collect())
+    applied = table.notes().get("revisions", {})
+    quarters = {quarter for quarter, mark in marks.items() if applied.get(str(quarter)) != mark}
+    if quarters:
+        affected = cleaned.where(F.col("period_date").isin(list(quarters)))
+        revised = apply_revisions(affected, newest.read(list(map(quarter_partition, quarters))))
+        facts = BY_ACCOMMODATION.facts(BY_ACCOMMODATION.staging.stage(revised))
+        table.replace_months(BY_ACCOMMODATION.summed(facts), quarters)
+        table.note(revisions={str(quarter): mark for quarter, mark in marks.items()})
     return quarters
 
 
+def accommodation_tables(space: Workspace, cleaned: DataFrame) -> list[Replacement]:
+    """The raw accommodation table and its mart, each with the rows that `cleaned` gives it."""
+    mart = BY_ACCOMMODATION
+    return [
+        (space.raw_table(ACCOMMODATIONS), cleaned.drop("year")),
+        (mart.table(space), mart.summed(mart.facts(mart.staging.stage(cleaned)))),
+    ]
+
+
+def reload_accommodations(space: Workspace, cleaned: DataFrame) -> None:
+    """Replace the raw accommodation table and its mart, each wholly or not at all."""
+    for_each(space.spark, accommodation_tables(space, cleaned), lambda to: to[0].replace(to[1]))
+
+
+def accommodation_months(space: Workspace) -> DataFrame:
+    """The rows and values that a reader finds in each month of those two tables, by their names."""
+    raw, mart = space.raw_table(ACCOMMODATIONS), BY_ACCOMMODATION.table(space)
+    values = stack(
+        tag(table.read().selectExpr("period_date", f"{value} AS value"), table_name=table.name)
+        for table, value in ((raw, "obs_value"), (mart, BY_ACCOMMODATION.total))
+    )
+    months = values.groupBy("table_name", "period_date")
+    return months.agg(F.count("*").alias("row_count"), F.sum("value").alias("value_sum"))
+
+
 def rewrite_year(stored: DataFrame, folder: str, records: DataFrame, year: int) -> DataFrame:
     """Revise one year of the cleaned `folder` that `stored` reads, and read the folder anew.
 
+    Stored rows do not say which release they came from, so `records` must hold each cell's newest.
     The year's files are its own input, so they give way only once their successors are complete.
     """
     of_year = records.where(F.expr(period_year("time_period_code")) == year)
@@ -71,21 +111,34 @@ def rewrite_year(stored: DataFrame, folder: str, records: DataFrame, year: int)
 def incremental_mart_refresh(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Store the accommodation mart, then apply the releases to just the quarters they revise."""
+    """Apply new releases to just the quarters they revise. A missing mart is built first."""
     space = Workspace.at(spark, root)
-    initial = BY_ACCOMMODATION.build(space, BY_ACCOMMODATION.read_facts(spark, data_dir))
     table = BY_ACCOMMODATION.table(space)
+    if not table.exists():
+        BY_ACCOMMODATION.build(space, BY_ACCOMMODATION.read_facts(spark, data_dir))
     cleaned = read_cleaned(spark, data_dir, ACCOMMODATIONS)
     refresh_revised_quarters(table, cleaned, read_releases(spark, data_dir))
-    return table.read().select(*initial.columns)
+    return table.read().select(*BY_ACCOMMODATION.group_columns, BY_ACCOMMODATION.total)
 
 
 @job
 def backfill_year(
     spark: SparkSession, data_dir: str, root: str | None = None, year: int = 2024
 ) -> DataFrame:
-    """Write the cleaned accommodation folder, revise one year of it and report on all years."""
+    """Revise one year of the cleaned accommodation folder, which is written first if missing."""
     folder = Workspace.at(spark, root).cleaned(ACCOMMODATIONS)
-    stored = write_by_year(read_cleaned(spark, data_dir, ACCOMMODATIONS), folder)
+    if storage.is_complete(spark, folder):
+        stored = read_by_year(spark, folder)
+    else:
+        stored = write_by_year(read_cleaned(spark, data_dir, ACCOMMODATIONS), folder)
     years = rewrite_year(stored, folder, read_releases(spark, data_dir), year).groupBy("year")
     return years.agg(F.count("*").alias("row_count"), F.sum("obs_value").alias("value_sum"))
+
+
+@job
+def reload_with_revisions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the accommodation table and its mart with the source as all releases revise it."""
+    space, cleaned = Workspace.at(spark, root), read_cleaned(spark, data_dir, ACCOMMODATIONS)
+    revised = with_known_size(apply_revisions(cleaned, read_releases(spark, data_dir)))
+    reload_accommodations(space, revised)
+    return accommodation_months(space)
