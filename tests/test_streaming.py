@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.made_up import VILLA, arrow_table, record, stay
+from tests.made_up import VILLA, arrow_table, record, stay, write_tables
 from tests.support import assert_same_rows, run_sql, tuples
 from tourcube.datasets import ACCOMMODATIONS
 from tourcube.jobs import all_jobs
@@ -14,6 +14,7 @@ from tourcube.plans.load import load_from_source
 from tourcube.plans.workspace import Workspace
 from tourcube.revisions.records import RELEASES, read_releases
 from tourcube.session import SMALL_TASKS
+from tourcube.sources.tables import read_cleaned
 from tourcube.statements import statement
 from tourcube.streaming.arrivals import ReleaseClosing
 from tourcube.streaming.feeds import MIN_BATCHES
@@ -80,6 +81,28 @@ def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, odd_d
     assert spark.conf.getAll == settings
 
 
+def test_a_single_file_that_has_changed_is_refused(spark, tmp_path, root):
+    records = [record(1, APRIL, stay(1))]
+    stream_clean_releases(spark, write_tables(tmp_path, accommodation_releases=records), root)
+    write_tables(tmp_path, accommodation_releases=[*records, record(2, JULY, stay(2))])
+    with pytest.raises(ValueError, match="accommodation_releases.parquet is not the table"):
+        stream_clean_releases(spark, str(tmp_path), root)
+
+
+def test_alerts_read_the_warehouse_once_for_all_batches(spark, odd_dir, root):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    cleaned = read_cleaned(spark, odd_dir, ACCOMMODATIONS)
+    stream = RevisionAlerts(spark, root, cleaned.mapInArrow(counted, cleaned.schema))
+    stream.consume(odd_dir, RELEASES)
+    assert rows_read.value == cleaned.count()
+
+
 def test_deliveries_are_of_similar_size_under_default_settings(spark, large_dir, root, monkeypatch):
     plain = spark.newSession()
     for key in SMALL_TASKS:
