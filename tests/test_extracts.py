@@ -1,13 +1,23 @@
 """Landing and parsing extracts. All files, the damaged ones too, are made up for the tests."""
 
+import datetime
+import hashlib
+import time
 from pathlib import Path
 
 import pytest
 
 from tests.made_up import copy
-from tests.support import tuples
+from tests.support import data_files, tuples
+from tourcube.extracts.archive import Archive, archive_raw_deliveries
+from tourcube.extracts.deliveries import refresh_from_deliveries
 from tourcube.extracts.landing import ingest_with_fallback, landed_extract
-from tourcube.extracts.parsing import clean_source_files, quarantine_malformed_lines
+from tourcube.extracts.parsing import (
+    clean_source_files,
+    normalize_source_headers,
+    quarantine_malformed_lines,
+)
+from tourcube.plans.workspace import Workspace
 
 DATASET = "tourist_accommodations"
 
@@ -66,3 +76,61 @@ def test_faulty_lines_are_set_aside_with_their_first_fault(spark, input_dir, roo
         (6, "open_quote", 2, 2, '1,"2,3'),
         (7, "too_few_fields", 2, 1, "1"),
     ]
+
+
+def test_a_file_that_is_one_line_of_megabytes_takes_seconds(spark, input_dir):
+    wide = ",".join(["OBS_VALUE", '"TIME_PERIOD_CODE"', *(f"F{n}" for n in range(200_000))])
+    data_dir = input_dir(source_files=[copy(1, f"{wide}\n5,2019"), copy(2, f"{wide},f7", "b.csv")])
+    started = time.monotonic()
+    colliding = normalize_source_headers(spark, data_dir).where("collides")
+    assert tuples(colliding, "file_id", "raw_name") == [(2, "F7"), (2, "f7")]
+    assert tuples(clean_source_files(spark, data_dir), "file_id", "obs_value") == [(1, 5)]
+    assert time.monotonic() - started < 120
+
+
+def test_deliveries_pass_over_error_pages_and_count_each_cell_once(spark, input_dir, root):
+    header = "TERRITORIO_CODE,TIME_PERIOD_CODE,OBS_VALUE\n"
+    copies = [
+        copy(1, "<html>Sorry</html>", day=9),
+        copy(2, f"{header}A,2019-Q1,100\nB,2019-Q1,200\n,2019,300\nC,2019-Q1,4", origin="backup"),
+        copy(3, f"{header}A,2019-Q1,1\nA,2019-Q1,..\nB,2019-Q1,\n,2019,3\nC,2019-Q1,4,5", "b.csv"),
+        copy(4, f"{header}A,2019-Q1,7", "c.csv", status=404),
+    ]
+    report = refresh_from_deliveries(spark, input_dir(source_files=copies), root)
+    assert tuples(report.drop("dataset", "period_date")) == [
+        (None, 1, 1, 3),
+        ("A", 2, 1, 1),
+        ("B", 0, 1, None),
+        ("C", 1, 0, 4),
+    ]
+
+    def listed(folder: str, column: str) -> list[tuple]:
+        return tuples(spark.read.parquet(f"{root}/deliveries/{folder}"), column)
+
+    assert listed("rejected", "file_id") == [(1,), (4,)]
+    assert listed("missing", "file_name") == [("c.csv",)]
+    assert listed("quarantine", "line_text") == [("C,2019-Q1,4,5",)]
+
+
+def test_the_archive_keeps_bytes_for_exactly_ninety_days(spark, input_dir, root):
+    text, expiry = '﻿é,"b\r\n1', datetime.datetime(2025, 4, 1)
+    first = input_dir(source_files=[copy(1, text), copy(2, "", status=500, day=2), copy(3, None)])
+    archive = Archive(Workspace(spark, root), expiry)
+    archive_raw_deliveries(spark, first, root, expiry - datetime.timedelta(seconds=1))
+    assert [archive.content(DATASET, "a.csv", n) for n in (1, 2)] == [text.encode(), b""]
+
+    untouched = data_files(f"{root}/lake/raw/deliveries/fetched_on=2025-01-02")
+    later = input_dir(source_files=[copy(1, text), copy(4, text, day=3)])
+    digests = [hashlib.sha256(content).hexdigest() for content in (text.encode(), b"")]
+    for _ in range(2):
+        manifest = archive_raw_deliveries(spark, later, root, expiry)
+        assert tuples(manifest, "file_id", "sha256", "is_retained") == [
+            (1, digests[0], False),
+            (2, digests[1], True),
+            (4, digests[0], True),
+        ]
+    assert untouched == data_files(f"{root}/lake/raw/deliveries/fetched_on=2025-01-02") != {}
+    with pytest.raises(FileNotFoundError, match="Copy 1"):
+        archive.content(DATASET, "a.csv", 1)
+    with pytest.raises(ValueError, match="copy 4 .* not as delivered"):
+        archive_raw_deliveries(spark, input_dir(source_files=[copy(4, "other")]), root, expiry)
