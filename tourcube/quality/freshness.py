@@ -1,33 +1,64 @@
 """Whether every territory is still reporting."""
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tourcube.functions.arithmetic import quarter_number
 from tourcube.jobs import job
 from tourcube.operators.cells import cell_rows
-from tourcube.operators.cleaning import IS_QUARTERLY, IS_READABLE
+from tourcube.operators.cleaning import IS_READABLE
 from tourcube.scratch import cut_lineage
 from tourcube.sources.tables import stack_datasets
 
+# A quarter that comes longer than this after all earlier figures of a dataset begins a new era.
+ERA_BREAK_QUARTERS = 40
+
 
-def reporting_spans(cells: DataFrame) -> DataFrame:
-    """Per dataset and territory: its first and last quarter with a figure.
+def reporting_spans(cells: DataFrame, as_of: datetime.date | None = None) -> DataFrame:
+    """Per dataset and territory: its first and last quarter with a figure, up to `as_of`.
 
-    `quarters_behind` counts from the last one to the latest that any territory has in the dataset.
+    `quarters_behind` counts from the last one to `as_of`. By default that is the last quarter of
+    the era in which the dataset has most figures, so a mistyped century makes nobody look late.
+    `later_quarters` counts the quarters beyond it. A territory without a figure has null dates.
     """
-    spans = cut_lineage(
-        cells.where(f"{IS_READABLE} AND {IS_QUARTERLY} AND territory_code IS NOT NULL")
-        .groupBy("dataset", "territory_code")
-        .agg(F.min("period_date").alias("first_date"), F.max("period_date").alias("last_date"))
+    date = f"if({IS_READABLE}, period_date, NULL) AS date"
+    named = cells.where("territory_code IS NOT NULL")
+    reported = cut_lineage(named.selectExpr("dataset", "territory_code", date).distinct())
+    if as_of is None:
+        # One row for each registered dataset.
+        dated = reported.join(F.broadcast(_ends_of_main_eras(reported)), "dataset", "left")
+    else:
+        dated = reported.withColumn("as_of", F.lit(as_of))
+    due = F.when(F.col("date") <= F.col("as_of"), F.col("date"))
+    behind = quarter_number("as_of") - quarter_number(F.max(due))
+    return dated.groupBy("dataset", "territory_code", "as_of").agg(
+        F.min(due).alias("first_date"),
+        F.max(due).alias("last_date"),
+        behind.cast("bigint").alias("quarters_behind"),
+        F.count_if(F.col("date") > F.col("as_of")).alias("later_quarters"),
+    )
+
+
+def _ends_of_main_eras(reported: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("dataset").orderBy("date")
+    pause = quarter_number("date") - quarter_number(F.lag("date").over(in_order))
+    eras = (
+        reported.where("date IS NOT NULL")
+        .groupBy("dataset", "date")
+        .count()
+        .withColumn("begins_era", pause > ERA_BREAK_QUARTERS)
+        .withColumn("era", F.count_if("begins_era").over(in_order))
+        .groupBy("dataset", "era")
+        .agg(F.sum("count").alias("figures"), F.max("date").alias("end"))
     )
-    # One row for each registered dataset.
-    latest = F.broadcast(spans.groupBy("dataset").agg(F.max("last_date").alias("latest")))
-    behind = (quarter_number("latest") - quarter_number("last_date")).cast("bigint")
-    return spans.join(latest, "dataset").select(*spans.columns, behind.alias("quarters_behind"))
+    return eras.groupBy("dataset").agg(F.expr("max_by(end, (figures, -era))").alias("as_of"))
 
 
 @job
-def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_freshness(
+    spark: SparkSession, data_dir: str, as_of: datetime.date | None = None
+) -> DataFrame:
     """How far each territory lags in each dataset. One that stopped looks like a fall in a sum."""
-    return reporting_spans(stack_datasets(spark, data_dir, cell_rows))
+    return reporting_spans(stack_datasets(spark, data_dir, cell_rows), as_of)
