@@ -104,7 +104,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, leaks: Leaks = Leaks()) -> Dat
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, leaks: Leaks = Leaks()) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_leaks` finds nothing."""
-    return frames.without(docs, find_leaks(docs, items, leaks))
+    key = frames.free_name(docs, "key")
+    found = find_leaks(docs, items, leaks).select(F.struct("doc_id", "text_hash").alias(key))
+    return docs.join(found, frames.row_key() == F.col(key), "left_anti")
 
 
 def _parsed(items: DataFrame, leaks: Leaks) -> DataFrame:

@@ -52,13 +52,6 @@ def free_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of `docs` whose id and text are not those of a `doc_id, text_hash` in `rejected`."""
-    key = free_name(docs, "rejected")
-    keys = stored(rejected.select(F.struct("doc_id", "text_hash").alias(key)))
-    return docs.join(keys, row_key() == F.col(key), "left_anti")
-
-
 def text_slices(
     batches: Iterable[pa.RecordBatch], size: int, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
@@ -101,6 +94,11 @@ def map_texts(
     return map_batches(rows, run, schema)
 
 
+def costly_udf(function: Callable[..., pa.Array], data_type: str) -> Callable[..., Column]:
+    """An Arrow UDF, marked so that Spark does not evaluate it again for a filter on its result."""
+    return F.arrow_udf(function, data_type).asNondeterministic()
+
+
 def columns_of(rows: Sequence[Sequence], schema: str) -> Columns:
     """The columns of some rows, named by a schema without nested structs."""
     names = [field.split()[0] for field in schema.split(",")]
@@ -115,6 +113,14 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
+def growing(side: DataFrame) -> DataFrame:
+    """Mark the slim side of a join with texts, if it is a share of the corpus and grows with it.
+
+    It is then never broadcast, so the plan is the same at every size, and no text is sorted.
+    """
+    return side.hint("shuffle_hash")
+
+
 def released_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the `with` block, Spark frees a query's shuffle files as soon as the query ends."""
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +43,7 @@ class QualityRules:
 
 
 def rate_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Each row's `doc_id`, `text_hash`, counts, `base_failed`, `distance` and `kept`.
+    """Each row's `doc_id`, counts, `base_failed`, `distance` and `kept`.
 
     The counts are those of `text_counts`. A row fails the base rules with too few words or too many
     in repeats, and then has no Mahalanobis `distance`. The models are fitted to all other rows.
@@ -52,35 +53,57 @@ def rate_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataF
     repeated or has no id. A distance equal to the limit is kept. An empty table gives no rows,
     and other columns are ignored.
     """
-    texts = docs.select(
-        frames.doc_id(), frames.text_hash(), frames.whole_text(), _groups().alias("groups")
-    )
-    fields = ["doc_id long, text_hash long, groups array<long>", *(f"{n} long" for n in COUNTS)]
-    counted = frames.map_texts(texts, lambda batch: text_counts(batch["text"]), ", ".join(fields))
+    with frames.working_tables(docs.sparkSession) as store:
+        rows = store(_measured(docs, frames.doc_id(), rules))
+        rated = _rated(rows, store(_models(rows, rules, store)), rules)
+        return frames.stored(rated.select("doc_id", *COUNTS, "base_failed", "distance", "kept"))
+
+
+def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows of `docs` that `rate_quality` keeps, with all their columns.
+
+    The texts are measured a second time, which costs less than shuffling them to their verdicts.
+    """
+    with frames.working_tables(docs.sparkSession) as store:
+        rows = store(_measured(docs, frames.doc_id(), rules))
+        models = frames.stored(_models(rows, rules, store))
+    rows = _measured(docs, F.struct("*").alias("doc"), rules)
+    return _rated(rows, models, rules).where("kept").select("doc.*")
+
+
+def _measured(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
+    """The `carried` column with each row's `groups`, counts, `base_failed` and `vector`."""
+
+    def count(texts: pa.Array) -> pa.Array:
+        slices = frames.text_slices([pa.record_batch({"text": texts})], frames.SLICE_BYTES)
+        counts = [pa.record_batch(text_counts(part["text"])) for part in slices]
+        return pa.concat_arrays([part.to_struct_array() for part in counts])
+
+    counts = frames.costly_udf(count, ", ".join(f"{name} long" for name in COUNTS))
+    rows = docs.select(carried, _groups().alias("groups"), counts(frames.whole_text()).alias("n"))
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (words < rules.min_words) | (100 * repeats > rules.max_repeat_pct * words)
     vector = F.when(~base_failed, F.array(*map(F.expr, STATISTICS)))
+    rows = rows.select("*", "n.*").drop("n")
+    return rows.withColumns({"base_failed": base_failed, "vector": vector})
 
-    with frames.working_tables(docs.sparkSession) as store:
-        rows = store(counted.withColumn("vector", vector))
-        vectors = rows.where(~base_failed).select(F.explode("groups").alias("group"), "vector")
-        judges = store(_judging_groups(rows, vectors, rules.min_group))
-        vectors = store(vectors.join(judges, "group", "left_semi"))
-        models = fit_mcd(vectors, list(STATISTICS.values()), rules.support, store)
-
-        weight = words / (words + rules.steady_words)
-        distance = F.when(~base_failed, F.sqrt(squared_distance(len(STATISTICS)) * weight))
-        limit = chi_square_quantile(1 - rules.false_alarms, len(STATISTICS)) ** 0.5
-        verdicts = base_failed.alias("base_failed"), distance.alias("distance")
-        rated = rows.join(store(judges.join(models, "group")), "groups", "left")
-        rated = rated.select("doc_id", "text_hash", *COUNTS, *verdicts)
-        kept = ~F.col("base_failed") & (F.col("distance") <= limit)
-        return frames.stored(rated.withColumn("kept", kept))
 
+def _models(rows: DataFrame, rules: QualityRules, store: frames.Store) -> DataFrame:
+    """The model that judges the rows with each list of `groups`."""
+    vectors = rows.where("NOT base_failed").select(F.explode("groups").alias("group"), "vector")
+    judges = store(_judging_groups(rows, vectors, rules.min_group))
+    vectors = store(vectors.join(judges, "group", "left_semi"))
+    return judges.join(fit_mcd(vectors, list(STATISTICS.values()), rules.support, store), "group")
 
-def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows of `docs` that `rate_quality` keeps, with all their columns."""
-    return frames.without(docs, rate_quality(docs, rules).where("NOT kept"))
+
+def _rated(rows: DataFrame, models: DataFrame, rules: QualityRules) -> DataFrame:
+    weight = F.try_divide("n_words", F.col("n_words") + rules.steady_words)
+    limit = chi_square_quantile(1 - rules.false_alarms, len(STATISTICS)) ** 0.5
+    return (
+        rows.join(models, "groups", "left")
+        .withColumn("distance", F.sqrt(squared_distance(len(STATISTICS)) * weight))
+        .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit))
+    )
 
 
 def _groups() -> Column:

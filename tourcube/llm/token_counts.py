@@ -65,7 +65,7 @@ def count_tokens(
         counts = distinct.where("n_tokens IS NOT NULL").drop("doc_id")
         counts = counts.withColumn("cached", F.lit(True))
         if not misses.isEmpty():
-            missed = texts.join(misses.hint("shuffle_hash"), copy == F.col("missed"), "left_semi")
+            missed = texts.join(frames.growing(misses), copy == F.col("missed"), "left_semi")
             fresh = store(_encode(missed, counter, model).distinct())
             fresh.write.mode("append").parquet(folder)
             counts = counts.unionByName(fresh.withColumn("cached", F.lit(False)))
