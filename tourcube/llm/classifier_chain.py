@@ -6,9 +6,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# A feature is used if a likelihood-ratio test ties it to the label with p below 0.001.
+# A feature is used if it is this many times as common in positive rows as in the others, and a
+# likelihood-ratio test confirms the difference with p below 0.001.
+_TELLING_RATIO = 4
 _SIGNIFICANT = 10.83
-_MOST_STEPS = 1000
+_TOLERANCE = 1e-7
 
 
 @dataclass(frozen=True)
@@ -88,12 +90,13 @@ def _fit_link(
     return Link(features, _minimise(loss_and_gradient, len(features) + earlier.shape[1] + 1))
 
 
-def _telling_features(matrix: SparseRows, *classes: np.ndarray) -> np.ndarray:
+def _telling_features(matrix: SparseRows, positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
+    classes = positive, negative
     present = np.array(
         [np.bincount(matrix.columns[rows[matrix.rows]], None, matrix.shape[1]) for rows in classes]
     )
-    seen = np.flatnonzero(present.any(axis=0))
     sizes = np.array([[rows.sum()] for rows in classes])
+    seen = np.flatnonzero(present[0] * sizes[1] > _TELLING_RATIO * present[1] * sizes[0])
     evidence = np.zeros(len(seen))
     for observed in (present[:, seen], sizes - present[:, seen]):
         expected = observed.sum(axis=0) * sizes / max(sizes.sum(), 1)
@@ -115,15 +118,14 @@ def _minimise(function: Callable[[np.ndarray], tuple[float, np.ndarray]], size:
     point = np.zeros(size)
     value, gradient = function(point)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=10)
-    for _ in range(_MOST_STEPS):
+    while True:
         step = -_inverse_curvature_times(gradient, history)
-        if -(gradient @ step) <= 1e-9 * (1 + value):
+        if -(gradient @ step) <= _TOLERANCE * (1 + value):
             return point
         while (trial := function(point + step))[0] > value + 1e-4 * gradient @ step:
             step /= 2
         history.append((step, trial[1] - gradient))
         point, (value, gradient) = point + step, trial
-    raise RuntimeError(f"No convergence in {_MOST_STEPS} steps; raise the penalty")
 
 
 def _inverse_curvature_times(vector: np.ndarray, history: deque) -> np.ndarray:

@@ -1,5 +1,6 @@
-"""Toxicity categories from a classifier chain on hashed word frequencies."""
+"""Toxicity categories from a classifier chain on hashed features of the words."""
 
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,14 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourcube.llm import frames
-from tourcube.llm.arrays import as_lists, owners_of
+from tourcube.llm.arrays import as_lists, hash_columns, owners_of
 from tourcube.llm.classifier_chain import Link, SparseRows, fit_chain, predict_chain
-from tourcube.llm.words import plain_words
+from tourcube.llm.words import hash_spans, is_any_of, plain_words, utf8_of
 
 _EXAMPLES = (
     "doc_id long, text_hash long, labels array<double>, columns array<int>, values array<float>"
 )
 _FEATURE_BITS = 20
+_STEM_BYTES = 6
 # Added to a text's length, so that a single word of a very short text does not decide on it.
 _PADDING_WORDS = 30
 
@@ -42,7 +44,7 @@ def train_toxicity_model(
     """Fit a chain that predicts the `categories`, columns of `labels` beside `doc_id`, in order.
 
     It is fitted on the `max_examples` labelled documents whose ids have the smallest hashes, and
-    only their word frequencies are collected. Equal texts share a fold. `penalty` is that of the
+    only their features are collected. Equal texts share a fold. `penalty` is that of the
     squared weights.
 
     A label is positive if it is true or above 0 in any row for the id, and a null one leaves the
@@ -78,7 +80,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     """
 
     def predict(batch: pa.RecordBatch) -> frames.Columns:
-        return {"scores": list(predict_chain(model.links, word_frequencies(batch["text"])))}
+        return {"scores": list(predict_chain(model.links, text_features(batch["text"])))}
 
     texts = docs.select(frames.doc_id(), frames.whole_text())
     columns = []
@@ -89,18 +91,40 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     return scored.select("doc_id", *columns)
 
 
-def word_frequencies(texts: pa.Array) -> SparseRows:
-    """For each text and hashed word, the root of the word's uses per hundred words."""
+def text_features(texts: pa.Array) -> SparseRows:
+    """Each text's hashed words, word stems and habits of punctuation and capitals.
+
+    A word or stem has the root of its uses per hundred words as its value. A habit, which is a kind
+    of character and its uses per word to the nearest power of 2, has the value 1.
+    """
     words, width = plain_words(texts), 1 << _FEATURE_BITS
-    cells = words.owners << _FEATURE_BITS | (words.hashes % width).astype(np.int64)
-    cells, uses = np.unique(cells, return_counts=True)
-    rows, columns = cells >> _FEATURE_BITS, (cells % width).astype(np.int32)
-    values = np.sqrt(100 * uses / (words.counts[rows] + _PADDING_WORDS), dtype=np.float32)
+    lengths = words.counts + _PADDING_WORDS
+    long = words.ends - words.starts > _STEM_BYTES
+    stems = hash_spans(words.spelling, words.starts[long], words.starts[long] + _STEM_BYTES)
+    owners, habits = _habits(texts, lengths)
+
+    hashes = np.concatenate([words.hashes, ~stems, habits])
+    rows = np.concatenate([words.owners, words.owners[long], owners])
+    cells = rows << _FEATURE_BITS | (hashes % width).astype(np.int64)
+    distinct, uses = np.unique(cells, return_counts=True)
+    rows, columns = distinct >> _FEATURE_BITS, (distinct % width).astype(np.int32)
+    values = np.sqrt(100 * uses / lengths[rows], dtype=np.float32)
+    values[np.searchsorted(distinct, cells[len(cells) - len(habits) :])] = 1
     return SparseRows(rows, columns, values, (len(texts), width))
 
 
+def _habits(texts: pa.Array, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = utf8_of(texts)
+    places = np.flatnonzero(is_any_of(data, string.punctuation + string.ascii_uppercase))
+    kinds = np.where(is_any_of(data[places], string.ascii_uppercase), ord("A"), data[places])
+    owners = np.searchsorted(offsets, places, "right") - 1
+    cells, uses = np.unique(owners << 8 | kinds, return_counts=True)
+    levels = np.log2(uses / lengths[cells >> 8]).round().astype(np.int64)
+    return cells >> 8, hash_columns([cells & 0xFF, levels])
+
+
 def _as_examples(batch: pa.RecordBatch) -> frames.Columns:
-    matrix = word_frequencies(batch["text"])
+    matrix = text_features(batch["text"])
     ends = np.searchsorted(matrix.rows, np.arange(len(batch) + 1))
     return {"columns": as_lists(matrix.columns, ends), "values": as_lists(matrix.values, ends)}
 
