@@ -48,7 +48,7 @@ class _Search:
 
     def best_centres(self) -> Centres:
         """Lloyd's passes for all starts. A segment that runs empty is drawn anew."""
-        moving = self._filled({start: [] for start in range(STARTS)}, self._segments)
+        moving = self._filled({start: [] for start in range(STARTS)})
         # With fewer different points than segments, every point has become a centre.
         if len(moving[0]) < self._segments:
             return moving[0]
@@ -68,7 +68,7 @@ class _Search:
             if not means:
                 return min(settled)[2]
             previous = {at: moving[at] for at in means if len(means[at]) == self._segments}
-            moving = self._filled(means, self._segments)
+            moving = self._filled(means)
         raise RuntimeError(f"The segments have not settled after {MAX_PASSES} passes")
 
     def distances(self, point: Column, centres: Column) -> Column:
@@ -79,18 +79,18 @@ class _Search:
 
         return F.array(*(squared(F.get(centres, segment)) for segment in range(self._segments)))
 
-    def _filled(self, starts: dict[int, Centres], segments: int) -> dict[int, Centres]:
+    def _filled(self, starts: dict[int, Centres]) -> dict[int, Centres]:
         """Draw missing centres, each row's chance being its squared distance to the others."""
-        short = {start: centres for start, centres in starts.items() if len(centres) < segments}
-        while short:
+        grown = starts
+        while short := {at: grown[at] for at in grown if len(grown[at]) < self._segments}:
             luck = F.xxhash64("key", "start", F.lit(next(self._draws))) / 2.0**64 + 0.5
             weighted = self._with(short, {}).withColumn("gap", F.array_min(self._now))
             # The least of exponential waits, each divided by its row's weight, is a weighted draw.
             wait = F.try_divide(-F.log(luck), F.coalesce("gap", F.lit(1.0)))
-            drawn = weighted.groupBy("start").agg(F.min_by("point", wait)).collect()
-            for start, point in drawn:
-                starts[start] += [point] if point else []
-            short = {at: starts[at] for at, point in drawn if point and len(starts[at]) < segments}
+            winner = (F.min_by(F.col("point")[axis], "wait") for axis in range(self._size))
+            drawn = weighted.withColumn("wait", wait).groupBy("start").agg(*winner).dropna()
+            grown = {start: [*starts[start], point] for start, *point in drawn.collect()}
+            starts |= grown
         return starts
 
     def _summarize(self, starts: Mapping[int, Centres], before: Mapping[int, Centres]) -> list[Row]:

@@ -152,6 +152,9 @@ class Table:
             return None, None
         facts = [row[:2] for row in self._spark.sql(f"DESC EXTENDED {self.full_name}").collect()]
         details = dict(facts)
+        if details["Type"] != "EXTERNAL":
+            # Dropping such a table from the catalog would take its files with it.
+            raise FileExistsError(f"The name {self.full_name} belongs to a managed table or view")
         if details.get("Partition Provider") == "Catalog":
             return None, None
         columns = list(takewhile(lambda fact: fact[1], facts))
