@@ -59,7 +59,7 @@ class HashTable:
             "starts": offsets_of(np.bincount(bucket, minlength=buckets)).astype(np.uint32),
             "keys": keys[order],
             "codes": codes[order].astype(np.min_scalar_type(len(distinct))),
-            "rows": distinct.ravel(),
+            "rows": distinct.ravel().astype(np.min_scalar_type(distinct.max(initial=0))),
         }
         content = pa.record_batch({name: as_lists(a, [0, len(a)]) for name, a in arrays.items()})
 

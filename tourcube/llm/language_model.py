@@ -225,7 +225,7 @@ def _summaries(spark: SparkSession, model: LanguageModel) -> tuple[tuple[int, ..
             for order in range(1, model.order + 1):
                 if shard < model.ngrams(order).shards:
                     arrays = model.ngrams(order).read(shard)
-                    counts = arrays["rows"][:: model.width(order)][arrays["codes"]]
+                    counts = arrays["rows"][:: model.width(order)][arrays["codes"]].astype(np.int64)
                     rare = np.bincount(np.minimum(counts, 5), minlength=5)[1:5]
                     sums = [counts.sum(), np.count_nonzero(counts), *rare]
                     yield {"order": [order], "sums": [sums]}

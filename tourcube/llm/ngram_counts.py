@@ -38,10 +38,18 @@ def summed(tally: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def to_blocks(tally: np.ndarray, width: int, shards: int) -> frames.Columns:
-    """Sum a tally and cut it by shard. Each byte plane of each row is compressed by itself."""
+    """Sum a tally and cut it by shard.
+
+    A block is sorted by its first row, of which only the differences are sent. Each byte plane of
+    each row is compressed by itself.
+    """
     hashes, tally = summed(tally, width)
     shard = shards_of(hashes, shards)
     offsets = run_offsets(shard)
+    tally = tally.take(np.argsort(shard.astype(np.uint64) << 40 | tally[0] % (1 << 40)), axis=1)
+    firsts = tally[0, offsets[:-1]]
+    tally[0, 1:] = np.diff(tally[0])
+    tally[0, offsets[:-1]] = firsts
     compress = zstandard.ZstdCompressor(level=1).compress
     rows = [_byte_planes(row) for row in tally]
     planes = [
@@ -92,4 +100,6 @@ def _unpacked(block: dict, height: int) -> np.ndarray:
     for row, planes in enumerate(block["planes"]):
         for byte, plane in enumerate(planes):
             data[row, :, byte] = np.frombuffer(zstandard.decompress(plane), np.uint8)
-    return data.view("<u8")[:, :, 0]
+    tally = data.view("<u8")[:, :, 0]
+    np.cumsum(tally[0], out=tally[0])
+    return tally
