@@ -150,8 +150,9 @@ def _shingles(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFram
         return {"shingles": [hashes[start:end].tobytes() for start, end in spans]}
 
     wanted = nodes.select("node", F.struct("first.doc_id", "first.text_hash").alias("key"))
-    texts = docs.select(frames.row_key().alias("key"), frames.whole_text()).join(wanted, "key")
-    shingles = frames.map_texts(texts.drop("key"), shingle, "node long, shingles binary")
+    texts = docs.select(frames.row_key().alias("key"), frames.whole_text())
+    texts = texts.join(frames.growing(wanted), "key").drop("key")
+    shingles = frames.map_texts(texts, shingle, "node long, shingles binary")
     return shingles.dropDuplicates(["node"])
 
 
@@ -160,8 +161,8 @@ def _pairs_with_leaders(members: DataFrame, likeness: Likeness, store: frames.St
     pairs = members.join(store(members.groupBy("key").agg(leader)), "key")
     sizes = F.col("size"), F.col("leader.size")
     pairs = pairs.where(likeness.covers(F.least(*sizes), F.greatest(*sizes)))
-    ends = F.col("node"), F.col("leader.node")
-    pairs = pairs.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"))
+    # The leader is joined last, when its pairs weigh enough for Spark to split them if many.
+    pairs = pairs.selectExpr("node AS one", "leader.node AS other")
     return store(pairs.where("one != other").distinct())
 
 
@@ -222,7 +223,7 @@ def _verified(pairs: DataFrame, shingles: DataFrame, likeness: Likeness) -> Data
         )
         return {end: batch[end].take(hopeful[edits != NO_ALIGNMENT]) for end in ("one", "other")}
 
-    pairs = pairs.join(shingles.toDF("one", "first"), "one")
+    pairs = frames.growing(pairs).join(shingles.toDF("one", "first"), "one")
     pairs = pairs.join(shingles.toDF("other", "second"), "other")
     return frames.map_texts(pairs, align, "one long, other long", 4 * frames.SLICE_BYTES, "first")
 
