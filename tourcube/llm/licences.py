@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from tourcube.llm import frames
 from tourcube.llm.licence_texts import known_wordings
 
-# Spellings that mean the same in a licence, each with the one that stands for it.
+# Spellings that mean the same in a licence, each with the one that stands for it. AGPL is spelled
+# out because, without spaces, it could not be told from "a GPL".
 EQUIVALENT_SPELLINGS = {
+    "&": "and",
     "acknowledgement": "acknowledgment",
+    "agpl": "affero gpl",
     "authoris": "authoriz",
     "favour": "favor",
     "https": "http",
@@ -80,10 +83,9 @@ def canonical_lines(text: Column) -> Column:
     """The letters and digits that matter to a licence, in lower case and still in their lines."""
     text = F.regexp_replace(F.lower(text), r"\r\n?", "\n")
     text = F.regexp_replace(text, rf"(?md)^{_MARGIN}(?:{_COPYRIGHT_LINE}|{_LIST_MARK})", "")
-    text = F.regexp_replace(F.replace(text, F.lit("&"), F.lit("and")), r"[^\p{L}\p{N}\n]+", "")
     for spelling, standard in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(standard))
-    return text
+    return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", "")
 
 
 def _digest(lines: Column) -> Column:
