@@ -11,7 +11,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_
 from tests.support import tuples
 from tourcube.llm.arrays import mix
 from tourcube.llm.hash_tables import HashTable, MappedTable, shards_of
-from tourcube.llm.language_model import LanguageModel, score_texts, train_language_model
+from tourcube.llm.language_model import load_language_model, score_texts, train_language_model
 
 START, END = " start", " end"
 
@@ -86,7 +86,7 @@ def test_the_textbook_is_a_distribution():
 def test_a_stored_model_with_repeated_rows_prefers_the_order_it_has_seen(spark, root):
     rows = [(1, "the cat sat on the mat")] * 3 + [(None, "the dog sat on the rug")]
     model = train_language_model(documents(spark, rows), folder=root)
-    assert LanguageModel.load(spark, root) == model and model.tokens == 28
+    assert load_language_model(spark, root) == model and model.tokens == 28
     assert score_texts(documents(spark, rows), model).count() == 4
     new = documents(spark, ["the cat sat on the rug", "rug the on sat cat the"])
     (_, fluent), (_, shuffled) = tuples(score_texts(new, model), "doc_id", "perplexity")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tourcube.llm import frames
 from tourcube.llm.arrays import covered, offsets_of
+from tourcube.llm.batches import Columns, columns_of, text_slices
 from tourcube.llm.wand import BlockMaxIndex
 from tourcube.llm.words import Words, plain_words, window_hashes
 
@@ -110,7 +111,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, leaks: Leaks = Leaks())
 
 
 def _parsed(items: DataFrame, leaks: Leaks) -> DataFrame:
-    def parse(batch: pa.RecordBatch) -> frames.Columns:
+    def parse(batch: pa.RecordBatch) -> Columns:
         words = plain_words(batch["text"])
         each = [words.of(item) for item in range(len(batch))]
         return {
@@ -138,15 +139,15 @@ def _postings(items: DataFrame, count: int, mean_words: float, leaks: Leaks) ->
 
 
 def _scan(texts: DataFrame, tables: Broadcast, stride: int, leaks: Leaks) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         test_set = _TestSet(*tables.value, stride, leaks)
-        for batch in frames.text_slices(batches, frames.SLICE_BYTES):
+        for batch in text_slices(batches):
             best = test_set.leaks_in(plain_words(batch["text"]))
             rows = [
                 (batch["doc_id"][text].as_py(), batch["text_hash"][text].as_py(), item, *verdict)
                 for (text, item), verdict in best.items()
             ]
-            yield frames.columns_of(rows, _LEAKS)
+            yield columns_of(rows, _LEAKS)
 
     return frames.map_batches(texts, run, _LEAKS)
 

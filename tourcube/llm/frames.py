@@ -1,27 +1,22 @@
 """How the operators read documents, run NumPy on them and keep intermediate tables."""
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from itertools import count, pairwise
+from itertools import count
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tourcube import storage
-from tourcube.llm.arrays import run_offsets
+from tourcube.llm.batches import SLICE_BYTES, Columns, text_slices
 from tourcube.scratch import output_root, shared_folder
 from tourcube.session import default_settings
 
 Store = Callable[[DataFrame], DataFrame]
-Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
-
-SLICE_BYTES = 1 << 20
 
 
 def doc_id() -> Column:
@@ -52,16 +47,6 @@ def free_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def text_slices(
-    batches: Iterable[pa.RecordBatch], size: int, column: str = "text"
-) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into slices with at most `size` bytes in `column`, plus one row."""
-    for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy() + 1, dtype=np.int64)
-        for start, end in pairwise(run_offsets(ends // size)):
-            yield batch.slice(start, end - start)
-
-
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -99,12 +84,6 @@ def costly_udf(function: Callable[..., pa.Array], data_type: str) -> Callable[..
     return F.arrow_udf(function, data_type).asNondeterministic()
 
 
-def columns_of(rows: Sequence[Sequence], schema: str) -> Columns:
-    """The columns of some rows, named by a schema without nested structs."""
-    names = [field.split()[0] for field in schema.split(",")]
-    return {name: [row[place] for row in rows] for place, name in enumerate(names)}
-
-
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A small table of constants that executors read without starting Python."""
     names = StructType.fromDDL(schema).names

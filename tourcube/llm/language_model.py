@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tourcube import storage
 from tourcube.llm import frames
 from tourcube.llm.arrays import hash_columns, offsets_of, owners_of
+from tourcube.llm.batches import SLICE_BYTES, Columns, text_slices
 from tourcube.llm.hash_tables import HashTable, MappedTable, is_mounted
 from tourcube.llm.ngram_counts import BLOCKS, reduce_shards, to_blocks
 from tourcube.llm.words import spaced_words
@@ -35,7 +36,7 @@ _START_ID, _FIRST_WORD_ID = 1, 2
 _CONTEXT_COLUMNS = 4
 # For counts of 1, 2 and more, where the corpus is too small or too odd to estimate a discount.
 _USUAL_DISCOUNTS = (0.5, 1.0, 1.5)
-_SLICE_BYTES = 3 * frames.SLICE_BYTES
+_SLICE_BYTES = 3 * SLICE_BYTES
 _SCORES = (
     "doc_id long, n_tokens long, n_known long, base_score double, score double, perplexity double"
 )
@@ -57,14 +58,6 @@ class LanguageModel:
     vocabulary_size: int = 0
     summaries: tuple[tuple[int, ...], ...] = ()
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
-        """The model that was last trained into `folder`."""
-        saved = storage.Journal(spark, f"{folder}/models").latest()
-        if saved is None:
-            raise FileNotFoundError(f"No language model in {folder}")
-        return cls(**saved | {"summaries": tuple(map(tuple, saved["summaries"]))})
-
     @property
     def vocabulary(self) -> HashTable:
         return HashTable(self.folder, self.mounted, "vocabulary", self.ngrams(1).shards, exact=True)
@@ -123,6 +116,14 @@ def train_language_model(
     return model
 
 
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that was last trained into `folder`; FileNotFoundError if there is none."""
+    saved = storage.Journal(spark, f"{folder}/models").latest()
+    if saved is None:
+        raise FileNotFoundError(f"No language model in {folder}")
+    return LanguageModel(**saved | {"summaries": tuple(map(tuple, saved["summaries"]))})
+
+
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each row's `doc_id`, `n_tokens`, `n_known`, `base_score`, `score` and `perplexity`.
 
@@ -136,10 +137,10 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     for table in (model.vocabulary, *map(model.ngrams, orders)):
         table.publish(docs.sparkSession)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         vocabulary = MappedTable(model.vocabulary, 2)
         tables = [MappedTable(model.ngrams(order), model.width(order)) for order in orders]
-        for batch in frames.text_slices(batches, _SLICE_BYTES):
+        for batch in text_slices(batches, _SLICE_BYTES):
             hashes, lengths = _tokens(batch["text"])
             ids, counts = vocabulary.lookup(hash_columns([hashes])).T
             starts = offsets_of(lengths)[:-1]
@@ -176,11 +177,11 @@ def _count_words(texts: DataFrame, model: LanguageModel) -> tuple[int, int]:
     """Store the vocabulary, and return the number of tokens and of different ones."""
     table = model.vocabulary
 
-    def count(batch: pa.RecordBatch) -> frames.Columns:
+    def count(batch: pa.RecordBatch) -> Columns:
         hashes, counts = np.unique(_tokens(batch["text"])[0], return_counts=True)
         return to_blocks(np.array([hashes, counts.astype(np.uint64)]), 1, table.shards)
 
-    def finish(shard: int, hashes: np.ndarray, tally: np.ndarray) -> Iterator[frames.Columns]:
+    def finish(shard: int, hashes: np.ndarray, tally: np.ndarray) -> Iterator[Columns]:
         # Frequent words get small ids, which makes the blocks of n-grams compress well.
         counts = tally[1].astype(np.int64)
         order = np.argsort(-counts, kind="stable")
@@ -195,9 +196,9 @@ def _count_words(texts: DataFrame, model: LanguageModel) -> tuple[int, int]:
 
 def _longest_ngrams(
     model: LanguageModel, batches: Iterator[pa.RecordBatch]
-) -> Iterator[frames.Columns]:
+) -> Iterator[Columns]:
     vocabulary = MappedTable(model.vocabulary, 2)
-    for batch in frames.text_slices(batches, _SLICE_BYTES):
+    for batch in text_slices(batches, _SLICE_BYTES):
         hashes, lengths = _tokens(batch["text"])
         ngrams = _ngrams(vocabulary.lookup(hash_columns([hashes]))[:, 0], lengths, model.order)
         tally = np.vstack([ngrams, np.ones_like(ngrams[0])])
@@ -206,7 +207,7 @@ def _longest_ngrams(
 
 def _store_order(
     model: LanguageModel, order: int, shard: int, hashes: np.ndarray, tally: np.ndarray
-) -> Iterator[frames.Columns]:
+) -> Iterator[Columns]:
     """Store a shard, and pass on what its n-grams add to their endings and their contexts."""
     model.ngrams(order).write(shard, hashes, tally[order:])
     if order == 1:
@@ -220,7 +221,7 @@ def _store_order(
 
 
 def _summaries(spark: SparkSession, model: LanguageModel) -> tuple[tuple[int, ...], ...]:
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
             for order in range(1, model.order + 1):
                 if shard < model.ngrams(order).shards:

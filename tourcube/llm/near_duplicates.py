@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tourcube.llm import frames
 from tourcube.llm.alignment import NO_ALIGNMENT, banded_edits, unmatched_symbols
 from tourcube.llm.arrays import as_lists, hash_columns, occurrence_numbers, offsets_of
+from tourcube.llm.batches import SLICE_BYTES, Columns
 from tourcube.llm.components import connected_components, with_root
 from tourcube.llm.order_minhash import sketch_keys
 from tourcube.llm.words import plain_words, window_hashes
@@ -112,7 +113,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 
 def _sketched(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    def sketch(batch: pa.RecordBatch) -> frames.Columns:
+    def sketch(batch: pa.RecordBatch) -> Columns:
         words = plain_words(batch["text"])
         sizes = np.maximum(words.counts - likeness.shingle_words + 1, 0)
         keys = sketch_keys(words, likeness.shingle_words, likeness.samples, likeness.sketches)
@@ -130,7 +131,7 @@ def _sketched(docs: DataFrame, likeness: Likeness) -> DataFrame:
     texts = docs.select(frames.doc_id(), frames.text_hash(), frames.whole_text())
     schema = "doc_id long, text_hash long, digest binary, size long, keys array<long>"
     # Small slices stay in the processor's cache through all the hash orders.
-    return frames.map_texts(texts, sketch, schema, frames.SLICE_BYTES // 2)
+    return frames.map_texts(texts, sketch, schema, SLICE_BYTES // 2)
 
 
 def _bucket_members(rows: DataFrame, nodes: DataFrame, store: frames.Store) -> DataFrame:
@@ -143,7 +144,7 @@ def _bucket_members(rows: DataFrame, nodes: DataFrame, store: frames.Store) -> D
 
 
 def _shingles(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    def shingle(batch: pa.RecordBatch) -> frames.Columns:
+    def shingle(batch: pa.RecordBatch) -> Columns:
         words = plain_words(batch["text"])
         hashes = window_hashes(words.hashes, likeness.shingle_words)
         spans = zip(words.offsets, words.offsets[1:] - likeness.shingle_words + 1)
@@ -183,7 +184,7 @@ def _pairs_by_rare_shingles(nodes: DataFrame, likeness: Likeness, store: frames.
     early that all the shingles to be matched are still `ahead`, in both texts.
     """
 
-    def label(batch: pa.RecordBatch) -> frames.Columns:
+    def label(batch: pa.RecordBatch) -> Columns:
         texts = [hash_columns([s, occurrence_numbers(s)]) for s in _arrays(batch["shingles"])]
         sizes = [len(text) for text in texts]
         labelled = as_lists(np.concatenate(texts).view(np.int64), offsets_of(sizes))
@@ -213,7 +214,7 @@ def _pairs_by_rare_shingles(nodes: DataFrame, likeness: Likeness, store: frames.
 
 
 def _verified(pairs: DataFrame, shingles: DataFrame, likeness: Likeness) -> DataFrame:
-    def align(batch: pa.RecordBatch) -> frames.Columns:
+    def align(batch: pa.RecordBatch) -> Columns:
         firsts, seconds = _arrays(batch["first"]), _arrays(batch["second"])
         longer = np.maximum([len(s) for s in firsts], [len(s) for s in seconds])
         limits = longer - np.ceil(longer * likeness.threshold - _ROUNDING).astype(np.int64)
@@ -225,7 +226,7 @@ def _verified(pairs: DataFrame, shingles: DataFrame, likeness: Likeness) -> Data
 
     pairs = frames.growing(pairs).join(shingles.toDF("one", "first"), "one")
     pairs = pairs.join(shingles.toDF("other", "second"), "other")
-    return frames.map_texts(pairs, align, "one long, other long", 4 * frames.SLICE_BYTES, "first")
+    return frames.map_texts(pairs, align, "one long, other long", 4 * SLICE_BYTES, "first")
 
 
 def _arrays(shingles: pa.Array) -> list[np.ndarray]:

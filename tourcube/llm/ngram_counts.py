@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tourcube.llm import frames
 from tourcube.llm.arrays import hash_columns, run_offsets
+from tourcube.llm.batches import Columns
 from tourcube.llm.hash_tables import shards_of
 
 BLOCKS = "shard int, size int, planes array<array<binary>>"
@@ -37,7 +38,7 @@ def summed(tally: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[starts], sums
 
 
-def to_blocks(tally: np.ndarray, width: int, shards: int) -> frames.Columns:
+def to_blocks(tally: np.ndarray, width: int, shards: int) -> Columns:
     """Sum a tally and cut it by shard.
 
     A block is sorted by its first row, of which only the differences are sent. Each byte plane of
@@ -63,7 +64,7 @@ def reduce_shards(
     blocks: DataFrame,
     shards: int,
     shape: tuple[int, int],
-    finish: Callable[[int, np.ndarray, np.ndarray], Iterable[frames.Columns]],
+    finish: Callable[[int, np.ndarray, np.ndarray], Iterable[Columns]],
     schema: str,
 ) -> DataFrame:
     """Call `finish` with the number, hashes and summed tally of every shard, even an empty one.
@@ -72,7 +73,7 @@ def reduce_shards(
     """
     width, height = shape[0], sum(shape)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         rows = (block for batch in batches for block in batch.to_pylist())
         for shard, own in groupby(rows, itemgetter("shard")):
             parts, waiting = [], 0

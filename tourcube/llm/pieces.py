@@ -14,6 +14,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tourcube.llm import frames
 from tourcube.llm.arrays import as_lists, offsets_of, ranges, run_offsets
+from tourcube.llm.batches import SLICE_BYTES, Columns
 from tourcube.llm.piece_merges import FIRST_PIECE, GONE, Merges
 from tourcube.llm.words import distinct_chunks, utf8_of
 
@@ -33,7 +34,7 @@ def encode_texts(docs: DataFrame, model_file: str, check_every: int = 32) -> Dat
     """
     vocabulary = Vocabulary(Path(model_file).read_bytes())
 
-    def encode(batch: pa.RecordBatch) -> frames.Columns:
+    def encode(batch: pa.RecordBatch) -> Columns:
         ids = vocabulary.encode(batch["text"])
         decoded = vocabulary.decode(ids)
         for row in range(0, len(batch), check_every):
@@ -43,7 +44,7 @@ def encode_texts(docs: DataFrame, model_file: str, check_every: int = 32) -> Dat
 
     texts = docs.select(frames.doc_id(), frames.whole_text())
     schema = "doc_id long, ids array<int>, decoded string"
-    return frames.map_texts(texts, encode, schema, 2 * frames.SLICE_BYTES)
+    return frames.map_texts(texts, encode, schema, 2 * SLICE_BYTES)
 
 
 def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -54,10 +55,10 @@ def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
     """
     vocabulary = Vocabulary(Path(model_file).read_bytes())
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             ends = batch["ids"].offsets.to_numpy()[1:]
-            for start, end in pairwise(run_offsets(ends // frames.SLICE_BYTES)):
+            for start, end in pairwise(run_offsets(ends // SLICE_BYTES)):
                 rows = batch.slice(start, end - start)
                 yield {"doc_id": rows["doc_id"], "text": vocabulary.decode(rows["ids"])}
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourcube.llm import frames
+from tourcube.llm.batches import text_slices
 from tourcube.llm.robust_covariance import chi_square_quantile, fit_mcd, squared_distance
 from tourcube.llm.text_statistics import COUNTS, text_counts
 
@@ -75,7 +76,7 @@ def _measured(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFram
     """The `carried` column with each row's `groups`, counts, `base_failed` and `vector`."""
 
     def count(texts: pa.Array) -> pa.Array:
-        slices = frames.text_slices([pa.record_batch({"text": texts})], frames.SLICE_BYTES)
+        slices = text_slices([pa.record_batch({"text": texts})])
         counts = [pa.record_batch(text_counts(part["text"])) for part in slices]
         return pa.concat_arrays([part.to_struct_array() for part in counts])
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourcube.llm import frames
+from tourcube.llm.batches import Columns, columns_of
 from tourcube.operators.medians import NORMAL_SCALE
 
 _MODEL = "group long, start int, centre array<double>, whitener array<double>, log_det double"
@@ -101,7 +102,7 @@ def _starts(vectors: DataFrame, floors: Sequence[float]) -> DataFrame:
 
 def _refit(
     floors: np.ndarray, support: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[frames.Columns]:
+) -> Iterator[Columns]:
     size = len(floors)
     # The inner rows of a normal distribution vary less than all of them, by this factor.
     consistency = support / _chi_square_share(chi_square_quantile(support, size), size + 2)
@@ -121,4 +122,4 @@ def _refit(
             fitted = centre, np.linalg.inv(factor).ravel(), log_det
             settled = log_det > model["log_det"] - _TOLERANCE
             models.append((model["group"], model["start"], *fitted, settled))
-        yield frames.columns_of(models, f"{_MODEL}, settled boolean")
+        yield columns_of(models, f"{_MODEL}, settled boolean")

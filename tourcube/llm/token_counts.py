@@ -16,6 +16,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from tourcube import storage
 from tourcube.llm import frames
 from tourcube.llm.arrays import offsets_of, run_offsets
+from tourcube.llm.batches import SLICE_BYTES, Columns, text_slices
 from tourcube.llm.words import distinct_chunks, utf8_of
 from tourcube.scratch import output_root
 
@@ -145,9 +146,9 @@ def _counter_for(tokenizer_file: str) -> type:
 def _encode(texts: DataFrame, counter: type, model: bytes) -> DataFrame:
     shared_model = texts.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         tokenizer = None
-        for batch in frames.text_slices(batches, 4 * frames.SLICE_BYTES):
+        for batch in text_slices(batches, 4 * SLICE_BYTES):
             tokenizer = tokenizer or counter(shared_model.value)
             yield {"digest": batch["digest"], "n_tokens": tokenizer.count(batch["text"])}
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tourcube.llm import frames
 from tourcube.llm.arrays import as_lists, hash_columns, owners_of
+from tourcube.llm.batches import Columns
 from tourcube.llm.classifier_chain import Link, SparseRows, fit_chain, predict_chain
 from tourcube.llm.words import hash_spans, is_any_of, plain_words, utf8_of
 
@@ -79,7 +80,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     is read whole, an empty table gives no rows, and other columns are ignored.
     """
 
-    def predict(batch: pa.RecordBatch) -> frames.Columns:
+    def predict(batch: pa.RecordBatch) -> Columns:
         return {"scores": list(predict_chain(model.links, text_features(batch["text"])))}
 
     texts = docs.select(frames.doc_id(), frames.whole_text())
@@ -123,7 +124,7 @@ def _habits(texts: pa.Array, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return cells >> 8, hash_columns([cells & 0xFF, levels])
 
 
-def _as_examples(batch: pa.RecordBatch) -> frames.Columns:
+def _as_examples(batch: pa.RecordBatch) -> Columns:
     matrix = text_features(batch["text"])
     ends = np.searchsorted(matrix.rows, np.arange(len(batch) + 1))
     return {"columns": as_lists(matrix.columns, ends), "values": as_lists(matrix.values, ends)}
