@@ -12,6 +12,12 @@ from tests.odd_tables import write_odd_tables
 from tourcube.session import session_builder
 
 
+def given_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {size}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{size}"
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = (
@@ -31,13 +37,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables, at the smallest size that has enough series to rate an estimate by."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """The sample tables with ten times as many territories."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -41,6 +41,7 @@ def lose_shuffle_output(spark) -> None:
         "stratified_cell_sample",
         "territory_ancestry",
         "tourist_intensity",
+        "withheld_cell_audit",
     ],
 )
 def test_a_job_of_several_passes_needs_nothing_that_executors_hold(spark, sample_dir, name):
@@ -51,11 +52,11 @@ def test_a_job_of_several_passes_needs_nothing_that_executors_hold(spark, sample
     assert before and tuples(result) == before
 
 
-def test_executors_need_not_have_the_package(odd_dir, tmp_path):
-    names = ["balance_cells_to_totals", "similar_territories", "withheld_cell_audit"]
+def test_executors_need_not_have_the_package(sample_dir, tmp_path):
+    names = ["quarterly_full_refresh", "similar_territories", "secondary_cell_suppression"]
     names.append("stream_clean_releases")
     finished = subprocess.run(
-        [sys.executable, "-c", SCRIPT, Path(__file__).parents[1], odd_dir, *names],
+        [sys.executable, "-c", SCRIPT, Path(__file__).parents[1], sample_dir, *names],
         cwd=tmp_path,
         capture_output=True,
         text=True,

@@ -52,7 +52,7 @@ def estimated_spending(stays: DataFrame, by_income: DataFrame, territories: Data
 
 @job
 def estimate_territory_spending(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What tourists spend each year in every territory, also where no spending is surveyed."""
+    """What tourists spend each year in every territory, also where no spending is reported."""
     return estimated_spending(
         BY_ACCOMMODATION.read(spark, data_dir),
         BY_INCOME.read(spark, data_dir),

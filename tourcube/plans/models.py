@@ -47,6 +47,10 @@ def build_report_tables(space: Workspace) -> None:
 
 def model_report(space: Workspace) -> DataFrame:
     """One row per view and mart, with the rows and tourists found under its name."""
+    for model in STAGING_MODELS:
+        space.raw_table(model.dataset).attach()
+    for mart in DASHBOARD_MARTS:
+        mart.table(space).attach()
 
     def describe(layer: str, name: str, kind: str, value: str) -> DataFrame:
         namespace = space.namespace(layer)
