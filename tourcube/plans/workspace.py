@@ -20,8 +20,8 @@ class Workspace:
     """The folders under `root` and the namespaces that one installation writes to.
 
     The lake's raw and processed zones can each be put somewhere else, such as a bucket of its own.
-    Workspaces with the same namespaces each read their own tables, but a name in a shared catalog
-    stands for the one that was used last.
+    Workspaces that share a catalog and its namespaces can take turns, each reading its own tables.
+    To run at the same time they need different namespaces.
     """
 
     spark: SparkSession
