@@ -27,12 +27,14 @@ def vocabulary() -> Vocabulary:
 @settings(database=None, deadline=None, max_examples=200)
 @given(st.lists(st.text() | st.text("aeinst \n=-") | st.text("aeht", min_size=60), min_size=1))
 def test_any_text_gets_the_ids_of_the_library(vocabulary, texts):
-    assert vocabulary.encode(pa.array(texts)).to_pylist() == LIBRARY.encode(texts)
+    ids, disputed = vocabulary.encode(pa.array(texts))
+    assert ids.to_pylist() == LIBRARY.encode(texts) and not disputed.any()
 
 
 def test_equal_scores_merge_from_the_left_at_every_length(vocabulary):
     texts = [mark * length + "x" for mark in "a -" for length in range(1, 140)]
-    assert vocabulary.encode(pa.array(texts)).to_pylist() == LIBRARY.encode(texts)
+    ids, disputed = vocabulary.encode(pa.array(texts))
+    assert ids.to_pylist() == LIBRARY.encode(texts) and not disputed.any()
 
 
 @settings(database=None, deadline=None, max_examples=300)
@@ -73,6 +75,16 @@ def test_a_difference_from_the_library_stops_the_job(spark, monkeypatch):
         encode_texts(documents(spark, ["unmerged"]), MODEL).collect()
 
 
+def test_a_wrong_merge_is_noticed_in_a_text_that_is_not_checked_whole(spark, monkeypatch):
+    def lacking_one(pieces):
+        return Merges({text: piece for text, piece in pieces.items() if text != "▁house"})
+
+    monkeypatch.setattr("tourcube.llm.pieces.Merges", lacking_one)
+    docs = documents(spark, ["a tree", "", "a garden", "a house", "a wall"], partitions=1)
+    with pytest.raises(PythonException, match="encodes document 3 otherwise"):
+        encode_texts(docs.sortWithinPartitions("doc_id"), MODEL).collect()
+
+
 def test_empty_table_and_no_shuffle(spark, sample_dir):
     assert encode_texts(documents(spark, []), MODEL).isEmpty()
     assert "Exchange" not in plan_of(queries.piece_digests(spark, sample_dir))

@@ -19,6 +19,8 @@ from tourcube.llm.piece_merges import FIRST_PIECE, GONE, Merges
 from tourcube.llm.words import distinct_chunks, utf8_of
 
 _SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
+# A character that is in no piece. A word that follows it is encoded as it is within a text.
+_LEAD = "\U0010fffd"
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -26,8 +28,10 @@ def encode_texts(docs: DataFrame, model_file: str, check_every: int = 32) -> Dat
     """Each row's `doc_id`, the `ids` of its text and the text `decoded` from them.
 
     `model_file`, on the submitting machine, is a merge-type model with byte fallback. There are no
-    begin or end ids and no sampling. In each Arrow batch, the first text and every `check_every`th
-    after it also go through the sentencepiece library, and any difference stops the job.
+    begin or end ids and no sampling. In each Arrow batch, the sentencepiece library checks the
+    merges of every distinct word, and so every id that is returned. It also encodes and decodes
+    the first text and every `check_every`th after it whole, which checks the cutting into words.
+    Any difference stops the job.
 
     Every row gets one result, also if it is repeated or has no id. A null or empty text has no
     ids, a long one is encoded whole, an empty table gives no rows, and other columns are ignored.
@@ -35,11 +39,13 @@ def encode_texts(docs: DataFrame, model_file: str, check_every: int = 32) -> Dat
     vocabulary = Vocabulary(Path(model_file).read_bytes())
 
     def encode(batch: pa.RecordBatch) -> Columns:
-        ids = vocabulary.encode(batch["text"])
+        ids, disputed = vocabulary.encode(batch["text"])
         decoded = vocabulary.decode(ids)
         for row in range(0, len(batch), check_every):
-            if not vocabulary.agrees(batch["text"][row], ids[row], decoded[row]):
-                raise ValueError(f"sentencepiece encodes document {batch['doc_id'][row]} otherwise")
+            disputed[row] |= not vocabulary.agrees(batch["text"][row], ids[row], decoded[row])
+        if disputed.any():
+            doc_id = batch["doc_id"][disputed.argmax()]
+            raise ValueError(f"sentencepiece encodes document {doc_id} otherwise")
         return {"ids": ids, "decoded": decoded}
 
     texts = docs.select(frames.doc_id(), frames.whole_text())
@@ -97,14 +103,19 @@ class Vocabulary:
             inner[piece] = opening[piece] = bytes([byte])
         self._surfaces = pa.array(inner + opening, pa.large_binary())
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Every distinct word of the batch is merged once."""
+    def encode(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+        """The ids of each text, and whether the library merges any of its words otherwise.
+
+        Every distinct word of the batch is merged and checked once.
+        """
         normalised = [self._library.normalize(text) for text in texts.to_pylist()]
         data, text_offsets = utf8_of(pa.array(normalised, pa.large_string()))
         words, numbers, offsets = distinct_chunks(data, text_offsets, _word_starts(data))
         ids, word_offsets = self._encode_words(words)
         lengths = np.diff(word_offsets)[numbers]
-        return as_lists(ids[ranges(word_offsets[numbers], lengths)], offsets_of(lengths)[offsets])
+        lists = as_lists(ids[ranges(word_offsets[numbers], lengths)], offsets_of(lengths)[offsets])
+        disputed = self._disputed(words, as_lists(ids, word_offsets))
+        return lists, np.diff(offsets_of(disputed[numbers])[offsets]) > 0
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -125,6 +136,16 @@ class Vocabulary:
         same_ids = np.array_equal(ids.values.to_numpy(), expected)
         return same_ids and (self._library.decode(expected) or "") == decoded.as_py()
 
+    def _disputed(self, words: pa.Array, ids: pa.ListArray) -> np.ndarray:
+        library, texts = self._library, [_LEAD + word for word in words.to_pylist()]
+        expected = pa.array(library.encode(texts, num_threads=1), ids.type)
+        expected = pc.list_slice(expected, len(library.encode(_LEAD)))
+        if expected.equals(ids):
+            return np.zeros(len(words), bool)
+        # A word that normalising would change a second time cannot be put to the library alone.
+        comparable = np.array([library.normalize(text).endswith(text) for text in texts])
+        return comparable & [own != theirs for own, theirs in zip(ids, expected)]
+
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         text = utf8_of(words)[0].tobytes().decode()
         offsets = offsets_of(pc.utf8_length(words).to_numpy())
