@@ -1,12 +1,13 @@
 """Which differences of wording a licence scan overlooks, and which it does not."""
 
 import textwrap
+from importlib.metadata import files
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import plan_of, tuples
 from tourcube.llm import queries
 from tourcube.llm.licence_texts import TEXTS, known_wordings
-from tourcube.llm.licences import scan_licences
+from tourcube.llm.licences import read_catalogue, scan_licences
 
 
 def scanned(spark, texts, known=None) -> list[tuple]:
@@ -51,6 +52,25 @@ def test_paragraphs_and_lines_of_a_long_text(spark):
     assert scanned(spark, [text]) == [(None, ["CC-BY-NC-4.0", "ISC"])]
 
 
+def test_a_long_licence_is_known_with_and_without_its_appendix(spark):
+    # PyArrow's licence file begins with the Apache licence.
+    shipped = next(file for file in files("pyarrow") if file.name == "LICENSE.txt").read_text()
+    ends = "limitations under the License.", "END OF TERMS AND CONDITIONS"
+    whole, terms = ("".join(shipped.partition(end)[:2]) for end in ends)
+    filled_in = whole.replace("[yyyy] [name of copyright owner]", "2021 Example Ltd.")
+    found = scanned(spark, [whole, terms.upper(), filled_in, whole.replace("irrevoc", "revoc")])
+    assert found == [("Apache-2.0", ["Apache-2.0"])] * 3 + [(None, [])]
+
+
+def test_a_catalogue_from_a_folder_of_texts(spark, tmp_path):
+    # The licences are made up for the test.
+    (tmp_path / "Share-1.0.txt").write_text("Copyright <year> <owner>\n\nShare it.\n\nBe kind.\n")
+    (tmp_path / "Keep-2.1").write_text("Keep it.")
+    known = read_catalogue(spark, str(tmp_path))
+    found = scanned(spark, ["share it, be kind", "KEEP IT", "Share it."], known)
+    assert [licence for licence, _ in found] == ["Share-1.0", "Keep-2.1", None]
+
+
 def test_own_catalogue_with_ties_and_nulls(spark):
     wordings = [("B", "Use it."), ("A", "USE IT"), ("A", "use it"), ("C", None), (None, "other")]
     known = spark.createDataFrame(wordings, "licence string, text string")

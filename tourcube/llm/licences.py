@@ -1,10 +1,10 @@
 """Recognising licences by the digest of their canonical wording, with Spark's functions alone."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourcube.llm import frames
-from tourcube.llm.licence_texts import known_wordings
+from tourcube.llm.licence_texts import DIGESTS, known_wordings
 
 # Spellings that mean the same in a licence, each with the one that stands for it. AGPL is spelled
 # out because, without spaces, it could not be told from "a GPL".
@@ -49,9 +49,7 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     ignored.
     """
     if known is None:
-        wordings = known_wordings()
-        built_in = frames.literal_table(docs.sparkSession, wordings, "licence string, text string")
-        digests = F.broadcast(_known_digests(built_in))
+        digests = F.broadcast(_built_in_digests(docs.sparkSession))
     else:
         digests = frames.stored(_known_digests(known).distinct())
 
@@ -79,6 +77,12 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     )
 
 
+def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Known wordings from a folder with a file `<licence>.txt` for each, such as the SPDX list."""
+    licence = F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("licence")
+    return spark.read.text(folder, wholetext=True).select(licence, F.col("value").alias("text"))
+
+
 def canonical_lines(text: Column) -> Column:
     """The letters and digits that matter to a licence, in lower case and still in their lines."""
     text = F.regexp_replace(F.lower(text), r"\r\n?", "\n")
@@ -92,6 +96,12 @@ def _digest(lines: Column) -> Column:
     return F.sha2(F.replace(lines, F.lit("\n")), 256)
 
 
+def _built_in_digests(spark: SparkSession) -> DataFrame:
+    wordings = frames.literal_table(spark, known_wordings(), "licence string, text string")
+    long_texts = frames.literal_table(spark, DIGESTS, "licence string, wording string")
+    return _known_digests(wordings).union(long_texts)
+
+
 def _known_digests(known: DataFrame) -> DataFrame:
     wording = _digest(canonical_lines(frames.whole_text())).alias("wording")
     return known.select("licence", wording).where(F.col("wording") != _digest(F.lit("")))
