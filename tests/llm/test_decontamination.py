@@ -64,6 +64,16 @@ def test_kinds_of_leak_at_any_place(spark, leaks):
     np.testing.assert_allclose(verbatim, 1)
 
 
+def test_a_part_is_found_however_long_the_rest_of_its_item_is(spark):
+    items = [("worked", prose(1, 12), prose(2, 400)), ("reading", prose(3, 400), prose(4, 12))]
+    texts = [prose(5, 90) + items[0][1], items[1][2] + prose(6, 90), items[0][2][:12]]
+    found = find_leaks(documents(spark, texts), items_of(spark, items))
+    assert tuples(found, "doc_id", "item_id", "leak") == [
+        (0, "worked", "question"),
+        (1, "reading", "answer"),
+    ]
+
+
 def test_scores_are_shares_of_the_bm25_score_of_the_item_itself(spark):
     items = [("a", "x x y".split(), ["z"]), ("b", ["y"], ["w"])]
     leaks = Leaks(term_words=1, overlap_words=1, min_words=2)

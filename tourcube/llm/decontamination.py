@@ -28,15 +28,20 @@ _LEAKS = (
     "question_overlap double, answer_overlap double"
 )
 _SHORTEST_STRIDE = 64
+# An item's entries in the index: all of it, its question and its answer.
+_PARTS = 3
 
 
 @dataclass(frozen=True)
 class Leaks:
     """How items are retrieved and verified. Words are compared without case or punctuation.
 
-    The index's terms are runs of `term_words` words, weighted by BM25 with `k1` and `b`. A passage
-    retrieves each item for which it gets `min_score` of the score that the item itself would get.
-    A word of the item overlaps if it is in a run of `overlap_words` words that the passage has
+    The index's terms are runs of `term_words` words, weighted by BM25 with `k1` and `b`. Its
+    entries are the whole items and, so that a long answer cannot hide a leaked question or the
+    reverse, each question and answer of `min_words` words by itself. A passage retrieves each
+    entry for which it gets `min_score` of the score that the entry itself would get.
+
+    A word of an item overlaps if it is in a run of `overlap_words` words that the passage has
     too. A leak needs `min_words` such words, and `min_overlap` of the question or the answer.
 
     An index, which is broadcast, holds items of about `index_words` words in all. A larger test
@@ -72,9 +77,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, leaks: Leaks = Leaks()) -> Dat
     """One row for each document and each of the `items` (`item_id, question, answer`) it holds.
 
     The columns are `doc_id`, `text_hash`, `item_id`, the kind of `leak` ("question and answer",
-    "question" or "answer"), and the best passage's `score`, `question_overlap` and
-    `answer_overlap`. Passages overlap by the length of the longest item, so that one of them holds
-    a leaked item whole.
+    "question" or "answer"), and the best passage's `score` for the whole item, `question_overlap`
+    and `answer_overlap`. Passages overlap by the length of the longest item, so that one of them
+    holds a leaked item whole.
 
     Null and empty texts hold nothing, and long ones are searched whole. A null or empty question
     or answer has an overlap of 0, and an item of fewer than `min_words` words is never found. Null
@@ -127,15 +132,24 @@ def _parsed(items: DataFrame, leaks: Leaks) -> DataFrame:
 
 
 def _postings(items: DataFrame, count: int, mean_words: float, leaks: Leaks) -> DataFrame:
-    """Each item's terms with their BM25 weights, scaled so that an item's weights add up to 1."""
-    uses = items.select("item", "n_words", F.explode("terms").alias("term"))
-    uses = uses.groupBy("item", "n_words", "term").agg(F.count("*").alias("uses"))
-    holders = uses.groupBy("term").agg(F.count("*").alias("holders"))
+    """The BM25 weights of the terms in each part of each item, scaled to add up to 1 in a part."""
+    asked, whole = F.col("question_words"), F.col("n_words")
+    spans = F.array(F.array(F.lit(0), whole), F.array(F.lit(0), asked), F.array(asked, whole))
+    start, length = F.col("span")[0], F.col("span")[1] - F.col("span")[0]
+    terms = F.slice("terms", start + 1, F.greatest(length - leaks.term_words + 1, F.lit(0)))
+    uses = (
+        items.select("*", F.posexplode(spans).alias("part", "span"))
+        .where(length >= leaks.min_words)
+        .select("item", "part", length.alias("n_words"), F.explode(terms).alias("term"))
+        .groupBy("item", "part", "n_words", "term")
+        .agg(F.count("*").alias("uses"))
+    )
+    holders = uses.where("part = 0").groupBy("term").agg(F.count("*").alias("holders"))
     rarity = F.log1p((count - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
     damping = leaks.k1 * (1 - leaks.b + leaks.b * F.col("n_words") / mean_words)
     weight = rarity * F.col("uses") * (leaks.k1 + 1) / (F.col("uses") + damping)
-    share = weight / F.sum(weight).over(Window.partitionBy("item"))
-    return uses.join(holders, "term").select("item", "term", share.alias("weight"))
+    share = weight / F.sum(weight).over(Window.partitionBy("item", "part"))
+    return uses.join(holders, "term").select("item", "part", "term", share.alias("weight"))
 
 
 def _scan(texts: DataFrame, tables: Broadcast, stride: int, leaks: Leaks) -> DataFrame:
@@ -159,20 +173,24 @@ class _TestSet:
         self._items, self._stride, self._leaks = items.sort_by("item"), stride, leaks
         numbers = np.searchsorted(self._items["item"].to_numpy(), postings["item"].to_numpy())
         terms, weights = postings["term"].to_numpy(), postings["weight"].to_numpy()
-        self._index = BlockMaxIndex(terms, numbers, weights)
+        entries = numbers * _PARTS + postings["part"].to_numpy()
+        self._index = BlockMaxIndex(terms, entries, weights)
 
     def leaks_in(self, words: Words) -> dict[tuple[int, int], tuple[str, float, float, float]]:
         """By text and item: the kind of leak, and the score and overlaps of the best passage."""
         found = []
-        for text, start, number, score in self._retrieve(words):
+        for text, start, number in self._retrieve(words):
             item = self._items.slice(number, 1).to_pylist()[0]
-            overlaps = self._overlaps(words.of(text)[start : start + 2 * self._stride], item)
+            passage = words.of(text)[start : start + 2 * self._stride]
+            overlaps = self._overlaps(passage, item)
             leaked = (overlap >= self._leaks.min_overlap for overlap in overlaps)
             if leak := " and ".join(compress(("question", "answer"), leaked)):
+                terms = window_hashes(passage, self._leaks.term_words).view(np.int64)
+                score = self._index.score(terms, number * _PARTS)
                 found.append((sum(overlaps), score, (text, item["item"]), (leak, score, *overlaps)))
         return {key: verdict for *_, key, verdict in sorted(found)}
 
-    def _retrieve(self, words: Words) -> Iterator[tuple[int, int, int, float]]:
+    def _retrieve(self, words: Words) -> Iterator[tuple[int, int, int]]:
         firsts, terms = words.kmers(self._leaks.term_words)
         lists = self._index.lists_of(terms.view(np.int64))
         firsts, lists = firsts[lists >= 0], lists[lists >= 0]
@@ -182,9 +200,9 @@ class _TestSet:
         cursors = first_passages[texts] + steps << 32 | lists
         cursors = np.unique(np.concatenate([cursors, cursors[steps > 0] - (1 << 32)]))
         hits = self._index.search(cursors >> 32, cursors & 0xFFFFFFFF, self._leaks.min_score)
-        for passage, number, score in hits:
+        for passage, number in {(passage, entry // _PARTS) for passage, entry, _ in hits}:
             text = int(np.searchsorted(first_passages, passage, "right")) - 1
-            yield text, (passage - first_passages[text]) * self._stride, number, score
+            yield text, (passage - first_passages[text]) * self._stride, number
 
     def _overlaps(self, passage: np.ndarray, item: dict) -> tuple[float, float]:
         words, width = np.frombuffer(item["words"], np.uint64), self._leaks.overlap_words

@@ -39,6 +39,13 @@ class BlockMaxIndex:
         """The number of each term's posting list, or -1."""
         return self._terms.get_indexer(terms)
 
+    def score(self, terms: np.ndarray, item: int) -> float:
+        """The sum of one item's weights for the distinct ones among `terms`."""
+        lists = self.lists_of(np.unique(terms))
+        targets = lists[lists >= 0] * self._stride + item
+        postings = np.searchsorted(self._addresses, targets)
+        return self._weights[postings] @ (self._addresses[postings] == targets)
+
     def search(
         self, queries: np.ndarray, lists: np.ndarray, threshold: float
     ) -> list[tuple[int, int, float]]:
