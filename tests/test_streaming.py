@@ -78,7 +78,7 @@ def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, odd_d
     progress = Path(root, "streams", "clean_releases", "progress", "cleaned")
     assert len(list(progress.glob("commits/[0-9]*"))) == MIN_BATCHES
     assert "RocksDB" in (progress / "offsets" / "0").read_text()
-    assert spark.conf.getAll == settings
+    assert spark.conf.getAll == settings and not spark.streams.active
 
 
 def test_a_single_file_that_has_changed_is_refused(spark, tmp_path, root):
@@ -107,7 +107,7 @@ def test_deliveries_are_of_similar_size_under_default_settings(spark, large_dir,
     plain = spark.newSession()
     for key in SMALL_TASKS:
         plain.conf.unset(key)
-    monkeypatch.setattr(CurrentTotals, "catch_up", lambda *_: None)
+    monkeypatch.setattr(CurrentTotals, "start", lambda *_, **__: [])
     CurrentTotals(plain, root).replay(read_releases(plain, large_dir))
     sizes = [len(pq.read_table(folder)) for folder in Path(root, "inbox").iterdir()]
     assert len(sizes) == MIN_BATCHES and max(sizes) < 1.2 * min(sizes)
