@@ -1,6 +1,6 @@
 """Checks of dimension codes and their labels."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourcube.datasets import TERRITORY, Dataset
@@ -49,17 +49,13 @@ def unknown_codes(counts: DataFrame, territories: DataFrame, code_lists: DataFra
 
 def ranked_labels(counts: DataFrame) -> DataFrame:
     """Each label of each code, the most frequent one preferred, with the number of `labels`."""
-    best_first = Window.partitionBy("dimension_name", "code").orderBy(F.desc("row_count"), "label")
-    every = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        counts.groupBy("dimension_name", "code", "label")
-        .agg(F.sum("row_count").alias("row_count"))
-        .select(
-            "*",
-            (F.row_number().over(best_first) == 1).alias("is_preferred"),
-            F.count("*").over(every).alias("labels"),
-        )
-    )
+    code = ["dimension_name", "code"]
+    totals = cut_lineage(counts.groupBy(*code, "label").agg(F.sum("row_count").alias("row_count")))
+    # Labels are free text, so one code may have any number: they are summed up, never gathered.
+    best = F.min(F.struct(-F.col("row_count"), "label"))["label"]
+    codes = totals.groupBy(*code).agg(best.alias("best"), F.count("*").alias("labels"))
+    is_preferred = (F.col("label") == F.col("best")).alias("is_preferred")
+    return totals.join(codes, code).select(*totals.columns, is_preferred, "labels")
 
 
 def with_preferred_labels(rows: DataFrame, mart: Mart, counts: DataFrame) -> DataFrame:
