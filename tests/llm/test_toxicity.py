@@ -3,12 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import tuples
 from tourcube.llm.classifier_chain import SparseRows, fit_chain, predict_chain
-from tourcube.llm.toxicity import score_toxicity, train_toxicity_model
+from tourcube.llm.toxicity import score_toxicity, text_features, train_toxicity_model
 
 # Abusive words that are made up for the test.
 CUES = {"insult": ["blorp", "snarf", "grumpk"], "threat": ["zapzap", "krunch"]}
@@ -20,6 +21,15 @@ def sparse(dense: np.ndarray) -> SparseRows:
     return SparseRows(rows, columns, dense[rows, columns].astype(float), dense.shape)
 
 
+def held_out_accuracy(texts: list[list[str]], toxic: np.ndarray) -> float:
+    """The share of right verdicts on the second half of the texts, having learnt the first."""
+    joined, half = pa.array(map(" ".join, texts)), len(texts) // 2
+    labels = toxic[:half, None].astype(float)
+    links, _ = fit_chain(text_features(joined[:half]), labels, np.arange(half) % 5, 0.03)
+    flagged = predict_chain(links, text_features(joined[half:]))[:, 0] > 0.5
+    return np.mean(flagged == toxic[half:])
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     draw, texts, labels = random.Random(1), [], []
@@ -47,6 +57,21 @@ def test_held_out_documents_get_their_categories(labelled, model):
     assert min(model.accuracies) >= 0.97
 
 
+def test_a_word_that_every_text_has_in_passing_tells_where_it_is_frequent():
+    toxic = np.arange(400) % 4 == 0
+    texts = [prose(seed, 200) + ["blorp"] * (8 if bad else 1) for seed, bad in enumerate(toxic)]
+    assert held_out_accuracy(texts, toxic) >= 0.98
+
+
+def test_unseen_words_are_known_by_a_short_stem():
+    draw, toxic = random.Random(2), np.arange(400) % 4 == 0
+    texts = [
+        prose(seed, 200) + [f"zapz{draw.getrandbits(32):x}" for _ in range(4 * bad)]
+        for seed, bad in enumerate(toxic)
+    ]
+    assert held_out_accuracy(texts, toxic) >= 0.98
+
+
 def test_odd_repeated_and_long_rows(spark, model):
     rows = [*enumerate([*ODD_TEXTS, prose(1, 100_000)], 10), *[(1, "BLORP! snarf")] * 2]
     rows.append((None, prose(2, 100_000) + ["krunch", "zapzap"] * 1000))

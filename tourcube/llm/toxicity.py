@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourcube.llm import frames
-from tourcube.llm.arrays import as_lists, hash_columns, owners_of
+from tourcube.llm.arrays import as_lists, hash_columns, mix, owners_of
 from tourcube.llm.batches import Columns
 from tourcube.llm.classifier_chain import Link, SparseRows, fit_chain, predict_chain
-from tourcube.llm.words import hash_spans, is_any_of, plain_words, utf8_of
+from tourcube.llm.words import Words, hash_spans, is_any_of, plain_words, utf8_of
 
 _EXAMPLES = (
     "doc_id long, text_hash long, labels array<double>, columns array<int>, values array<float>"
 )
 _FEATURE_BITS = 20
-_STEM_BYTES = 6
+_FEATURES = 1 << _FEATURE_BITS
+_STEM_BYTES = (4, 6)
 # Added to a text's length, so that a single word of a very short text does not decide on it.
 _PADDING_WORDS = 30
 
@@ -95,33 +96,47 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 def text_features(texts: pa.Array) -> SparseRows:
     """Each text's hashed words, word stems and habits of punctuation and capitals.
 
-    A word or stem has the root of its uses per hundred words as its value. A habit, which is a kind
-    of character and its uses per word to the nearest power of 2, has the value 1.
+    A word or stem has the root of its uses per hundred words as its value. If it recurs and that
+    value reaches 1, it is a second feature too, since what is harmless in passing can tell where it
+    is frequent. A habit, which is a kind of character and its uses per word to the nearest power
+    of 2, has the value 1.
     """
-    words, width = plain_words(texts), 1 << _FEATURE_BITS
+    words = plain_words(texts)
     lengths = words.counts + _PADDING_WORDS
-    long = words.ends - words.starts > _STEM_BYTES
-    stems = hash_spans(words.spelling, words.starts[long], words.starts[long] + _STEM_BYTES)
-    owners, habits = _habits(texts, lengths)
+    terms, uses = np.unique(_words_and_stems(words), return_counts=True)
+    rates = np.sqrt(100 * uses / lengths[terms >> _FEATURE_BITS], dtype=np.float32)
+    frequent = (uses > 1) & (rates >= 1)
+    refrains = _cells(terms[frequent] >> _FEATURE_BITS, mix(terms[frequent] % _FEATURES))
+    habits = _habits(texts, lengths)
 
-    hashes = np.concatenate([words.hashes, ~stems, habits])
-    rows = np.concatenate([words.owners, words.owners[long], owners])
-    cells = rows << _FEATURE_BITS | (hashes % width).astype(np.int64)
-    distinct, uses = np.unique(cells, return_counts=True)
-    rows, columns = distinct >> _FEATURE_BITS, (distinct % width).astype(np.int32)
-    values = np.sqrt(100 * uses / lengths[rows], dtype=np.float32)
-    values[np.searchsorted(distinct, cells[len(cells) - len(habits) :])] = 1
-    return SparseRows(rows, columns, values, (len(texts), width))
+    cells, firsts = np.unique(np.concatenate([terms, refrains, habits]), return_index=True)
+    values = np.concatenate([rates, rates[frequent], np.ones(len(habits), np.float32)])[firsts]
+    rows, columns = cells >> _FEATURE_BITS, (cells % _FEATURES).astype(np.int32)
+    return SparseRows(rows, columns, values, (len(texts), _FEATURES))
 
 
-def _habits(texts: pa.Array, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _cells(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Where each text's hash stands in the matrix of features, counted row by row."""
+    return owners << _FEATURE_BITS | (hashes % _FEATURES).astype(np.int64)
+
+
+def _words_and_stems(words: Words) -> np.ndarray:
+    cells = [_cells(words.owners, words.hashes)]
+    for size in _STEM_BYTES:
+        longer = np.flatnonzero(words.ends - words.starts > size)
+        stems = hash_spans(words.spelling, words.starts[longer], words.starts[longer] + size)
+        cells.append(_cells(words.owners[longer], ~stems))
+    return np.concatenate(cells)
+
+
+def _habits(texts: pa.Array, lengths: np.ndarray) -> np.ndarray:
     data, offsets = utf8_of(texts)
     places = np.flatnonzero(is_any_of(data, string.punctuation + string.ascii_uppercase))
     kinds = np.where(is_any_of(data[places], string.ascii_uppercase), ord("A"), data[places])
     owners = np.searchsorted(offsets, places, "right") - 1
-    cells, uses = np.unique(owners << 8 | kinds, return_counts=True)
-    levels = np.log2(uses / lengths[cells >> 8]).round().astype(np.int64)
-    return cells >> 8, hash_columns([cells & 0xFF, levels])
+    used, uses = np.unique(owners << 8 | kinds, return_counts=True)
+    levels = np.log2(uses / lengths[used >> 8]).round().astype(np.int64)
+    return _cells(used >> 8, hash_columns([used & 0xFF, levels]))
 
 
 def _as_examples(batch: pa.RecordBatch) -> Columns:
@@ -137,5 +152,5 @@ def _collected(examples: DataFrame) -> tuple[SparseRows, np.ndarray, np.ndarray]
         return pc.list_flatten(table[name]).to_numpy()
 
     rows = owners_of(pc.list_value_length(table["columns"]).to_numpy()).astype(np.int32)
-    matrix = SparseRows(rows, flat("columns"), flat("values"), (len(table), 1 << _FEATURE_BITS))
+    matrix = SparseRows(rows, flat("columns"), flat("values"), (len(table), _FEATURES))
     return matrix, flat("labels"), table["text_hash"].to_numpy().copy()
