@@ -63,6 +63,16 @@ def test_a_hot_key_nulls_and_repeated_rows_are_spread(spark):
     assert has_its_columns(assigned.drop("shard", "slot"), docs)
 
 
+def test_rows_with_one_key_get_the_same_slots_in_whatever_order_they_arrive(spark):
+    rows = [(7, f"text {number}", {"tag": number}) for number in range(40)]
+    schema = "doc_id long, text string, tags map<string, int>"
+    forwards, backwards = (
+        assign_shards(spark.createDataFrame(order, schema).coalesce(1), 4).drop("tags")
+        for order in (rows, rows[::-1])
+    )
+    assert tuples(forwards) == tuples(backwards)
+
+
 @pytest.mark.parametrize("count", [0, 3])
 def test_fewer_rows_than_shards(spark, count):
     assigned = assign_shards(keys(spark, count), 8)

@@ -33,8 +33,9 @@ def assign_shards(
     fewer still. Where keys are unique, the result depends on nothing but the set of keys.
 
     Null is a key like any other. Rows with equal keys, repeated rows among them, stand next to
-    each other on the ring in no fixed order, and each gets a slot of its own. An empty table gives
-    no rows. All columns are kept unread, except that `shard` and `slot` are replaced.
+    each other on the ring, and each gets a slot of its own, the same one if a lost task is run
+    again. Texts may be null, empty or of any length. An empty table gives no rows. All columns are
+    kept, except that `shard` and `slot` are replaced.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("There must be a shard and a virtual node, and slack cannot be negative")
@@ -67,7 +68,9 @@ def assign_shards(
 
     in_point = _rows_before("point", "hash", "origin")
     bundles = bundles.withColumn("in_point", in_point).join(points.drop("rows"), "point")
-    in_bundle = F.row_number().over(Window.partitionBy("hash", "origin").orderBy("hash")) - 1
+    # Were ties left to the order of arrival, a repeated task could lose one row and double another.
+    content = F.xxhash64(F.to_json("row"))
+    in_bundle = F.row_number().over(Window.partitionBy("hash", "origin").orderBy(content)) - 1
     slot = F.col("slot") + F.col("rank") - F.col("first")
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", slot)
     return (
