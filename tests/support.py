@@ -2,6 +2,10 @@
 
 import contextlib
 import io
+import json
+import tempfile
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
@@ -87,6 +91,35 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
             spark.conf.set(key, value)
 
 
+@contextlib.contextmanager
+def stage_figures(spark: SparkSession) -> Iterator[list[Counter]]:
+    """A list that gets the figures of each stage of the `with` block, from an event log."""
+    jvm, context, figures = spark._jvm, spark._jsc.sc(), []
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    conf.set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        place = "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(*place, conf)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield figures
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        stages = defaultdict(Counter)
+        for event in map(json.loads, Path(folder, "events").read_bytes().splitlines()):
+            if task := event.get("Task Metrics"):
+                stage, shuffle = stages[event["Stage ID"]], task["Shuffle Write Metrics"]
+                stage["shuffled_bytes"] += shuffle["Shuffle Bytes Written"]
+                stage["shuffled_rows"] += shuffle["Shuffle Records Written"]
+                received = task["Shuffle Read Metrics"]["Total Records Read"]
+                stage |= Counter(task_memory=task["Peak Execution Memory"], task_rows=received)
+        figures += stages.values()
+
+
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
