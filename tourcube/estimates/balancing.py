@@ -3,8 +3,16 @@
 After any number of passes a cell is its value times a factor of its country and a factor of its
 type. So only the factors are iterated: each is its target over the sum of its cells, as those are
 scaled by the factors of the other kind.
+
+No pass reaches beyond a territory and quarter, whose cells are at most its countries times its
+types. Spark merges the rows into cells and gathers each such slice once, for all passes.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +20,14 @@ from tourcube.datasets import ACCOMMODATIONS, TOTAL
 from tourcube.jobs import job
 from tourcube.operators.cells import accommodation_cell_rows
 from tourcube.operators.cleaning import IS_QUARTERLY
-from tourcube.operators.totals import exclude_totals
-from tourcube.scratch import cut_lineage
+from tourcube.scratch import materialized
+from tourcube.shipping import send_with_job
 from tourcube.sources.tables import read_table
 
 PASSES = 10
 SLICE = ("territory_code", "period_date")
 COUNTRY, TYPE = "country_code", "accommodation_type_code"
-COLUMNS = (*SLICE, COUNTRY, TYPE, "value")
+COLUMNS = (*SLICE, COUNTRY, TYPE, "tourists", "balanced")
 
 
 def balanced_cells(rows: DataFrame) -> DataFrame:
@@ -29,28 +37,41 @@ def balanced_cells(rows: DataFrame) -> DataFrame:
     positive total is not scaled.
     """
     positive = rows.where(f"{IS_QUARTERLY} AND obs_value > 0")
-    cells = positive.groupBy(*SLICE, COUNTRY, TYPE).agg(F.max("obs_value").alias("value"))
-    return _fitted(cut_lineage(cells)).withColumnRenamed("value", "tourists")
-
-
-def _fitted(cells: DataFrame) -> DataFrame:
-    def scaled(rows: DataFrame, factors: DataFrame, code: str) -> DataFrame:
-        joined = rows.join(factors, [*SLICE, code], "left")
-        return joined.selectExpr(*COLUMNS, "balanced * coalesce(factor, 1) AS balanced")
-
-    def factors_of(rows: DataFrame, code: str, other: str) -> DataFrame:
-        target = f"max(value) FILTER (WHERE {other} = '{TOTAL}')"
-        reached = f"sum(balanced) FILTER (WHERE {other} <> '{TOTAL}')"
-        lines = exclude_totals(rows, [code]).groupBy(*SLICE, code)
-        return cut_lineage(lines.agg(F.expr(f"{target} / {reached}").alias("factor")))
-
-    start = cells.withColumn("balanced", F.col("value").cast("double"))
-    by_type = start
-    for _ in range(PASSES):
-        by_country = scaled(start, factors_of(by_type, COUNTRY, TYPE), COUNTRY)
-        type_factors = factors_of(by_country, TYPE, COUNTRY)
-        by_type = scaled(start, type_factors, TYPE)
-    return exclude_totals(scaled(by_country, type_factors, TYPE), [COUNTRY, TYPE])
+    cells = positive.groupBy(*SLICE, COUNTRY, TYPE).agg(F.max("obs_value").alias("tourists"))
+    gathered = F.collect_list(F.struct(COUNTRY, TYPE, "tourists")).alias("cells")
+    slices = cells.repartition(*SLICE).groupBy(*SLICE).agg(gathered)
+    send_with_job(_fitted)
+    return materialized(slices.mapInArrow(_fitted, cells.withColumn("balanced", F.lit(0.0)).schema))
+
+
+def _fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        slices = np.repeat(np.arange(len(batch)), batch["cells"].value_lengths().to_numpy())
+        fields = countries, types, tourists = batch["cells"].flatten().flatten()
+        is_detail = pc.and_(pc.not_equal(countries, TOTAL), pc.not_equal(types, TOTAL))
+        is_detail, values = np.asarray(is_detail), tourists.to_numpy().astype(float)
+        by_country, by_type = (_lines(slices, codes, values, is_detail) for codes in fields[:2])
+        start, type_factors = values[is_detail], 1.0
+        for _ in range(PASSES):
+            scaled = start * _factors(*by_country, start * type_factors)
+            type_factors = _factors(*by_type, scaled)
+        keys = [batch[name].take(slices[is_detail]) for name in SLICE]
+        details = [field.filter(is_detail) for field in fields]
+        yield pa.record_batch([*keys, *details, pa.array(scaled * type_factors)], list(COLUMNS))
+
+
+def _lines(
+    slices: np.ndarray, codes: pa.Array, values: np.ndarray, is_detail: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each detail cell, a number for its slice and code, and their total or else zero."""
+    numbers = slices * len(codes) + codes.dictionary_encode().indices.to_numpy()
+    lines = pa.array(numbers).dictionary_encode().indices.to_numpy().astype(np.intp)
+    targets = np.bincount(lines, np.where(is_detail, 0, values))
+    return lines[is_detail], targets[lines[is_detail]]
+
+
+def _factors(lines: np.ndarray, targets: np.ndarray, scaled: np.ndarray) -> np.ndarray:
+    return np.where(targets > 0, targets / np.bincount(lines, scaled)[lines], 1.0)
 
 
 @job
