@@ -9,7 +9,11 @@ import pytest
 from tests.made_up import stay, write_tables
 from tests.support import session_settings, stage_figures
 from tourcube import task_sizes
+from tourcube.datasets import ACCOMMODATIONS
 from tourcube.jobs import all_jobs
+from tourcube.plans.workspace import Workspace
+from tourcube.revisions import reprocessing
+from tourcube.sources.tables import read_cleaned
 
 JOBS = all_jobs()
 PERIODS = [f"{year}-Q{quarter}" for year in (2023, 2024) for quarter in (1, 2, 3, 4)]
@@ -54,3 +58,10 @@ def test_task_bounds_keep_smaller_sizes_and_leave_the_session_as_it_was(spark):
 
 def test_balancing_shuffles_a_cell_twice_for_all_passes(stages_of):
     assert total(stages_of("balance_cells_to_totals"), "shuffled_rows") <= 2 * len(CELLS)
+
+
+def test_a_reload_shuffles_once_for_each_table(spark, cube_dir, root):
+    cleaned = read_cleaned(spark, cube_dir, ACCOMMODATIONS)
+    with stage_figures(spark) as stages:
+        reprocessing.reload_accommodations(Workspace.at(spark, root), cleaned)
+    assert sum(stage["shuffled_rows"] > 0 for stage in stages) == 2

@@ -72,7 +72,7 @@ def accommodation_tables(space: Workspace, cleaned: DataFrame) -> list[Replaceme
     mart = BY_ACCOMMODATION
     return [
         (space.raw_table(ACCOMMODATIONS), cleaned.drop("year")),
-        (mart.table(space), mart.summed(mart.facts(mart.staging.stage(cleaned)))),
+        (mart.table(space), mart.facts(mart.staging.stage(cleaned))),
     ]
 
 
