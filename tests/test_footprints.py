@@ -7,13 +7,13 @@ from collections.abc import Callable
 import pytest
 
 from tests.made_up import stay, write_tables
-from tests.support import session_settings, stage_figures
+from tests.support import assert_same_rows, session_settings, stage_figures
 from tourcube import task_sizes
 from tourcube.datasets import ACCOMMODATIONS
 from tourcube.jobs import all_jobs
 from tourcube.plans.workspace import Workspace
 from tourcube.revisions import reprocessing
-from tourcube.sources.tables import read_cleaned
+from tourcube.sources.tables import read_cleaned, read_table
 
 JOBS = all_jobs()
 PERIODS = [f"{year}-Q{quarter}" for year in (2023, 2024) for quarter in (1, 2, 3, 4)]
@@ -65,3 +65,14 @@ def test_a_reload_shuffles_once_for_each_table(spark, cube_dir, root):
     with stage_figures(spark) as stages:
         reprocessing.reload_accommodations(Workspace.at(spark, root), cleaned)
     assert sum(stage["shuffled_rows"] > 0 for stage in stages) == 2
+
+
+def test_revising_one_period_shuffles_no_rows_of_the_others(spark, cube_dir):
+    raw = read_table(spark, cube_dir, ACCOMMODATIONS.name)
+    records = raw.where("time_period_code = '2024-Q4' AND territorio_code = 'T1'")
+    records = records.selectExpr("*", "1L AS record_id", "localtimestamp() AS published_at")
+    cleaned = read_cleaned(spark, cube_dir, ACCOMMODATIONS)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with stage_figures(spark) as stages:
+            assert_same_rows(reprocessing.apply_revisions(cleaned, records), cleaned)
+    assert total(stages, "shuffled_rows") < len(CELLS) / 4

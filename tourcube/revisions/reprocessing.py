@@ -26,15 +26,23 @@ from tourcube.sources.tables import read_cleaned
 
 Replacement = tuple[MonthlyTable, DataFrame]
 
+# Period codes are hashed to this many numbers, which bounds the list of the released ones.
+_PERIOD_HASHES = 4096
+
 
 def apply_revisions(cleaned: DataFrame, records: DataFrame) -> DataFrame:
     """Cleaned rows in which each released cell is stated by its newest record alone.
 
-    That record takes the place of all rows of the cell; if it has no value, the cell is gone.
+    That record takes the place of all rows of the cell; if it has no value, the cell is gone. Rows
+    of periods for which nothing was released pass without a shuffle.
     """
     released = tidy_table(records.where(HAS_CELL))
     newest = clean_rows(newest_per_key(released, SOURCE_CELL, RECENCY))
-    untouched = cleaned.join(released.select(*SOURCE_CELL).distinct(), [*SOURCE_CELL], "left_anti")
+    period = F.pmod(F.hash("time_period_code"), F.lit(_PERIOD_HASHES))
+    may_change = period.isin(released.agg(F.collect_set(period)).first()[0])
+    cells = released.select(*SOURCE_CELL).distinct()
+    untouched = cleaned.where(may_change).join(cells, [*SOURCE_CELL], "left_anti")
+    untouched = untouched.unionByName(cleaned.where(~may_change))
     return untouched.unionByName(newest, allowMissingColumns=True).to(cleaned.schema)
 
 
