@@ -1,8 +1,10 @@
 """How much the jobs shuffle and store, and how much of it one task has to hold."""
 
 import itertools
+import time
 from collections import Counter
 from collections.abc import Callable
+from pathlib import Path
 
 import pytest
 
@@ -76,3 +78,17 @@ def test_revising_one_period_shuffles_no_rows_of_the_others(spark, cube_dir):
         with stage_figures(spark) as stages:
             assert_same_rows(reprocessing.apply_revisions(cleaned, records), cleaned)
     assert total(stages, "shuffled_rows") < len(CELLS) / 4
+
+
+def test_a_loaded_table_leaves_no_shuffle_files_behind(spark, cube_dir, root):
+    disks = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {path for disk in disks for path in Path(disk).glob("*/shuffle_*.data")}
+
+    before, cleaned = shuffle_files(), read_cleaned(spark, cube_dir, ACCOMMODATIONS)
+    Workspace.at(spark, root).raw_table(ACCOMMODATIONS).replace(cleaned)
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
