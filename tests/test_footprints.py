@@ -48,6 +48,10 @@ def total(stages: list[Counter], figure: str) -> int:
     return sum(stage[figure] for stage in stages)
 
 
+def most(stages: list[Counter], figure: str) -> int:
+    return max(stage[figure] for stage in stages)
+
+
 def test_task_bounds_keep_smaller_sizes_and_leave_the_session_as_it_was(spark):
     files, shuffles = task_sizes.MOST_TASK_BYTES
     with session_settings(spark, {files: "1g", shuffles: "64k"}):
@@ -92,3 +96,7 @@ def test_a_loaded_table_leaves_no_shuffle_files_behind(spark, cube_dir, root):
     while shuffle_files() - before and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not shuffle_files() - before
+
+
+def test_the_transform_writes_its_years_without_sorting(stages_of, odd_dir):
+    assert most(stages_of("clean_revenue", odd_dir), "task_memory") == 0
