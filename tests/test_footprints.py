@@ -100,3 +100,7 @@ def test_a_loaded_table_leaves_no_shuffle_files_behind(spark, cube_dir, root):
 
 def test_the_transform_writes_its_years_without_sorting(stages_of, odd_dir):
     assert most(stages_of("clean_revenue", odd_dir), "task_memory") == 0
+
+
+def test_a_folder_is_written_and_scanned_without_holding_rows(stages_of, odd_dir):
+    assert most(stages_of("scan_parquet_partitioned", odd_dir), "task_memory") == 0
