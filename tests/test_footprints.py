@@ -3,7 +3,7 @@
 import itertools
 import time
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -44,6 +44,17 @@ def stages_of(spark, cube_dir) -> Callable[..., list[Counter]]:
     return run
 
 
+@pytest.fixture
+def tiny_tasks(spark, monkeypatch) -> Iterator[None]:
+    """Bounds on tasks that the cube exceeds, in a session that would give it to a single task."""
+    _, shuffles = task_sizes.MOST_TASK_BYTES
+    monkeypatch.setitem(task_sizes.MOST_TASK_BYTES, shuffles, 1000)
+    monkeypatch.setattr(task_sizes, "FILE_BYTES_PER_PARTITION", 1000)
+    least_size = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1", least_size: "1"}):
+        yield
+
+
 def total(stages: list[Counter], figure: str) -> int:
     return sum(stage[figure] for stage in stages)
 
@@ -104,3 +115,7 @@ def test_the_transform_writes_its_years_without_sorting(stages_of, odd_dir):
 
 def test_a_folder_is_written_and_scanned_without_holding_rows(stages_of, odd_dir):
     assert most(stages_of("scan_parquet_partitioned", odd_dir), "task_memory") == 0
+
+
+def test_a_larger_mart_is_built_by_more_tasks(stages_of, tiny_tasks):
+    assert most(stages_of("mart_tourists_by_accommodation"), "task_rows") < len(CELLS) / 3
