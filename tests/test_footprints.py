@@ -119,3 +119,7 @@ def test_a_folder_is_written_and_scanned_without_holding_rows(stages_of, odd_dir
 
 def test_a_larger_mart_is_built_by_more_tasks(stages_of, tiny_tasks):
     assert most(stages_of("mart_tourists_by_accommodation"), "task_rows") < len(CELLS) / 3
+
+
+def test_a_larger_cube_is_protected_by_more_tasks(stages_of, tiny_tasks):
+    assert most(stages_of("secondary_cell_suppression"), "task_rows") < len(CELLS) / 3
