@@ -10,11 +10,12 @@ import pytest
 
 from tests.made_up import stay, write_tables
 from tests.support import assert_same_rows, session_settings, stage_figures
-from tourcube import task_sizes
+from tourcube import storage, task_sizes
 from tourcube.datasets import ACCOMMODATIONS
 from tourcube.jobs import all_jobs
 from tourcube.plans.workspace import Workspace
 from tourcube.revisions import reprocessing
+from tourcube.scratch import shared_folder
 from tourcube.sources.tables import read_cleaned, read_table
 
 JOBS = all_jobs()
@@ -123,3 +124,11 @@ def test_a_larger_mart_is_built_by_more_tasks(stages_of, tiny_tasks):
 
 def test_a_larger_cube_is_protected_by_more_tasks(stages_of, tiny_tasks):
     assert most(stages_of("secondary_cell_suppression"), "task_rows") < len(CELLS) / 3
+
+
+def test_the_audit_stores_a_few_bytes_for_each_cell(spark, cube_dir):
+    shared = Path(storage.absolute(spark, shared_folder(spark)).removeprefix("file:"))
+    before = set(shared.rglob("part-*"))
+    audit = JOBS["withheld_cell_audit"](spark, cube_dir)
+    stored = sum(path.stat().st_size for path in set(shared.rglob("part-*")) - before)
+    assert audit.count() == len(CELLS[::97]) and stored < 20 * len(CELLS)
