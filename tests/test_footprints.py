@@ -132,3 +132,7 @@ def test_the_audit_stores_a_few_bytes_for_each_cell(spark, cube_dir):
     audit = JOBS["withheld_cell_audit"](spark, cube_dir)
     stored = sum(path.stat().st_size for path in set(shared.rglob("part-*")) - before)
     assert audit.count() == len(CELLS[::97]) and stored < 20 * len(CELLS)
+
+
+def test_the_long_table_is_written_without_holding_rows(stages_of, odd_dir):
+    assert most(stages_of("unified_observations", odd_dir), "task_memory") == 0
