@@ -136,3 +136,7 @@ def test_the_audit_stores_a_few_bytes_for_each_cell(spark, cube_dir):
 
 def test_the_long_table_is_written_without_holding_rows(stages_of, odd_dir):
     assert most(stages_of("unified_observations", odd_dir), "task_memory") == 0
+
+
+def test_age_and_sex_rows_are_cleaned_without_being_held(stages_of, odd_dir):
+    assert most(stages_of("clean_age_sex", odd_dir), "task_memory") == 0
