@@ -140,3 +140,7 @@ def test_the_long_table_is_written_without_holding_rows(stages_of, odd_dir):
 
 def test_age_and_sex_rows_are_cleaned_without_being_held(stages_of, odd_dir):
     assert most(stages_of("clean_age_sex", odd_dir), "task_memory") == 0
+
+
+def test_a_larger_cube_is_imputed_by_more_tasks(stages_of, tiny_tasks):
+    assert most(stages_of("impute_withheld_values"), "task_rows") < len(CELLS) / 3

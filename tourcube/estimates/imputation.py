@@ -18,6 +18,7 @@ from tourcube.operators.cells import ACCOMMODATION_CODES, accommodation_cell_row
 from tourcube.operators.cleaning import IS_QUARTERLY
 from tourcube.operators.series import SERIES, join_quarters
 from tourcube.operators.totals import exclude_totals
+from tourcube.scratch import materialized
 from tourcube.sources.tables import read_table
 
 LOG_UNITS = 1_000_000
@@ -88,4 +89,4 @@ def _mean_of_others(tally: str, own: str, prior: str = "0", prior_weight: float
 def impute_withheld_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate for each detail cell, blank or not, that is made without seeing its value."""
     raw = read_table(spark, data_dir, ACCOMMODATIONS.name)
-    return estimated_cells(accommodation_cell_rows(raw))
+    return materialized(estimated_cells(accommodation_cell_rows(raw)))
