@@ -144,3 +144,7 @@ def test_age_and_sex_rows_are_cleaned_without_being_held(stages_of, odd_dir):
 
 def test_a_larger_cube_is_imputed_by_more_tasks(stages_of, tiny_tasks):
     assert most(stages_of("impute_withheld_values"), "task_rows") < len(CELLS) / 3
+
+
+def test_a_larger_mart_is_checked_by_more_tasks(stages_of, tiny_tasks):
+    assert most(stages_of("mart_integrity_checks"), "task_rows") < len(CELLS) / 3

@@ -12,6 +12,7 @@ from tourcube.jobs import job
 from tourcube.operators.series import SERIES
 from tourcube.operators.totals import stack, tag
 from tourcube.plans.marts import BY_ACCOMMODATION, BY_DEMOGRAPHICS, Mart
+from tourcube.scratch import materialized
 
 # For each mart, the condition under which a row fails each check.
 _ANY_MART = {"null_territory": "territory_code IS NULL", "negative_total": "total_tourists < 0"}
@@ -66,7 +67,7 @@ def mart_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def check(mart: Mart) -> DataFrame:
         rows = mart.read_summed(spark, data_dir)
-        return tag(failing_rows(rows, ROW_CHECKS[mart]), model=mart.name)
+        return tag(materialized(failing_rows(rows, ROW_CHECKS[mart])), model=mart.name)
 
     return stack(for_each(spark, list(ROW_CHECKS), check))
 
