@@ -148,3 +148,10 @@ def test_a_larger_cube_is_imputed_by_more_tasks(stages_of, tiny_tasks):
 
 def test_a_larger_mart_is_checked_by_more_tasks(stages_of, tiny_tasks):
     assert most(stages_of("mart_integrity_checks"), "task_rows") < len(CELLS) / 3
+
+
+def test_a_backfill_writes_a_missing_folder_without_holding_rows(spark, cube_dir, monkeypatch):
+    monkeypatch.setattr(reprocessing, "rewrite_year", lambda stored, *_: stored)
+    with stage_figures(spark) as stages:
+        reprocessing.backfill_year(spark, cube_dir)
+    assert most(stages, "task_memory") == 0

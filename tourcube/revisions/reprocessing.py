@@ -18,11 +18,12 @@ from tourcube.plans.marts import BY_ACCOMMODATION
 from tourcube.plans.transform import read_by_year, write_by_year
 from tourcube.plans.workspace import Workspace
 from tourcube.revisions.records import RECENCY, read_releases
-from tourcube.scratch import cut_lineage, with_known_size
+from tourcube.scratch import materialized, with_known_size
 from tourcube.sinks.catalog import MonthlyTable
 from tourcube.sinks.folders import overwriting, write_parquet
 from tourcube.sinks.merge_table import MergeTable, by_quarter, quarter_partition
 from tourcube.sources.tables import read_cleaned
+from tourcube.task_sizes import bounded_tasks
 
 Replacement = tuple[MonthlyTable, DataFrame]
 
@@ -107,11 +108,12 @@ def rewrite_year(stored: DataFrame, folder: str, records: DataFrame, year: int)
     The year's files are its own input, so they give way only once their successors are complete.
     """
     of_year = records.where(F.expr(period_year("time_period_code")) == year)
-    revised = cut_lineage(apply_revisions(stored.where(F.col("year") == year), of_year))
+    revised = materialized(apply_revisions(stored.where(F.col("year") == year), of_year))
     if revised.isEmpty():
         write_parquet(revised.drop("year"), f"{folder}/year={year:d}")
     else:
-        overwriting(revised, whole_folder=False).parquet(folder, partitionBy="year")
+        with bounded_tasks(revised):
+            overwriting(revised, whole_folder=False).parquet(folder, partitionBy="year")
     return stored.sparkSession.read.schema(stored.schema).parquet(folder)
 
 
