@@ -155,3 +155,7 @@ def test_a_backfill_writes_a_missing_folder_without_holding_rows(spark, cube_dir
     with stage_figures(spark) as stages:
         reprocessing.backfill_year(spark, cube_dir)
     assert most(stages, "task_memory") == 0
+
+
+def test_accommodation_rows_are_cleaned_without_being_held(stages_of, odd_dir):
+    assert most(stages_of("clean_accommodations", odd_dir), "task_memory") == 0
