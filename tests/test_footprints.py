@@ -159,3 +159,7 @@ def test_a_backfill_writes_a_missing_folder_without_holding_rows(spark, cube_dir
 
 def test_accommodation_rows_are_cleaned_without_being_held(stages_of, odd_dir):
     assert most(stages_of("clean_accommodations", odd_dir), "task_memory") == 0
+
+
+def test_a_larger_table_is_loaded_by_more_tasks(stages_of, tiny_tasks):
+    assert most(stages_of("load_month_partitioned"), "task_rows") < len(CELLS) / 3
