@@ -163,3 +163,9 @@ def test_accommodation_rows_are_cleaned_without_being_held(stages_of, odd_dir):
 
 def test_a_larger_table_is_loaded_by_more_tasks(stages_of, tiny_tasks):
     assert most(stages_of("load_month_partitioned"), "task_rows") < len(CELLS) / 3
+
+
+def test_all_datasets_are_transformed_side_by_side_without_holding_rows(spark, odd_dir):
+    with stage_figures(spark) as stages:
+        JOBS["transform_all_datasets"](spark, odd_dir)
+    assert most(stages, "task_memory") == 0
