@@ -169,3 +169,7 @@ def test_all_datasets_are_transformed_side_by_side_without_holding_rows(spark, o
     with stage_figures(spark) as stages:
         JOBS["transform_all_datasets"](spark, odd_dir)
     assert most(stages, "task_memory") == 0
+
+
+def test_a_source_goes_to_its_year_folders_without_being_held(stages_of, odd_dir):
+    assert most(stages_of("write_partitioned_parquet", odd_dir), "task_memory") == 0
