@@ -44,6 +44,12 @@ def test_any_ids_get_the_text_of_the_library(vocabulary, ids):
     assert decoded.to_pylist() == [LIBRARY.decode(ids), "", LIBRARY.decode(ids)]
 
 
+def test_bytes_on_both_sides_of_a_control_id_form_no_character(vocabulary):
+    lists = [[197, 1, 131], [229, 133, 2, 175], [197, 131, 1, 197, 131], [131, 1]]
+    decoded = vocabulary.decode(pa.array(lists, pa.list_(pa.int32())))
+    assert decoded.to_pylist() == LIBRARY.decode(lists)
+
+
 def test_odd_long_and_repeated_rows(spark):
     rows = [(None, "no id"), *enumerate([*ODD_TEXTS, " ".join(prose(1, 60_000)), "ab" * 40_000])]
     rows += [(99, "twice"), (99, "twice")]

@@ -101,7 +101,8 @@ class Vocabulary:
         inner[library.unk_id()] = opening[library.unk_id()]
         for byte, piece in enumerate(self._byte_ids):
             inner[piece] = opening[piece] = bytes([byte])
-        self._surfaces = pa.array(inner + opening, pa.large_binary())
+        stray = "\N{REPLACEMENT CHARACTER}".encode()
+        self._surfaces = pa.array([*inner, *opening, stray], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
         """The ids of each text, and whether the library merges any of its words otherwise.
@@ -124,8 +125,12 @@ class Vocabulary:
             raise ValueError(f"Ids must be from 0 to {size - 1}")
         written = ~self._is_control[ids]
         offsets = offsets_of(written)[offsets_of(lists.value_lengths().to_numpy())]
+        # A byte cannot continue a character across a control id.
+        stray = np.roll(~written, 1)
+        stray[stray] = np.isin(ids[stray], self._byte_ids[0x80:0xC0])
         ids = ids[written]
         ids[offsets[:-1][np.diff(offsets) > 0]] += size
+        ids[stray[written]] = 2 * size
         data, bounds = utf8_of(self._surfaces.take(ids))
         texts = [_text_of(data[start:end].tobytes()) for start, end in pairwise(bounds[offsets])]
         return pa.array(texts, pa.string())
