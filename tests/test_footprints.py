@@ -110,6 +110,17 @@ def test_a_loaded_table_leaves_no_shuffle_files_behind(spark, cube_dir, root):
     assert not shuffle_files() - before
 
 
+def test_a_load_shuffles_fewer_bytes_than_its_rows_as_they_are(spark, large_dir, root):
+    cleaned = read_cleaned(spark, large_dir, ACCOMMODATIONS)
+    table = Workspace.at(spark, root).raw_table(ACCOMMODATIONS)
+    with stage_figures(spark) as plain:
+        ranges = cleaned.repartitionByRange("period_date", *table.cluster_by)
+        ranges.write.format("noop").mode("overwrite").save()
+    with stage_figures(spark) as loaded:
+        table.replace(cleaned)
+    assert total(loaded, "shuffled_bytes") < 0.85 * total(plain, "shuffled_bytes")
+
+
 def test_the_transform_writes_its_years_without_sorting(stages_of, odd_dir):
     assert most(stages_of("clean_revenue", odd_dir), "task_memory") == 0
 
