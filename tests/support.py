@@ -109,17 +109,29 @@ def stage_figures(spark: SparkSession) -> Iterator[list[Counter]]:
             context.listenerBus().waitUntilEmpty()
             context.removeSparkListener(log)
             log.stop()
-        stages = defaultdict(Counter)
+        stages, joins = defaultdict(Counter), set()
         for event in map(json.loads, Path(folder, "events").read_bytes().splitlines()):
+            if plan := event.get("sparkPlanInfo"):
+                joins.update(_join_counters(plan))
             if task := event.get("Task Metrics"):
                 stage, shuffle = stages[event["Stage ID"]], task["Shuffle Write Metrics"]
                 stage["shuffled_bytes"] += shuffle["Shuffle Bytes Written"]
                 stage["shuffled_rows"] += shuffle["Shuffle Records Written"]
+                made = (each for each in event["Task Info"]["Accumulables"] if each["ID"] in joins)
+                stage["joined_rows"] += sum(int(each["Update"]) for each in made)
                 received = task["Shuffle Read Metrics"]["Total Records Read"]
                 stage |= Counter(task_memory=task["Peak Execution Memory"], task_rows=received)
         figures += stages.values()
 
 
+def _join_counters(node: dict) -> Iterator[int]:
+    for metric in node["metrics"] if "Join" in node["nodeName"] else ():
+        if metric["name"] == "number of output rows":
+            yield metric["accumulatorId"]
+    for child in node["children"]:
+        yield from _join_counters(child)
+
+
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
