@@ -56,6 +56,15 @@ def tiny_tasks(spark, monkeypatch) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def fixed_plans(spark, monkeypatch) -> Iterator[None]:
+    """A bound on rows that the cube exceeds, in a session of one partition that never adapts."""
+    monkeypatch.setattr(task_sizes, "ROWS_PER_TASK", 1000, raising=False)
+    settings = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, settings):
+        yield
+
+
 def total(stages: list[Counter], figure: str) -> int:
     return sum(stage[figure] for stage in stages)
 
@@ -133,6 +142,10 @@ def test_a_larger_mart_is_built_by_more_tasks(stages_of, tiny_tasks):
     assert most(stages_of("mart_tourists_by_accommodation"), "task_rows") < len(CELLS) / 3
 
 
+def test_a_mart_is_summed_in_tasks_of_bounded_rows_whatever_the_session(stages_of, fixed_plans):
+    assert 0 < most(stages_of("mart_tourists_by_accommodation"), "task_rows") < 1500
+
+
 def test_a_larger_cube_is_protected_by_more_tasks(stages_of, tiny_tasks):
     assert most(stages_of("secondary_cell_suppression"), "task_rows") < len(CELLS) / 3
 
