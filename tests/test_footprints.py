@@ -13,6 +13,8 @@ from tests.support import assert_same_rows, session_settings, stage_figures
 from tourcube import storage, task_sizes
 from tourcube.datasets import ACCOMMODATIONS
 from tourcube.jobs import all_jobs
+from tourcube.plans.load import load
+from tourcube.plans.transform import write_by_year
 from tourcube.plans.workspace import Workspace
 from tourcube.revisions import reprocessing
 from tourcube.scratch import shared_folder
@@ -189,6 +191,18 @@ def test_a_larger_table_is_loaded_by_more_tasks(stages_of, tiny_tasks):
     assert most(stages_of("load_month_partitioned"), "task_rows") < len(CELLS) / 3
 
 
+def test_a_load_sorts_in_tasks_of_bounded_rows_whatever_the_session(
+    spark, cube_dir, root, fixed_plans
+):
+    space = Workspace.at(spark, root)
+    folder = space.cleaned(ACCOMMODATIONS)
+    cleaned = write_by_year(read_cleaned(spark, cube_dir, ACCOMMODATIONS), folder)
+    with stage_figures(spark) as stages:
+        load(space, ACCOMMODATIONS, folder)
+    assert 0 < most(stages, "task_rows") < 1500
+    assert_same_rows(space.raw_table(ACCOMMODATIONS).read(), cleaned.drop("year"))
+
+
 def test_all_datasets_are_transformed_side_by_side_without_holding_rows(spark, odd_dir):
     with stage_figures(spark) as stages:
         JOBS["transform_all_datasets"](spark, odd_dir)

@@ -24,7 +24,7 @@ def load(space: Workspace, dataset: Dataset, folder: str | None = None) -> int:
     raises FileNotFoundError and the table stays as it was.
     """
     folder = folder or space.processed_zone(dataset)
-    table = space.raw_table(dataset)
+    table = space.raw_table(dataset).counting_rows()
     loaded = table.replace(read_parquet_folder(space.spark, folder, partitioned=False)).count()
     log.info("Loaded %d rows into %s", loaded, table.full_name)
     return loaded
